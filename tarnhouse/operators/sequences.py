@@ -19,15 +19,27 @@ _VALUE = "_value"
 _SLICE = "_slice"
 
 
-def with_total_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
-) -> DataFrame:
-    """Add `name`, the sum of a non-null `value` over the group's earlier rows; 0 for its first row."""
+def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add, under each given name, the sum of a value over the group's earlier rows; 0 for its first row."""
+
+    def totals(summands: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(F.coalesce(F.sum(summands[name]).over(earlier), F.lit(0)).alias(name) for name in values))
+
+    def add(first: Column, second: Column) -> Column:
+        return F.struct(*((first[name] + F.coalesce(second[name], F.lit(0))).alias(name) for name in values))
+
+    boxed = rows.withColumn(_VALUE, F.struct(*(value.alias(name) for name, value in values.items())))
+    return _fold_earlier_rows(boxed, keys, order, "_totals", totals, add).select(*rows.columns, "_totals.*")
+
+
+def with_max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add `name`, the greatest non-null `value` of the group's earlier rows. This is the core of an as-of join."""
 
-    def total(values: Column, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    def greatest_so_far(values: Column, window: WindowSpec) -> Column:
+        return F.max(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    return _fold_earlier_rows(rows.withColumn(_VALUE, value), keys, order, name, total, lambda a, b: a + b)
+    return _fold_earlier_rows(rows.withColumn(_VALUE, value), keys, order, name, greatest_so_far, F.greatest)
 
 
 def with_preceding(

@@ -71,6 +71,12 @@ def read_lines(exported: DataFrame) -> DataFrame:
     return exported.withColumns({name: typed(name, kind) for name, kind in untyped.items()})
 
 
+def lines_with_text(export: DataFrame) -> DataFrame:
+    """Typed order lines that also keep `order_date_text` and `order_quantity_text`, which tell repeats apart."""
+    texts = {f"{name}_text": F.col(name) for name in ("order_date", "order_quantity")}
+    return read_lines(as_exported(export).withColumns(texts))
+
+
 def conform_sales(bronze: Tables) -> DataFrame:
     """The distinct order lines of all years. Rows that differ only in spelling, as '2' and '2.0', both stay."""
     return read_lines(exported_sales(bronze).distinct())

@@ -13,6 +13,19 @@ def copy_differences(release: Release, table: str) -> DataFrame:
     return row_differences(release.read(table), release.read_catalog(table))
 
 
+def copies_agree(release: Release, table: str) -> bool:
+    """Whether a table's two copies have the same fingerprint."""
+    return same_fingerprint(release.read(table), release.read_catalog(table))
+
+
+def require_equal_copies(release: Release) -> None:
+    """Raise an error unless all copies agree. As the `approve` step of a publication, it keeps bad copies unseen."""
+    tables = list(filter(release.has_catalog_copy, release.names()))
+    verdicts = in_parallel(release.layer.spark, lambda table: copies_agree(release, table), tables)
+    if not all(verdicts):
+        raise ValueError(f"the two copies of {tables[verdicts.index(False)]} hold different rows")
+
+
 def check_copies(lake: Lake) -> DataFrame:
     """layer_name, table_name and `copies_agree` for every table that has two copies.
 
@@ -21,7 +34,7 @@ def check_copies(lake: Lake) -> DataFrame:
 
     def check(stored: tuple[Release, str]) -> tuple[str, str, bool]:
         release, table = stored
-        return release.layer.name, table, same_fingerprint(release.read(table), release.read_catalog(table))
+        return release.layer.name, table, copies_agree(release, table)
 
     doubled = [(release, table) for release, table in lake.tables() if release.has_catalog_copy(table)]
     verdicts = in_parallel(lake.spark, check, doubled)

@@ -48,4 +48,4 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """Turn a few bookkeeping rows into a DataFrame whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

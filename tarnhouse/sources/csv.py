@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.functions.names import quoted, snake_case
 from tarnhouse.operators.conform import require_columns, with_types
+from tarnhouse.session import local_frame
 
 RAW_RECORD = "raw_record"
 
@@ -74,7 +75,9 @@ def infer_types(text: DataFrame) -> DataFrame:
     The type is the first of int, bigint, double, date and boolean that fits every value, else string. Spark's
     own inference also accepts ' 3 ', '1d' or '2021-3', and converting those would alter what Bronze must keep.
     """
-    cells = text.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("position", "value"))
+    # A row of nulls makes sure that a table without rows still lists its columns.
+    padded = text.union(local_frame(text.sparkSession, [[None] * len(text.columns)], text.schema))
+    cells = padded.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("position", "value"))
     fits = cells.groupBy("position").agg(F.bit_and(_fitting_types(F.col("value"))).alias("bits"))
     choices = [F.when(F.col("bits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
     return fits.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import date_sql, read_date, read_whole_number, whole_number_sql
 from tarnhouse.sources.raw import read_table
+from tarnhouse.storage.ledger import Ledger
 
 FEED_SCHEMA = (
     "message_id bigint, topic string, partition_id bigint, message_offset bigint, "
@@ -17,6 +18,9 @@ FEED_SCHEMA = (
 # Of two messages about the same thing, the later one in this order counts.
 MESSAGE_ORDER = ("sent_ts", "message_id")
 
+# SQL for the place in that order of a row that no message has changed yet.
+NO_STAMP = "CAST(NULL AS struct<sent_ts timestamp_ntz, message_id bigint>)"
+
 # Variants keep each field's JSON type, so that the text "2" isn't taken for a number, nor 2 for text.
 _RETURN_SCHEMA = "order_number variant, return_date variant, return_quantity variant, reason variant, carrier variant"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,6 +33,15 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_messages")
 
 
+def store_once(ledger: Ledger, messages: DataFrame, batch: int | None = None) -> DataFrame:
+    """Append the messages that the ledger hasn't got yet, with their `sent_date`, and return those.
+
+    A redelivery carries the send time of the original, so only messages sent on the same days are searched.
+    """
+    dated = messages.withColumn("sent_date", F.col("sent_ts").cast("date"))
+    return ledger.append_unseen(dated, batch, ["message_id"], "sent_date")
+
+
 def parse_sales(messages: DataFrame) -> DataFrame:
     """The sales messages with their comma-separated payload read into typed columns.
 
@@ -130,7 +143,7 @@ sales_fields AS (
     SELECT *, {date_sql("f[1]")} AS order_date, {whole_number_sql("f[6]")} AS order_quantity
     FROM (SELECT DISTINCT *, string_split(payload, ',') AS f FROM feed_messages WHERE topic = 'sales')
 ),
-judged_sales AS (
+checked_sales AS (
     SELECT *, CASE
         WHEN coalesce(payload, '') = '' THEN 'empty'
         WHEN len(f) NOT IN (6, 7) THEN 'field_count'
@@ -145,7 +158,7 @@ sales_messages AS (
     SELECT message_id, sent_ts, arrived_ts, f[2] AS order_number, try_cast(f[3] AS INTEGER) AS order_line_item,
         order_date, product_key, try_cast(f[4] AS BIGINT) AS customer_key, try_cast(f[5] AS BIGINT) AS territory_key,
         order_quantity, nullif(f[7], '') AS channel, len(f) AS field_count
-    FROM judged_sales WHERE reason IS NULL
+    FROM checked_sales WHERE reason IS NULL
 )"""
 
 

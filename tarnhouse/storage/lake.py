@@ -73,7 +73,7 @@ class Release:
         """The table's catalog copy."""
         if not self.has_catalog_copy(table):
             raise LookupError(f"{self.layer.name} table {table} has no catalog copy")
-        copy = self.layer.catalog_table(table, self._entry(table)["slot"])
+        copy = self.layer.catalog_copy(table, self._entry(table)["slot"])
         if not copy.exists():
             self.layer.create_database()
             copy.register(self.schema(table))
@@ -83,6 +83,10 @@ class Release:
         """Whether the table was published in a second format."""
         return bool(self._entry(table).get("catalog_format"))
 
+    def is_attached(self, table: str) -> bool:
+        """Whether the table's files lie outside the lake."""
+        return "attached" in self._entry(table)
+
     def copies(self) -> list[tuple[str, str, DataFrame]]:
         """Every stored copy as (table, 'path' or 'catalog', rows)."""
         by_path = [(table, "path", self.read(table)) for table in self.names()]
@@ -206,12 +210,16 @@ class Layer:
         """The name under which SQL users query a table."""
         return f"{self.database}.{quoted(table)}"
 
-    def catalog_table(self, table: str, slot: str) -> CatalogTable:
-        """The catalog table that mirrors a path table's slot."""
+    def catalog_table(self, table: str) -> CatalogTable:
+        """A table in this layer's database."""
         managed = self.formats.catalog in TRANSACTIONAL_FORMATS
         location = None if managed else f"{self.folder}/catalog/{table}"
         return CatalogTable(self.spark, self.catalog_name(table), self.formats.catalog, location)
 
+    def catalog_copy(self, table: str, slot: str) -> CatalogTable:
+        """The catalog table that mirrors a path table's blue or green folder."""
+        return self.catalog_table(table)
+
     def create_database(self) -> None:
         """Make sure that the catalog has a database for this layer."""
         # Iceberg catalogs place their databases by themselves.
@@ -231,7 +239,7 @@ class Layer:
         """A table that is reloaded in place has nothing to prepare."""
 
     def _switch_catalog_copy(self, candidate: Release, table: str, slot: str) -> None:
-        self.catalog_table(table, slot).load(candidate.read(table))
+        self.catalog_copy(table, slot).load(candidate.read(table))
 
     def _withdraw_catalog_copy(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
@@ -244,21 +252,21 @@ class ServingLayer(Layer):
     view moves them to new rows, or a new schema, without a moment in which the table is missing.
     """
 
-    def catalog_table(self, table: str, slot: str) -> CatalogTable:
-        return super().catalog_table(f"{table}_{slot}", slot)
+    def catalog_copy(self, table: str, slot: str) -> CatalogTable:
+        return self.catalog_table(f"{table}_{slot}")
 
     def _stage_catalog_copy(self, candidate: Release, table: str, slot: str) -> None:
-        self.catalog_table(table, slot).replace(candidate.read(table))
+        self.catalog_copy(table, slot).replace(candidate.read(table))
 
     def _switch_catalog_copy(self, candidate: Release, table: str, slot: str) -> None:
         view = self.catalog_name(table)
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {self.catalog_table(table, slot).name}")
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {self.catalog_copy(table, slot).name}")
 
     def _withdraw_catalog_copy(self, table: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(table)}")
         for slot in ("blue", "green"):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_table(table, slot).name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_copy(table, slot).name}")
 
 
 class Lake:

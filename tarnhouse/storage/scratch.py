@@ -6,12 +6,14 @@ What is written here outlives any executor. Only folders handed out by this proc
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarnhouse.storage import files
 
 _handed_out: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -51,8 +55,19 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
+def discard(*materialized: DataFrame) -> None:
+    """Free the space of results of `materialize` that are no longer needed, as those of an earlier pass."""
+    for stored in materialized:
+        _remove(stored.sparkSession, _folder_of.pop(stored))
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this process. DataFrames that rest on them can't be read afterwards."""
-    while _handed_out:
-        file_system, location = files.resolve(spark, _handed_out.pop())
-        file_system.delete(location, True)
+    for folder in list(_handed_out):
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    _handed_out.remove(folder)
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)

@@ -16,6 +16,9 @@ SLOT = "table_slot"
 # Stands for a null partition value.
 NO_VALUE = -(2**31)
 
+# Hash buckets of tables that have no natural partitions. Large partitions are still written by many tasks.
+DEFAULT_BUCKETS = 8
+
 
 class PartitionedTable:
     """A table divided by `partition`, a whole-number expression over its columns such as a month or a bucket.
@@ -29,7 +32,7 @@ class PartitionedTable:
         self.spark = spark
         self.path = path
         self.file_format = file_format
-        self._partition = F.coalesce(partition.cast("int"), F.lit(NO_VALUE))
+        self.partition = F.coalesce(partition.cast("int"), F.lit(NO_VALUE))
         self._state = StateFile(spark, path)
 
     def exists(self) -> bool:
@@ -40,6 +43,10 @@ class PartitionedTable:
         """The lowest batch number that hasn't been applied."""
         return self._state.load().get("batch", -1) + 1
 
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set(map(int, self._state.load().get("slots", {})))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, by default of all."""
         state = self._state.load()
@@ -57,7 +64,7 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall into."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int | None = None) -> None:
         """Make `rows` the whole content of the given partitions, by default of the table."""
@@ -68,7 +75,7 @@ class PartitionedTable:
 
         observation = Observation()
         (
-            rows.withColumn(PART, self._partition)
+            rows.withColumn(PART, self.partition)
             .hint("rebalance", PART)
             .withColumn(SLOT, idle_slot)
             .observe(observation, F.collect_set(PART).alias("written"))
@@ -84,16 +91,22 @@ class PartitionedTable:
         progress = {} if batch is None else {"batch": batch}
         self._state.save(state, schema=rows.schema.jsonValue(), slots=kept | switched, **progress)
 
-    def accumulate(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
+    def accumulate(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: int,
+        partitions: Collection[int] | None = None,
+    ) -> None:
         """Upsert a batch of partial results, unless that batch is already applied.
 
-        `changes` has the table's columns. `combine` gets them together with the stored rows of the
-        partitions they touch, and reduces them to one row per key.
+        `changes` has the table's columns. `combine` gets them together with the stored rows of `partitions`,
+        by default those that the changes fall into, and reduces them to one row per key.
         """
         if batch < self.next_batch():
             return
         if self.exists():
-            partitions = self.partitions_of(changes)
+            partitions = self.partitions_of(changes) if partitions is None else partitions
             self.replace(combine(self.read(partitions).unionByName(changes)), partitions, batch)
         else:
             self.replace(combine(changes), batch=batch)
