@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.conform import union_by_name
 from tarnhouse.operators.skew import skew_join
-from tarnhouse.storage.scratch import discard, materialize, materialize_and_measure
+from tarnhouse.storage.scratch import discard, materialize
 
 # A search from a few origins takes this many steps before it pays for a table of twice as long steps.
 _STEPS_PER_STRIDE = 6
@@ -35,9 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     calm_steps = 0
     for step in itertools.cycle([_large_star, _small_star]):
         moved = step(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        earlier, (links, any_moved) = links, materialize_and_measure(moved, F.bool_or("moved"))
-        discard(earlier)
-        calm_steps = 0 if any_moved else calm_steps + 1
+        links = _next_pass(links, moved)
+        calm_steps = calm_steps + 1 if links.where("moved").isEmpty() else 0
         if calm_steps == 2:
             return links.selectExpr("high AS vertex", "low AS component")
 
@@ -55,17 +54,15 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
     while True:
         frontier = known.where(F.col("hops") > reach - stride)
         longer = _follow(frontier, steps).withColumn("hops", F.col("hops") + stride)
-        shortest = known.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        earlier, (known, farthest) = known, materialize_and_measure(shortest, F.max("hops"))
-        discard(earlier)
+        known = _next_pass(known, known.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
         reach += stride
-        if farthest != reach:
+        farthest = known.where(F.col("hops") == reach)
+        if farthest.isEmpty():
             return known
         if origins is None:
-            steps, stride = known.where(F.col("hops") == reach).drop("hops"), reach
+            steps, stride = farthest.drop("hops"), reach
         elif reach >= _STEPS_PER_STRIDE * stride:
-            earlier, steps, stride = steps, materialize(_follow(steps, steps).distinct()), 2 * stride
-            discard(earlier)
+            steps, stride = _next_pass(steps, _follow(steps, steps).distinct()), 2 * stride
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -75,16 +72,15 @@ def strong_components(edges: DataFrame) -> DataFrame:
     vertex, it is in that vertex's component. Members of a component always agree in both, so edges between
     vertices that disagree are cut, and the search is repeated on the rest. No table of pairs is ever built.
     """
-    remaining, edge_count = materialize_and_measure(edges.where("src != dst").select("src", "dst"), F.count("*"))
+    remaining = materialize(edges.where("src != dst").select("src", "dst").distinct())
     found = [edges.limit(0).selectExpr("src AS vertex", "src AS pivot")]
-    while edge_count:
+    while not remaining.isEmpty():
         marks = _first_relatives(remaining, seed=len(found))
         found.append(marks.where("mark.ancestor = mark.descendant").selectExpr("vertex", "mark.ancestor AS pivot"))
         undecided = marks.where("mark.ancestor != mark.descendant")
-        ends = remaining.selectExpr("src", "dst", "explode(array(src, dst)) AS vertex").distinct()
+        ends = remaining.selectExpr("src", "dst", "explode(array(src, dst)) AS vertex")
         agreeing = skew_join(ends, undecided, ["vertex"]).groupBy("src", "dst", "mark").count().where("count = 2")
-        earlier, (remaining, edge_count) = remaining, materialize_and_measure(agreeing.select("src", "dst"), F.count("*"))
-        discard(earlier)
+        remaining = _next_pass(remaining, agreeing.select("src", "dst"))
     members = union_by_name(found)
     names = members.groupBy("pivot").agg(F.min("vertex").alias("component"))
     return skew_join(members, names, ["pivot"]).select("vertex", "component")
@@ -150,14 +146,21 @@ def _settle(
 ) -> DataFrame:
     """Let every row trade its `best` for the best one that it is offered, until none changes."""
     keys = [name for name in initial.columns if name != "best"]
-    state, changed = materialize(initial), True
-    while changed:
+    state = materialize(initial)
+    while True:
         held = state.selectExpr(*keys, "best", "best AS held")
         chosen = (
             held.unionByName(offers_from(state), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(choose("best").alias("best"), (choose("best") != choose("held")).alias("changed"))
         )
-        earlier, (state, changed) = state, materialize_and_measure(chosen, F.bool_or("changed"))
-        discard(earlier)
-    return state
+        state = _next_pass(state, chosen)
+        if state.where("changed").isEmpty():
+            return state
+
+
+def _next_pass(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store a pass, and free the one that it was computed from."""
+    stored = materialize(rows)
+    discard(earlier)
+    return stored

@@ -269,6 +269,7 @@ STACKED_GOLD_SQL = f"WITH {GOLD_CTE} " + " UNION ALL ".join(
 )
 
 GOLD_TOTALS_SQL = f"""
-SELECT table_name, unnest(['path', 'catalog']) AS storage, count(*) AS row_count,
+SELECT table_name, unnest(['path', 'catalog']) AS storage, count(counted) AS row_count,
     sum(revenue::DECIMAL(28, 2))::DOUBLE AS revenue, sum(units)::BIGINT AS units, sum(counted)::BIGINT AS counted
-FROM ({STACKED_GOLD_SQL}) GROUP BY table_name"""
+FROM (SELECT unnest({list(RECIPES)}) AS table_name) LEFT JOIN ({STACKED_GOLD_SQL}) USING (table_name)
+GROUP BY table_name"""

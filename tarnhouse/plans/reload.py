@@ -37,8 +37,10 @@ def query_catalog_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CATALOG_LOADS_SQL = f"""
-SELECT load_no, column_name, ordinal_position::INTEGER AS ordinal, row_count, null_count, distinct_count
-FROM (VALUES (1, 'raw_sales_2020'), (2, 'raw_sales_2020'), (3, 'raw_sales_2022'), (4, 'raw_returns'))
-    AS loads(load_no, table_name)
-JOIN ({COLUMN_PROFILE_SQL}) USING (table_name)
-JOIN information_schema.columns USING (table_name, column_name)"""
+SELECT load_no, profile.column_name, ordinal_position::INTEGER AS ordinal, row_count, null_count, distinct_count
+FROM (VALUES
+    (1, 'raw_sales_2020', 'raw_sales_2020'), (2, 'raw_sales_2020', 'raw_sales_2020'),
+    (3, 'raw_sales_2022', 'raw_sales_2020'), (4, 'raw_returns', 'raw_returns')
+) AS loads(load_no, rows_of, layout_of)
+JOIN ({COLUMN_PROFILE_SQL}) profile ON profile.table_name = rows_of
+JOIN information_schema.columns layout ON layout.table_name = layout_of AND layout.column_name = profile.column_name"""

@@ -111,13 +111,19 @@ SELECT layer_name, table_name, row_count, row_count - distinct_count AS duplicat
     if(row_count > 0 AND row_count = distinct_count AND null_value_count = 0, 'PASS', 'FAIL') AS quality_status
 FROM ({TABLE_COUNTS_SQL})"""
 
-RAW_CELLS_SQL = " UNION ALL ".join(
+_RAW_CELLS_SQL = " UNION ALL ".join(
     f"""SELECT '{relation}' AS table_name, column_name, cell FROM (SELECT COLUMNS(*)::VARCHAR FROM {relation})
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))"""
     for relation in RAW_RELATIONS.values()
 )
 
+RAW_VALUE_COUNTS_SQL = f"""
+SELECT table_name, column_name, ordinal_position::INTEGER AS ordinal, cell, coalesce(n, 0) AS n
+FROM information_schema.columns
+LEFT JOIN (SELECT *, count(*) AS n FROM ({_RAW_CELLS_SQL}) GROUP BY ALL) USING (table_name, column_name)
+WHERE table_name IN {tuple(RAW_RELATIONS.values())}"""
+
 COLUMN_PROFILE_SQL = f"""
 SELECT table_name, column_name, sum(n)::BIGINT AS row_count, sum(if(cell IS NULL, n, 0))::BIGINT AS null_count,
     count(cell) AS distinct_count, max(if(cell IS NULL, 0, n)) AS top_count
-FROM (SELECT *, count(*) AS n FROM ({RAW_CELLS_SQL}) GROUP BY ALL) GROUP BY ALL"""
+FROM ({RAW_VALUE_COUNTS_SQL}) GROUP BY ALL"""

@@ -48,6 +48,13 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     ]
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of a folder, or None if the folder is empty or absent."""
+    file_system, location = resolve(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return statuses[0].getPath().toString() if statuses else None
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     file_system, location = resolve(spark, path)

@@ -8,7 +8,7 @@ import uuid
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tarnhouse.storage import files
 
@@ -49,10 +49,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and evaluate the aggregate `measure` over the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    """Like `materialize`, and also evaluate the aggregate `measure` over the stored rows."""
+    stored = materialize(rows)
+    return stored, stored.agg(measure).first()[0]
 
 
 def discard(*materialized: DataFrame) -> None:

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.names import quoted
 from tarnhouse.session import local_frame
+from tarnhouse.storage import files
 from tarnhouse.storage.state import StateFile
 
 PART = "table_part"
@@ -70,24 +71,22 @@ class PartitionedTable:
         """Make `rows` the whole content of the given partitions, by default of the table."""
         state = self._state.load()
         slots = state.get("slots", {})
-        blue = ",".join(part for part, slot in slots.items() if slot == "blue")
-        idle_slot = F.expr(f"if({PART} IN ({blue}), 'green', 'blue')") if blue else F.lit("blue")
-
-        observation = Observation()
-        (
-            rows.withColumn(PART, self.partition)
-            .hint("rebalance", PART)
-            .withColumn(SLOT, idle_slot)
-            .observe(observation, F.collect_set(PART).alias("written"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .save(self.path, self.file_format, "overwrite", [PART, SLOT])
-        )
-        written = set(observation.get["written"])
-        if partitions is not None and not written <= set(partitions):
-            raise ValueError(f"rows fall outside the replaced partitions, into {sorted(written - set(partitions))}")
 
+        def idle_slot(part: int) -> str:
+            return "green" if slots.get(str(part)) == "blue" else "blue"
+
+        def any_idle_file(part: int) -> str | None:
+            return files.any_entry(self.spark, f"{self.path}/{PART}={part}/{SLOT}={idle_slot(part)}")
+
+        # A partition that gets no rows isn't overwritten. It is told from the others by an old file that is still there.
+        old_files = {part: any_idle_file(part) for part in self._with_folders(partitions)}
+        self._write(rows, partitions, green={int(part) for part, slot in slots.items() if slot == "blue"})
+        switched = {
+            str(part): idle_slot(part)
+            for part in self._with_folders(partitions)
+            if (not files.exists(self.spark, old_files[part]) if old_files.get(part) else any_idle_file(part))
+        }
         kept = {} if partitions is None else {part: slot for part, slot in slots.items() if int(part) not in partitions}
-        switched = {str(part): "green" if slots.get(str(part)) == "blue" else "blue" for part in written}
         progress = {} if batch is None else {"batch": batch}
         self._state.save(state, schema=rows.schema.jsonValue(), slots=kept | switched, **progress)
 
@@ -110,3 +109,22 @@ class PartitionedTable:
             self.replace(combine(self.read(partitions).unionByName(changes)), partitions, batch)
         else:
             self.replace(combine(changes), batch=batch)
+
+    def _write(self, rows: DataFrame, allowed: Collection[int] | None, green: Collection[int]) -> None:
+        slot = F.when(_part_is_in(green), "green").otherwise("blue")
+        if allowed is not None:
+            slot = F.when(_part_is_in(allowed), slot).otherwise(F.raise_error("a row is outside the replaced partitions"))
+        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART).withColumn(SLOT, slot)
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, self.file_format, "overwrite", [PART, SLOT])
+
+    def _with_folders(self, partitions: Collection[int] | None) -> Collection[int]:
+        """The given partitions, by default all that have ever had rows."""
+        if partitions is not None:
+            return partitions
+        entries = files.list_folder(self.spark, self.path) if files.exists(self.spark, self.path) else []
+        return [int(entry.name.removeprefix(f"{PART}=")) for entry in entries]
+
+
+def _part_is_in(partitions: Collection[int]) -> Column:
+    return F.expr(f"{PART} IN ({', '.join(map(str, partitions))})") if partitions else F.lit(False)
