@@ -4,7 +4,6 @@ Each is a loop of joins that jumps over what it has already learned, so a chain
 log n passes instead of n. Every pass is stored in the shared folder, and hubs are salted in every join.
 """
 
-import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.conform import union_by_name
 from tarnhouse.operators.skew import skew_join
-from tarnhouse.storage.scratch import discard, materialize
+from tarnhouse.storage.scratch import discard, materialize, materialize_and_measure
 
 # A search from a few origins takes this many steps before it pays for a table of twice as long steps.
 _STEPS_PER_STRIDE = 6
 
+# Random orders that are tried at once in the search for cycles. More of them mean fewer but larger passes.
+_ORDERS = 4
+
 
 def vertices(edges: DataFrame) -> DataFrame:
     """Each `vertex` that an edge starts or ends at."""
@@ -32,13 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(
         edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
     )
-    calm_steps = 0
-    for step in itertools.cycle([_large_star, _small_star]):
-        moved = step(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links = _next_pass(links, moved)
-        calm_steps = calm_steps + 1 if links.where("moved").isEmpty() else 0
-        if calm_steps == 2:
-            return links.selectExpr("high AS vertex", "low AS component")
+    while not _are_stars(links):
+        for step in (_small_star, _large_star):
+            links = _next_pass(links, step(links).distinct())
+    return links.selectExpr("high AS vertex", "low AS component")
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
@@ -68,19 +67,21 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
 def strong_components(edges: DataFrame) -> DataFrame:
     """`vertex` and `component` for at least all vertices on cycles; `component` is its smallest member.
 
-    Every vertex learns its first ancestor and its first descendant in a random order. Where these are the same
-    vertex, it is in that vertex's component. Members of a component always agree in both, so edges between
-    vertices that disagree are cut, and the search is repeated on the rest. No table of pairs is ever built.
+    Every vertex learns its first ancestors and descendants in a few random orders. A vertex that is both lies in
+    its component. Members of a component always agree in what they learn, so edges between vertices that disagree
+    are cut, and the search is repeated on the rest. No table of pairs is ever built.
     """
-    remaining = materialize(edges.where("src != dst").select("src", "dst").distinct())
     found = [edges.limit(0).selectExpr("src AS vertex", "src AS pivot")]
-    while not remaining.isEmpty():
+    remaining, count = _trimmed(edges.where("src != dst").select("src", "dst").distinct())
+    while count:
         marks = _first_relatives(remaining, seed=len(found))
-        found.append(marks.where("mark.ancestor = mark.descendant").selectExpr("vertex", "mark.ancestor AS pivot"))
-        undecided = marks.where("mark.ancestor != mark.descendant")
+        found.append(marks.where("pivot IS NOT NULL").select("vertex", "pivot"))
         ends = remaining.selectExpr("src", "dst", "explode(array(src, dst)) AS vertex")
-        agreeing = skew_join(ends, undecided, ["vertex"]).groupBy("src", "dst", "mark").count().where("count = 2")
-        remaining = _next_pass(remaining, agreeing.select("src", "dst"))
+        undecided = skew_join(ends, marks.where("pivot IS NULL"), ["vertex"])
+        agreeing = undecided.groupBy("src", "dst", "ancestors", "descendants").count().where("count = 2")
+        searched = remaining
+        remaining, count = _trimmed(agreeing.select("src", "dst"))
+        discard(searched)
     members = union_by_name(found)
     names = members.groupBy("pivot").agg(F.min("vertex").alias("component"))
     return skew_join(members, names, ["pivot"]).select("vertex", "component")
@@ -98,10 +99,16 @@ def depths(edges: DataFrame) -> DataFrame:
         return offers.selectExpr("vertex", f"struct(best.depth + length AS depth, {start} AS start) AS best")
 
     alone = vertices(steps.selectExpr("via AS src", "vertex AS dst"))
-    settled = _settle(alone.selectExpr("vertex", "struct(0 AS depth, vertex AS start) AS best"), lengthen, F.max)
+    settled = _settle(alone.selectExpr("vertex", "struct(0 AS depth, vertex AS start) AS best"), lengthen, "max")
     return settled.select("vertex", "best.depth")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every vertex that has a lower neighbour has no other neighbour."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (vertex, is_high)")
+    return ends.groupBy("vertex").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS busy")).where("busy").isEmpty()
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -109,13 +116,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every vertex's higher neighbours on to its lowest neighbour."""
     onward = skew_join(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left")
-    return onward.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return onward.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand every vertex's other lower neighbours on to its lowest neighbour."""
     onward = skew_join(links, _lowest_neighbours(links), ["high"])
-    return onward.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved")
+    return onward.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def _follow(paths: DataFrame, steps: DataFrame) -> DataFrame:
@@ -124,37 +131,56 @@ def _follow(paths: DataFrame, steps: DataFrame) -> DataFrame:
     return joined.where("src != dst").drop("via")
 
 
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The stored edges without loose ends, which can't be on a cycle, and their number.
+
+    This disposes of shallow graphs quickly, but would take a chain apart edge by edge. So it stops once a pass
+    removes less than a third.
+    """
+    edges, count = materialize_and_measure(edges, F.count("*"))
+    while count:
+        ends = edges.selectExpr("stack(2, src, true, dst, false) AS (vertex, leaves)")
+        inner = ends.groupBy("vertex").agg(F.expr("min(leaves) < max(leaves) AS is_inner")).where("is_inner")
+        kept, earlier_count = edges, count
+        for end in ("src", "dst"):
+            kept = skew_join(kept, inner.selectExpr(f"vertex AS {end}"), [end], "left_semi")
+        edges = _next_pass(edges, kept)
+        count = edges.count()
+        if 3 * count > 2 * earlier_count:
+            break
+    return edges, count
+
+
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `vertex` with its `mark`: its first ancestor and descendant, itself included, in a seeded order."""
-    steps = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (up, via, vertex)")
+    """Each `vertex` with its first `ancestors` and `descendants`, itself included, and a `pivot` that is both."""
+    orders = f"explode(sequence(1, {_ORDERS})) AS order_no"
+    search = ["up", "order_no"]
+    steps = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (up, via, vertex)").selectExpr("*", orders)
 
     def pass_on(labels: DataFrame) -> DataFrame:
         # A vertex hears from its neighbours, and from the first relative that it knows so far.
-        links = steps.unionByName(labels.selectExpr("up", "best.name AS via", "vertex"))
-        return skew_join(links, labels.selectExpr("up", "vertex AS via", "best"), ["up", "via"]).drop("via")
-
-    own = f"struct(xxhash64(vertex, {seed}) AS place, vertex AS name) AS best"
-    labels = _settle(vertices(edges).selectExpr("explode(array(true, false)) AS up", "vertex", own), pass_on, F.min)
-    mark = "struct(max(if(up, best.name, NULL)) AS ancestor, max(if(up, NULL, best.name)) AS descendant) AS mark"
-    marks = materialize(labels.groupBy("vertex").agg(F.expr(mark)))
-    discard(labels)
-    return marks
+        links = steps.unionByName(labels.selectExpr(*search, "best.name AS via", "vertex"))
+        return skew_join(links, labels.selectExpr(*search, "vertex AS via", "best"), [*search, "via"]).drop("via")
+
+    searches = vertices(edges).selectExpr("vertex", "explode(array(true, false)) AS up").selectExpr("*", orders)
+    own = f"struct(xxhash64(vertex, order_no, {seed}) AS place, vertex AS name) AS best"
+    labels = _settle(searches.selectExpr("*", own), pass_on, "min")
+    relatives = labels.groupBy("vertex").agg(
+        F.expr("sort_array(collect_set(if(up, best.name, NULL))) AS ancestors"),
+        F.expr("sort_array(collect_set(if(up, NULL, best.name))) AS descendants"),
+    )
+    return _next_pass(labels, relatives.selectExpr("*", "array_min(array_intersect(ancestors, descendants)) AS pivot"))
 
 
-def _settle(
-    initial: DataFrame, offers_from: Callable[[DataFrame], DataFrame], choose: Callable[[str], Column]
-) -> DataFrame:
-    """Let every row trade its `best` for the best one that it is offered, until none changes."""
+def _settle(initial: DataFrame, offers_from: Callable[[DataFrame], DataFrame], choose: str) -> DataFrame:
+    """Let every row trade its `best` for the min or max, as `choose` says, of its offers, until none changes."""
     keys = [name for name in initial.columns if name != "best"]
+    outcome = [F.expr(f"{choose}(best) AS best"), F.expr(f"{choose}(best) != {choose}(held) AS changed")]
     state = materialize(initial)
     while True:
         held = state.selectExpr(*keys, "best", "best AS held")
-        chosen = (
-            held.unionByName(offers_from(state), allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(choose("best").alias("best"), (choose("best") != choose("held")).alias("changed"))
-        )
-        state = _next_pass(state, chosen)
+        offered = held.unionByName(offers_from(state), allowMissingColumns=True)
+        state = _next_pass(state, offered.groupBy(*keys).agg(*outcome))
         if state.where("changed").isEmpty():
             return state
 

@@ -1,4 +1,4 @@
-"""Joins with semantics that Spark's USING join lacks."""
+"""Telling new rows from those that are already stored."""
 
 from collections.abc import Sequence
 
@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.names import quoted
-
-_KEY = "_join_key"
-
-
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key, as it does in a GROUP BY."""
-    key = F.struct(*map(quoted, keys))
-    return left.withColumn(_KEY, key).join(right.withColumn(_KEY, key).drop(*keys), _KEY, how).drop(_KEY)
+from tarnhouse.functions.rows import row_hash
+from tarnhouse.operators.skew import fits_broadcast
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key of `rows` that `seen` lacks, nulls being equal.
 
     A single aggregation does the work of a de-duplication and an anti join, and merges copies before the shuffle.
+    Where few rows meet a long history, their hashes first sift the history, so that it is scanned but not shuffled.
     """
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    marked = rows.select(*map(quoted, keys), F.lit(False).alias("_seen"), *others)
-    earlier = seen.select(*map(quoted, keys), F.lit(True).alias("_seen"))
+    if not fits_broadcast(seen):
+        hashes = rows.select(row_hash(keys).alias("_hash"))
+        if fits_broadcast(hashes):
+            seen = seen.join(hashes, row_hash(keys) == F.col("_hash"), "left_semi")
+
+    key_columns = list(map(quoted, keys))
+    others = [F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name not in keys]
     return (
-        marked.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(*map(quoted, keys))
-        .agg(F.bool_or("_seen").alias("_seen"), *(F.expr(f"first({name}) AS {name}") for name in others))
-        .where(~F.col("_seen"))
-        .select(*map(quoted, rows.columns))
+        rows.selectExpr("*", "false AS _seen")
+        .unionByName(seen.selectExpr(*key_columns, "true AS _seen"), allowMissingColumns=True)
+        .groupBy(*key_columns)
+        .agg(F.expr("bool_or(_seen) AS _seen"), *others)
+        .where("NOT _seen")
+        .selectExpr(*map(quoted, rows.columns))
     )

@@ -23,6 +23,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are within the session's size limit for the broadcast side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill more than half of a shuffle partition, at most MAX_HOT_KEYS.
 
@@ -62,7 +67,7 @@ def skew_join(
     """
     keys = list(keys)
     spread_by = spread_by or facts.columns
-    hot = [] if _is_broadcast(dimension) else hot_keys(facts, keys, spread_by)
+    hot = [] if fits_broadcast(dimension) else hot_keys(facts, keys, spread_by)
     if not hot:
         return facts.join(dimension, keys, how)
 
@@ -74,9 +79,5 @@ def skew_join(
     return facts.withColumn(_SALT, fact_salt.cast("int")).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _is_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,7 @@ from tarnhouse.storage.lake import PATH_ONLY, Formats, Lake, Release, Tables
 
 TERRITORY_NAMES = ("region", "country", "continent")
 MONTH_NAMES = ("calendar_year", "month_name")
+MODEL_NAMES = ("product_category", "product_name")
 
 
 def product_lookup(product: DataFrame, *extra: str) -> DataFrame:
@@ -39,10 +40,14 @@ def enrich_sales(sales: DataFrame, product: DataFrame) -> DataFrame:
     return skew_join(sales, lookup, ["product_key"], spread_by=LINE_KEY).select(*sales.columns, *lookup.columns[1:])
 
 
+def with_product(totals: DataFrame, product: DataFrame, *extra: str) -> DataFrame:
+    """Join totals to the product lookup. A key has few totals, but may have any number of conflicting products."""
+    return skew_join(product_lookup(product, *extra), totals, ["product_key"])
+
+
 def priced(totals: DataFrame, product: DataFrame, *extra: str) -> DataFrame:
     """Join totals that have a product_key and `units` to the product lookup, and add their exact `revenue`."""
-    revenue = F.col("units") * F.col("unit_price")
-    return totals.join(product_lookup(product, *extra), "product_key").withColumn("revenue", revenue)
+    return with_product(totals, product, *extra).selectExpr("*", "units * unit_price AS revenue")
 
 
 def sales_totals(sales: DataFrame, *groups: Column | str) -> DataFrame:
@@ -104,9 +109,8 @@ def returns_totals(returns: DataFrame) -> DataFrame:
 
 def returns_performance(silver: Tables) -> DataFrame:
     """Returned units and the number of returns per category and model."""
-    models = product_lookup(silver.read("product")).select("product_key", "product_category", "product_name")
-    by_product = returns_totals(silver.read("returns")).join(models, "product_key").drop("product_key")
-    return add_up(by_product, ["product_category", "product_name"])
+    by_product = with_product(returns_totals(silver.read("returns")), silver.read("product"))
+    return add_up(by_product.select(*MODEL_NAMES, "units_returned", "return_count"), MODEL_NAMES)
 
 
 RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
@@ -123,7 +127,7 @@ _ROLES = {
     ),
     "territory_performance": (*TERRITORY_NAMES, "regional_revenue", "regional_units_sold", "order_count"),
     "monthly_finance_performance": (*MONTH_NAMES, "NULL", "monthly_revenue", "NULL", "monthly_orders"),
-    "returns_performance": ("product_category", "product_name", "NULL", "NULL", "units_returned", "return_count"),
+    "returns_performance": (*MODEL_NAMES, "NULL", "NULL", "units_returned", "return_count"),
 }
 _STACKED_TYPES = {
     "group_1": "string",

@@ -7,7 +7,7 @@ from tarnhouse.operators.conform import add_up, decimals_to_doubles
 from tarnhouse.operators.pairs import frequent_pairs
 from tarnhouse.operators.sequences import with_totals_before
 from tarnhouse.operators.skew import skew_join
-from tarnhouse.plans.gold import ENRICHED_CTE, product_lookup, returns_totals, sales_totals, territory_lookup
+from tarnhouse.plans.gold import ENRICHED_CTE, MODEL_NAMES, returns_totals, sales_totals, territory_lookup, with_product
 from tarnhouse.plans.silver import EXPORTS_CTE, SilverView
 from tarnhouse.reports.revenue import product_revenue, ratio
 from tarnhouse.storage.lake import Tables
@@ -21,10 +21,9 @@ def return_rates(silver: Tables) -> DataFrame:
     """Units sold, units returned and their ratio per category and model. The rate is null without net sales."""
     sold = sales_totals(silver.read("sales")).selectExpr("product_key", "units AS units_sold")
     returned = returns_totals(silver.read("returns")).select("product_key", "units_returned")
-    models = product_lookup(silver.read("product")).select("product_key", "product_category", "product_name")
-    by_product = sold.unionByName(returned, allowMissingColumns=True).join(models, "product_key").drop("product_key")
+    by_product = with_product(sold.unionByName(returned, allowMissingColumns=True), silver.read("product"))
     return (
-        add_up(by_product, ["product_category", "product_name"])
+        add_up(by_product.select(*MODEL_NAMES, "units_sold", "units_returned"), MODEL_NAMES)
         .fillna(0, ["units_sold", "units_returned"])
         .withColumn("return_rate", F.when(F.col("units_sold") > 0, ratio("units_returned", "units_sold")))
     )

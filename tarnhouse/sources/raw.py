@@ -17,6 +17,7 @@ class RawTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self._opened: dict[str, DataFrame] = {}
         self.deliveries: dict[str, Delivery] = {
             delivery.table_name(RAW_PREFIX): delivery
             for delivery in find_deliveries(spark, folder, ["parquet"])
@@ -29,7 +30,9 @@ class RawTables:
 
     def read(self, table: str) -> DataFrame:
         """One table as it is stored."""
-        return self._spark.read.parquet(self.deliveries[table].path)
+        if table not in self._opened:
+            self._opened[table] = self._spark.read.parquet(self.deliveries[table].path)
+        return self._opened[table]
 
 
 # The DuckDB relation that holds each Bronze table's rows, for the SQL that states what the jobs compute.

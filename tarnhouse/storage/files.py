@@ -1,6 +1,7 @@
 """Folder listings and small text files, through Hadoop so that any file system Spark can read will do."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ class Entry:
     size: int
 
 
+@lru_cache(maxsize=256)
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,15 @@ BATCH = "ingest_batch"
 TARGET_FILE_BYTES = 128 * 2**20
 
 
+class Folder(NamedTuple):
+    """The files that one write has put into one partition, and the batches whose rows they hold."""
+
+    write: str
+    partition: str
+    first: int
+    last: int
+
+
 class Ledger:
     """A table that only grows. Every row carries the number of its batch in `ingest_batch`.
 
@@ -34,39 +43,39 @@ class Ledger:
         self.partition_by = partition_by
         self._state = StateFile(spark, path)
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        return self._state.load().get("batches", [])
+    def batches(self) -> range:
+        """The numbers of the stored batches."""
+        return _batches(self._state.load())
 
     def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """The rows of batches `first` to `last`. With `last` alone, the table as it was after that batch."""
         state = self._state.load()
-        if "batches" not in state:
+        stored = _batches(state)
+        if not stored:
             raise LookupError(f"no batch has been stored in {self.path}")
-        first = state["batches"][0] if first is None else first
-        last = state["batches"][-1] if last is None else last
-        folders = [folder for folder in state["folders"] if folder["first"] <= last and folder["last"] >= first]
-        return self._scan(state, folders).where(F.col(BATCH).between(first, last))
+        first = stored[0] if first is None else first
+        last = stored[-1] if last is None else last
+        folders = [folder for folder in _folders(state) if folder.first <= last and folder.last >= first]
+        return self._scan(state, folders).where(f"{BATCH} BETWEEN {first} AND {last}")
 
     def append(self, rows: DataFrame, batch: int | None = None, evolve: bool = False) -> DataFrame:
         """Store `rows` as a batch, by default the next one, and return that batch as stored.
 
-        Columns are matched by name. With `evolve` they may differ from the table's: stored files stay
-        as they are, and a row reads the columns it was written without as null.
+        Skipping a number is an error, as it means that a delivery was lost. Columns are matched by name. With
+        `evolve` they may differ from the table's: stored files stay as they are, and a row reads the columns
+        that it was written without as null.
         """
         state = self._state.load()
-        stored = state.get("batches", [])
-        batch = max(stored, default=0) + 1 if batch is None else batch
+        stored = _batches(state)
+        batch = stored.stop if batch is None else batch
         if batch not in stored:
-            if stored and batch < stored[-1]:
-                raise ValueError(f"batch {batch} would change the history of {self.path}, which is at {stored[-1]}")
-            rows = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
+            if stored and batch != stored.stop:
+                raise ValueError(f"{self.path} expects batch {stored.stop} next, not {batch}")
+            rows = rows.selectExpr("*", f"bigint({batch}) AS {BATCH}")
             schema = self._schema_after(state, rows.schema, evolve)
-            if self.partition_by:
-                rows = rows.hint("rebalance", self.partition_by)
-            written = self._write(rows, f"write={state['revision']}", batch, batch)
-            folders = state.get("folders", []) + written
-            self._state.save(state, schema=schema.jsonValue(), batches=[*stored, batch], folders=folders)
+            folders = _folders(state) + self._write(rows, f"write={state['revision']}", batch, batch)
+            first = state.get("first", batch)
+            self._state.save(state, schema=schema.jsonValue(), first=first, last=batch, folders=folders)
         return self.read(batch, batch).drop(BATCH)
 
     def append_unseen(self, rows: DataFrame, batch: int | None, keys: Sequence[str], day: str) -> DataFrame:
@@ -78,15 +87,21 @@ class Ledger:
         """
         stored = self.batches()
         if not stored or batch in stored:
-            return self.append(rows.dropDuplicates([*keys, day]), batch)
-        days = [row[0] for row in rows.select(day).distinct().collect()]
-        return self.append(unseen_rows(rows, self.read().where(is_one_of_days(day, days)), [*keys, day]), batch)
-
-    def file_sizes(self) -> dict[str, list[int]]:
+            unseen = rows.dropDuplicates([*keys, day])
+        else:
+            days = [row[0] for row in rows.select(day).distinct().collect()]
+            unseen = unseen_rows(rows, self.read().where(is_one_of_days(day, days)), [*keys, day])
+        # After the shuffle every task would write a small file to every partition.
+        return self.append(unseen.hint("rebalance", self.partition_by) if self.partition_by else unseen, batch)
+
+    def file_sizes(self) -> dict[Folder, list[int]]:
         """The sizes of the data files in each of the table's folders."""
-        folders = [folder["path"] for folder in self._state.load().get("folders", [])]
-        listings = in_parallel(self.spark, lambda path: files.list_folder(self.spark, f"{self.path}/{path}"), folders)
-        return {path: [entry.size for entry in listing] for path, listing in zip(folders, listings, strict=True)}
+
+        def sizes(folder: Folder) -> list[int]:
+            return [entry.size for entry in files.list_folder(self.spark, self._location(folder))]
+
+        folders = _folders(self._state.load())
+        return dict(zip(folders, in_parallel(self.spark, sizes, folders), strict=True))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Rewrite each partition's small files into files of about `target_bytes`; count those partitions.
@@ -95,55 +110,61 @@ class Ledger:
         compaction. The table switches to the new files in one step, after all of them are written.
         """
         state = self._state.load()
-        sizes = self.file_sizes()
-        fragments = defaultdict(list)
-        for folder in state.get("folders", []):
-            own = sizes[folder["path"]]
-            if sum(own) < target_bytes or min(own) < target_bytes / 4:
-                fragments[folder["path"].partition("/")[2]].append(folder)
+        fragments: dict[str, dict[Folder, list[int]]] = defaultdict(dict)
+        for folder, sizes in self.file_sizes().items():
+            if sum(sizes) < target_bytes or min(sizes) < target_bytes / 2:
+                fragments[folder.partition][folder] = sizes
 
         rewrites = []
         for folders in fragments.values():
-            small = [size for folder in folders for size in sizes[folder["path"]]]
-            file_count = max(1, math.ceil(sum(small) / target_bytes))
-            if file_count < len(small):
-                rewrites.append((f"write={state['revision']}c{len(rewrites)}", folders, file_count))
-
-        def rewrite(plan: tuple[str, list[dict[str, Any]], int]) -> list[dict[str, Any]]:
-            name, folders, file_count = plan
-            first, last = min(folder["first"] for folder in folders), max(folder["last"] for folder in folders)
-            return self._write(self._scan(state, folders).repartition(file_count), name, first, last)
+            sizes = [size for own in folders.values() for size in own]
+            file_count = max(1, math.ceil(sum(sizes) / target_bytes))
+            if file_count < len(sizes):
+                rewrites.append((f"write={state['revision']}c{len(rewrites)}", list(folders), file_count))
+
+        def rewrite(plan: tuple[str, list[Folder], int]) -> list[Folder]:
+            write, folders, file_count = plan
+            # Neighbouring batches stay together, so that file statistics go on telling days and batches apart.
+            rows = self._scan(state, folders).withColumn("_file", F.col("_metadata.file_path"))
+            merged = rows.repartitionByRange(file_count, BATCH, "_file").drop("_file")
+            first, last = min(folder.first for folder in folders), max(folder.last for folder in folders)
+            return self._write(merged, write, first, last)
 
         if rewrites:
             written = [folder for folders in in_parallel(self.spark, rewrite, rewrites) for folder in folders]
-            replaced = {folder["path"] for _, folders, _ in rewrites for folder in folders}
-            kept = [folder for folder in state["folders"] if folder["path"] not in replaced]
-            self._state.save(state, folders=kept + written)
+            replaced = {folder for _, folders, _ in rewrites for folder in folders}
+            self._state.save(state, folders=[kept for kept in _folders(state) if kept not in replaced] + written)
         return len(rewrites)
 
     def superseded_folders(self) -> list[str]:
         """Folders that are no longer part of the table, for the storage's own retention rules to expire."""
-        live = {folder["path"] for folder in self._state.load().get("folders", [])}
-        present = [leaf for entry in files.list_folder(self.spark, self.path) for leaf in self._leaves(entry.name)]
-        return [f"{self.path}/{leaf}" for leaf in present if leaf not in live]
-
-    def _write(self, rows: DataFrame, name: str, first: int, last: int) -> list[dict[str, Any]]:
+        live = {(folder.write, folder.partition) for folder in _folders(self._state.load())}
+        return [
+            f"{write.path}/{partition}".rstrip("/")
+            for write in files.list_folder(self.spark, self.path)
+            for partition in self._partitions(write.name)
+            if (write.name, partition) not in live
+        ]
+
+    def _location(self, folder: Folder) -> str:
+        return f"{self.path}/{folder.write}/{folder.partition}"
+
+    def _write(self, rows: DataFrame, write: str, first: int, last: int) -> list[Folder]:
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.save(f"{self.path}/{name}", self.file_format, "overwrite", self.partition_by)
-        return [{"path": leaf, "first": first, "last": last} for leaf in self._leaves(name)]
+        writer.save(f"{self.path}/{write}", self.file_format, "overwrite", self.partition_by)
+        return [Folder(write, partition, first, last) for partition in self._partitions(write)]
 
-    def _leaves(self, name: str) -> list[str]:
+    def _partitions(self, write: str) -> list[str]:
         if not self.partition_by:
-            return [name]
-        return [f"{name}/{entry.name}" for entry in files.list_folder(self.spark, f"{self.path}/{name}")]
+            return [""]
+        return [entry.name for entry in files.list_folder(self.spark, f"{self.path}/{write}")]
 
-    def _scan(self, state: dict[str, Any], folders: Sequence[dict[str, Any]]) -> DataFrame:
+    def _scan(self, state: dict[str, Any], folders: Sequence[Folder]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         if not folders:
             return local_frame(self.spark, [], schema)
-        paths = [f"{self.path}/{folder['path']}" for folder in folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
-        return rows.select(*map(quoted, schema.names))
+        rows = self.spark.read.load(list(map(self._location, folders)), self.file_format, schema, basePath=self.path)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _schema_after(self, state: dict[str, Any], incoming: StructType, evolve: bool) -> StructType:
         if "schema" not in state:
@@ -156,3 +177,11 @@ class Ledger:
             if old != new:
                 raise ValueError(f"{name} is {old} in {self.path}, but {new} in the batch")
         return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])
+
+
+def _batches(state: dict[str, Any]) -> range:
+    return range(state.get("first", 1), state.get("last", 0) + 1)
+
+
+def _folders(state: dict[str, Any]) -> list[Folder]:
+    return [Folder(*folder) for folder in state.get("folders", [])]

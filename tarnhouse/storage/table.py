@@ -61,7 +61,7 @@ class PartitionedTable:
         ]
         if not paths:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, self.file_format, schema).select(*map(quoted, schema.names))
+        return self.spark.read.load(paths, self.file_format, schema).selectExpr(*map(quoted, schema.names))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall into."""
@@ -78,14 +78,15 @@ class PartitionedTable:
         def any_idle_file(part: int) -> str | None:
             return files.any_entry(self.spark, f"{self.path}/{PART}={part}/{SLOT}={idle_slot(part)}")
 
-        # A partition that gets no rows isn't overwritten. It is told from the others by an old file that is still there.
+        # A partition that gets no rows isn't overwritten. It shows by an old file that is still there afterwards.
         old_files = {part: any_idle_file(part) for part in self._with_folders(partitions)}
         self._write(rows, partitions, green={int(part) for part, slot in slots.items() if slot == "blue"})
-        switched = {
-            str(part): idle_slot(part)
-            for part in self._with_folders(partitions)
-            if (not files.exists(self.spark, old_files[part]) if old_files.get(part) else any_idle_file(part))
-        }
+
+        def was_written(part: int) -> bool:
+            old_file = old_files.get(part)
+            return not files.exists(self.spark, old_file) if old_file else any_idle_file(part) is not None
+
+        switched = {str(part): idle_slot(part) for part in self._with_folders(partitions) if was_written(part)}
         kept = {} if partitions is None else {part: slot for part, slot in slots.items() if int(part) not in partitions}
         progress = {} if batch is None else {"batch": batch}
         self._state.save(state, schema=rows.schema.jsonValue(), slots=kept | switched, **progress)
@@ -111,10 +112,10 @@ class PartitionedTable:
             self.replace(combine(changes), batch=batch)
 
     def _write(self, rows: DataFrame, allowed: Collection[int] | None, green: Collection[int]) -> None:
-        slot = F.when(_part_is_in(green), "green").otherwise("blue")
+        slot = f"if({_part_is_in(green)}, 'green', 'blue')"
         if allowed is not None:
-            slot = F.when(_part_is_in(allowed), slot).otherwise(F.raise_error("a row is outside the replaced partitions"))
-        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART).withColumn(SLOT, slot)
+            slot = f"if({_part_is_in(allowed)}, {slot}, raise_error('a row is outside the replaced partitions'))"
+        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART).withColumn(SLOT, F.expr(slot))
         writer = placed.write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.file_format, "overwrite", [PART, SLOT])
 
@@ -126,5 +127,5 @@ class PartitionedTable:
         return [int(entry.name.removeprefix(f"{PART}=")) for entry in entries]
 
 
-def _part_is_in(partitions: Collection[int]) -> Column:
-    return F.expr(f"{PART} IN ({', '.join(map(str, partitions))})") if partitions else F.lit(False)
+def _part_is_in(partitions: Collection[int]) -> str:
+    return f"{PART} IN ({', '.join(map(str, partitions))})" if partitions else "false"

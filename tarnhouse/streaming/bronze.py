@@ -12,7 +12,7 @@ from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.csv import CsvReader
 from tarnhouse.sources.feed import read_feed
 from tarnhouse.storage import files
-from tarnhouse.storage.ledger import BATCH, Ledger
+from tarnhouse.storage.ledger import BATCH
 from tarnhouse.storage.scratch import scratch_folder
 from tarnhouse.streaming.job import StreamJob
 
@@ -24,7 +24,7 @@ class BronzeFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, file_formats: Sequence[str] = ("parquet", "orc")):
         super().__init__(spark, root)
-        self.copies = [Ledger(spark, f"{root}/{name}", name, partition_by="topic") for name in file_formats]
+        self.copies = [self._ledger(name, name, partition_by="topic") for name in file_formats]
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         dated = rows.withColumn("arrival_date", F.col("arrived_ts").cast("date"))
@@ -44,8 +44,8 @@ class AnnouncedFiles(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str], csv: CsvReader = CsvReader()):
         super().__init__(spark, root)
-        self.table = Ledger(spark, f"{root}/rows")
-        self._notices = Ledger(spark, f"{root}/notices")
+        self.table = self._ledger("rows")
+        self._notices = self._ledger("notices")
         self._schema = StructType([StructField(name, StringType()) for name in columns])
         self._csv = csv
 

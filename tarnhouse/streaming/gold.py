@@ -11,7 +11,6 @@ from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.gold import TERRITORY_NAMES, product_figures, territory_figures
 from tarnhouse.plans.silver import LINE_KEY, PRODUCT_CTE, SilverView, sales_exports
 from tarnhouse.sources.feed import MESSAGE_ORDER, read_feed, well_formed_sales
-from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import materialize, scratch_folder
 from tarnhouse.storage.table import DEFAULT_BUCKETS, PartitionedTable
 from tarnhouse.streaming.job import StreamJob
@@ -27,7 +26,7 @@ class LiveProductPerformance(StreamJob):
     def __init__(self, spark: SparkSession, root: str, product: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root)
         self._product = product
-        self._movements = Ledger(spark, f"{root}/movements")
+        self._movements = self._ledger("movements")
         self._totals = PartitionedTable(spark, f"{root}/totals", bucket("product_key", buckets))
         self._gold = PartitionedTable(spark, f"{root}/product_performance", bucket("product_key", buckets))
 
@@ -69,6 +68,7 @@ class LiveTerritoryPerformance(StreamJob):
     def __init__(self, spark: SparkSession, root: str, product: DataFrame, territory: DataFrame):
         super().__init__(spark, root)
         self.history = SalesHistory(spark, f"{root}/sales")
+        self.ledgers.append(self.history.lines)
         self._gold = RunningFigures(
             self.history,
             f"{root}/territory_performance",

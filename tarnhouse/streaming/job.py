@@ -9,11 +9,14 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.rows import row_hash
+from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.storage import files
+from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import scratch_folder
 from tarnhouse.storage.state import StateFile
 
@@ -22,12 +25,16 @@ class StreamJob(ABC):
     """A job that applies the micro-batches of a stream to tables under `root`.
 
     After a stop Spark repeats the unfinished batch under the same number. Every table records the batches
-    that it has taken, so a repeated batch completes what is missing and doubles nothing.
+    that it has taken, so a repeated batch completes what is missing and doubles nothing. The job's `ledgers`
+    are compacted every `compact_every` batches, so that small files don't pile up however long it runs.
     """
 
+    compact_every = 100
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.ledgers: list[Ledger] = []
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -52,6 +59,8 @@ class StreamJob(ABC):
                 self.apply(rows, batch)
             finally:
                 rows.unpersist()
+            if (batch + 1) % self.compact_every == 0:
+                in_parallel(self.spark, Ledger.compact, self.ledgers)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return stream.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=progress)
@@ -60,21 +69,28 @@ class StreamJob(ABC):
         """Process what the stream holds now, and return when that is done."""
         self.start(stream, progress).awaitTermination()
 
-    def replay(self, archive: DataFrame) -> DataFrame:
-        """Send archived rows through a new job as a stream, and return its result.
+    def replay(self, archive: DataFrame, batches: int = 3) -> DataFrame:
+        """Send all archived rows through a new job as a stream, in no particular order, and return its result.
 
-        The rows come out of order, in two sittings of two batches each, with a full stop in between.
+        The stream is stopped before the last of the `batches` and resumed from its stored progress.
         """
         inbox = scratch_folder(self.spark, "inbox")
-        rows_per_file = math.ceil(archive.count() / 3)
-        in_first_sitting = row_hash(archive.columns) < 0
-        file_count = 0
-        for sitting in (archive.where(in_first_sitting), archive.where(~in_first_sitting)):
-            sitting.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "append")
-            earlier_count, file_count = file_count, len(files.list_folder(self.spark, inbox))
-            self.catch_up(file_stream(self.spark, inbox, archive.schema, math.ceil((file_count - earlier_count) / 2)))
+        piece = F.pmod(row_hash(archive.columns), F.lit(batches))
+        archive.withColumn("piece", piece).write.parquet(inbox, partitionBy="piece")
+        if not files.list_folder(self.spark, inbox):
+            local_frame(self.spark, [], archive.schema).write.parquet(f"{inbox}/piece=0")
+
+        pieces = files.list_folder(self.spark, inbox)
+        file_count = sum(len(files.list_folder(self.spark, piece.path)) for piece in pieces)
+        for arrived in filter(None, (pieces[:-1], pieces)):
+            folders = f"{inbox}/{{{','.join(piece.name for piece in arrived)}}}"
+            self.catch_up(file_stream(self.spark, folders, archive.schema, math.ceil(file_count / len(pieces))))
         return self.read()
 
+    def _ledger(self, name: str, file_format: str = "parquet", partition_by: str | None = None) -> Ledger:
+        self.ledgers.append(Ledger(self.spark, f"{self.root}/{name}", file_format, partition_by))
+        return self.ledgers[-1]
+
     def _require_own_progress(self, progress: str) -> None:
         """A new progress folder counts batches from 0 again, and the tables would skip them as repeats."""
         owner = StateFile(self.spark, self.root)

@@ -10,7 +10,6 @@ from tarnhouse.functions.rows import null_cells
 from tarnhouse.operators.conform import add_up
 from tarnhouse.quality.profiles import with_quality_status
 from tarnhouse.sources.feed import SALES_MESSAGES_CTE, read_feed, store_once, well_formed_sales
-from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import scratch_folder
 from tarnhouse.storage.table import PartitionedTable
 from tarnhouse.streaming.job import StreamJob
@@ -27,7 +26,7 @@ class SalesWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, grace: timedelta = timedelta(minutes=10)):
         super().__init__(spark, root)
-        self._counted = Ledger(spark, f"{root}/counted")
+        self._counted = self._ledger("counted")
         self._windows = PartitionedTable(spark, f"{root}/windows", month_number("window_start"))
         self._grace = grace
 
@@ -59,7 +58,7 @@ class FeedQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(hours=1)):
         super().__init__(spark, root)
-        self._counted = Ledger(spark, f"{root}/counted")
+        self._counted = self._ledger("counted")
         self._metrics = PartitionedTable(spark, f"{root}/metrics", F.year("arrival_date"))
         self._allowed_delay = allowed_delay
 

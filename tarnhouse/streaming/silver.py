@@ -22,7 +22,7 @@ from tarnhouse.sources.feed import (
     store_once,
     well_formed_sales,
 )
-from tarnhouse.storage.ledger import BATCH, Ledger
+from tarnhouse.storage.ledger import BATCH
 from tarnhouse.storage.scratch import discard, materialize, scratch_folder
 from tarnhouse.storage.table import DEFAULT_BUCKETS, PartitionedTable
 from tarnhouse.streaming.job import StreamJob
@@ -37,8 +37,8 @@ class SilverSales(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._sales = Ledger(spark, f"{root}/sales")
-        self.quarantine = Ledger(spark, f"{root}/quarantine")
+        self._sales = self._ledger("sales")
+        self.quarantine = self._ledger("quarantine")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         store_once(self._sales, well_formed_sales(rows).select(*_SALES_MESSAGE_COLUMNS), batch)
@@ -53,7 +53,7 @@ class LatestPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root)
-        self._changes = Ledger(spark, f"{root}/changes")
+        self._changes = self._ledger("changes")
         self._prices = ProductBuckets(spark, f"{root}/prices", buckets)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -82,7 +82,7 @@ class MatchedReturns(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, period_hours: int = RETURN_PERIOD_HOURS):
         super().__init__(spark, root)
-        self._events = Ledger(spark, f"{root}/events")
+        self._events = self._ledger("events")
         self._returns = PartitionedTable(spark, f"{root}/returns", week_number("sent_ts"))
         self._period = timedelta(hours=period_hours)
 
