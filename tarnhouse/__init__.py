@@ -1,5 +1,6 @@
 """A layered retail lakehouse on PySpark: raw exports and a message feed in, business tables out."""
 
-from tarnhouse.storage.lake import Formats, Lake
+from tarnhouse.storage.formats import Formats
+from tarnhouse.storage.lake import Lake
 
 __all__ = ["Formats", "Lake"]

@@ -26,6 +26,10 @@ class CorrectedSales:
         partition = F.when(cancelled, _CANCELLED_PARTITION).otherwise(month_number("order_date"))
         self._table = PartitionedTable(spark, path, partition)
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._table.exists()
+
     def create(self, sales: DataFrame) -> None:
         """Start from the exported lines."""
         self._table.replace(sales.selectExpr(*SALES_COLUMNS, "'kept' AS merge_action", f"{NO_STAMP} AS stamp"))
@@ -85,6 +89,8 @@ MERGED_SALES_SQL = f"""
 WITH {SALES_CTE}, {LATEST_LINES_CTE}
 SELECT *, 'kept' AS merge_action FROM sales ANTI JOIN latest_lines USING (order_number, order_line_item)
 UNION ALL
-SELECT *, 'updated' FROM latest_lines SEMI JOIN sales USING (order_number, order_line_item) WHERE order_quantity <> 0
+SELECT *, 'updated' FROM latest_lines SEMI JOIN sales USING (order_number, order_line_item)
+WHERE order_quantity <> 0
 UNION ALL
-SELECT *, 'inserted' FROM latest_lines ANTI JOIN sales USING (order_number, order_line_item) WHERE order_quantity <> 0"""
+SELECT *, 'inserted' FROM latest_lines ANTI JOIN sales USING (order_number, order_line_item)
+WHERE order_quantity <> 0"""

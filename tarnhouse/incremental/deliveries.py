@@ -49,7 +49,8 @@ def query_append_history(spark: SparkSession, folder: str) -> DataFrame:
         append_delivery(history, as_exported(exports[table]), batch, RAW_PREFIX + table)
 
     summaries = union_by_name(
-        labelled(batch_summary(history.read(last=batch), SALES_COLUMNS), as_of_batch=batch) for batch in history.batches()
+        labelled(batch_summary(history.read(last=batch), SALES_COLUMNS), as_of_batch=batch)
+        for batch in history.batches()
     )
     listed = [(as_of, batch, RAW_PREFIX + table) for as_of, _ in deliveries for batch, table in deliveries[:as_of]]
     batches = local_frame(spark, listed, f"as_of_batch int, {BATCH} int, source_name string")
@@ -74,4 +75,5 @@ FROM batches"""
 
 SCHEMA_EVOLUTION_SQL = f"""
 WITH {SALES_MESSAGES_CTE}
-SELECT message_id, {", ".join(SALES_COLUMNS)}, (field_count - 5)::INTEGER AS schema_version, channel FROM sales_messages"""
+SELECT message_id, {", ".join(SALES_COLUMNS)}, (field_count - 5)::INTEGER AS schema_version, channel
+FROM sales_messages"""

@@ -40,6 +40,10 @@ class PriceList:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self._table = ProductBuckets(spark, path, buckets)
 
+    def exists(self) -> bool:
+        """Whether the list has been created."""
+        return self._table.exists()
+
     def create(self, products: DataFrame) -> None:
         """Start from the distinct prices of the product export, conflicting ones included."""
         listed = products.select(F.col("product_key").cast("bigint"), *PRICE_LIST_COLUMNS[1:]).distinct()
@@ -52,7 +56,8 @@ class PriceList:
         partitions = self._table.partitions_of(changes)
         stored = self._table.read(partitions)
 
-        offered = skew_join(stored, changes.select("product_key", F.struct(*values).alias("change")), ["product_key"], "left")
+        offers = changes.select("product_key", F.struct(*values).alias("change"))
+        offered = skew_join(stored, offers, ["product_key"], "left")
         is_newer = F.col("change").isNotNull() & (F.col("stamp").isNull() | (F.col("change.stamp") > F.col("stamp")))
         updated = offered.withColumn("kept", F.when(is_newer, F.col("change")).otherwise(F.struct(*values)))
         inserted = changes.join(stored.select("product_key").distinct(), "product_key", "left_anti")
@@ -108,7 +113,8 @@ def price_versions(changes: DataFrame) -> DataFrame:
     return (
         with_next(turns, product, in_time, F.col("sent_ts"), "valid_to")
         .where("product_price IS NOT NULL")
-        .selectExpr("product_key", "sent_ts AS valid_from", "valid_to", "product_price", "valid_to IS NULL AS is_current")
+        .selectExpr("product_key", "sent_ts AS valid_from", "valid_to", "product_price")
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 

@@ -1,6 +1,7 @@
 """Silver sales and Gold figures that grow with each delivery and always equal a full rebuild."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ class SalesHistory:
         Only the months that occur in the export are searched, and no stored file is changed.
         """
         lines = lines_with_text(export)
-        self.lines.append_unseen(lines.withColumn("order_month", month_start("order_date")), batch, lines.columns, "order_month")
+        by_month = lines.withColumn("order_month", month_start("order_date"))
+        self.lines.append_unseen(by_month, batch, lines.columns, "order_month")
 
 
 class RunningFigures:
@@ -74,7 +76,8 @@ class RunningFigures:
 
 def running_monthly_figures(history: SalesHistory, path: str, product: DataFrame) -> RunningFigures:
     """The monthly finance table. Its revenue rests on `product`, so new list prices call for a new table."""
-    return RunningFigures(history, path, lambda lines: monthly_figures(lines, product), MONTH_NAMES, F.col("calendar_year"))
+    figures = partial(monthly_figures, product=product)
+    return RunningFigures(history, path, figures, MONTH_NAMES, partition=F.col("calendar_year"))
 
 
 def query_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +120,8 @@ first_loads AS (
 INCREMENTAL_REFRESH_SQL = f"""
 WITH {_FIRST_LOADS_CTE}, {PRODUCT_CTE}
 SELECT load_no, year(order_date)::INTEGER AS calendar_year, monthname(order_date) AS month_name,
-    sum(order_quantity::DECIMAL(20, 0) * product_price)::DOUBLE AS monthly_revenue, count(order_number) AS monthly_orders
+    sum(order_quantity::DECIMAL(20, 0) * product_price)::DOUBLE AS monthly_revenue,
+    count(order_number) AS monthly_orders
 FROM (SELECT *, unnest(range(first_load, 4))::INTEGER AS load_no FROM first_loads) JOIN product USING (product_key)
 GROUP BY ALL"""
 

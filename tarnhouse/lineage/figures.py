@@ -45,7 +45,8 @@ def query_figure_trace(spark: SparkSession, folder: str) -> DataFrame:
 FIGURE_TRACE_SQL = f"""
 WITH {EXPORTS_CTE}, {PRODUCT_CTE},
 origins AS (
-    SELECT * EXCLUDE (export), min(export) AS source_table, count(DISTINCT export) AS deliveries FROM exports GROUP BY ALL
+    SELECT * EXCLUDE (export), min(export) AS source_table, count(DISTINCT export) AS deliveries
+    FROM exports GROUP BY ALL
 )
 SELECT date_trunc('month', order_date)::DATE AS order_month, source_table, count(*) AS line_count,
     count(*) FILTER (deliveries > 1) AS redelivered_count,

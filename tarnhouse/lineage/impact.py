@@ -88,7 +88,9 @@ def query_rebuild_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _PATHS_CTE = """
-edges AS (SELECT DISTINCT * FROM (SELECT unnest(source_tables) AS src, table_name AS dst FROM job_log) WHERE src <> dst),
+edges AS (
+    SELECT DISTINCT * FROM (SELECT unnest(source_tables) AS src, table_name AS dst FROM job_log) WHERE src <> dst
+),
 paths(src, dst, hops) USING KEY (src, dst) AS (
     SELECT src, dst, 1 FROM edges
     UNION ALL

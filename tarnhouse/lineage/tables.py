@@ -8,7 +8,8 @@ from tarnhouse.plans.gold import refresh_gold
 from tarnhouse.plans.silver import refresh_silver
 from tarnhouse.session import local_frame
 from tarnhouse.sources.raw import RAW_PREFIX, RawTables
-from tarnhouse.storage.lake import PATH_ONLY, Lake
+from tarnhouse.storage.formats import PATH_ONLY
+from tarnhouse.storage.lake import Lake
 
 LINEAGE_TABLE = "table_lineage"
 

@@ -22,7 +22,7 @@ def suggest_categories(categorized: DataFrame, hold_out_one_in: int = 5) -> Data
     One in `hold_out_one_in` known keys is `held_out` of the training, which shows how far the suggestions can
     be trusted. A key with conflicting rows is represented by its longest text and its first category by name.
     """
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("product_name", "product_description")]
+    texts = [F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("product_name", "product_description")]
     is_known = F.col("known_category").isNotNull()
     trains = is_known & ~F.col("held_out")
     products, training_count = materialize_and_measure(

@@ -61,7 +61,8 @@ def query_repurchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _learned_log_odds(examples: DataFrame) -> Column:
     """Fit the model, and return it as plain arithmetic on `features` so that scoring stays in generated code."""
-    training = examples.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(bought_again) AS label"))
+    features = array_to_vector(F.col("features")).alias("features")
+    training = examples.select(features, F.col("bought_again").cast("double").alias("label"))
     model = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
     terms = (float(weight) * F.get("features", place) for place, weight in enumerate(model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

@@ -49,7 +49,8 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 4, seed
         return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(rows.withColumns(scaled))
 
     points = as_points(materialize(habits.groupBy(*HABITS).count()))
-    learners = [KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, seed=seed + start) for start in range(starts)]
+    seeds = range(seed, seed + starts)
+    learners = [KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, seed=own) for own in seeds]
     models = in_parallel(sales.sparkSession, lambda learner: learner.fit(points), learners)
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
 

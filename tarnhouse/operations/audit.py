@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tarnhouse.plans.gold import built_lake
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.job_log import FAILED, SUCCESS
-from tarnhouse.storage.lake import PATH_ONLY, Lake, Release
+from tarnhouse.storage.formats import PATH_ONLY
+from tarnhouse.storage.lake import Lake, Release
 
 AUDIT_TABLE = "pipeline_execution_log"
 

@@ -1,15 +1,19 @@
 """Carrying out customers' requests to be forgotten."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.names import quoted, snake_case
-from tarnhouse.operators.conform import standardize_names
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.bronze import ingest_deliveries, scratch_lake
+from tarnhouse.plans.silver import read_export
 from tarnhouse.session import in_parallel, local_frame
+from tarnhouse.sources.csv import RAW_RECORD
 from tarnhouse.sources.raw import RAW_PREFIX, RawTables
-from tarnhouse.storage.lake import PATH_ONLY, Build, Lake, Layer, Release
+from tarnhouse.storage.formats import PATH_ONLY
+from tarnhouse.storage.lake import Build, Lake, Layer, Release
 from tarnhouse.storage.scratch import discard, materialize_and_measure
 from tarnhouse.storage.state import StateFile
 
@@ -23,10 +27,11 @@ _LOG_SCHEMA = (
 
 
 def erase_customers(lake: Lake) -> DataFrame:
-    """Erase every customer with a request in Bronze from all three layers; log and return counts per table.
+    """Erase every customer with a request in Bronze from all layers; log and return counts per table.
 
-    Their rows leave the customer tables. Any other table with a customer key keeps its rows, with the key set
-    to null. Each table is written twice, so that neither its blue nor its green folder keeps the old rows.
+    Their rows leave the customer tables. Any other table with a customer key keeps its rows, with the key and the
+    raw record set to null. Reports about customers are emptied until they are next built. Each table is written
+    twice, so that neither its blue nor its green folder keeps the old rows.
 
     If the job is stopped, running it again finishes the work: Bronze, which holds the requests, is changed last,
     and the lake remembers that an erasure is under way. The log holds only counts.
@@ -38,7 +43,7 @@ def erase_customers(lake: Lake) -> DataFrame:
     if attached:
         raise ValueError(f"the files of {attached} lie outside the lake, so it can't erase them")
 
-    requests = standardize_names(lake.bronze.read(CUSTOMER_TABLE)).where(F.col("erase_requested").cast("boolean"))
+    requests = read_export(lake.bronze, CUSTOMER_TABLE).where(F.col("erase_requested").cast("boolean"))
     keys = requests.select(F.col("customer_key").cast("string").alias("_key"), F.lit(True).alias("_erased"))
     erased, request_count = materialize_and_measure(keys.distinct(), F.count("*"))
 
@@ -49,8 +54,9 @@ def erase_customers(lake: Lake) -> DataFrame:
     before = after = in_parallel(spark, measure, holders)
     if request_count or progress.load().get("under_way"):
         progress.save(progress.load(), under_way=True)
+        _rewrite(lake.reports, lambda release, table: release.read(table).limit(0))
         for layer in (lake.gold, lake.silver, lake.bronze):
-            _erase_from(layer, erased)
+            _rewrite(layer, lambda release, table: _without_customers(release, table, erased))
         after = in_parallel(spark, measure, holders)
     discard(erased)
 
@@ -91,20 +97,22 @@ def _counts(release: Release, table: str, erased: DataFrame) -> tuple[int, int,
     return tuple(count or 0 for count in counts.first())
 
 
-def _erase_from(layer: Layer, erased: DataFrame) -> None:
-    release = layer.current()
+def _without_customers(release: Release, table: str, erased: DataFrame) -> DataFrame:
+    marked = skew_join(_keyed(release, table), erased, ["_key"], "left")
+    stays = F.col("_erased").isNull()
+    if table.startswith(CUSTOMER_TABLE):
+        return marked.where(stays).drop("_key", "_erased")
+    personal = {_key_column(release, table), RAW_RECORD} & set(marked.columns)
+    return marked.withColumns({name: F.when(stays, F.col(quoted(name))) for name in personal}).drop("_key", "_erased")
 
-    def cleaned(table: str) -> DataFrame:
-        marked = skew_join(_keyed(release, table), erased, ["_key"], "left")
-        stays, key = F.col("_erased").isNull(), _key_column(release, table)
-        if table == CUSTOMER_TABLE:
-            return marked.where(stays).drop("_key", "_erased")
-        return marked.withColumn(key, F.when(stays, F.col(quoted(key)))).drop("_key", "_erased")
 
+def _rewrite(layer: Layer, clean: Callable[[Release, str], DataFrame]) -> None:
+    """Replace both folders of each of the layer's tables that has a customer key."""
+    release = layer.current()
     tables = [table for table in release.names() if _key_column(release, table)]
     if tables:
-        clean = layer.publish({table: Build(cleaned(table), release.sources(table)) for table in tables})
-        layer.publish({table: Build(clean.read(table), release.sources(table)) for table in tables})
+        cleaned = layer.publish({table: Build(clean(release, table), release.sources(table)) for table in tables})
+        layer.publish({table: Build(cleaned.read(table), release.sources(table)) for table in tables})
 
 
 ERASURE_COUNTS_SQL = " UNION ALL ".join(
@@ -112,6 +120,7 @@ ERASURE_COUNTS_SQL = " UNION ALL ".join(
         count(*) - {"count(erased)" if table == CUSTOMER_TABLE else 0} AS rows_after,
         count(DISTINCT customer_key) - count(DISTINCT erased) AS customers_left
     FROM raw_{table}
-    LEFT JOIN (SELECT DISTINCT customer_key AS erased FROM raw_customer WHERE erase_requested) ON customer_key = erased"""
+    LEFT JOIN (SELECT DISTINCT customer_key AS erased FROM raw_customer WHERE erase_requested)
+        ON customer_key = erased"""
     for table in (CUSTOMER_TABLE, "sales_2020", "sales_2021", "sales_2022")
 )

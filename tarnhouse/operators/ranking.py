@@ -21,7 +21,8 @@ def with_scores(rows: DataFrame, scores: Mapping[str, str], levels: int) -> Data
         return value.cast("decimal(38,6)")
 
     values = [as_number(name) for name in scores.values()]
-    histogram = rows.select(F.posexplode(F.array(*values)).alias("measure", "value")).groupBy("measure", "value").count()
+    cells = rows.select(F.posexplode(F.array(*values)).alias("measure", "value"))
+    histogram = cells.groupBy("measure", "value").count()
     level_starts = (
         with_totals_before(histogram, ["measure"], ["value"], smaller=F.col("count"))
         .groupBy("measure", F.expr(f"int(1 + {levels} * smaller DIV {max(rows.count(), 1)})").alias("level"))
@@ -44,6 +45,9 @@ def with_median(histogram: DataFrame, keys: Sequence[str], value: str, weight: s
     twice_through = 2 * F.sum(weight).over(group.orderBy(value))
     total = F.sum(weight).over(group)
     number = F.col(value).cast("double")
-    halves = {"_from_lower": F.when(twice_through >= total, number), "_from_upper": F.when(twice_through > total, number)}
+    halves = {
+        "_from_lower": F.when(twice_through >= total, number),
+        "_from_upper": F.when(twice_through > total, number),
+    }
     middle = (F.min("_from_lower").over(group) + F.min("_from_upper").over(group)) / 2
     return histogram.withColumns(halves).withColumn(name, middle).drop(*halves)

@@ -12,7 +12,8 @@ from tarnhouse.sources.csv import RAW_RECORD, CsvReader
 from tarnhouse.sources.deliveries import FILE_FORMATS, Delivery, find_deliveries
 from tarnhouse.sources.feed import RETURN_MESSAGES_CTE, parse_returns, read_feed
 from tarnhouse.sources.raw import RawTables
-from tarnhouse.storage.lake import Build, Formats, Lake, Release
+from tarnhouse.storage.formats import Formats
+from tarnhouse.storage.lake import Build, Lake, Release, derive
 from tarnhouse.storage.scratch import scratch_folder
 
 SOURCE_LAYER = "Source"
@@ -52,12 +53,12 @@ def ingest_declared_csv(
     """Load a CSV export with known types, which saves the inference scan, and return the stored table.
 
     A record that doesn't fit keeps its other values and is flagged `is_malformed`. Its text stays in
-    `raw_record` and is also put in the side table `<table>_malformed`, for the sender to look at.
+    `raw_record`, and it is also put in the side table `<table>_malformed`, for the sender to look at.
     """
     rows = csv.read_declared(lake.spark, delivery.path, schema, keep_malformed=True)
     flagged = rows.withColumn("is_malformed", F.col(RAW_RECORD).isNotNull())
     release = lake.bronze.publish({table: Build(flagged, _sources(delivery))})
-    malformed = release.derive(lambda bronze: bronze.read(table).where("is_malformed").select(RAW_RECORD))
+    malformed = derive(lambda bronze: bronze.read(table).where("is_malformed").drop("is_malformed"), release)
     return lake.bronze.publish({f"{table}_malformed": malformed}).read(table)
 
 

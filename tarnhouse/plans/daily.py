@@ -1,8 +1,8 @@
 """The daily run: Bronze, Silver and Gold, then audit, quality and lineage. Any scheduler can start it."""
 
 import logging
-import time
 from collections.abc import Callable, Mapping
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
@@ -102,7 +102,7 @@ def run_steps(
                 break
             if number == ATTEMPTS_PER_STEP:
                 raise StepFailed(f"run {run_no} stopped at the step {name}") from error
-            time.sleep(retry_delay)
+            sleep(retry_delay)
     return run_no
 
 

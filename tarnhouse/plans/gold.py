@@ -14,7 +14,10 @@ from tarnhouse.operators.conform import add_up, decimals_to_doubles, labelled, u
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.silver import LINE_KEY, PRODUCT_CTE, SALES_COLUMNS, SALES_CTE, SilverView, refresh_silver
-from tarnhouse.storage.lake import PATH_ONLY, Formats, Lake, Release, Tables
+from tarnhouse.storage.formats import PATH_ONLY, Formats
+from tarnhouse.storage.lake import Lake, Release, Tables, derive
+
+SILVER_SOURCES = ("sales", "product", "territory", "returns")
 
 TERRITORY_NAMES = ("region", "country", "continent")
 MONTH_NAMES = ("calendar_year", "month_name")
@@ -150,7 +153,7 @@ def refresh_gold(
     objection. A full refresh also withdraws tables that earlier runs published under other names.
     """
     silver = lake.silver.current()
-    builds = {table: silver.derive(RECIPES[table]) for table in (RECIPES if tables is None else tables)}
+    builds = {table: derive(RECIPES[table], silver) for table in (RECIPES if tables is None else tables)}
     return lake.gold.publish(builds, exclusive=tables is None, approve=approve)
 
 
@@ -195,7 +198,7 @@ def query_returns_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the Gold job on a data folder and give the totals of both stored copies of each table."""
-    release = refresh_gold(_lake_with_silver(spark, folder, ["sales", "product", "territory", "returns"]))
+    release = refresh_gold(_lake_with_silver(spark, folder, SILVER_SOURCES))
     totals = [
         F.count("*").alias("row_count"),
         F.sum(F.col("revenue").cast("decimal(28,6)")).cast("double").alias("revenue"),

@@ -41,7 +41,8 @@ def query_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE marks AS (
-    SELECT customer_key, 'e' || translate(trim(email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS mark
+    SELECT customer_key,
+        'e' || translate(trim(email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS mark
     FROM raw_customer WHERE contains(email, '@')
     UNION SELECT customer_key, 'c' || loyalty_card FROM raw_customer WHERE loyalty_card <> ''
 ),

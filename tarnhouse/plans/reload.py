@@ -10,7 +10,9 @@ from tarnhouse.quality.profiles import COLUMN_PROFILE_SQL
 from tarnhouse.session import local_frame
 from tarnhouse.sources.raw import RawTables
 
-_REPORT_SCHEMA = "load_no int, column_name string, ordinal int, row_count bigint, null_count bigint, distinct_count bigint"
+_REPORT_SCHEMA = (
+    "load_no int, column_name string, ordinal int, row_count bigint, null_count bigint, distinct_count bigint"
+)
 
 
 def query_catalog_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +34,8 @@ def query_catalog_loads(spark: SparkSession, folder: str) -> DataFrame:
     report = []
     for load_no, (load, source) in enumerate(loads, start=1):
         load(with_types(raw.read(source), EXPORT_TYPES))
-        report += labelled(column_profile({source: table.read()}).drop("table_name", "top_count"), load_no=load_no).collect()
+        profile = column_profile({source: table.read()}).drop("table_name", "top_count")
+        report += labelled(profile, load_no=load_no).collect()
     return local_frame(spark, report, _REPORT_SCHEMA)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.raw import RawTables
-from tarnhouse.storage.lake import Lake, Release, Tables
+from tarnhouse.storage.lake import Lake, Release, Tables, derive
 
 SALES_TYPES = {
     "order_number": "string",
@@ -29,6 +30,7 @@ LINE_KEY = ("order_number", "order_line_item")
 
 # An order line before its date and quantity are read. Repeated rows are recognized in this form.
 EXPORT_TYPES = SALES_TYPES | {"order_date": "string", "order_quantity": "string"}
+EXPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EXPORT_TYPES.items())
 
 # Amounts that were inferred as floating point get this type, so that their sums are exact.
 MONEY = "decimal(18,6)"
@@ -36,12 +38,24 @@ MONEY = "decimal(18,6)"
 _SALES_EXPORT = re.compile(r"sales(_data)?_[0-9]{4}")
 
 
-def sales_exports(bronze: Tables) -> dict[str, DataFrame]:
-    """All yearly sales tables, oldest first, ready to be united. A new year needs no change here."""
+def read_export(bronze: Tables, table: str) -> DataFrame:
+    """A Bronze table with its columns in snake case. Exports may call it `<table>_data`."""
+    alias, names = f"{table}_data", bronze.names()
+    return standardize_names(bronze.read(alias if alias in names and table not in names else table))
+
+
+def sales_export_names(bronze: Tables) -> list[str]:
+    """The yearly sales tables, oldest first. A new year needs no change here."""
     names = sorted(filter(_SALES_EXPORT.fullmatch, bronze.names()), key=lambda name: name[-4:])
     if not names:
         raise LookupError("Bronze has no sales_<year> table")
-    exports = [standardize_names(bronze.read(name)) for name in names]
+    return names
+
+
+def sales_exports(bronze: Tables) -> dict[str, DataFrame]:
+    """All yearly sales tables by name, oldest first, ready to be united. One that lacks a column is an error."""
+    names = sales_export_names(bronze)
+    exports = [read_export(bronze, name) for name in names]
     columns = {*SALES_COLUMNS, *(column for export in exports for column in export.columns)}
     for name, export in zip(names, exports, strict=True):
         require_columns(export, columns, name)
@@ -87,7 +101,7 @@ def categorize(bronze: Tables) -> DataFrame:
 
     def read(table: str) -> DataFrame:
         keys = dict.fromkeys(["product_key", "product_subcategory_key", "product_category_key"], "bigint")
-        return with_types(standardize_names(bronze.read(table)), keys)
+        return with_types(read_export(bronze, table), keys)
 
     subcategories = read("product_subcategories").select(
         "product_subcategory_key", "subcategory_name", "product_category_key"
@@ -118,28 +132,17 @@ def conform_product(bronze: Tables) -> DataFrame:
     )
 
 
-def passed_on(table: str) -> Callable[[Tables], DataFrame]:
-    """The recipe of a table whose rows Silver leaves as they are. Exports may call it `<table>_data`."""
-
-    def recipe(bronze: Tables) -> DataFrame:
-        alias = f"{table}_data"
-        names = bronze.names()
-        return standardize_names(bronze.read(alias if alias in names and table not in names else table))
-
-    return recipe
-
-
 RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
     "sales": conform_sales,
     "product": conform_product,
-    **{table: passed_on(table) for table in ("customer", "territory", "returns", "calendar")},
+    **{table: partial(read_export, table=table) for table in ("customer", "territory", "returns", "calendar")},
 }
 
 
 def refresh_silver(lake: Lake, tables: Iterable[str] = tuple(RECIPES)) -> Release:
     """Rebuild Silver from the stored Bronze tables. Any failure is raised, so Gold never runs on stale input."""
     bronze = lake.bronze.current()
-    return lake.silver.publish({table: bronze.derive(RECIPES[table]) for table in tables})
+    return lake.silver.publish({table: derive(RECIPES[table], bronze) for table in tables})
 
 
 class SilverView:

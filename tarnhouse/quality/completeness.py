@@ -43,9 +43,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .selectExpr(*partition, "carried", f"{offsets} AS offsets")
         .selectExpr(*partition, "inline(arrays_zip(array_prepend(offsets, carried), offsets)) AS (before, after)")
         .where("after - before > 1")
-        .selectExpr(
-            *partition, "before + 1 AS first_missing", "after - 1 AS last_missing", "after - before - 1 AS missing_count"
-        )
+        .selectExpr(*partition, "before + 1 AS first_missing", "after - 1 AS last_missing")
+        .selectExpr("*", "last_missing - first_missing + 1 AS missing_count")
     )
 
 

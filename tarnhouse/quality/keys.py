@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.conform import labelled, union_by_name
-from tarnhouse.plans.silver import EXPORTS_CTE, LINE_KEY, exported_sales, sales_exports
+from tarnhouse.plans.silver import EXPORTS_CTE, LINE_KEY, exported_sales, read_export, sales_exports
 from tarnhouse.session import local_frame
 from tarnhouse.sources.raw import RAW_PREFIX, RawTables
 from tarnhouse.storage.lake import Tables
@@ -52,6 +52,22 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def duplicate_business_keys(bronze: Tables) -> DataFrame:
+    """The `duplicate_keys` of each `entity`: product, customer, and sales by order number and line."""
+    entities = {
+        "product": (read_export(bronze, "product"), ["product_key"]),
+        "customer": (read_export(bronze, "customer"), ["customer_key"]),
+        "sales": (exported_sales(bronze), LINE_KEY),
+    }
+    return union_by_name(labelled(duplicate_keys(*keyed), entity=entity) for entity, keyed in entities.items())
+
+
+def foreign_keys(bronze: Tables) -> dict[str, DataFrame]:
+    """The foreign key columns of every Bronze table that has any."""
+    of_sales = {table: rows.select(*SALES_FOREIGN_KEYS) for table, rows in sales_exports(bronze).items()}
+    return of_sales | {table: read_export(bronze, table).select(*keys) for table, keys in OTHER_FOREIGN_KEYS.items()}
+
+
 def key_usage(children: Mapping[str, DataFrame], parents: Tables) -> DataFrame:
     """How often each foreign key value is used: table_name, column_name, key, `uses` and `is_orphan`.
 
@@ -65,7 +81,7 @@ def key_usage(children: Mapping[str, DataFrame], parents: Tables) -> DataFrame:
 
     def known(column: str) -> DataFrame:
         table, key = PARENTS[column]
-        return parents.read(table).selectExpr(f"'{column}' AS column_name", f"try_cast({key} AS bigint) AS key")
+        return labelled(read_export(parents, table).selectExpr(f"try_cast({key} AS bigint) AS key"), column_name=column)
 
     columns = sorted({name for rows in children.values() for name in rows.columns})
     known_keys = union_by_name(map(known, columns)).distinct().withColumn("is_known", F.lit(True))
@@ -97,21 +113,13 @@ def orphan_keys(children: Mapping[str, DataFrame], parents: Tables) -> DataFrame
 
 def query_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated product, customer and order line keys of a data folder."""
-    raw = RawTables(spark, folder)
-    entities = {
-        "product": (raw.read("product"), ["product_key"]),
-        "customer": (raw.read("customer"), ["customer_key"]),
-        "sales": (exported_sales(raw), LINE_KEY),
-    }
-    return union_by_name(labelled(duplicate_keys(*keyed), entity=entity) for entity, keyed in entities.items())
+    return duplicate_business_keys(RawTables(spark, folder))
 
 
 def query_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The integrity of every relation between a data folder's raw tables."""
     raw = RawTables(spark, folder)
-    children = {table: rows.select(*SALES_FOREIGN_KEYS) for table, rows in sales_exports(raw).items()}
-    children |= {table: raw.read(table).select(*columns) for table, columns in OTHER_FOREIGN_KEYS.items()}
-    return orphan_keys({RAW_PREFIX + table: rows for table, rows in children.items()}, raw)
+    return orphan_keys({RAW_PREFIX + table: rows for table, rows in foreign_keys(raw).items()}, raw)
 
 
 def _duplicate_keys_sql(entity: str, relation: str, key_text: str) -> str:

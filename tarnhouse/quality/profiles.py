@@ -14,7 +14,8 @@ from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.silver import SILVER_RELATIONS, exported_sales
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.raw import RAW_PREFIX, RAW_RELATIONS, RawTables
-from tarnhouse.storage.lake import PATH_ONLY, Lake, Release
+from tarnhouse.storage.formats import PATH_ONLY
+from tarnhouse.storage.lake import Lake, Release
 
 QUALITY_TABLE = "data_quality_metrics"
 PROFILE_TABLE = "column_profiles"

@@ -8,7 +8,8 @@ from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.silver import LINE_KEY, SALES_COLUMNS, SALES_CTE, refresh_silver
 from tarnhouse.quality.keys import SALES_FOREIGN_KEYS, key_usage
 from tarnhouse.sources.feed import SALES_MESSAGES_CTE, parse_sales, read_feed, store_once
-from tarnhouse.storage.lake import PATH_ONLY, Build, Lake, Release, Tables
+from tarnhouse.storage.formats import PATH_ONLY
+from tarnhouse.storage.lake import Build, Lake, Release, Tables, derive
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import materialize, scratch_folder
 
@@ -43,7 +44,7 @@ def checked_sales(silver: Tables) -> DataFrame:
 
 def validate_sales(lake: Lake) -> Release:
     """Divide Silver sales between the tables `sales_validated` and `sales_quarantine`, published together."""
-    checked = lake.silver.current().derive(checked_sales)
+    checked = derive(checked_sales, lake.silver.current())
     passes = F.col("reasons") == ""
     return lake.silver.publish(
         {

@@ -74,8 +74,8 @@ def query_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_historic_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """A data folder's revenue restated at historic prices."""
-    silver = SilverView(spark, folder)
-    return historic_revenue(silver.read("sales"), silver.bronze.read("product"), price_changes(read_feed(spark, folder)))
+    silver, changes = SilverView(spark, folder), price_changes(read_feed(spark, folder))
+    return historic_revenue(silver.read("sales"), silver.bronze.read("product"), changes)
 
 
 def _price_list_sql(side: str, moment: datetime) -> str:
@@ -104,6 +104,7 @@ listed AS (
     WHERE order_date IS NOT NULL AND order_quantity IS NOT NULL
 )
 SELECT listed.product_key, year(midnight)::INTEGER AS order_year, count(*) AS line_count,
-    count(product_price) AS repriced_lines, sum(units * coalesce(product_price, list_price))::DOUBLE AS historic_revenue,
+    count(product_price) AS repriced_lines,
+    sum(units * coalesce(product_price, list_price))::DOUBLE AS historic_revenue,
     sum(units * list_price)::DOUBLE AS list_revenue
 FROM listed ASOF LEFT JOIN decisive ON listed.product_key = decisive.product_key AND midnight >= sent_ts GROUP BY ALL"""

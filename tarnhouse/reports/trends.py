@@ -40,8 +40,9 @@ def monthly_growth(silver: Tables) -> DataFrame:
 
     Growth is null where the earlier month has no revenue above zero.
     """
+    totals = sales_totals(silver.read("sales"), month_start("order_date").alias("order_month"))
     monthly = (
-        priced(sales_totals(silver.read("sales"), month_start("order_date").alias("order_month")), silver.read("product"))
+        priced(totals, silver.read("product"))
         .where("order_month IS NOT NULL AND revenue IS NOT NULL")
         .groupBy("product_category", "order_month")
         .agg(F.sum("revenue").alias("revenue"))

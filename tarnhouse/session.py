@@ -5,6 +5,7 @@ Every job takes the caller's session and gives the same result whatever its ANSI
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     Results come in the order of `items`. An error is raised only once no action is running any more.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 
 

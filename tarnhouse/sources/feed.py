@@ -49,7 +49,7 @@ def parse_sales(messages: DataFrame) -> DataFrame:
     defect of a message and is null if it is well-formed.
     """
     # Coming out of a generator, the fields are split once instead of once per use in a pushed-down filter.
-    sales = messages.where(F.col("topic") == "sales").withColumn("fields", F.explode(F.array(F.split("payload", ",", 8))))
+    sales = messages.where("topic = 'sales'").selectExpr("*", "explode(array(split(payload, ',', 8))) AS fields")
     day, order, line, customer, territory, quantity, channel = (F.get("fields", place) for place in range(7))
     key_or_empty = r"\A[0-9]{0,18}\z"
     reason = (

@@ -1,4 +1,4 @@
-"""The lake: three layers whose tables are each kept as a path table and as a catalog table.
+"""The lake: layers whose tables are each kept as a path table and as a catalog table.
 
 Every path table has a blue and a green folder. A job writes to the ones that readers aren't using, and
 a single small file then switches all its tables at once. A failed job therefore leaves the layer as it
@@ -17,23 +17,10 @@ from tarnhouse.functions.names import quoted
 from tarnhouse.session import in_parallel
 from tarnhouse.storage import files
 from tarnhouse.storage.catalog import CatalogTable
+from tarnhouse.storage.formats import ICEBERG_CATALOG, TRANSACTIONAL_FORMATS, Formats
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.state import StateFile
 
-# Formats that replace a catalog table atomically, and choose its location, by themselves.
-TRANSACTIONAL_FORMATS = ("delta", "iceberg")
-
-
-@dataclass(frozen=True)
-class Formats:
-    """Storage formats of a table's two copies. Without a catalog format there is only the path copy."""
-
-    path: str = "parquet"
-    catalog: str | None = "orc"
-
-
-PATH_ONLY = Formats(catalog=None)
-
 
 class Tables(Protocol):
     """Anything that hands out tables by name."""
@@ -101,29 +88,30 @@ class Release:
         """The (layer, table) pairs that were read to build the table."""
         return tuple(map(tuple, self._entry(table)["sources"]))
 
-    def derive(self, recipe: Callable[[Tables], DataFrame]) -> Build:
-        """Apply a recipe to this release, noting for lineage which tables it reads."""
-        reader = _RecordingReader(self)
-        rows = recipe(reader)
-        return Build(rows, tuple((self.layer.name, table) for table in sorted(reader.tables_read)))
-
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._entries:
             raise LookupError(f"{self.layer.name} has no table {table}; it has {self.names()}")
         return self._entries[table]
 
 
+def derive(recipe: Callable[..., DataFrame], *releases: Release) -> Build:
+    """Apply a recipe to the tables of the releases, noting for lineage which of them it reads."""
+    sources: set[tuple[str, str]] = set()
+    rows = recipe(*(_RecordingReader(release, sources) for release in releases))
+    return Build(rows, tuple(sorted(sources)))
+
+
+@dataclass(frozen=True)
 class _RecordingReader:
-    def __init__(self, tables: Tables):
-        self._tables = tables
-        self.tables_read: set[str] = set()
+    release: Release
+    sources: set[tuple[str, str]]
 
     def names(self) -> list[str]:
-        return self._tables.names()
+        return self.release.names()
 
     def read(self, table: str) -> DataFrame:
-        self.tables_read.add(table)
-        return self._tables.read(table)
+        self.sources.add((self.release.layer.name, table))
+        return self.release.read(table)
 
 
 class Layer:
@@ -224,7 +212,8 @@ class Layer:
         """Make sure that the catalog has a database for this layer."""
         # Iceberg catalogs place their databases by themselves.
         location = "" if self.formats.catalog == "iceberg" else "LOCATION :folder"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {location}", {"folder": f"{self.folder}/catalog"})
+        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} {location}"
+        self.spark.sql(statement, {"folder": f"{self.folder}/catalog"})
 
     def _next_entry(self, build: Build, earlier: dict[str, Any]) -> dict[str, Any]:
         return {
@@ -272,8 +261,8 @@ class ServingLayer(Layer):
 class Lake:
     """A lake root with its storage formats: what every layer job takes.
 
-    The catalog databases are `<namespace>_bronze`, `_silver` and `_gold`. The namespace may start with
-    a catalog name. By default it is derived from the root, so that two lakes never share a table.
+    The catalog databases are `<namespace>_bronze`, `_silver`, `_gold` and `_reports`. The namespace may start
+    with a catalog name. By default it is derived from the root, so that two lakes never share a table.
     """
 
     def __init__(self, spark: SparkSession, root: str, formats: Formats = Formats(), namespace: str | None = None):
@@ -281,13 +270,17 @@ class Lake:
         self.root = files.qualified(spark, root)
         self.formats = formats
         self.namespace = namespace or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        if formats.catalog == "iceberg" and "." not in self.namespace:
+            self.namespace = f"{ICEBERG_CATALOG}.{self.namespace}"
+        served = Layer if formats.catalog in TRANSACTIONAL_FORMATS else ServingLayer
         self.bronze = Layer(self, "Bronze")
         self.silver = Layer(self, "Silver")
-        self.gold = (Layer if formats.catalog in TRANSACTIONAL_FORMATS else ServingLayer)(self, "Gold")
+        self.gold = served(self, "Gold")
+        self.reports = served(self, "Reports")
 
     def tables(self) -> list[tuple[Release, str]]:
-        """Every table of the three layers, with the release that holds it."""
-        releases = [layer.current() for layer in (self.bronze, self.silver, self.gold)]
+        """Every table of every layer, with the release that holds it."""
+        releases = [layer.current() for layer in (self.bronze, self.silver, self.gold, self.reports)]
         return [(release, table) for release in releases for table in release.names()]
 
     def operations(self, table: str) -> Ledger:

@@ -1,10 +1,13 @@
 """Working space for intermediate results, in the shared folder named by `spark.checkpoint.dir`.
 
-What is written here outlives any executor. Only folders handed out by this process are ever removed.
+What is written here outlives any executor. Only folders that this process has named itself are ever removed.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tarnhouse.storage import files
 
-_handed_out: set[str] = set()
+_taken_in_scope: ContextVar[list[str]] = ContextVar("taken_in_scope")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -31,10 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that has never been used."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    _handed_out.add(folder)
+    _taken_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders taken inside the block at its end. DataFrames that rest on them expire with it."""
+    taken: list[str] = []
+    token = _taken_in_scope.set(taken)
+    try:
+        yield
+    finally:
+        _taken_in_scope.reset(token)
+        for folder in taken:
+            _remove(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a stored table.
 
@@ -60,13 +76,6 @@ def discard(*materialized: DataFrame) -> None:
         _remove(stored.sparkSession, _folder_of.pop(stored))
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders of this process. DataFrames that rest on them can't be read afterwards."""
-    for folder in list(_handed_out):
-        _remove(spark, folder)
-
-
 def _remove(spark: SparkSession, folder: str) -> None:
-    _handed_out.remove(folder)
     file_system, location = files.resolve(spark, folder)
     file_system.delete(location, True)

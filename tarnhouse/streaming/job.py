@@ -17,7 +17,7 @@ from tarnhouse.functions.rows import row_hash
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.storage import files
 from tarnhouse.storage.ledger import Ledger
-from tarnhouse.storage.scratch import scratch_folder
+from tarnhouse.storage.scratch import scratch_folder, scratch_scope
 from tarnhouse.storage.state import StateFile
 
 
@@ -56,7 +56,8 @@ class StreamJob(ABC):
             self._require_own_progress(progress)
             rows.persist()
             try:
-                self.apply(rows, batch)
+                with scratch_scope(self.spark):
+                    self.apply(rows, batch)
             finally:
                 rows.unpersist()
             if (batch + 1) % self.compact_every == 0:

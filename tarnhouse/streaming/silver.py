@@ -23,7 +23,7 @@ from tarnhouse.sources.feed import (
     well_formed_sales,
 )
 from tarnhouse.storage.ledger import BATCH
-from tarnhouse.storage.scratch import discard, materialize, scratch_folder
+from tarnhouse.storage.scratch import materialize, scratch_folder
 from tarnhouse.storage.table import DEFAULT_BUCKETS, PartitionedTable
 from tarnhouse.streaming.job import StreamJob
 
@@ -96,7 +96,6 @@ class MatchedReturns(StreamJob):
         matches = self._matches_around(fresh).select(*columns, "sale")
         changes = materialize(matches.unionByName(fresh.where("is_return").select(*columns), allowMissingColumns=True))
         self._returns.accumulate(changes, lambda candidates: latest(candidates, ["message_id"], ["sale"]), batch)
-        discard(changes)
 
     def read(self) -> DataFrame:
         hours = whole_seconds_between(F.col("sale.sent_ts"), F.col("sent_ts")) / 3600
@@ -147,8 +146,10 @@ FROM latest_prices WHERE product_price IS NOT NULL"""
 
 MATCHED_RETURNS_SQL = f"""
 WITH {SALES_MESSAGES_CTE}, {RETURN_MESSAGES_CTE}
-SELECT r.message_id AS return_message_id, r.order_number, r.product_key, return_quantity, s.message_id AS sale_message_id,
+SELECT r.message_id AS return_message_id, r.order_number, r.product_key, return_quantity,
+    s.message_id AS sale_message_id,
     ((epoch_us(r.sent_ts) - epoch_us(s.sent_ts)) // 3600000000)::INTEGER AS hours_to_return
 FROM return_messages r LEFT JOIN sales_messages s ON r.order_number = s.order_number AND r.product_key = s.product_key
     AND r.sent_ts BETWEEN s.sent_ts AND s.sent_ts + INTERVAL {RETURN_PERIOD_HOURS} HOUR
-WHERE well_formed QUALIFY row_number() OVER (PARTITION BY r.message_id ORDER BY s.sent_ts DESC, s.message_id DESC) = 1"""
+WHERE well_formed
+QUALIFY row_number() OVER (PARTITION BY r.message_id ORDER BY s.sent_ts DESC, s.message_id DESC) = 1"""

@@ -66,6 +66,7 @@ _QUANTITY_TEXTS = [
     *("2147483647", "2147483648", "1e3", "1,000", "1.2.3", ".", "-", "٣", "bad", "", None),
 ]
 _TEXTS = ["plain", "Plain", "plain ", "", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "größe 😀", None]
+_EMAILS = ["a@x.test", " A@X.test ", "É@x.test", "é@x.test", "c@1", "b@x.test\t", "b@x.test", "n/a", ""]
 _AMOUNTS = [Decimal("0.00"), Decimal("0.10"), Decimal("19.99"), Decimal("19.99"), Decimal("250.00"), None]
 _PRICE_PAYLOADS = ["1,2", "1.5,2.00", "1,3", "1,3.1", "9999999999.99,0", "1,2\n", "1.234,2", "1,2,3", "-1,2", "", None]
 _RETURN_PAYLOADS = [
@@ -167,6 +168,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         duplicate_count=[0] * 6 + [3, -1, None],
         null_value_count=[0] * 6 + [5, None],
         schema_definition=_LOGGED_SCHEMAS,
+        error_text=["lost task 7", "lost task 12", "gave up\n at 1\n at 22\nfor good", "gave up\n at 3", "", None],
     )
     for entry in entries:
         usual = sources[entry["table_name"]]
@@ -186,26 +188,30 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         customer_key=list(range(1, 30)),
         **dict.fromkeys(["first_name", "last_name", "occupation"], _TEXTS),
         birth_date=[date(1970, 1, 1), date(1500, 2, 3), None],
-        email=["a@x.test", " A@X.test ", "É@x.test", "é@x.test", "c@1", "b@x.test\t", "b@x.test", "n/a", "", *[None] * 12],
+        email=[*_EMAILS, *[None] * 12],
         loyalty_card=["c@1", "C2", "c2", "C3", "C4", "", "", *[None] * 14],
         annual_income=[0, 30000, None],
         erase_requested=[True, False, False, False, None],
         notes=[*_TEXTS, "long, " * 20000],
     )
-    territories = [(1, "North", "A", "X"), (2, "North", "A", "X"), (3, None, "B", "X"), (4, "", "B", None), (5, "S", "C", "Y")]
+    returns = draw(
+        60,
+        product_key=[*_PRODUCTS, 10],
+        return_date=[date(2020, 12, 29), *_DAYS],
+        territory_key=_TERRITORIES,
+        return_quantity=[1, 2, 95, -1, None],
+    )
+    territories = [(1, "N", "A", "X"), (2, "N", "A", "X"), (3, None, "B", "X"), (4, "", "B", None), (5, "S", "C", "Y")]
+    subcategories = [(1, "Tents", 1), (2, "Ropes", 2), (3, "Odd", None), (4, None, 1), (5, "Lost", 9)]
     calendar = [date(2020, 12, 28) + timedelta(days) for days in range(45) if days not in (9, 10, 30)]
     return {
         "raw_sales_2020": with_repeats(typed),
         "raw_sales_2021": with_repeats(texts[:280] + as_text[:20]),
         "raw_sales_2022": with_repeats(texts[250:] + as_text[10:30] + respelled),
-        "raw_returns": with_repeats(
-            draw(40, product_key=[*_PRODUCTS, 10], territory_key=_TERRITORIES, return_quantity=[1, 2, -1, None])
-        ),
+        "raw_returns": with_repeats(returns),
         "raw_product": with_repeats(products + [products[0] | {"product_description": "another"}]),
         "raw_customer": with_repeats(customers),
-        "raw_product_subcategories": _rows(
-            "raw_product_subcategories", [(1, "Tents", 1), (2, "Ropes", 2), (3, "Odd", None), (4, None, 1), (5, "Lost", 9)]
-        ),
+        "raw_product_subcategories": _rows("raw_product_subcategories", subcategories),
         "raw_product_categories": _rows("raw_product_categories", [(1, "Camping"), (2, "Snow, Ice"), (3, None)]),
         "raw_territory": _rows("raw_territory", territories),
         "raw_calendar": _rows("raw_calendar", [(day,) for day in calendar]),

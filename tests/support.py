@@ -25,11 +25,31 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The result of `run_sql` as plain rows."""
+    return _rows(run_sql(folder, sql))
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def stored_files(folder: Path | str) -> dict[Path, int]:
+    """The data files under a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but an error as soon as a row is computed."""
+    return rows.where("raise_error(concat('made-up fault in partition ', spark_partition_id())) IS NULL")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain('formatted')` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Floating-point values may differ in the last digits."""
     assert [(field.name, field.type) for field in actual.schema] == [
@@ -40,10 +60,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} differs from {wanted}"
 
 
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.schema[place].type))
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in exact_first])
+    return sorted(_rows(table), key=lambda row: [(row[place] is not None, row[place]) for place in exact_first])
 
 
 def _close(got: object, wanted: object) -> bool:
