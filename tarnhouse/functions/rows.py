@@ -1,4 +1,4 @@
-"""Expressions over several columns of a row."""
+"""Expressions over the columns of a row."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,8 @@ def bucket(key: str, buckets: int) -> Column:
 def null_cells(columns: Sequence[str]) -> Column:
     """How many of the columns are null."""
     return F.expr(" + ".join(f"bigint({quoted(name)} IS NULL)" for name in columns))
+
+
+def computed_once(value: Column | str) -> Column:
+    """A costly value, for `withColumn`. Spark would copy a plain expression into every filter on its column."""
+    return F.explode(F.array(value))

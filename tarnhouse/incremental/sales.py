@@ -6,15 +6,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.periods import month_start
+from tarnhouse.functions.periods import is_one_of_days, month_start
 from tarnhouse.operators.conform import add_up, decimals_to_doubles, labelled, union_by_name
+from tarnhouse.operators.joins import unseen_rows
 from tarnhouse.plans.gold import MONTH_NAMES, monthly_figures
 from tarnhouse.plans.silver import (
     EXPORTS_CTE,
     PRODUCT_CTE,
     READ_LINES_SQL,
+    SALES_COLUMNS,
     SilverView,
-    lines_with_text,
+    as_exported,
+    read_lines,
     sales_exports,
 )
 from tarnhouse.sources.raw import RawTables
@@ -22,6 +25,9 @@ from tarnhouse.storage.ledger import BATCH, Ledger
 from tarnhouse.storage.scratch import discard, materialize, scratch_folder
 from tarnhouse.storage.table import PartitionedTable
 
+# The stored columns that keep exported text, each with the column that is read from it.
+_TEXT_COLUMNS = {"order_date_text": "order_date", "order_quantity_text": "order_quantity"}
+
 
 class SalesHistory:
     """Silver sales, partitioned by order month, to which deliveries only ever add files.
@@ -37,9 +43,20 @@ class SalesHistory:
 
         Only the months that occur in the export are searched, and no stored file is changed.
         """
-        lines = lines_with_text(export)
-        by_month = lines.withColumn("order_month", month_start("order_date"))
-        self.lines.append_unseen(by_month, batch, lines.columns, "order_month")
+        unseen = self._unseen(as_exported(export))
+        lines = read_lines(unseen.withColumns({text: F.col(name) for text, name in _TEXT_COLUMNS.items()}))
+        # Without the rebalancing every task would write a small file to every month.
+        by_month = lines.withColumn("order_month", month_start("order_date")).hint("rebalance", "order_month")
+        self.lines.append(by_month, batch)
+
+    def _unseen(self, exported: DataFrame) -> DataFrame:
+        if not self.lines.batches():
+            return exported.distinct()
+        days = read_lines(exported.select("order_date").distinct())
+        months = [row[0] for row in days.select(month_start("order_date")).distinct().collect()]
+        stored = self.lines.read().where(is_one_of_days("order_month", months))
+        as_text = stored.drop(*_TEXT_COLUMNS.values()).withColumnsRenamed(_TEXT_COLUMNS)
+        return unseen_rows(exported, as_text, SALES_COLUMNS)
 
 
 class RunningFigures:

@@ -5,9 +5,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.plans.silver import SilverView
+from tarnhouse.plans.silver import SilverView, dated_lines
 from tarnhouse.session import in_parallel
-from tarnhouse.storage.scratch import materialize, materialize_and_measure
+from tarnhouse.storage.scratch import materialize_and_measure
 
 HABITS = ("recency_days", "order_days", "product_count")
 
@@ -18,7 +18,7 @@ _COORDINATES = ("double(recency_days)", "ln(order_days)", "ln(1 + product_count)
 def buying_habits(sales: DataFrame) -> DataFrame:
     """Each customer's days since the last order, counted to the newest order of all, order days and products."""
     habits, newest = materialize_and_measure(
-        sales.dropna(subset=["customer_key", "order_date"])
+        dated_lines(sales.where("customer_key IS NOT NULL"))
         .groupBy("customer_key")
         .agg(
             F.max("order_date").alias("last_date"),
@@ -37,9 +37,11 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 4, seed
     the iterations cost far less than a pass over all customers. Segment 0 orders most often.
     """
     habits = buying_habits(sales)
-    moments = habits.selectExpr(*(f"struct(avg({value}), stddev_pop({value}))" for value in _COORDINATES)).first()
-    if moments[0][0] is None:
+    different, different_count = materialize_and_measure(habits.groupBy(*HABITS).count(), F.count("*"))
+    segments = min(segments, different_count)
+    if segments < 2:
         return habits.withColumn("segment_no", F.lit(0))
+    moments = habits.selectExpr(*(f"struct(avg({value}), stddev_pop({value}))" for value in _COORDINATES)).first()
     scaled = {
         f"scaled_{habit}": (F.expr(value) - mean) / (deviation or 1.0)
         for habit, value, (mean, deviation) in zip(HABITS, _COORDINATES, moments, strict=True)
@@ -48,7 +50,7 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 4, seed
     def as_points(rows: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(rows.withColumns(scaled))
 
-    points = as_points(materialize(habits.groupBy(*HABITS).count()))
+    points = as_points(different)
     seeds = range(seed, seed + starts)
     learners = [KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, seed=own) for own in seeds]
     models = in_parallel(sales.sparkSession, lambda learner: learner.fit(points), learners)

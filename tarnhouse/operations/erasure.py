@@ -30,8 +30,9 @@ def erase_customers(lake: Lake) -> DataFrame:
     """Erase every customer with a request in Bronze from all layers; log and return counts per table.
 
     Their rows leave the customer tables. Any other table with a customer key keeps its rows, with the key and the
-    raw record set to null. Reports about customers are emptied until they are next built. Each table is written
-    twice, so that neither its blue nor its green folder keeps the old rows.
+    raw record set to null. Reports about customers are emptied until they are next built. The release before is
+    emptied too, so that no folder keeps the old rows. Feed payloads and the tables that are kept between daily
+    runs, by merges and streams, are not covered.
 
     If the job is stopped, running it again finishes the work: Bronze, which holds the requests, is changed last,
     and the lake remembers that an erasure is under way. The log holds only counts.
@@ -111,8 +112,8 @@ def _rewrite(layer: Layer, clean: Callable[[Release, str], DataFrame]) -> None:
     release = layer.current()
     tables = [table for table in release.names() if _key_column(release, table)]
     if tables:
-        cleaned = layer.publish({table: Build(clean(release, table), release.sources(table)) for table in tables})
-        layer.publish({table: Build(cleaned.read(table), release.sources(table)) for table in tables})
+        layer.publish({table: Build(clean(release, table), release.sources(table)) for table in tables})
+        layer.clear_standby(tables)
 
 
 ERASURE_COUNTS_SQL = " UNION ALL ".join(

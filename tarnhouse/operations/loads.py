@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.rows import computed_once
 from tarnhouse.operators.sequences import with_preceding, with_previous, with_totals_before
 from tarnhouse.quality.profiles import passes_quality
 from tarnhouse.sources.job_log import ENTRIES_CTE, ENTRY_ORDER, entries, read_job_log, succeeded
@@ -19,8 +20,8 @@ def volume_anomalies(log: DataFrame, history: int = 7, min_history: int = 3, fac
     rows, baseline = F.col("row_count"), F.col("baseline")
     return (
         with_preceding(loads, ["table_name"], ENTRY_ORDER, rows, "recent", history)
+        .withColumn("recent", computed_once(F.sort_array("recent")))
         .where(size >= min_history)
-        .withColumn("recent", F.sort_array("recent"))
         .select("entry_id", "table_name", "run_date", "row_count", ((lower + upper) / 2).alias("baseline"))
         .withColumn("anomaly", F.when(rows < baseline / factor, "drop").when(rows > baseline * factor, "spike"))
         .where("anomaly IS NOT NULL")

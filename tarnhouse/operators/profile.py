@@ -89,19 +89,26 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 
     One scan; only a sketch of fixed size per task and column is shuffled.
     """
-    columns = {name: F.col(quoted(name)) for name in rows.columns}
-    subjects = [(name, F.when(value.isNotNull(), F.xxhash64(value)), [name]) for name, value in columns.items()]
-    subjects.append((WHOLE_ROW, row_hash(rows.columns), rows.columns))
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(null_cells(cells)), F.lit(0)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(value_hash, SKETCH_BITS)).alias("approx_distinct"),
+    # Hashing in a step of its own keeps it in generated code, which the sketches aren't.
+    hashes = {f"hash_{place}": quoted(name) for place, name in enumerate(rows.columns)}
+    of_values = (F.expr(f"if({name} IS NULL, NULL, xxhash64({name})) AS {alias}") for alias, name in hashes.items())
+    hashed = rows.select(*of_values, row_hash(rows.columns).alias("row_hash"))
+
+    nulls = [f"count(*) - count({alias})" for alias in hashes]
+    figures = ", ".join(
+        f"struct({null_count} AS null_count, hll_sketch_agg({alias}, {SKETCH_BITS}) AS sketch)"
+        for alias, null_count in zip([*hashes, "row_hash"], [*nulls, " + ".join(nulls)], strict=True)
+    )
+    return (
+        hashed.selectExpr("count(*) AS row_count", f"array({figures}) AS figures")
+        .selectExpr("row_count", "posexplode(figures) AS (position, figures)")
+        .select(
+            F.get(F.lit([*rows.columns, WHOLE_ROW]), "position").alias("column_name"),
+            "row_count",
+            "figures.null_count",
+            F.hll_sketch_estimate("figures.sketch").alias("approx_distinct"),
         )
-        for name, value_hash, cells in subjects
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
 def table_counts_sql(relations: Mapping[str, str]) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.rows import row_hash
@@ -12,19 +12,24 @@ from tarnhouse.storage.scratch import materialize
 _BAND_BITS = 16
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
-    """From a stratum of n distinct rows draw n / `one_in`, rounded up. `stratum_rows` gives n.
+def stratified_sample(rows: DataFrame, strata: Sequence[Column | str], one_in: int, seed: int) -> DataFrame:
+    """From a stratum of n distinct rows draw n / `one_in`, rounded up. `stratum_rows` gives n; copies count once.
 
     The rows with the lowest seeded hashes are drawn, so the order and splitting of the input don't matter.
     No stratum is sorted: counts per band of hash values show which bands are drawn whole, and only the one
-    band on the limit is ranked. `rows` is read three times, so it should be stored.
+    band on the limit is ranked. A second scan then picks up the rows of those bands and shuffles no others.
     """
-    lots = rows.withColumns({"_stratum": F.struct(*strata), "_lot": row_hash(sorted(rows.columns), seed)})
-    lots = lots.withColumn("_band", F.shiftright("_lot", 64 - _BAND_BITS))
+    columns = sorted(rows.columns)
+    lot = F.shiftrightunsigned(row_hash(columns, seed), 1)
+    # Only a small stratum has any chance to need lots beyond twice the rate, so those share one band.
+    band = F.least(F.shiftright(lot, 63 - _BAND_BITS), F.lit(1 + 2 * 2**_BAND_BITS // one_in))
+    placement = {"_stratum": F.struct(*strata), "_band": band}
 
     stratum = Window.partitionBy("_stratum")
     limits = materialize(
-        lots.groupBy("_stratum", "_band")
+        rows.distinct()
+        .withColumns(placement)
+        .groupBy(*placement)
         .count()
         .withColumn("stratum_rows", F.sum("count").over(stratum))
         .withColumn("before", F.sum("count").over(stratum.orderBy("_band")) - F.col("count"))
@@ -33,8 +38,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         .select("_stratum", F.col("_band").alias("_last_band"), "_wanted", "stratum_rows")
     )
 
-    limited = skew_join(lots, limits, ["_stratum"], spread_by=["_lot"])
-    place = F.row_number().over(stratum.orderBy("_lot", *sorted(rows.columns)))
-    whole_bands = limited.where("_band < _last_band")
-    last_band = limited.where("_band = _last_band").withColumn("_place", place).where("_place <= _wanted")
+    limited = skew_join(rows.withColumns(placement), limits, ["_stratum"])
+    reached = materialize(limited.where("_band <= _last_band").distinct())
+    place = F.row_number().over(stratum.orderBy(lot, *columns))
+    whole_bands = reached.where("_band < _last_band")
+    last_band = reached.where("_band = _last_band").withColumn("_place", place).where("_place <= _wanted")
     return whole_bands.unionByName(last_band.drop("_place")).select(*rows.columns, "stratum_rows")

@@ -57,7 +57,8 @@ def with_preceding(
         return F.reverse(F.slice(F.reverse(values), 1, count))
 
     def preceding(values: Column, window: WindowSpec) -> Column:
-        return tail(F.flatten(F.collect_list(values).over(window.rowsBetween(-count, -1))))
+        earlier = (F.lag(values, back).over(window) for back in range(count, 0, -1))
+        return tail(F.concat(*(F.coalesce(found, F.array()) for found in earlier)))
 
     boxed = rows.withColumn(_VALUE, F.array(value))
     return _fold_earlier_rows(boxed, keys, order, name, preceding, lambda a, b: tail(F.concat(a, b)), descending)

@@ -28,18 +28,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None) -> list[int]:
     """Hashes of the keys that would each fill more than half of a shuffle partition, at most MAX_HOT_KEYS.
 
-    Shares are estimated from the rows with a low hash of `spread_by`. Unlike a random sample, that filter
-    reaches the scan below a de-duplication. The answer decides only where work runs, never its result.
+    Shares are estimated from a sample. Where the columns `spread_by` tell rows apart it is drawn by their hash,
+    because that filter reaches the scan below a de-duplication. The answer decides only where work runs, never
+    its result.
     """
-    settings = rows.sparkSession.conf
-    size = estimated_bytes(rows)
-    if size <= int(settings.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
+    size = min(estimated_bytes(rows), _input_bytes(rows))
+    if size <= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
         return []
-    fraction = max(_SAMPLE_BYTES / size, _MIN_SAMPLE_FRACTION)
-    sample = rows if fraction >= 1 else rows.where(row_hash(spread_by, seed=1) < int((fraction - 0.5) * 2**64))
+    sample = _sample(rows, max(_SAMPLE_BYTES / size, _MIN_SAMPLE_FRACTION), spread_by)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
     total = heaviest.pop(None, 0)
@@ -61,23 +60,38 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which no key of `facts` is left to a single task.
 
-    A dimension under Spark's broadcast threshold is simply joined. Otherwise the facts of each hot key,
-    null included, are salted over all shuffle partitions by a hash of `spread_by` (default: the whole row),
-    and only those keys' dimension rows are repeated. A retried task computes the same salts.
+    A dimension under Spark's broadcast threshold is simply joined. Otherwise the facts of each hot key, null
+    included, are salted over all shuffle partitions, and only those keys' dimension rows are repeated. A salt comes
+    from `spread_by` (default: the whole row) and the input partition, so even copies of one row are spread, and a
+    retried task computes the same salts.
     """
     keys = list(keys)
-    spread_by = spread_by or facts.columns
     hot = [] if fits_broadcast(dimension) else hot_keys(facts, keys, spread_by)
     if not hot:
         return facts.join(dimension, keys, how)
 
     salts = 4 * _shuffle_partitions(facts)
-    fact_salt = F.when(has_key_in(keys, hot), F.pmod(row_hash(spread_by), F.lit(salts))).otherwise(0)
+    lot = F.xxhash64(row_hash(spread_by or facts.columns), F.spark_partition_id())
+    fact_salt = F.when(has_key_in(keys, hot), F.pmod(lot, F.lit(salts))).otherwise(0)
     like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
     last_salt = F.when(has_key_in(like_facts, hot), salts - 1).otherwise(0)
     repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return facts.withColumn(_SALT, fact_salt.cast("int")).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are made from. Spark's estimate of a join is the product of these."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+
+
+def _sample(rows: DataFrame, fraction: float, spread_by: Sequence[str] | None) -> DataFrame:
+    if fraction >= 1:
+        return rows
+    if spread_by:
+        return rows.where(row_hash(spread_by, seed=1) < int((fraction - 0.5) * 2**64))
+    return rows.sample(fraction, seed=1)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

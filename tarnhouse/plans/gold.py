@@ -16,6 +16,7 @@ from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.silver import LINE_KEY, PRODUCT_CTE, SALES_COLUMNS, SALES_CTE, SilverView, refresh_silver
 from tarnhouse.storage.formats import PATH_ONLY, Formats
 from tarnhouse.storage.lake import Lake, Release, Tables, derive
+from tarnhouse.storage.scratch import materialize
 
 SILVER_SOURCES = ("sales", "product", "territory", "returns")
 
@@ -173,7 +174,7 @@ def built_lake(spark: SparkSession, folder: str, formats: Formats = Formats()) -
 def query_sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched order lines of a data folder."""
     silver = SilverView(spark, folder)
-    return enrich_sales(silver.read("sales").select(*SALES_COLUMNS), silver.read("product"))
+    return enrich_sales(silver.read("sales").select(*SALES_COLUMNS), materialize(silver.read("product")))
 
 
 def query_product_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.operators.graph import connected_components
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.silver import SilverView
+from tarnhouse.storage.scratch import materialize
 
 
 def identity_clusters(customer: DataFrame) -> DataFrame:
@@ -22,8 +23,9 @@ def identity_clusters(customer: DataFrame) -> DataFrame:
     holders = customer.select("customer_key", marks).where("mark IS NOT NULL")
 
     # Linking each holder to the first one connects them all, with one edge per holder rather than per pair.
-    first_holders = holders.groupBy("kind", "mark").agg(F.min("customer_key").alias("dst"))
-    links = skew_join(holders.distinct(), first_holders, ["kind", "mark"]).selectExpr("customer_key AS src", "dst")
+    spans = holders.groupBy("kind", "mark").agg(F.min("customer_key").alias("dst"), F.max("customer_key").alias("last"))
+    shared = materialize(spans.where("dst < last").drop("last"))
+    links = skew_join(holders, shared, ["kind", "mark"]).selectExpr("customer_key AS src", "dst")
     masters = connected_components(links).selectExpr("vertex AS customer_key", "component AS master_key")
 
     sizes = masters.groupBy("master_key").agg((F.count("*") + 1).alias("cluster_size"))

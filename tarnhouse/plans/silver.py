@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import date_sql, read_date, read_whole_number, whole_number_sql
+from tarnhouse.functions.rows import computed_once
 from tarnhouse.operators.conform import align_types, require_columns, standardize_names, union_by_name, with_types
 from tarnhouse.operators.profile import table_counts_sql, table_profile
 from tarnhouse.operators.skew import skew_join
@@ -85,10 +86,9 @@ def read_lines(exported: DataFrame) -> DataFrame:
     return exported.withColumns({name: typed(name, kind) for name, kind in untyped.items()})
 
 
-def lines_with_text(export: DataFrame) -> DataFrame:
-    """Typed order lines that also keep `order_date_text` and `order_quantity_text`, which tell repeats apart."""
-    texts = {f"{name}_text": F.col(name) for name in ("order_date", "order_quantity")}
-    return read_lines(as_exported(export).withColumns(texts))
+def dated_lines(sales: DataFrame) -> DataFrame:
+    """The order lines that have a date. Where it still has to be read from text, that is done only once."""
+    return sales.withColumn("order_date", computed_once("order_date")).where("order_date IS NOT NULL")
 
 
 def conform_sales(bronze: Tables) -> DataFrame:
@@ -161,7 +161,8 @@ class SilverView:
 
     def sales_with_repeats(self) -> DataFrame:
         """Typed order lines without the shuffle that removes repeats, for jobs to which repeats don't matter."""
-        return read_lines(exported_sales(self.bronze))
+        exports = (read_export(self.bronze, name) for name in sales_export_names(self.bronze))
+        return union_by_name(read_lines(export.select(*SALES_COLUMNS)) for export in exports)
 
 
 def query_silver_sales(spark: SparkSession, folder: str) -> DataFrame:

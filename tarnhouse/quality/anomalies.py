@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.parsing import read_date
 from tarnhouse.functions.periods import month_start
 from tarnhouse.operators.ranking import with_median
 from tarnhouse.operators.sampling import stratified_sample
 from tarnhouse.operators.skew import skew_join
-from tarnhouse.plans.silver import LINE_KEY, SALES_COLUMNS, SALES_CTE, SilverView, exported_sales, lines_with_text
+from tarnhouse.plans.silver import (
+    LINE_KEY,
+    SALES_COLUMNS,
+    SALES_CTE,
+    SilverView,
+    as_exported,
+    exported_sales,
+    read_lines,
+)
 from tarnhouse.sources.raw import RawTables
 from tarnhouse.storage.scratch import materialize
 
@@ -78,9 +87,9 @@ def audit_sample(exported: DataFrame, one_in: int = 100, seed: int = 42) -> Data
 
     Lots are drawn on the exported text, so lines that only look alike once read are drawn independently.
     """
-    lines = materialize(lines_with_text(exported.distinct()).withColumn("order_year", F.year("order_date")))
-    drawn = stratified_sample(lines, ["order_year", "territory_key"], one_in, seed)
-    return drawn.select(*SALES_COLUMNS, "order_year", F.col("stratum_rows").alias("stratum_lines"))
+    order_year = F.year(read_date(F.col("order_date"))).alias("order_year")
+    drawn = read_lines(stratified_sample(as_exported(exported), [order_year, "territory_key"], one_in, seed))
+    return drawn.selectExpr(*SALES_COLUMNS, "year(order_date) AS order_year", "stratum_rows AS stratum_lines")
 
 
 def query_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:

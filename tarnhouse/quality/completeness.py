@@ -17,6 +17,7 @@ from tarnhouse.plans.silver import (
     SALES_CTE,
     SilverView,
     as_exported,
+    dated_lines,
     exported_sales,
     read_lines,
 )
@@ -50,7 +51,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def missing_days(sales: DataFrame, territory: DataFrame, calendar: DataFrame) -> DataFrame:
     """The runs of consecutive calendar days on which a territory has no order line."""
-    covered = sales.select("territory_key", F.col("order_date").alias("calendar_date")).distinct()
+    covered = dated_lines(sales).select("territory_key", F.col("order_date").alias("calendar_date")).distinct()
     place = F.row_number().over(Window.partitionBy("territory_key").orderBy("calendar_date"))
     return (
         territory_days(territory, calendar)

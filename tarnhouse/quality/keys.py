@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.conform import labelled, union_by_name
+from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.silver import EXPORTS_CTE, LINE_KEY, exported_sales, read_export, sales_exports
-from tarnhouse.session import local_frame
+from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.raw import RAW_PREFIX, RawTables
 from tarnhouse.storage.lake import Tables
+from tarnhouse.storage.scratch import materialize
 
 # For each foreign key column, the table and column that it points to.
 PARENTS = {
@@ -31,13 +33,15 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per complete key that has several rows: key_text, row_count, variant_count and differing_columns.
 
     A single variant means harmless copies. More are conflicts, which survive the removal of repeated rows and
-    multiply what is joined to them.
+    multiply what is joined to them. Counting the keys' hashes first spares all single rows the comparison.
     """
+    keyed = rows.dropna(subset=list(keys)).withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialize(keyed.groupBy("_hash").count().where("count > 1").select("_hash"))
     others = sorted(set(rows.columns) - set(keys))
     # Inside a struct a null is a value like any other, so it takes part in the comparison.
     differs = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in others]
     return (
-        rows.dropna(subset=list(keys))
+        skew_join(keyed, repeated, ["_hash"], "left_semi")
         .groupBy(*keys, *others)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
@@ -54,12 +58,17 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_business_keys(bronze: Tables) -> DataFrame:
     """The `duplicate_keys` of each `entity`: product, customer, and sales by order number and line."""
+    sales = exported_sales(bronze)
     entities = {
         "product": (read_export(bronze, "product"), ["product_key"]),
         "customer": (read_export(bronze, "customer"), ["customer_key"]),
-        "sales": (exported_sales(bronze), LINE_KEY),
+        "sales": (sales, LINE_KEY),
     }
-    return union_by_name(labelled(duplicate_keys(*keyed), entity=entity) for entity, keyed in entities.items())
+
+    def check(entity: str) -> DataFrame:
+        return labelled(duplicate_keys(*entities[entity]), entity=entity)
+
+    return union_by_name(in_parallel(sales.sparkSession, check, entities))
 
 
 def foreign_keys(bronze: Tables) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from tarnhouse.operators.profile import SKETCH_BITS
 from tarnhouse.operators.ranking import with_scores
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.gold import ENRICHED_CTE
-from tarnhouse.plans.silver import LINE_KEY, SALES_CTE, SilverView
+from tarnhouse.plans.silver import LINE_KEY, SALES_CTE, SilverView, dated_lines
 from tarnhouse.reports.revenue import key_prices
 from tarnhouse.storage.lake import Tables
 from tarnhouse.storage.scratch import materialize, scratch_folder
@@ -54,7 +54,7 @@ def order_value_quantiles(silver: Tables, accuracy: int = 2000) -> DataFrame:
     quantiles = F.percentile_approx("value", list(ORDER_VALUE_QUANTILES.values()), accuracy)
     return (
         _dated_revenue(silver)
-        .where("revenue IS NOT NULL")
+        .where("order_number IS NOT NULL AND revenue IS NOT NULL")
         .withColumn("order_year", F.year("order_date"))
         .groupBy(*market, "order_number")
         .agg(F.sum("revenue").cast("double").alias("value"))
@@ -79,10 +79,13 @@ class CustomerReach:
     def add(self, sales: DataFrame) -> None:
         """Take the buyers of more order lines into the sketches."""
         cell = ["territory_key", "order_month"]
-        sketches = sales.withColumn("order_month", month_start("order_date")).where("customer_key IS NOT NULL")
-        sketches = sketches.groupBy(*cell).agg(F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("sketch"))
+        sketches = (
+            dated_lines(sales.where("customer_key IS NOT NULL AND territory_key IS NOT NULL"))
+            .groupBy("territory_key", month_start("order_date").alias("order_month"))
+            .agg(F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("sketch"))
+        )
         self._sketches.accumulate(
-            materialize(sketches).dropna(subset=cell),
+            materialize(sketches),
             lambda rows: rows.groupBy(*cell).agg(F.hll_union_agg("sketch").alias("sketch")),
             self._sketches.next_batch(),
         )
@@ -123,7 +126,7 @@ def query_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
 def _dated_revenue(silver: Tables) -> DataFrame:
     """The dated lines of known products, each with its exact `revenue`."""
     prices = materialize(key_prices(silver.read("product")))
-    lines = skew_join(silver.read("sales").where("order_date IS NOT NULL"), prices, ["product_key"], spread_by=LINE_KEY)
+    lines = skew_join(dated_lines(silver.read("sales")), prices, ["product_key"], spread_by=LINE_KEY)
     return lines.withColumn("revenue", F.col("order_quantity") * F.col("key_price"))
 
 

@@ -76,7 +76,7 @@ def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     order_count = bought.select("basket").distinct().count()
     common = materialize(bought.groupBy("item").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders))
 
-    pairs = materialize(frequent_pairs(skew_join(bought, common, ["item"], "left_semi"), min_orders))
+    pairs = materialize(frequent_pairs(bought, min_orders))
     for side in "ab":
         of_side = common.selectExpr(f"item AS item_{side}", f"orders AS orders_{side}")
         pairs = skew_join(pairs, of_side, [f"item_{side}"], spread_by=["item_a", "item_b"])

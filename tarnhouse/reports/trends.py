@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.periods import month_number, month_start
 from tarnhouse.operators.conform import decimals_to_doubles
 from tarnhouse.plans.gold import ENRICHED_CTE, priced, sales_totals, territory_lookup
-from tarnhouse.plans.silver import SilverView
+from tarnhouse.plans.silver import SilverView, dated_lines
 from tarnhouse.reports.revenue import product_revenue, ratio
 from tarnhouse.storage.lake import Tables
 
@@ -40,10 +40,10 @@ def monthly_growth(silver: Tables) -> DataFrame:
 
     Growth is null where the earlier month has no revenue above zero.
     """
-    totals = sales_totals(silver.read("sales"), month_start("order_date").alias("order_month"))
+    totals = sales_totals(dated_lines(silver.read("sales")), month_start("order_date").alias("order_month"))
     monthly = (
         priced(totals, silver.read("product"))
-        .where("order_month IS NOT NULL AND revenue IS NOT NULL")
+        .where("revenue IS NOT NULL")
         .groupBy("product_category", "order_month")
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -73,7 +73,7 @@ def territory_days(territory: DataFrame, calendar: DataFrame) -> DataFrame:
 def daily_trend(silver: Tables, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each territory's revenue on every calendar day, 0 without sales, with its trailing means over `spans` days."""
     day = ["territory_key", "calendar_date"]
-    sales = silver.read("sales").withColumnRenamed("order_date", "calendar_date")
+    sales = dated_lines(silver.read("sales")).withColumnRenamed("order_date", "calendar_date")
     daily = product_revenue(sales, silver.read("product"), *day).groupBy(*day).agg(F.sum("revenue").alias("revenue"))
     days = Window.partitionBy("territory_key").orderBy(F.unix_date("calendar_date"))
 

@@ -9,27 +9,31 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tarnhouse.functions.names import quoted, snake_case
 from tarnhouse.operators.conform import require_columns, with_types
 from tarnhouse.session import local_frame
+from tarnhouse.storage import files
 
 RAW_RECORD = "raw_record"
 
 # The types that can be inferred, in order of preference, each with the bit that says a value fits it.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 @dataclass(frozen=True)
 class CsvReader:
     """How CSV files are read.
 
-    `multiline` allows line breaks inside quotes. Spark then reads each file in one task, so turn it off for
-    very large single files that have none. `text_columns`, in snake case, are exempt from type inference.
+    `text_columns`, in snake case, are exempt from type inference. Files of more than `split_above_bytes` are
+    divided among many tasks, unless a value holds a line break: then Spark can only read file by file.
     """
 
-    multiline: bool = True
     text_columns: tuple[str, ...] = ()
+    split_above_bytes: int = 64 * 2**20
 
     def read_text(self, spark: SparkSession, path: str) -> DataFrame:
         """All columns as text."""
-        return self._reader(spark).csv(path)
+        return self._reader(spark, path).csv(path)
 
     def read_inferred(self, spark: SparkSession, path: str) -> DataFrame:
         """Each column with the first type that fits all its values. Finding the types takes one scan."""
@@ -47,11 +51,12 @@ class CsvReader:
         A record that doesn't fit is an error. With `keep_malformed` only its unfit fields become null, and
         the added column `raw_record`, null for all other records, holds its text.
         """
-        text = self.read_text(spark, path)
+        reader = self._reader(spark, path)
+        text = reader.csv(path)
         require_columns(text, schema.names, path)
         in_file_order = [schema[field.name] if field.name in schema.names else field for field in text.schema]
         added = [StructField(RAW_RECORD, StringType())] if keep_malformed else []
-        rows = self._reader(spark).csv(
+        rows = reader.csv(
             path,
             StructType(in_file_order + added),
             mode="PERMISSIVE" if keep_malformed else "FAILFAST",
@@ -60,8 +65,10 @@ class CsvReader:
         )
         return rows.select(*(quoted(field.name) for field in [*schema, *added]))
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.options(header=True, escape='"', multiLine=self.multiline, enforceSchema=False)
+    def _reader(self, spark: SparkSession, path: str) -> DataFrameReader:
+        has_large_file = any(entry.size > self.split_above_bytes for entry in files.list_folder(spark, path))
+        split = has_large_file and _has_one_record_per_line(spark, path)
+        return spark.read.options(header=True, escape='"', multiLine=not split, enforceSchema=False)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -87,6 +94,11 @@ def infer_types(text: DataFrame) -> DataFrame:
     )
 
 
+def _has_one_record_per_line(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
 def _fitting_types(value: Column) -> Column:
     def bits(*kinds: str) -> int:
         return sum(_TYPE_BITS[kind] for kind in kinds)

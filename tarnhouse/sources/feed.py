@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import date_sql, read_date, read_whole_number, whole_number_sql
+from tarnhouse.functions.rows import computed_once
 from tarnhouse.sources.raw import read_table
 from tarnhouse.storage.ledger import Ledger
 
@@ -48,8 +49,7 @@ def parse_sales(messages: DataFrame) -> DataFrame:
     `field_count` tells the six-field layout from the newer one with a channel. `reason` names the first
     defect of a message and is null if it is well-formed.
     """
-    # Coming out of a generator, the fields are split once instead of once per use in a pushed-down filter.
-    sales = messages.where("topic = 'sales'").selectExpr("*", "explode(array(split(payload, ',', 8))) AS fields")
+    sales = messages.where("topic = 'sales'").withColumn("fields", computed_once(F.split("payload", ",", 8)))
     day, order, line, customer, territory, quantity, channel = (F.get("fields", place) for place in range(7))
     key_or_empty = r"\A[0-9]{0,18}\z"
     reason = (
@@ -103,7 +103,7 @@ def parse_returns(messages: DataFrame) -> DataFrame:
     }
     return (
         messages.where(F.col("topic") == "returns")
-        .withColumn("parsed", F.explode(F.array(parsed)))
+        .withColumn("parsed", computed_once(parsed))
         .withColumn("well_formed", F.coalesce(is_one_object, F.lit(False)))
         .withColumns(typed)
         .withColumn("return_date", read_date(F.col("return_date")))

@@ -6,7 +6,7 @@ was, a table can be rebuilt from itself, and storage doesn't grow from run to ru
 """
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, Protocol
 
@@ -151,33 +151,29 @@ class Layer:
         """
         state = self._state.load()
         earlier = state.get("tables", {})
-        written = {table: self._next_entry(build, earlier.get(table, {})) for table, build in builds.items()}
         withdrawn = earlier.keys() - builds.keys() if exclusive else set()
+        written = self._stage(builds, earlier)
         candidate = Release(self, written)
-        if self.formats.catalog:
-            self.create_database()
-
-        def stage(table: str) -> None:
-            slot = written[table]["slot"]
-            writer = builds[table].rows.write.option("overwriteSchema", True)
-            writer.save(self.path_of(table, slot), self.formats.path, "overwrite")
-            if self.formats.catalog:
-                self._stage_catalog_copy(candidate, table, slot)
-
-        def switch(table: str) -> None:
-            self._switch_catalog_copy(candidate, table, written[table]["slot"])
-
-        in_parallel(self.spark, stage, builds)
         if approve:
             approve(candidate)
         entries = {table: entry for table, entry in (earlier | written).items() if table not in withdrawn}
         self._state.save(state, tables=entries)
+
+        def switch(table: str) -> None:
+            self._switch_catalog_copy(candidate, table, written[table]["slot"])
+
         if self.formats.catalog:
             in_parallel(self.spark, switch, builds)
             for table in withdrawn:
                 self._withdraw_catalog_copy(table)
         return Release(self, entries)
 
+    def clear_standby(self, tables: Iterable[str]) -> None:
+        """Empty the tables' idle folders, so that no row of the release before the current one is kept."""
+        entries = self._state.load().get("tables", {})
+        release = Release(self, entries)
+        self._stage({table: Build(release.read(table).limit(0)) for table in tables}, entries)
+
     def attach(self, locations: Mapping[str, str], file_format: str = "parquet") -> Release:
         """Adopt tables that are stored elsewhere, without copying them. They are never written to."""
 
@@ -215,6 +211,22 @@ class Layer:
         statement = f"CREATE DATABASE IF NOT EXISTS {self.database} {location}"
         self.spark.sql(statement, {"folder": f"{self.folder}/catalog"})
 
+    def _stage(self, builds: Mapping[str, Build], current: Mapping[str, dict[str, Any]]) -> dict[str, dict[str, Any]]:
+        """Write the tables to the folders that `current` doesn't use, and describe them."""
+        written = {table: self._next_entry(build, current.get(table, {})) for table, build in builds.items()}
+        if self.formats.catalog:
+            self.create_database()
+
+        def write(table: str) -> None:
+            slot = written[table]["slot"]
+            writer = builds[table].rows.write.option("overwriteSchema", True)
+            writer.save(self.path_of(table, slot), self.formats.path, "overwrite")
+            if self.formats.catalog:
+                self._stage_catalog_copy(Release(self, written), table, slot)
+
+        in_parallel(self.spark, write, builds)
+        return written
+
     def _next_entry(self, build: Build, earlier: dict[str, Any]) -> dict[str, Any]:
         return {
             "slot": "green" if earlier.get("slot") == "blue" else "blue",

@@ -91,8 +91,7 @@ class Ledger:
         else:
             days = [row[0] for row in rows.select(day).distinct().collect()]
             unseen = unseen_rows(rows, self.read().where(is_one_of_days(day, days)), [*keys, day])
-        # After the shuffle every task would write a small file to every partition.
-        return self.append(unseen.hint("rebalance", self.partition_by) if self.partition_by else unseen, batch)
+        return self.append(unseen, batch)
 
     def file_sizes(self) -> dict[Folder, list[int]]:
         """The sizes of the data files in each of the table's folders."""

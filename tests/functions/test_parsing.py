@@ -19,6 +19,7 @@ def test_whole_numbers(request, session):
     expected = {"2": 2, "+2": 2, "007": 7, " 3\t\r\n": 3, "2.0": 2, "2.9": 2, "-2.9": -2, ".5": 0, "4.": 4}
     expected |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
     expected |= dict.fromkeys(["2147483648", "1e3", "1,000", "1 0", "1.2.3", ".", "-", "٣", "\x0b3", "bad", "", None])
+    expected |= {single: int(single) if single.isdigit() else None for single in map(chr, range(128))}
     assert readings(request.getfixturevalue(session), read_whole_number, expected) == expected
 
 

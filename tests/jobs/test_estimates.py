@@ -76,7 +76,12 @@ def test_customer_reach_is_near_the_distinct_count_at_every_grain(spark, folder)
         FROM sales WHERE customer_key IS NOT NULL AND territory_key IS NOT NULL AND order_date IS NOT NULL
         GROUP BY CUBE (territory_key, order_month)"""
     exact = {(territory, month): count for territory, month, count in sql_rows(folder, sql)}
-    grains = {(True, True): "territory_month", (True, False): "territory", (False, True): "month", (False, False): "total"}
+    grains = {
+        (True, True): "territory_month",
+        (True, False): "territory",
+        (False, True): "month",
+        (False, False): "total",
+    }
 
     estimates = customers.query_customer_reach(spark, folder).collect()
     assert len(estimates) == len(exact)

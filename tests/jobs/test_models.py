@@ -17,7 +17,8 @@ DATED_SQL = f"WITH {SALES_CTE} SELECT * FROM sales WHERE customer_key IS NOT NUL
 
 
 def purchases(folder, period):
-    sql = f"SELECT customer_key, product_key FROM ({DATED_SQL}) SEMI JOIN raw_product USING (product_key) WHERE {period}"
+    sql = f"""SELECT customer_key, product_key FROM ({DATED_SQL}) SEMI JOIN raw_product USING (product_key)
+        WHERE {period}"""
     bought = defaultdict(set)
     for customer, product in sql_rows(folder, sql):
         bought[customer].add(product)
@@ -56,7 +57,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark):
         naive_error += abs(lines[territory, day - timedelta(weeks=weeks_back)] - actual)
         error += abs(predicted - actual)
     assert error <= 0.95 * naive_error
-    assert sum(row.predicted_lines for row in forecast) == pytest.approx(sum(row.actual_lines for row in forecast), 0.35)
+    actual_total = sum(row.actual_lines for row in forecast)
+    assert sum(row.predicted_lines for row in forecast) == pytest.approx(actual_total, 0.35)
 
 
 def test_the_forecast_continues_a_weekly_pattern_and_ignores_the_future(spark):
@@ -64,7 +66,9 @@ def test_the_forecast_continues_a_weekly_pattern_and_ignores_the_future(spark):
     saturdays = [(1, start - timedelta(weeks=weeks)) for weeks in range(1, 70)] * 3
     strays = [(1, start + timedelta(1))] * 50 + [(1, None), (None, start - timedelta(1)), (99, start - timedelta(1))]
     sales = local_frame(spark, saturdays + strays, "territory_key bigint, order_date date")
-    territory = spark.range(1, 3).selectExpr("id AS sales_territory_key", "'' AS region", "'' AS country", "'' AS continent")
+    territory = spark.range(1, 3).selectExpr(
+        "id AS sales_territory_key", "'' AS region", "'' AS country", "'' AS continent"
+    )
 
     forecast = demand.forecast_demand(sales, territory, start, days=7).collect()
     assert len(forecast) == 14
@@ -92,11 +96,22 @@ def test_every_customer_gets_their_habits_and_a_segment(spark, awkward_folder):
 
 
 def test_customers_who_are_all_alike_share_one_segment_and_one_probability(spark):
-    sales = spark.range(3).selectExpr("id AS customer_key", "DATE'2021-01-05' AS order_date", "bigint(NULL) AS product_key")
+    sales = spark.range(3).selectExpr(
+        "id AS customer_key", "DATE'2021-01-05' AS order_date", "bigint(NULL) AS product_key"
+    )
     assert bag(segments.segment_customers(sales).drop("customer_key")) == {(0, 1, 0, 0): 3}
     assert bag(repurchase.repurchase_propensity(sales, CUTOFF).select("probability")) == {(0,): 3}
 
 
+def test_fewer_different_habits_than_segments_get_a_segment_each(spark):
+    sales = spark.range(9).selectExpr(
+        "id AS customer_key", "date_add('2021-01-05', int(id % 3)) AS order_date", "1L AS product_key"
+    )
+    found = bag(segments.segment_customers(sales).select("recency_days", "segment_no"))
+    assert sorted(found.values()) == [3, 3, 3]
+    assert {segment_no for _, segment_no in found} == {0, 1, 2}
+
+
 def test_repurchase_probabilities_rank_well_and_beat_the_base_rate(spark):
     table = repurchase.query_repurchase_propensity(spark, data_folder("sf0.01")).toPandas()
     outcomes, probabilities = table.bought_again.to_numpy(), table.probability.to_numpy()
@@ -152,7 +167,8 @@ def test_held_out_products_get_their_category(spark):
 
 
 def test_every_product_gets_a_category_of_the_training_set(spark, awkward_folder):
-    known = sql_rows(awkward_folder, f"WITH {PRODUCT_CTE} SELECT product_key, min(product_category) FROM product GROUP BY 1")
+    sql = f"WITH {PRODUCT_CTE} SELECT product_key, min(product_category) FROM product GROUP BY 1"
+    known = sql_rows(awkward_folder, sql)
     found = categories.query_category_suggestions(spark, awkward_folder).collect()
     assert bag(row[:2] for row in found) == bag(known)
     learned = {row.known_category for row in found if row.known_category and not row.held_out}

@@ -31,7 +31,11 @@ def all_stored_values(folder):
 
 def test_no_file_keeps_a_trace_and_a_second_run_finds_nothing(filled, tmp_path):
     log = erase_customers(filled).drop("execution_ts")
-    expected = [("Bronze", "customer", 3, 2, 1, 1), ("Silver", "sales", 3, 1, 3, 1), ("Reports", "identities", 1, 0, 0, 0)]
+    expected = [
+        ("Bronze", "customer", 3, 2, 1, 1),
+        ("Silver", "sales", 3, 1, 3, 1),
+        ("Reports", "identities", 1, 0, 0, 0),
+    ]
     assert bag(log) == bag(expected)
     assert bag(filled.silver.read("sales")) == bag([(1, "A", None), (None, "B", None), (None, "C", None)])
 

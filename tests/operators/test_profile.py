@@ -14,7 +14,8 @@ def test_rows_with_nulls_count_as_distinct_rows(spark):
 
 
 def test_null_profile(spark):
-    assert bag(null_profile(table(spark))) == bag([("odd.name", 1, 6, 2, "string"), ("count", 2, 6, 3, "array<string>")])
+    expected = [("odd.name", 1, 6, 2, "string"), ("count", 2, 6, 3, "array<string>")]
+    assert bag(null_profile(table(spark))) == bag(expected)
 
 
 def test_values_that_print_alike_are_told_apart(spark):

@@ -20,3 +20,9 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_layout(spark):
     drawn = bag(stratified_sample(rows, ["stratum"], 100, seed=1))
     assert bag(stratified_sample(rows.repartition(5), ["stratum"], 100, seed=1)) == drawn
     assert bag(stratified_sample(rows, ["stratum"], 100, seed=2)) != drawn
+
+
+def test_copies_count_once(spark):
+    rows = population(spark)
+    repeated = rows.union(rows.where("id < 5000"))
+    assert bag(stratified_sample(repeated, ["stratum"], 100, 1)) == bag(stratified_sample(rows, ["stratum"], 100, 1))

@@ -38,6 +38,14 @@ def test_a_hot_key_is_spread_over_the_tasks(uncoalesced):
         assert max(loads) < sum(loads) / 3
 
 
+def test_copies_of_one_row_are_found_and_spread_too(uncoalesced):
+    facts = uncoalesced.range(900_000, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id + 10) AS key")
+    joined = skew_join(facts, uncoalesced.range(8).toDF("key"), ["key"])
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 300_000
+    assert max(loads) < sum(loads) / 3
+
+
 def test_a_small_dimension_is_broadcast_without_salt(spark):
     plan = physical_plan(skew_join(*facts_and_dimension(spark), ["key"]))
     assert "BroadcastHashJoin" in plan and "salt" not in plan

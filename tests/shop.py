@@ -20,7 +20,11 @@ EXPORTS = {
     "Sales Data 2020": [_SALES_HEADER, "2020-01-31,A,1,1,1,1,2", "2020-01-31,A,1,1,1,1,2", "2020-04-01,B,3,2,1,1,5"],
     "Sales Data 2021": [_SALES_HEADER, "2020-01-31,A,1,1,1,1,2", "1/31/2021,C,2,2,2,1,1", "1/31/2021,C,2,2,2,1,1.0"],
     "Sales Data 2022": [_SALES_HEADER, "someday,,4,,99,1,7", "2022-02-02,D,404,1,1,1,1", "2022-02-02,D,1,1,1,2,bad"],
-    "Returns Data": ["ReturnDate,TerritoryKey,ProductKey,ReturnQuantity", *["2021-03-01,1,1,1"] * 2, "2021-03-01,1,2,3"],
+    "Returns Data": [
+        "ReturnDate,TerritoryKey,ProductKey,ReturnQuantity",
+        *["2021-03-01,1,1,1"] * 2,
+        "2021-03-01,1,2,3",
+    ],
     "Territory": ["SalesTerritoryKey,Region,Country,Continent", "1,North,Arland,East", "2,North,Arland,East"],
     "Customer": [
         "CustomerKey,LastName,Email,LoyaltyCard,EraseRequested",
@@ -31,7 +35,11 @@ EXPORTS = {
 }
 
 GOLD = {
-    "product_performance": [(1, "Dome", "Camping", 20.2, 2, 2), (2, "Dome", "Camping", 40.5, 2, 2), (4, "Rope", None, 21, 7, 0)],
+    "product_performance": [
+        (1, "Dome", "Camping", 20.2, 2, 2),
+        (2, "Dome", "Camping", 40.5, 2, 2),
+        (4, "Rope", None, 21, 7, 0),
+    ],
     "territory_performance": [("North", "Arland", "East", 60.7, 9, 5)],
     "monthly_finance_performance": [
         (None, None, 21, 0),

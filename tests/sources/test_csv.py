@@ -8,13 +8,26 @@ from tarnhouse.sources.csv import CsvReader, infer_types, write_csv
 from tests.support import bag
 
 DECLARED = "key int, born date"
+SPLITTING = CsvReader(split_above_bytes=0)
 
 
-def test_awkward_text_survives_a_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("reader", [CsvReader(), SPLITTING])
+def test_awkward_text_survives_a_round_trip(spark, tmp_path, reader):
     texts = ['a "b", c', "back\\", '\\"', " padded\t", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "größe 😀", None]
     rows = [(text, number) for number, text in enumerate([*texts, "text", "long " * 50_000])]
     write_csv(local_frame(spark, rows, "text string, number int"), str(tmp_path / "export"))
-    assert bag(CsvReader().read_inferred(spark, str(tmp_path / "export"))) == bag(rows)
+    assert bag(reader.read_inferred(spark, str(tmp_path / "export"))) == bag(rows)
+
+
+def test_a_large_file_without_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    rows = [(f'say "{number}", twice ', number) for number in range(10_000)] + [('"",' * 20_000, None)]
+    write_csv(local_frame(session, rows, "text string, number int"), str(tmp_path / "export"))
+
+    read = SPLITTING.read_inferred(session, str(tmp_path / "export"))
+    assert read.rdd.getNumPartitions() > len(read.inputFiles()) == 1
+    assert bag(read) == bag(rows)
 
 
 def test_the_first_type_that_fits_every_value_is_inferred(spark):

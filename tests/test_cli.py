@@ -56,7 +56,8 @@ def test_every_report_is_published_with_its_sources(spark, awkward_folder, tmp_p
     reports = lake.reports.current()
     assert reports.names() == sorted(REPORTS)
     assert [name for name in REPORTS if reports.read(name).isEmpty()] == []
-    assert reports.sources("historic_revenue") == (("Bronze", "feed_messages"), ("Silver", "product"), ("Silver", "sales"))
+    sources = ("Bronze", "feed_messages"), ("Silver", "product"), ("Silver", "sales")
+    assert reports.sources("historic_revenue") == sources
 
 
 def test_a_stream_ends_once_it_has_caught_up(spark, lake, awkward_folder):
