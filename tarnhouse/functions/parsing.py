@@ -1,4 +1,6 @@
-"""Reading numbers and dates from text. Unreadable text gives null and never an error, also under ANSI mode."""
+"""Reading numbers, dates and names from text. Unreadable text gives null and never an error, also under ANSI mode."""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +36,16 @@ def read_date(text: Column) -> Column:
     return year_first.try_cast("date")
 
 
+def folded(text: Column) -> Column:
+    """A name without outer spaces and with its ASCII letters in lower case, so that its spellings compare equal."""
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+
+
+def folded_sql(text: str) -> str:
+    """`folded` as a DuckDB expression."""
+    return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def whole_number_sql(text: str) -> str:
     """`read_whole_number` as a DuckDB expression."""
     trimmed = f"trim({text}, ' ' || chr(9) || chr(10) || chr(13))"

@@ -64,6 +64,17 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
             steps, stride = _next_pass(steps, _follow(steps, steps).distinct()), 2 * stride
 
 
+def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each `vertex` that is in `starts` or that a path from there leads to.
+
+    One search from an added root before all starts finds them, so no vertex is listed once per start.
+    """
+    root = "struct(true AS is_root, if(false, vertex, NULL) AS name) AS src"
+    from_root = starts.selectExpr(root, "struct(false AS is_root, vertex AS name) AS dst")
+    inner = edges.selectExpr(*(f"struct(false AS is_root, {end} AS name) AS {end}" for end in ("src", "dst")))
+    return shortest_paths(inner.union(from_root), from_root.select("src").distinct()).selectExpr("dst.name AS vertex")
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """`vertex` and `component` for at least all vertices on cycles; `component` is its smallest member.
 

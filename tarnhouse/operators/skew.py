@@ -1,6 +1,8 @@
 """Finding keys that would overload one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ MAX_HOT_KEYS = 4096
 _SAMPLE_BYTES = 2**20
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SAMPLED_ROWS = 10
+_SALTS_PER_PARTITION = 16
 _SALT = "_salt"
 
 
@@ -28,25 +31,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None) -> list[int]:
-    """Hashes of the keys that would each fill more than half of a shuffle partition, at most MAX_HOT_KEYS.
+def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None) -> dict[int, float]:
+    """The share of the rows, by its hash, of each key that would fill over half a shuffle partition.
 
     Shares are estimated from a sample. Where the columns `spread_by` tell rows apart it is drawn by their hash,
-    because that filter reaches the scan below a de-duplication. The answer decides only where work runs, never
-    its result.
+    because that filter reaches the scan below a de-duplication. The answer, at most the MAX_HOT_KEYS heaviest,
+    decides only where work runs, never its result.
     """
     size = min(estimated_bytes(rows), _input_bytes(rows))
     if size <= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
-        return []
+        return {}
     sample = _sample(rows, max(_SAMPLE_BYTES / size, _MIN_SAMPLE_FRACTION), spread_by)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
     total = heaviest.pop(None, 0)
     threshold = max(total / (2 * _shuffle_partitions(rows)), _MIN_SAMPLED_ROWS)
-    return [key for key, count in heaviest.items() if count >= threshold]
+    return {key: count / total for key, count in heaviest.items() if count >= threshold}
 
 
-def has_key_in(keys: Sequence[Column | str], hashes: Sequence[int]) -> Column:
+def has_key_in(keys: Sequence[Column | str], hashes: Iterable[int]) -> Column:
     """Whether a row's key is among those that `hot_keys` returned."""
     return F.xxhash64(*keys).isin(list(hashes))
 
@@ -61,22 +64,28 @@ def skew_join(
     """An inner, left, semi or anti join on `keys` in which no key of `facts` is left to a single task.
 
     A dimension under Spark's broadcast threshold is simply joined. Otherwise the facts of each hot key, null
-    included, are salted over all shuffle partitions, and only those keys' dimension rows are repeated. A salt comes
-    from `spread_by` (default: the whole row) and the input partition, so even copies of one row are spread, and a
-    retried task computes the same salts.
+    included, get salts in proportion to the key's share, and only those keys' dimension rows are repeated. A salt
+    comes from `spread_by` (default: the whole row) and the input partition, so even copies of one row are spread,
+    and a retried task computes the same salts.
     """
     keys = list(keys)
-    hot = [] if fits_broadcast(dimension) else hot_keys(facts, keys, spread_by)
+    hot = {} if fits_broadcast(dimension) else hot_keys(facts, keys, spread_by)
     if not hot:
         return facts.join(dimension, keys, how)
 
-    salts = 4 * _shuffle_partitions(facts)
+    # Rounding up to powers of two leaves a few sets to look a key up in, however many keys are hot.
+    by_salts, salts_in_all = defaultdict(list), _SALTS_PER_PARTITION * _shuffle_partitions(facts)
+    for key, share in hot.items():
+        by_salts[2 ** math.ceil(math.log2(share * salts_in_all))].append(key)
+
+    def salts_of(key: Sequence[Column | str]) -> Column:
+        return F.coalesce(*(F.when(has_key_in(key, hashes), salts) for salts, hashes in by_salts.items()), F.lit(1))
+
     lot = F.xxhash64(row_hash(spread_by or facts.columns), F.spark_partition_id())
-    fact_salt = F.when(has_key_in(keys, hot), F.pmod(lot, F.lit(salts))).otherwise(0)
+    salted = facts.withColumn(_SALT, F.pmod(lot, salts_of(keys)).cast("int"))
     like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-    last_salt = F.when(has_key_in(like_facts, hot), salts - 1).otherwise(0)
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return facts.withColumn(_SALT, fact_salt.cast("int")).join(repeated, [*keys, _SALT], how).drop(_SALT)
+    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of(like_facts) - 1)))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -1,10 +1,9 @@
 """Conforming the customer dimension: one master key per person."""
 
-import string
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.parsing import folded, folded_sql
 from tarnhouse.operators.graph import connected_components
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.silver import SilverView
@@ -17,9 +16,9 @@ def identity_clusters(customer: DataFrame) -> DataFrame:
     Keys are linked, over chains of any length, by a shared e-mail address or loyalty card. Addresses ignore
     outer spaces and the case of ASCII letters, and need an '@'. The master key is the cluster's smallest.
     """
-    address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
+    address = F.when(F.col("email").contains("@"), folded(F.col("email")))
     card = F.nullif(F.col("loyalty_card").cast("string"), F.lit(""))
-    marks = F.posexplode(F.array(F.when(F.col("email").contains("@"), address), card)).alias("kind", "mark")
+    marks = F.posexplode(F.array(address, card)).alias("kind", "mark")
     holders = customer.select("customer_key", marks).where("mark IS NOT NULL")
 
     # Linking each holder to the first one connects them all, with one edge per holder rather than per pair.
@@ -43,9 +42,7 @@ def query_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE marks AS (
-    SELECT customer_key,
-        'e' || translate(trim(email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS mark
-    FROM raw_customer WHERE contains(email, '@')
+    SELECT customer_key, 'e' || {folded_sql("email")} AS mark FROM raw_customer WHERE contains(email, '@')
     UNION SELECT customer_key, 'c' || loyalty_card FROM raw_customer WHERE loyalty_card <> ''
 ),
 links AS (SELECT DISTINCT a.customer_key AS a, b.customer_key AS b FROM marks a JOIN marks b USING (mark)),

@@ -9,13 +9,13 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.lineage import figures, impact, staleness
+from tarnhouse.lineage import figures, impact, staleness, usage
 from tarnhouse.models import categories, demand, recommendations, repurchase, segments
 from tarnhouse.operations import failures, loads, runs
 from tarnhouse.plans.gold import enrich_sales
 from tarnhouse.plans.identity import identity_clusters
 from tarnhouse.plans.silver import categorize, exported_sales, sales_exports
-from tarnhouse.quality import anomalies, completeness, keys, profiles, returns, timeliness
+from tarnhouse.quality import anomalies, completeness, keys, master_data, profiles, returns, timeliness
 from tarnhouse.reports import customers, past_prices, products, trends
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.feed import price_changes
@@ -89,6 +89,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "cast_losses": lambda given: completeness.cast_losses(sales_exports(given.bronze)),
     "duplicate_keys": lambda given: keys.duplicate_business_keys(given.bronze),
     "orphan_keys": lambda given: keys.orphan_keys(keys.foreign_keys(given.bronze), given.bronze),
+    "product_defects": lambda given: master_data.product_defects(given.product, given.sales),
     "heavy_keys": lambda given: profiles.heavy_keys(given.sales, keys.SALES_FOREIGN_KEYS),
     "distribution_drift": lambda given: anomalies.distribution_drift(given.sales),
     "quantity_outliers": lambda given: anomalies.quantity_outliers(given.sales),
@@ -107,6 +108,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "failure_spread": lambda given: impact.failure_spread(given.log),
     "rebuild_order": lambda given: impact.rebuild_order(given.log),
     "stale_reads": lambda given: staleness.stale_reads(given.log),
+    "unused_tables": lambda given: usage.unused_tables(given.log),
 }
 
 

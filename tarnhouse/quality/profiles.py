@@ -47,7 +47,8 @@ def run_quality(lake: Lake) -> DataFrame:
         return release.layer.name, table, *table_profile(release.read(table)).first()
 
     metrics = local_frame(lake.spark, in_parallel(lake.spark, measure, lake.tables()), _METRICS_SCHEMA)
-    return lake.operations(QUALITY_TABLE).append(with_quality_status(metrics))
+    judged = with_quality_status(metrics).withColumn("execution_ts", F.current_timestamp())
+    return lake.operations(QUALITY_TABLE).append(judged)
 
 
 def run_column_profile(lake: Lake, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) ->
 
 def query_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Build the layers from a data folder and measure their quality."""
-    return run_quality(gold.built_lake(spark, folder, PATH_ONLY))
+    return run_quality(gold.built_lake(spark, folder, PATH_ONLY)).drop("execution_ts")
 
 
 def query_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,8 +66,8 @@ class CsvReader:
         return rows.select(*(quoted(field.name) for field in [*schema, *added]))
 
     def _reader(self, spark: SparkSession, path: str) -> DataFrameReader:
-        has_large_file = any(entry.size > self.split_above_bytes for entry in files.list_folder(spark, path))
-        split = has_large_file and _has_one_record_per_line(spark, path)
+        listed = files.list_folder(spark, path) if files.exists(spark, path) else []
+        split = any(entry.size > self.split_above_bytes for entry in listed) and _has_one_record_per_line(spark, path)
         return spark.read.options(header=True, escape='"', multiLine=not split, enforceSchema=False)
 
 
@@ -85,7 +85,8 @@ def infer_types(text: DataFrame) -> DataFrame:
     # A row of nulls makes sure that a table without rows still lists its columns.
     padded = text.union(local_frame(text.sparkSession, [[None] * len(text.columns)], text.schema))
     cells = padded.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("position", "value"))
-    fits = cells.groupBy("position").agg(F.bit_and(_fitting_types(F.col("value"))).alias("bits"))
+    judged = cells.select("position", _fitting_types(F.col("value")).alias("bits"))
+    fits = judged.groupBy("position").agg(F.bit_and("bits").alias("bits"))
     choices = [F.when(F.col("bits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
     return fits.select(
         F.get(F.lit(text.columns), "position").alias("column_name"),
@@ -109,10 +110,12 @@ def _fitting_types(value: Column) -> Column:
         .otherwise(bits("double"))
     )
     is_day = value.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull()
+    is_boolean = (F.octet_length(value) <= len("false")) & value.rlike(r"\A(?i:true|false)\z")
+    # Digits, signs and the point sort before the letters, so most text is spared the patterns for numbers.
     return (
-        F.when(value.rlike(r"\A[+-]?[0-9]+\z"), whole_number)
+        F.when(value >= "A", F.when(is_boolean, bits("boolean")).otherwise(bits()))
+        .when(value.rlike(r"\A[+-]?[0-9]+\z"), whole_number)
         .when(is_day, bits("date"))
         .when(value.rlike(r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]+)?\z"), bits("double"))
-        .when(value.rlike(r"\A(?i:true|false)\z"), bits("boolean"))
         .when(value.isNotNull(), bits())
     )

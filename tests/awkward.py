@@ -173,6 +173,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     for entry in entries:
         usual = sources[entry["table_name"]]
         entry["source_tables"] = chance.choice([usual, usual, usual * 2, usual[:1], [], None])
+        if entry["table_name"] == "t3":
+            entry["layer_name"] = "Gold"
 
     products = draw(
         24,

@@ -85,6 +85,15 @@ def test_shortest_paths(spark, ahead, shape, origins):
     assert ahead(search) == bag(path for path in paths if not origins or path[0] in origins)
 
 
+@every_shape
+def test_reachable(spark, ahead, shape):
+    starts = [0, 0, 37, 777]
+    rows = local_frame(spark, [[start] for start in starts], "vertex bigint")
+    found = ahead(lambda shape: bag(graph.reachable(frame(spark, GRAPHS[shape]), rows)))
+    reached = {*starts, *(dst for src, dst in distances(GRAPHS[shape]) if src in starts)}
+    assert found == bag([vertex] for vertex in reached)
+
+
 @every_shape
 def test_depths(spark, ahead, shape):
     edges = acyclic(GRAPHS[shape])

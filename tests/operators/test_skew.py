@@ -21,7 +21,8 @@ def test_only_dominant_keys_are_hot(uncoalesced):
 
 def test_hot_keys_are_found_from_a_sample_of_a_large_table(spark):
     rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
-    assert hot_keys(rows, ["key"], ["id"]) == [spark.sql("SELECT xxhash64(-1L)").first()[0]]
+    hot_hash = spark.sql("SELECT xxhash64(-1L)").first()[0]
+    assert hot_keys(rows, ["key"], ["id"]) == {hot_hash: pytest.approx(1 / 3, 0.05)}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

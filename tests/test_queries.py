@@ -5,10 +5,10 @@ import re
 import pytest
 
 from tarnhouse.incremental import corrections, deliveries, prices, sales
-from tarnhouse.lineage import figures, impact, registry, staleness
+from tarnhouse.lineage import figures, impact, registry, staleness, usage
 from tarnhouse.operations import erasure, failures, loads, restatements, runs
 from tarnhouse.plans import bronze, gold, identity, reload, silver
-from tarnhouse.quality import anomalies, completeness, keys, profiles, quarantine, returns, timeliness
+from tarnhouse.quality import anomalies, completeness, keys, master_data, profiles, quarantine, returns, timeliness
 from tarnhouse.reports import customers, past_prices, products, trends
 from tarnhouse.streaming import bronze as live_bronze
 from tarnhouse.streaming import gold as live_gold
@@ -50,6 +50,7 @@ EXPECTED = {
     impact.query_rebuild_order: impact.REBUILD_ORDER_SQL,
     impact.query_failure_spread: impact.FAILURE_SPREAD_SQL,
     staleness.query_stale_reads: staleness.STALE_READS_SQL,
+    usage.query_unused_tables: usage.UNUSED_TABLES_SQL,
     erasure.query_erasure: erasure.ERASURE_COUNTS_SQL,
     restatements.query_restatements: restatements.RESTATEMENTS_SQL,
     runs.query_table_freshness: runs.TABLE_FRESHNESS_SQL,
@@ -68,6 +69,7 @@ EXPECTED = {
     completeness.query_missing_days: completeness.MISSING_DAYS_SQL,
     keys.query_duplicate_keys: keys.DUPLICATE_KEYS_SQL,
     keys.query_orphan_keys: keys.ORPHAN_KEYS_SQL,
+    master_data.query_product_defects: master_data.PRODUCT_DEFECTS_SQL,
     anomalies.query_distribution_drift: anomalies.DISTRIBUTION_DRIFT_SQL,
     anomalies.query_quantity_outliers: anomalies.QUANTITY_OUTLIERS_SQL,
     returns.query_excess_returns: returns.EXCESS_RETURNS_SQL,
