@@ -7,7 +7,7 @@ from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.silver import LINE_KEY, SALES_COLUMNS, SALES_CTE, refresh_silver
 from tarnhouse.quality.keys import SALES_FOREIGN_KEYS, key_usage
-from tarnhouse.sources.feed import SALES_MESSAGES_CTE, parse_sales, read_feed, store_once
+from tarnhouse.sources.feed import FEED_TYPES, SALES_MESSAGES_CTE, parse_sales, read_feed, store_once
 from tarnhouse.storage.formats import PATH_ONLY
 from tarnhouse.storage.lake import Build, Lake, Release, Tables, derive
 from tarnhouse.storage.ledger import Ledger
@@ -54,10 +54,14 @@ def validate_sales(lake: Lake) -> Release:
     )
 
 
-def quarantine_messages(quarantine: Ledger, messages: DataFrame, batch: int | None = None) -> DataFrame:
+def rejected_messages(parsed: DataFrame) -> DataFrame:
+    """The malformed ones among parsed sales messages, as they came and with their `reason`."""
+    return parsed.where("reason IS NOT NULL").select(*FEED_TYPES, "reason")
+
+
+def quarantine_messages(quarantine: Ledger, messages: DataFrame) -> DataFrame:
     """Store the malformed sales messages that aren't stored yet, whole, so that they can be mended and replayed."""
-    rejected = parse_sales(messages).where("reason IS NOT NULL")
-    return store_once(quarantine, rejected.select(*messages.columns, "reason"), batch)
+    return store_once(quarantine, rejected_messages(parse_sales(messages)))
 
 
 def query_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:

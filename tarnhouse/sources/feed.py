@@ -1,5 +1,11 @@
 """The message feed: its envelope, and the payloads of the topics sales, returns and prices.
 
+- sales: `order_date,order_number,order_line_item,customer_key,territory_key,order_quantity`, in newer messages
+  followed by `,channel`. A later message about the same order line corrects it, and quantity 0 cancels it.
+- returns: a JSON object with order_number, return_date and return_quantity, in newer messages also with a reason
+  and a carrier.
+- prices: `cost,price`, in force from the time of sending, or no payload to withdraw the product.
+
 The parsers work row by row, so batch and streaming jobs share them. They keep redeliveries.
 """
 
@@ -11,10 +17,17 @@ from tarnhouse.functions.rows import computed_once
 from tarnhouse.sources.raw import read_table
 from tarnhouse.storage.ledger import Ledger
 
-FEED_SCHEMA = (
-    "message_id bigint, topic string, partition_id bigint, message_offset bigint, "
-    "sent_ts timestamp_ntz, arrived_ts timestamp_ntz, product_key bigint, payload string"
-)
+FEED_TYPES = {
+    "message_id": "bigint",
+    "topic": "string",
+    "partition_id": "bigint",
+    "message_offset": "bigint",
+    "sent_ts": "timestamp_ntz",
+    "arrived_ts": "timestamp_ntz",
+    "product_key": "bigint",
+    "payload": "string",
+}
+FEED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEED_TYPES.items())
 
 # Of two messages about the same thing, the later one in this order counts.
 MESSAGE_ORDER = ("sent_ts", "message_id")

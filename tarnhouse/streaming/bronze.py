@@ -27,9 +27,11 @@ class BronzeFeed(StreamJob):
         super().__init__(spark, root)
         self.copies = [self._ledger(name, name, partition_by="topic") for name in file_formats]
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("arrival_date", F.col("arrived_ts").cast("date"))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        dated = rows.withColumn("arrival_date", F.col("arrived_ts").cast("date"))
-        in_parallel(self.spark, lambda copy: copy.append(dated, batch, evolve=True), self.copies)
+        in_parallel(self.spark, lambda copy: copy.append(rows, batch, evolve=True), self.copies)
 
     def read(self) -> DataFrame:
         # Folder names can't tell an empty topic from a null one, and a topic is never null.

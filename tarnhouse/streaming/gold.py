@@ -23,6 +23,8 @@ class LiveProductPerformance(StreamJob):
     are added to running totals per product, and the Gold rows are renewed only where totals have moved.
     """
 
+    _VERSION = (*MESSAGE_ORDER, "product_key", "order_quantity")
+
     def __init__(self, spark: SparkSession, root: str, product: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root)
         self._product = product
@@ -30,6 +32,9 @@ class LiveProductPerformance(StreamJob):
         self._totals = PartitionedTable(spark, f"{root}/totals", bucket("product_key", buckets))
         self._gold = PartitionedTable(spark, f"{root}/product_performance", bucket("product_key", buckets))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return well_formed_sales(stream).select(*LINE_KEY, *self._VERSION)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         movements = self._movements.append(self._movements_of(rows), batch).where("order_quantity != 0")
         gains = movements.selectExpr("product_key", "sign * order_quantity AS units", "sign AS orders")
@@ -43,8 +48,8 @@ class LiveProductPerformance(StreamJob):
     def _movements_of(self, messages: DataFrame) -> DataFrame:
         """A redelivered or outdated message isn't newer than the stored version, and so moves nothing."""
         key = list(LINE_KEY)
-        version = F.struct(*MESSAGE_ORDER, "product_key", "order_quantity")
-        offers = well_formed_sales(messages).select(*key, version.alias("offered"))
+        version = F.struct(*self._VERSION)
+        offers = messages.select(*key, version.alias("offered"))
         versions = offers.withColumn("held", F.when(F.lit(False), F.col("offered")))
         if self._movements.batches():
             stored = skew_join(self._movements.read(), offers.select(*key).distinct(), key, "left_semi", ["message_id"])

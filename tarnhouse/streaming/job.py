@@ -36,9 +36,13 @@ class StreamJob(ABC):
         self.root = root
         self.ledgers: list[Ledger] = []
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the job. As part of the stream's plan it runs once, and prunes the source's scan."""
+        return stream
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Take one batch into the tables."""
+        """Take one batch of prepared rows into the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -64,7 +68,8 @@ class StreamJob(ABC):
                 in_parallel(self.spark, Ledger.compact, self.ledgers)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return stream.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=progress)
+        writer = self.prepare(stream).writeStream.foreachBatch(apply_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self, stream: DataFrame, progress: str | None = None) -> None:
         """Process what the stream holds now, and return when that is done."""

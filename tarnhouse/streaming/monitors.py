@@ -30,11 +30,13 @@ class SalesWindows(StreamJob):
         self._windows = PartitionedTable(spark, f"{root}/windows", month_number("window_start"))
         self._grace = grace
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        sales = well_formed_sales(stream.where("sent_ts IS NOT NULL"))
+        return sales.select("message_id", "sent_ts", "arrived_ts", "territory_key", "order_quantity")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sales = well_formed_sales(rows.where("sent_ts IS NOT NULL"))
-        needed = sales.select("message_id", "sent_ts", "arrived_ts", "territory_key", "order_quantity")
         is_late = F.col("arrived_ts") > hour_start("sent_ts") + F.lit(timedelta(hours=1) + self._grace)
-        gains = store_once(self._counted, needed, batch).select(
+        gains = store_once(self._counted, rows, batch).select(
             hour_start("sent_ts").alias("window_start"),
             "territory_key",
             F.lit(1).cast("bigint").alias("message_count"),
@@ -62,17 +64,19 @@ class FeedQuality(StreamJob):
         self._metrics = PartitionedTable(spark, f"{root}/metrics", F.year("arrival_date"))
         self._allowed_delay = allowed_delay
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        deliveries = rows.select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(
             "message_id",
             "topic",
             F.col("arrived_ts").cast("date").alias("arrival_date"),
             null_cells(["sent_ts", "product_key", "payload"]).alias("nulls"),
             (F.col("arrived_ts") - F.col("sent_ts") > F.lit(self._allowed_delay)).alias("is_late"),
         )
-        firsts = self._counted.append_unseen(deliveries, batch, ["message_id", "topic"], "arrival_date")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        firsts = self._counted.append_unseen(rows, batch, ["message_id", "topic"], "arrival_date")
         # Every delivery is booked as a duplicate, and the first one of a message then takes that back.
-        per_delivery = deliveries.selectExpr(*self._DAY, "1L", "0L", "1L", "nulls", "0L")
+        per_delivery = rows.selectExpr(*self._DAY, "1L", "0L", "1L", "nulls", "0L")
         per_message = firsts.selectExpr(*self._DAY, "0L", "1L", "-1L", "0L", "if(is_late, 1L, 0L)")
         gains = per_delivery.toDF(*self._DAY, *self._COUNTS).union(per_message)
         self._metrics.accumulate(with_quality_status(gains), self._combine, batch)

@@ -11,12 +11,14 @@ from tarnhouse.operators.conform import latest
 from tarnhouse.operators.sequences import with_max_before
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.silver import SALES_COLUMNS
-from tarnhouse.quality.quarantine import quarantine_messages
+from tarnhouse.quality.quarantine import rejected_messages
+from tarnhouse.session import in_parallel
 from tarnhouse.sources.feed import (
     MESSAGE_ORDER,
     RETURN_MESSAGES_CTE,
     SALES_MESSAGES_CTE,
     parse_returns,
+    parse_sales,
     price_changes,
     read_feed,
     store_once,
@@ -40,9 +42,15 @@ class SilverSales(StreamJob):
         self._sales = self._ledger("sales")
         self.quarantine = self._ledger("quarantine")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_sales(stream)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        store_once(self._sales, well_formed_sales(rows).select(*_SALES_MESSAGE_COLUMNS), batch)
-        quarantine_messages(self.quarantine, rows, batch)
+        parts = {
+            self._sales: rows.where("reason IS NULL").select(*_SALES_MESSAGE_COLUMNS),
+            self.quarantine: rejected_messages(rows),
+        }
+        in_parallel(self.spark, lambda table: store_once(table, parts[table], batch), parts)
 
     def read(self) -> DataFrame:
         return self._sales.read().select(*_SALES_MESSAGE_COLUMNS)
@@ -56,8 +64,11 @@ class LatestPrices(StreamJob):
         self._changes = self._ledger("changes")
         self._prices = ProductBuckets(spark, f"{root}/prices", buckets)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return price_changes(stream)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = stamped_changes(store_once(self._changes, price_changes(rows), batch))
+        fresh = stamped_changes(store_once(self._changes, rows, batch))
         self._prices.accumulate(fresh.withColumn("change_count", F.lit(1).cast("bigint")), self._newest, batch)
 
     def read(self) -> DataFrame:
@@ -86,13 +97,15 @@ class MatchedReturns(StreamJob):
         self._returns = PartitionedTable(spark, f"{root}/returns", week_number("sent_ts"))
         self._period = timedelta(hours=period_hours)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         shared = [*MESSAGE_ORDER, *self._ITEM]
-        sales = well_formed_sales(rows).selectExpr(*shared, "false AS is_return", "int(NULL) AS return_quantity")
-        returns = parse_returns(rows).where("well_formed").selectExpr(*shared, "true AS is_return", "return_quantity")
-        fresh = store_once(self._events, sales.unionByName(returns), batch)
+        sales = well_formed_sales(stream).selectExpr(*shared, "false AS is_return", "int(NULL) AS return_quantity")
+        returns = parse_returns(stream).where("well_formed").selectExpr(*shared, "true AS is_return", "return_quantity")
+        return sales.unionByName(returns)
 
-        columns = [*shared, "return_quantity"]
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        fresh = store_once(self._events, rows, batch)
+        columns = [*MESSAGE_ORDER, *self._ITEM, "return_quantity"]
         matches = self._matches_around(fresh).select(*columns, "sale")
         changes = materialize(matches.unionByName(fresh.where("is_return").select(*columns), allowMissingColumns=True))
         self._returns.accumulate(changes, lambda candidates: latest(candidates, ["message_id"], ["sale"]), batch)
