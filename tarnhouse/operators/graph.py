@@ -15,6 +15,8 @@ from tarnhouse.storage.scratch import discard, materialize, materialize_and_meas
 
 # A search from a few origins takes this many steps before it pays for a table of twice as long steps.
 _STEPS_PER_STRIDE = 6
+# That table may be this many times as large. Otherwise the search goes on with the steps that it has.
+_MAX_GROWTH = 8
 
 # Random orders that are tried at once in the search for cycles. More of them mean fewer but larger passes.
 _ORDERS = 4
@@ -60,7 +62,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
             return known
         if origins is None:
             steps, stride = farthest.drop("hops"), reach
-        elif reach >= _STEPS_PER_STRIDE * stride:
+        elif reach == _STEPS_PER_STRIDE * stride and _can_be_doubled(steps):
             steps, stride = _next_pass(steps, _follow(steps, steps).distinct()), 2 * stride
 
 
@@ -99,19 +101,33 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def depths(edges: DataFrame) -> DataFrame:
-    """`vertex` and `depth`, the number of edges on the longest path that ends there. The graph must be acyclic."""
-    steps = materialize(edges.selectExpr("src AS via", "dst AS vertex", "1 AS length").distinct())
+    """`vertex` and `depth`, the number of edges on the longest path that ends there. The graph must be acyclic.
 
-    def lengthen(paths: DataFrame) -> DataFrame:
-        # A vertex extends its predecessors' longest paths, and the longest path into the start of its own.
-        links = steps.unionByName(paths.selectExpr("best.start AS via", "vertex", "best.depth AS length"))
-        offers = skew_join(links, paths.selectExpr("vertex AS via", "best"), ["via"])
-        start = "if(length > 0 AND best.start = vertex, raise_error('the graph has a cycle'), best.start)"
-        return offers.selectExpr("vertex", f"struct(best.depth + length AS depth, {start} AS start) AS best")
+    A vertex hears from its predecessors and from the start of a `shortcut`, a path that doubles with every pass. A
+    shortcut whose start has stopped getting deeper is given up, and begun again at a predecessor that hasn't.
+    """
+    steps, edge_count = materialize_and_measure(
+        edges.selectExpr("src AS via", "dst AS vertex", "1 AS length").distinct(), F.count("*")
+    )
+    no_shortcut = "struct(0 AS length, 0 AS promise, vertex AS start)"
+    onward = """CASE WHEN NOT changed THEN NULL
+        WHEN held IS NULL THEN struct(length, depth AS promise, via AS start)
+        ELSE struct(length + shortcut.length AS length, depth AS promise, shortcut.start AS start) END"""
+    deepest = "greatest(max(depth + length), max(held))"
+    outcome = [
+        F.expr(f"if({deepest} > {edge_count}, raise_error('the graph has a cycle'), {deepest}) AS depth"),
+        F.expr(f"{deepest} > max(held) AS changed"),
+        F.expr(f"coalesce(max({onward}), {no_shortcut}) AS shortcut"),
+    ]
 
     alone = vertices(steps.selectExpr("via AS src", "vertex AS dst"))
-    settled = _settle(alone.selectExpr("vertex", "struct(0 AS depth, vertex AS start) AS best"), lengthen, "max")
-    return settled.select("vertex", "best.depth")
+    state = materialize(alone.selectExpr("vertex", "0 AS depth", "true AS changed", f"{no_shortcut} AS shortcut"))
+    while not state.where("changed").isEmpty():
+        shortcuts = state.selectExpr("shortcut.start AS via", "vertex", "shortcut.length", "depth AS held")
+        links = steps.unionByName(shortcuts, allowMissingColumns=True)
+        offers = skew_join(links, state.withColumnRenamed("vertex", "via"), ["via"])
+        state = _next_pass(state, offers.groupBy("vertex").agg(*outcome))
+    return state.select("vertex", "depth")
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -142,6 +158,13 @@ def _follow(paths: DataFrame, steps: DataFrame) -> DataFrame:
     return joined.where("src != dst").drop("via")
 
 
+def _can_be_doubled(steps: DataFrame) -> bool:
+    """Whether there are few walks of two steps. A hub with many ways in and out would pair them all."""
+    ends = steps.selectExpr("stack(2, src, 1D, dst, 0D) AS (vertex, leaves)")
+    degrees = ends.groupBy("vertex").agg(F.expr("sum(leaves) AS ways_out"), F.expr("sum(1 - leaves) AS ways_in"))
+    return bool(degrees.selectExpr(f"sum(ways_in * ways_out) <= {_MAX_GROWTH} * sum(ways_out)").first()[0])
+
+
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """The stored edges without loose ends, which can't be on a cycle, and their number.
 
@@ -175,7 +198,7 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
 
     searches = vertices(edges).selectExpr("vertex", "explode(array(true, false)) AS up").selectExpr("*", orders)
     own = f"struct(xxhash64(vertex, order_no, {seed}) AS place, vertex AS name) AS best"
-    labels = _settle(searches.selectExpr("*", own), pass_on, "min")
+    labels = _settle(searches.selectExpr("*", own), pass_on)
     relatives = labels.groupBy("vertex").agg(
         F.expr("sort_array(collect_set(if(up, best.name, NULL))) AS ancestors"),
         F.expr("sort_array(collect_set(if(up, NULL, best.name))) AS descendants"),
@@ -183,10 +206,10 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     return _next_pass(labels, relatives.selectExpr("*", "array_min(array_intersect(ancestors, descendants)) AS pivot"))
 
 
-def _settle(initial: DataFrame, offers_from: Callable[[DataFrame], DataFrame], choose: str) -> DataFrame:
-    """Let every row trade its `best` for the min or max, as `choose` says, of its offers, until none changes."""
+def _settle(initial: DataFrame, offers_from: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let every row trade its `best` for the least of its offers, until none changes."""
     keys = [name for name in initial.columns if name != "best"]
-    outcome = [F.expr(f"{choose}(best) AS best"), F.expr(f"{choose}(best) != {choose}(held) AS changed")]
+    outcome = [F.expr("min(best) AS best"), F.expr("min(best) != min(held) AS changed")]
     state = materialize(initial)
     while True:
         held = state.selectExpr(*keys, "best", "best AS held")

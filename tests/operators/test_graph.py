@@ -111,8 +111,34 @@ def test_depths_refuses_a_cycle(spark):
         graph.depths(frame(spark, [(0, 1), (1, 2), (2, 3), (3, 1)]))
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes, next_pass = [], graph._next_pass
-    monkeypatch.setattr(graph, "_next_pass", lambda *tables: passes.append(1) or next_pass(*tables))
+@pytest.fixture
+def passes(monkeypatch):
+    """The row counts of the passes that the loops store."""
+    sizes, next_pass = [], graph._next_pass
+
+    def measured_pass(earlier, rows):
+        stored = next_pass(earlier, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "_next_pass", measured_pass)
+    return sizes
+
+
+def test_a_long_chain_takes_few_passes(spark, passes):
     assert graph.depths(frame(spark, shuffled_chain(500))).agg({"depth": "max"}).first()[0] == 499
     assert len(passes) <= 12
+
+
+def test_so_does_a_long_chain_whose_members_all_read_a_side_table(spark, passes):
+    side = [(1003, 1002), (1002, 1001), (1001, 1000), *((1000, member) for member in range(500))]
+    assert graph.depths(frame(spark, shuffled_chain(500) + side)).agg({"depth": "max"}).first()[0] == 503
+    assert len(passes) <= 18
+
+
+def test_a_search_does_not_pair_the_ways_into_a_hub_with_those_out_of_it(spark, passes):
+    hub = [edge for leaf in range(100, 200) for edge in ((leaf, 99), (99, -leaf))]
+    origin = local_frame(spark, [[0]], "src bigint")
+    found = graph.shortest_paths(frame(spark, [*pairwise(range(9)), *hub]), origin)
+    assert bag(found) == bag((0, hops, hops) for hops in range(1, 9))
+    assert max(passes) == 8
