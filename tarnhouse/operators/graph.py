@@ -1,7 +1,8 @@
 """Graph algorithms over an edge table with the columns `src` and `dst`.
 
 Each is a loop of joins that jumps over what it has already learned, so a chain of n vertices takes about
-log n passes instead of n. Every pass is stored in the shared folder, and hubs are salted in every join.
+log n passes instead of n; one with many detours takes more. Every pass is stored in the shared folder, and hubs
+are salted in every join.
 """
 
 from collections.abc import Callable
@@ -103,31 +104,34 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def depths(edges: DataFrame) -> DataFrame:
     """`vertex` and `depth`, the number of edges on the longest path that ends there. The graph must be acyclic.
 
-    A vertex hears from its predecessors and from the start of a `shortcut`, a path that doubles with every pass. A
-    shortcut whose start has stopped getting deeper is given up, and begun again at a predecessor that hasn't.
+    A vertex hears from its predecessors and from the start of its `shortcut`. That is a path back through the deepest
+    predecessors, which doubles with every pass. Once all shortcuts have reached a root they are chosen afresh.
     """
     steps, edge_count = materialize_and_measure(
         edges.selectExpr("src AS via", "dst AS vertex", "1 AS length").distinct(), F.count("*")
     )
-    no_shortcut = "struct(0 AS length, 0 AS promise, vertex AS start)"
-    onward = """CASE WHEN NOT changed THEN NULL
-        WHEN held IS NULL THEN struct(length, depth AS promise, via AS start)
-        ELSE struct(length + shortcut.length AS length, depth AS promise, shortcut.start AS start) END"""
+    # Among a vertex's offers, only the one along its shortcut carries the depth that it has `held` so far.
+    chosen = "max_by(struct(length, via AS start), struct(held IS NULL, depth, changed, via)) AS shortcut"
+    doubled = "max_by(struct(length + shortcut.length AS length, shortcut.start AS start), held) AS shortcut"
     deepest = "greatest(max(depth + length), max(held))"
     outcome = [
-        F.expr(f"if({deepest} > {edge_count}, raise_error('the graph has a cycle'), {deepest}) AS depth"),
-        F.expr(f"{deepest} > max(held) AS changed"),
-        F.expr(f"coalesce(max({onward}), {no_shortcut}) AS shortcut"),
+        f"if({deepest} > {edge_count}, raise_error('the graph has a cycle'), {deepest}) AS depth",
+        f"{deepest} > max(held) AS changed",
+        "max_by(shortcut.length, held) = 0 AS at_root",
     ]
 
     alone = vertices(steps.selectExpr("via AS src", "vertex AS dst"))
-    state = materialize(alone.selectExpr("vertex", "0 AS depth", "true AS changed", f"{no_shortcut} AS shortcut"))
-    while not state.where("changed").isEmpty():
+    start = ["vertex", "0 AS depth", "true AS changed", "struct(0 AS length, vertex AS start) AS shortcut"]
+    state, afresh = materialize(alone.selectExpr(*start)), True
+    while True:
         shortcuts = state.selectExpr("shortcut.start AS via", "vertex", "shortcut.length", "depth AS held")
         links = steps.unionByName(shortcuts, allowMissingColumns=True)
-        offers = skew_join(links, state.withColumnRenamed("vertex", "via"), ["via"])
-        state = _next_pass(state, offers.groupBy("vertex").agg(*outcome))
-    return state.select("vertex", "depth")
+        offers = skew_join(links, state.withColumnRenamed("vertex", "via"), ["via"]).groupBy("vertex")
+        state = _next_pass(state, offers.agg(*map(F.expr, [*outcome, chosen if afresh else doubled])))
+        changed, at_roots = state.selectExpr("bool_or(changed)", "bool_and(at_root)").first()
+        if not changed:
+            return state.select("vertex", "depth")
+        afresh = at_roots and not afresh
 
 
 def _are_stars(links: DataFrame) -> bool:

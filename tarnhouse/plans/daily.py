@@ -66,7 +66,10 @@ def run_daily(
     resume: bool = False,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> int:
-    """Take the CSV exports in `source_folder` through all steps; see `run_steps`."""
+    """Take a folder of CSV exports through Bronze, Silver, Gold, audit, quality and lineage.
+
+    Retrying and resuming work as in `run_steps`.
+    """
     steps = daily_steps(lambda target: ingest_folder(target, source_folder, prefix, csv=csv))
     return run_steps(lake, steps, resume, retry_delay)
 

@@ -27,7 +27,7 @@ def require_equal_copies(release: Release) -> None:
 
 
 def check_copies(lake: Lake) -> DataFrame:
-    """layer_name, table_name and `copies_agree` for every table that has two copies.
+    """Check for every table that has two copies whether they agree.
 
     This compares fingerprints and is cheap enough for every run. `copy_differences` then shows what is wrong.
     """

@@ -130,8 +130,10 @@ def test_a_long_chain_takes_few_passes(spark, passes):
     assert len(passes) <= 12
 
 
-def test_so_does_a_long_chain_whose_members_all_read_a_side_table(spark, passes):
-    side = [(1003, 1002), (1002, 1001), (1001, 1000), *((1000, member) for member in range(500))]
+@pytest.mark.parametrize("side_tables", [1, 3])
+def test_so_does_a_long_chain_whose_members_all_read_a_side_table(spark, passes, side_tables):
+    reads = [(1000 + place % side_tables, member) for place, (member, _) in enumerate(shuffled_chain(500))]
+    side = [(1003, 1002), (1002, 1001), (1001, 1000), *reads]
     assert graph.depths(frame(spark, shuffled_chain(500) + side)).agg({"depth": "max"}).first()[0] == 503
     assert len(passes) <= 18
 
