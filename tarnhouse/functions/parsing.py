@@ -19,7 +19,7 @@ _MONTH_FIRST_DATE = _padded(r"(?<month>[0-9]{1,2})/(?<day>[0-9]{1,2})/(?!0000)(?
 def read_whole_number(text: Column, kind: str = "int") -> Column:
     """A plain decimal number that fits the integer type `kind`. A fraction is cut off, so '2.5' is 2."""
     without_fraction = F.regexp_replace(text, _NUMBER_WITH_POINT, "${sign}0${whole}")
-    # Most values are a single digit, which the cast can judge without a pattern.
+    # Most values are a single digit, for which the cast alone is strict enough.
     is_plain = (F.octet_length(text) == 1) | text.rlike(_WHOLE_NUMBER)
     return F.when(is_plain, text).when(text.rlike(_NUMBER_WITH_POINT), without_fraction).try_cast(kind)
 

@@ -47,8 +47,8 @@ def run_quality(lake: Lake) -> DataFrame:
         return release.layer.name, table, *table_profile(release.read(table)).first()
 
     metrics = local_frame(lake.spark, in_parallel(lake.spark, measure, lake.tables()), _METRICS_SCHEMA)
-    judged = with_quality_status(metrics).withColumn("execution_ts", F.current_timestamp())
-    return lake.operations(QUALITY_TABLE).append(judged)
+    rated = with_quality_status(metrics).withColumn("execution_ts", F.current_timestamp())
+    return lake.operations(QUALITY_TABLE).append(rated)
 
 
 def run_column_profile(lake: Lake, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:

@@ -73,7 +73,6 @@ def abc_classes(silver: Tables) -> DataFrame:
 def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """The product pairs that at least `min_orders` orders hold, with confidence and lift. Every order counts."""
     bought = materialize(sales.selectExpr("order_number AS basket", "product_key AS item").dropna().distinct())
-    order_count = bought.select("basket").distinct().count()
     common = materialize(bought.groupBy("item").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders))
 
     pairs = materialize(frequent_pairs(bought, min_orders))
@@ -88,7 +87,7 @@ def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
         "orders_a",
         "orders_b",
         confidence.alias("confidence"),
-        (confidence * order_count / F.col("orders_b")).alias("lift"),
+        (confidence * F.col("all_baskets") / F.col("orders_b")).alias("lift"),
     )
 
 

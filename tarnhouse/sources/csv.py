@@ -16,6 +16,8 @@ RAW_RECORD = "raw_record"
 # The types that can be inferred, in order of preference, each with the bit that says a value fits it.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
 
+_MAX_TASK_BYTES = 2**30
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -24,12 +26,13 @@ _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 class CsvReader:
     """How CSV files are read.
 
-    `text_columns`, in snake case, are exempt from type inference. Files of more than `split_above_bytes` are
-    divided among many tasks, unless a value holds a line break: then Spark can only read file by file.
+    `text_columns`, in snake case, are exempt from type inference. Spark reads CSV with line breaks in its values
+    file by file. So where a file above `split_above_bytes` would hold up the job, the delivery is first searched for
+    such values, and is divided among many tasks if it has none.
     """
 
     text_columns: tuple[str, ...] = ()
-    split_above_bytes: int = 64 * 2**20
+    split_above_bytes: int = 16 * 2**20
 
     def read_text(self, spark: SparkSession, path: str) -> DataFrame:
         """All columns as text."""
@@ -66,8 +69,10 @@ class CsvReader:
         return rows.select(*(quoted(field.name) for field in [*schema, *added]))
 
     def _reader(self, spark: SparkSession, path: str) -> DataFrameReader:
-        listed = files.list_folder(spark, path) if files.exists(spark, path) else []
-        split = any(entry.size > self.split_above_bytes for entry in listed) and _has_one_record_per_line(spark, path)
+        sizes = [entry.size for entry in files.list_folder(spark, path)] if files.exists(spark, path) else []
+        fair_share = min(sum(sizes) / spark.sparkContext.defaultParallelism, _MAX_TASK_BYTES)
+        has_large_file = max(sizes, default=0) >= max(self.split_above_bytes, fair_share)
+        split = has_large_file and _has_one_record_per_line(spark, path)
         return spark.read.options(header=True, escape='"', multiLine=not split, enforceSchema=False)
 
 
@@ -85,8 +90,8 @@ def infer_types(text: DataFrame) -> DataFrame:
     # A row of nulls makes sure that a table without rows still lists its columns.
     padded = text.union(local_frame(text.sparkSession, [[None] * len(text.columns)], text.schema))
     cells = padded.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("position", "value"))
-    judged = cells.select("position", _fitting_types(F.col("value")).alias("bits"))
-    fits = judged.groupBy("position").agg(F.bit_and("bits").alias("bits"))
+    classified = cells.select("position", _fitting_types(F.col("value")).alias("bits"))
+    fits = classified.groupBy("position").agg(F.bit_and("bits").alias("bits"))
     choices = [F.when(F.col("bits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
     return fits.select(
         F.get(F.lit(text.columns), "position").alias("column_name"),

@@ -1,4 +1,4 @@
-"""The models are judged on data that they haven't seen, and must give sound answers on any data."""
+"""The models are scored on data that they haven't seen, and must give sound answers on any data."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
