@@ -91,7 +91,10 @@ def _parser() -> ArgumentParser:
     bronze.add_argument("--file-formats", nargs="+", choices=FILE_FORMATS, default=["csv"])
 
     command("silver", refresh_silver)
-    command("gold", refresh_gold)
+
+    gold = command("gold", refresh_gold)
+    gold.add_argument("--drop-previous", action="store_true", help="empty the files of the release before")
+
     command("restate", refresh_gold_with_restatements)
     command("audit", run_audit)
     command("quality", run_quality)

@@ -147,15 +147,21 @@ def refresh_gold(
     lake: Lake,
     tables: Iterable[str] | None = None,
     approve: Callable[[Release], None] | None = None,
+    drop_previous: bool = False,
 ) -> Release:
     """Rebuild Gold, or some of its tables, from stored Silver.
 
     Readers move to all new tables at once, and only if all were written and `approve` has raised no
-    objection. A full refresh also withdraws tables that earlier runs published under other names.
+    objection. A full refresh also withdraws tables that earlier runs published under other names. The files of
+    the previous release are kept for queries that are still reading them, unless `drop_previous` is set.
     """
     silver = lake.silver.current()
     builds = {table: derive(RECIPES[table], silver) for table in (RECIPES if tables is None else tables)}
-    return lake.gold.publish(builds, exclusive=tables is None, approve=approve)
+    replaced = builds.keys() & lake.gold.names()
+    release = lake.gold.publish(builds, exclusive=tables is None, approve=approve)
+    if drop_previous and replaced:
+        lake.gold.clear_standby(replaced)
+    return release
 
 
 def stacked(table: str, rows: DataFrame) -> DataFrame:
@@ -199,7 +205,7 @@ def query_returns_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the Gold job on a data folder and give the totals of both stored copies of each table."""
-    release = refresh_gold(_lake_with_silver(spark, folder, SILVER_SOURCES))
+    release = refresh_gold(_lake_with_silver(spark, folder, SILVER_SOURCES), drop_previous=True)
     totals = [
         F.count("*").alias("row_count"),
         F.sum(F.col("revenue").cast("decimal(28,6)")).cast("double").alias("revenue"),

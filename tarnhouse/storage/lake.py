@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.names import quoted
-from tarnhouse.session import in_parallel
+from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.storage import files
 from tarnhouse.storage.catalog import CatalogTable
 from tarnhouse.storage.formats import ICEBERG_CATALOG, TRANSACTIONAL_FORMATS, Formats
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.state import StateFile
 
+SLOTS = ("blue", "green")
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name."""
@@ -39,7 +41,7 @@ class Build:
 
 
 class Release:
-    """A layer's tables as published together. It stays readable until they are published twice more."""
+    """A layer's tables as published together. They stay readable until published twice more, or emptied."""
 
     def __init__(self, layer: "Layer", entries: Mapping[str, dict[str, Any]]):
         self.layer = layer
@@ -88,6 +90,10 @@ class Release:
         """The (layer, table) pairs that were read to build the table."""
         return tuple(map(tuple, self._entry(table)["sources"]))
 
+    def without_rows(self, table: str) -> Build:
+        """What empties a table: its columns and no rows."""
+        return Build(local_frame(self.layer.spark, [], self.schema(table)))
+
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._entries:
             raise LookupError(f"{self.layer.name} has no table {table}; it has {self.names()}")
@@ -146,8 +152,8 @@ class Layer:
         """Write the tables and switch readers over to all of them at once.
 
         Each table is computed once; its second copy is made from the first. `exclusive` withdraws
-        the layer's other tables. `approve` sees the written tables before anybody else does and
-        stops the switch by raising an error.
+        and empties the layer's other tables. `approve` sees the written tables before anybody else
+        does and stops the switch by raising an error.
         """
         state = self._state.load()
         earlier = state.get("tables", {})
@@ -164,15 +170,15 @@ class Layer:
 
         if self.formats.catalog:
             in_parallel(self.spark, switch, builds)
-            for table in withdrawn:
-                self._withdraw_catalog_copy(table)
+        for table in withdrawn:
+            self._withdraw(Release(self, earlier), table)
         return Release(self, entries)
 
     def clear_standby(self, tables: Iterable[str]) -> None:
         """Empty the tables' idle folders, so that no row of the release before the current one is kept."""
         entries = self._state.load().get("tables", {})
         release = Release(self, entries)
-        self._stage({table: Build(release.read(table).limit(0)) for table in tables}, entries)
+        self._stage({table: release.without_rows(table) for table in tables}, entries)
 
     def attach(self, locations: Mapping[str, str], file_format: str = "parquet") -> Release:
         """Adopt tables that are stored elsewhere, without copying them. They are never written to."""
@@ -227,6 +233,12 @@ class Layer:
         in_parallel(self.spark, write, builds)
         return written
 
+    def _withdraw(self, release: Release, table: str) -> None:
+        for slot in SLOTS:
+            self._stage({table: release.without_rows(table)}, {table: {"slot": slot}})
+        if self.formats.catalog:
+            self._withdraw_catalog_copy(table)
+
     def _next_entry(self, build: Build, earlier: dict[str, Any]) -> dict[str, Any]:
         return {
             "slot": "green" if earlier.get("slot") == "blue" else "blue",
@@ -266,7 +278,7 @@ class ServingLayer(Layer):
 
     def _withdraw_catalog_copy(self, table: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(table)}")
-        for slot in ("blue", "green"):
+        for slot in SLOTS:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_copy(table, slot).name}")
 
 

@@ -1,13 +1,12 @@
 """The customers here are made up for the tests."""
 
-import pyarrow.dataset
 import pytest
 
 from tarnhouse.operations.erasure import erase_customers
 from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.session import local_frame
 from tarnhouse.storage.lake import Build
-from tests.support import bag, stored_files
+from tests.support import bag, stored_rows
 
 ERASED_KEY = 987654321
 
@@ -25,8 +24,7 @@ def filled(spark, lake):
 
 
 def all_stored_values(folder):
-    tables = [pyarrow.dataset.dataset(path, format=path.suffix[1:]).to_table() for path in stored_files(folder)]
-    return str([table.to_pylist() for table in tables])
+    return str(stored_rows(folder))
 
 
 def test_no_file_keeps_a_trace_and_a_second_run_finds_nothing(filled, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from tarnhouse import Formats, Lake
 from tarnhouse.storage.lake import Build, derive
-from tests.support import bag, failing, stored_files
+from tests.support import bag, failing, stored_files, stored_rows
 
 
 def numbers(spark, **counts):
@@ -50,6 +50,13 @@ def test_a_table_can_be_rebuilt_from_itself_with_a_new_schema(spark, layer):
     assert bag(release.read("a")) == bag(spark.table(layer.catalog_name("a"))) == bag([(0, 0), (-1, 1)])
 
 
+def test_no_file_keeps_a_row_of_a_withdrawn_table(spark, lake, tmp_path):
+    for _ in range(2):
+        lake.gold.publish(numbers(spark, retired=5))
+    lake.gold.publish(numbers(spark, a=1), exclusive=True)
+    assert stored_rows(tmp_path) == [{"id": 0}] * 2
+
+
 def test_a_release_is_approved_before_anybody_sees_it(spark, lake):
     def refuse(candidate):
         assert candidate.read("a").count() == candidate.read_catalog("a").count() == 2

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 
 
@@ -40,6 +41,12 @@ def stored_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def stored_rows(folder: Path | str) -> list[dict]:
+    """The rows of all data files under a folder, whether or not a table still uses them."""
+    tables = [dataset(path, format=path.suffix[1:]).to_table() for path in stored_files(folder)]
+    return [row for table in tables for row in table.to_pylist()]
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same columns, but an error as soon as a row is computed."""
     return rows.where("raise_error(concat('made-up fault in partition ', spark_partition_id())) IS NULL")

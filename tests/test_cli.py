@@ -9,7 +9,7 @@ from tarnhouse.plans.updates import live_job, merge_sales_export
 from tarnhouse.sources.feed import read_feed
 from tarnhouse.storage.formats import PATH_ONLY
 from tests import shop
-from tests.support import bag
+from tests.support import bag, stored_rows
 
 
 def run(lake, *arguments):
@@ -41,6 +41,9 @@ def test_the_steps_can_be_started_one_by_one(spark, exports, tmp_path, capsys):
     assert lake.silver.read("customer").count() == 1
     assert bag(lake.gold.read("product_performance")) == bag(shop.GOLD["product_performance"])
 
+    run(lake, "gold", "--drop-previous")
+    assert len(stored_rows(tmp_path / "lake/gold")) == sum(map(len, shop.GOLD.values()))
+
     for year in (2020, 2021):
         run(lake, "merge", "sales_export", f"{exports}/{shop.PREFIX}Sales Data {year}.csv", "--file-format", "csv")
     monthly = merge_sales_export(lake, lake.bronze.read("sales_data_2022"))
