@@ -45,9 +45,13 @@ WITH RECURSIVE marks AS (
     SELECT customer_key, 'e' || {folded_sql("email")} AS mark FROM raw_customer WHERE contains(email, '@')
     UNION SELECT customer_key, 'c' || loyalty_card FROM raw_customer WHERE loyalty_card <> ''
 ),
-links AS (SELECT DISTINCT a.customer_key AS a, b.customer_key AS b FROM marks a JOIN marks b USING (mark)),
-reached AS (
-    SELECT customer_key, customer_key AS other FROM raw_customer
-    UNION SELECT customer_key, b FROM reached JOIN links ON other = a
+spokes AS (SELECT customer_key AS a, min(customer_key) OVER (PARTITION BY mark) AS b FROM marks),
+links AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
+masters(customer_key, master_key) USING KEY (customer_key) AS (
+    SELECT DISTINCT customer_key, customer_key FROM raw_customer
+    UNION ALL
+    SELECT b, min(offered.master_key)
+    FROM masters offered JOIN links ON offered.customer_key = a JOIN recurring.masters held ON held.customer_key = b
+    WHERE offered.master_key < held.master_key GROUP BY b
 )
-SELECT customer_key, min(other) AS master_key, count(*) AS cluster_size FROM reached GROUP BY customer_key"""
+SELECT *, count(*) OVER (PARTITION BY master_key) AS cluster_size FROM masters"""
