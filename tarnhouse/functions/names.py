@@ -1,6 +1,7 @@
 """Column and table names."""
 
 import re
+from collections.abc import Iterable
 
 _WORD_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
@@ -10,6 +11,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def free_name(columns: Iterable[str], wanted: str) -> str:
+    """A lower-case name for a working column, lengthened until it is none of `columns`."""
+    taken = {name.lower() for name in columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def identifier(text: str) -> str:
     """Lower-case text with underscores for all that a catalog wouldn't accept: 'Sales 2020' is sales_2020."""
     return re.sub(r"\W+", "_", text.strip()).lower()

@@ -42,6 +42,20 @@ def with_max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _fold_earlier_rows(rows.withColumn(_VALUE, value), keys, order, name, greatest_so_far, F.greatest)
 
 
+def with_maxima_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Like `with_max_before` for several values in one pass, each under its given name."""
+
+    def maxima(boxed: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(F.max(boxed[name]).over(earlier).alias(name) for name in values))
+
+    def greater(first: Column, second: Column) -> Column:
+        return F.struct(*(F.greatest(first[name], second[name]).alias(name) for name in values))
+
+    boxed = rows.withColumn(_VALUE, F.struct(*(value.alias(name) for name, value in values.items())))
+    return _fold_earlier_rows(boxed, keys, order, "_maxima", maxima, greater).select(*rows.columns, "_maxima.*")
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.names import free_name
 from tarnhouse.functions.rows import row_hash
 
 # Tables below this size fit any task as a whole, so they aren't searched for hot keys.
@@ -18,7 +19,6 @@ _SAMPLE_BYTES = 2**20
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SAMPLED_ROWS = 10
 _SALTS_PER_PARTITION = 16
-_SALT = "_salt"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -65,8 +65,8 @@ def skew_join(
 
     A dimension under Spark's broadcast threshold is simply joined. Otherwise the facts of each hot key, null
     included, get salts in proportion to the key's share, and only those keys' dimension rows are repeated. A salt
-    comes from `spread_by` (default: the whole row) and the input partition, so even copies of one row are spread,
-    and a retried task computes the same salts.
+    comes from `spread_by` (default: the whole row; it may be empty) and the input partition, so even copies of one
+    row are spread, and a retried task computes the same salts.
     """
     keys = list(keys)
     hot = {} if fits_broadcast(dimension) else hot_keys(facts, keys, spread_by)
@@ -81,11 +81,13 @@ def skew_join(
     def salts_of(key: Sequence[Column | str]) -> Column:
         return F.coalesce(*(F.when(has_key_in(key, hashes), salts) for salts, hashes in by_salts.items()), F.lit(1))
 
-    lot = F.xxhash64(row_hash(spread_by or facts.columns), F.spark_partition_id())
-    salted = facts.withColumn(_SALT, F.pmod(lot, salts_of(keys)).cast("int"))
-    like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of(like_facts) - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    salt = free_name([*facts.columns, *dimension.columns], "_salt")
+    lot = F.xxhash64(row_hash(facts.columns if spread_by is None else [*spread_by, *keys]), F.spark_partition_id())
+    salted = facts.withColumn(salt, F.pmod(lot, salts_of(keys)).cast("int"))
+    types, own_types = dict(facts.dtypes), dict(dimension.dtypes)
+    like_facts = [key if own_types[key] == types[key] else F.col(key).try_cast(types[key]) for key in keys]
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts_of(like_facts) - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -4,6 +4,7 @@ What is written here outlives any executor. Only folders that this process has n
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,10 @@ from tarnhouse.storage import files
 _taken_in_scope: ContextVar[list[str]] = ContextVar("taken_in_scope")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_to_restore: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -51,6 +56,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block Spark drops an action's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of stored steps then needs the disk of its largest step instead of that of all steps together.
+    """
+    with _settings_lock:
+        _settings_to_restore.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _settings_to_restore[spark].pop())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a stored table.
 
