@@ -4,11 +4,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tarnhouse.functions.names import quoted, snake_case
+from tarnhouse.functions.parsing import read_whole_number
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 
@@ -28,11 +29,23 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
         raise ValueError(f"{table} lacks the columns {missing}")
 
 
+def converted(value: Column, kind: str, wanted: str) -> Column:
+    """A value of the type `kind` as the type `wanted`, or null if it doesn't fit.
+
+    A number is the same whichever way it was stored: the text '2.0' is the integer 2, and the double 2.0 the text '2'.
+    """
+    if kind == "string" and wanted in _INTEGERS:
+        return read_whole_number(value, wanted)
+    if kind in ("float", "double") and wanted == "string":
+        whole = value.try_cast("bigint")
+        return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+    return value.try_cast(wanted)
+
+
 def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert the named columns that have another type. A value that doesn't fit becomes null."""
-    casts = {
-        name: F.col(quoted(name)).try_cast(types[name]) for name, kind in rows.dtypes if types.get(name, kind) != kind
-    }
+    differing = {name: kind for name, kind in rows.dtypes if types.get(name, kind) != kind}
+    casts = {name: converted(F.col(quoted(name)), kind, types[name]) for name, kind in differing.items()}
     return rows.withColumns(casts) if casts else rows
 
 

@@ -11,7 +11,7 @@ from tarnhouse.lineage.tables import run_lineage
 from tarnhouse.operations.audit import run_audit
 from tarnhouse.plans.bronze import ingest_folder
 from tarnhouse.plans.gold import refresh_gold
-from tarnhouse.plans.silver import refresh_silver
+from tarnhouse.plans.silver import SALES_COLUMNS, refresh_silver
 from tarnhouse.quality.profiles import run_quality
 from tarnhouse.session import local_frame
 from tarnhouse.sources.csv import CsvReader
@@ -22,8 +22,9 @@ ATTEMPTS_TABLE = "step_attempts"
 ATTEMPTS_PER_STEP = 2
 RETRY_DELAY_SECONDS = 300
 
-# Silver compares these as text. Inferring numbers would make '2' and '2.0', or '07' and '7', the same row.
-DAILY_CSV = CsvReader(text_columns=("order_number", "order_quantity"))
+# Silver recognizes repeated sales rows by their text. Inferring numbers would make '2' and '2.0', or '07' and '7', the
+# same row, and one key written '1.0' would respell all keys of its export.
+DAILY_CSV = CsvReader(text_columns=("order_number", "order_quantity"), exact_columns=SALES_COLUMNS)
 
 _ATTEMPT_SCHEMA = "run_no int, step_name string, attempt int, processing_status string, error_text string"
 

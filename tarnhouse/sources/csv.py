@@ -1,42 +1,57 @@
-"""Headed CSV after RFC 4180. Quotes, backslashes, line breaks and white space survive; empty text reads as null."""
+"""Headed CSV after RFC 4180. Quotes, backslashes, line breaks and white space survive; empty text reads as null.
 
+There is one grammar at every size. Outside quotes a record ends at LF, CRLF or CR, in any mixture. An empty line is no
+record, but a line of spaces is one. Files are grouped by what they hold, each group is read in one scan, and every
+file can be divided among many tasks.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.functions.names import quoted, snake_case
-from tarnhouse.operators.conform import require_columns, with_types
-from tarnhouse.session import local_frame
-from tarnhouse.storage import files
+from tarnhouse.operators.conform import require_columns, union_by_name
+from tarnhouse.session import in_parallel, local_frame
+from tarnhouse.sources.csv_records import SOURCE_FILE, CsvFile, assembled_records, survey
 
 RAW_RECORD = "raw_record"
 
 # The types that can be inferred, in order of preference, each with the bit that says a value fits it.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
 
-_MAX_TASK_BYTES = 2**30
-
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPTIONS = {"escape": '"', "dateFormat": "yyyy-MM-dd", "columnNameOfCorruptRecord": "_raw_record"}
+_SURPLUS = "_surplus"
 
 
 @dataclass(frozen=True)
 class CsvReader:
     """How CSV files are read.
 
-    `text_columns`, in snake case, are exempt from type inference. Spark reads CSV with line breaks in its values
-    file by file. So where a file above `split_above_bytes` would hold up the job, the delivery is first searched for
-    such values, and is divided among many tasks if it has none.
+    `text_columns` are exempt from type inference. In an export that has all of `exact_columns`, those stay text rather
+    than become floating point, which would respell and round their other values. Both are given in snake case.
     """
 
     text_columns: tuple[str, ...] = ()
-    split_above_bytes: int = 16 * 2**20
+    exact_columns: tuple[str, ...] = ()
 
     def read_text(self, spark: SparkSession, path: str) -> DataFrame:
-        """All columns as text."""
-        return self._reader(spark, path).csv(path)
+        """All columns as text. Fields that a record lacks are null, and a value beyond the last column is an error."""
+
+        def read(group: _FileGroup) -> DataFrame:
+            header = group.header().schema
+            rows = group.parsed(StructType([*header, StructField(_SURPLUS, StringType())]), "PERMISSIVE")
+            complaint = F.concat(SOURCE_FILE, F.lit(" has a record with more fields than its header"))
+            fitting = rows.where(F.assert_true(F.col(_SURPLUS).isNull(), complaint).isNull())
+            return fitting.select(*map(quoted, header.names))
+
+        groups = _FileGroup.of(spark, survey(spark, [path]))
+        if not groups:
+            raise ValueError(f"{path} has no header")
+        return union_by_name(in_parallel(spark, read, groups))
 
     def read_inferred(self, spark: SparkSession, path: str) -> DataFrame:
         """Each column with the first type that fits all its values. Finding the types takes one scan."""
@@ -44,7 +59,13 @@ class CsvReader:
         candidates = text.drop(*(name for name in text.columns if snake_case(name) in self.text_columns))
         if not candidates.columns:
             return text
-        return with_types(text, dict(infer_types(candidates).select("column_name", "data_type").collect()))
+        exact = self.exact_columns if set(self.exact_columns) <= set(map(snake_case, text.columns)) else ()
+        return text.withColumns(
+            {
+                name: F.col(quoted(name)).try_cast("string" if kind == "double" and snake_case(name) in exact else kind)
+                for name, _, kind in infer_types(candidates).collect()
+            }
+        )
 
     def read_declared(
         self, spark: SparkSession, path: str, schema: StructType, keep_malformed: bool = False
@@ -54,26 +75,51 @@ class CsvReader:
         A record that doesn't fit is an error. With `keep_malformed` only its unfit fields become null, and
         the added column `raw_record`, null for all other records, holds its text.
         """
-        reader = self._reader(spark, path)
-        text = reader.csv(path)
-        require_columns(text, schema.names, path)
-        in_file_order = [schema[field.name] if field.name in schema.names else field for field in text.schema]
-        added = [StructField(RAW_RECORD, StringType())] if keep_malformed else []
-        rows = reader.csv(
-            path,
-            StructType(in_file_order + added),
-            mode="PERMISSIVE" if keep_malformed else "FAILFAST",
-            columnNameOfCorruptRecord=RAW_RECORD,
-            dateFormat="yyyy-MM-dd",
-        )
-        return rows.select(*(quoted(field.name) for field in [*schema, *added]))
+        return self.read_surveyed(spark, survey(spark, [path]), schema, keep_malformed).drop(SOURCE_FILE)
+
+    def read_surveyed(
+        self, spark: SparkSession, surveyed: Sequence[CsvFile], schema: StructType, keep_malformed: bool = False
+    ) -> DataFrame:
+        """Like `read_declared` for any number of files, each row with the URI of its own in SOURCE_FILE."""
+        flag = [StructField(_OPTIONS["columnNameOfCorruptRecord"], StringType())] if keep_malformed else []
+        wanted = StructType([*schema, *flag, StructField(SOURCE_FILE, StringType())])
+
+        def read(group: _FileGroup) -> DataFrame:
+            header = group.header()
+            require_columns(header, schema.names, group.paths[0])
+            in_file_order = [schema[field.name] if field.name in schema.names else field for field in header.schema]
+            rows = group.parsed(StructType(in_file_order + flag), "PERMISSIVE" if keep_malformed else "FAILFAST")
+            return rows.select(*map(quoted, wanted.names))
 
-    def _reader(self, spark: SparkSession, path: str) -> DataFrameReader:
-        sizes = [entry.size for entry in files.list_folder(spark, path)] if files.exists(spark, path) else []
-        fair_share = min(sum(sizes) / spark.sparkContext.defaultParallelism, _MAX_TASK_BYTES)
-        has_large_file = max(sizes, default=0) >= max(self.split_above_bytes, fair_share)
-        split = has_large_file and _has_one_record_per_line(spark, path)
-        return spark.read.options(header=True, escape='"', multiLine=not split, enforceSchema=False)
+        parts = in_parallel(spark, read, _FileGroup.of(spark, surveyed)) or [local_frame(spark, [], wanted)]
+        return union_by_name(parts).withColumnRenamed(_OPTIONS["columnNameOfCorruptRecord"], RAW_RECORD)
+
+
+@dataclass(frozen=True)
+class _FileGroup:
+    """Files with the same header, of which all or none are plain."""
+
+    spark: SparkSession
+    paths: list[str]
+    is_plain: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, surveyed: Sequence[CsvFile]) -> list["_FileGroup"]:
+        paths = defaultdict(list)
+        for file in sorted(surveyed):
+            paths[file.header_hash, file.is_plain].append(file.pattern())
+        return [cls(spark, own, is_plain) for (_, is_plain), own in paths.items()]
+
+    def header(self) -> DataFrame:
+        return self.spark.read.options(**_OPTIONS).csv(self.paths[0], header=True, multiLine=not self.is_plain)
+
+    def parsed(self, schema: StructType, mode: str) -> DataFrame:
+        options = {**_OPTIONS, "mode": mode}
+        if self.is_plain:
+            rows = self.spark.read.options(**options).csv(self.paths, schema, header=True)
+            return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+        fields = F.from_csv("record", schema.toDDL(), options)
+        return assembled_records(self.spark, self.paths).select(F.inline(F.array(fields)), SOURCE_FILE)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -100,11 +146,6 @@ def infer_types(text: DataFrame) -> DataFrame:
     )
 
 
-def _has_one_record_per_line(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    return spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
-
-
 def _fitting_types(value: Column) -> Column:
     def bits(*kinds: str) -> int:
         return sum(_TYPE_BITS[kind] for kind in kinds)

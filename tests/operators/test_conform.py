@@ -14,6 +14,11 @@ def test_aligned_tables_unite_without_losing_a_value(spark):
     assert bag(union_by_name(align_types([typed, text]))) == bag([(1, "2020-01-02"), (2**40, "bad")])
 
 
+def test_a_number_stays_the_same_whatever_type_its_column_was_given(spark):
+    tables = [spark.sql(f"SELECT {value} AS key") for value in ("1", "1.0D", "'1'", "12345678.0D", "2.5D")]
+    assert bag(union_by_name(align_types(tables))) == {("1",): 3, ("12345678",): 1, ("2.5",): 1}
+
+
 def test_columns_that_differ_only_in_spelling_are_refused(spark):
     with pytest.raises(ValueError, match="spelling"):
         standardize_names(spark.sql("SELECT 1 AS OrderDate, 2 AS order_date"))

@@ -1,22 +1,39 @@
+import csv
+import io
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql.types import StructType
 
+from tarnhouse.operators.skew import MIN_BYTES_SETTING
 from tarnhouse.session import local_frame
 from tarnhouse.sources.csv import CsvReader, infer_types, write_csv
 from tests.support import bag
 
 DECLARED = "key int, born date"
-SPLITTING = CsvReader(split_above_bytes=0)
 
 
-@pytest.mark.parametrize("reader", [CsvReader(), SPLITTING])
-def test_awkward_text_survives_a_round_trip(spark, tmp_path, reader):
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session that divides even small files among many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(MIN_BYTES_SETTING, 0)
+    return session
+
+
+@pytest.fixture(params=["spark", "splitting"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_awkward_text_survives_a_round_trip(session, tmp_path):
     texts = ['a "b", c', "back\\", '\\"', " padded\t", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "größe 😀", None]
     rows = [(text, number) for number, text in enumerate([*texts, "text", "long " * 50_000])]
-    write_csv(local_frame(spark, rows, "text string, number int"), str(tmp_path / "export"))
-    assert bag(reader.read_inferred(spark, str(tmp_path / "export"))) == bag(rows)
+    write_csv(local_frame(session, rows, "text string, number int"), str(tmp_path / "export"))
+    assert bag(CsvReader().read_inferred(session, str(tmp_path / "export"))) == bag(rows)
 
 
 def test_a_large_file_without_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path):
@@ -25,11 +42,30 @@ def test_a_large_file_without_line_breaks_in_its_values_is_read_by_many_tasks(sp
     rows = [(f'say "{number}", twice ', number) for number in range(10_000)] + [('"",' * 20_000, None)]
     write_csv(local_frame(session, rows, "text string, number int"), str(tmp_path / "export"))
 
-    read = SPLITTING.read_inferred(session, str(tmp_path / "export"))
+    read = CsvReader().read_inferred(session, str(tmp_path / "export"))
     assert read.rdd.getNumPartitions() > len(read.inputFiles()) == 1
     assert bag(read) == bag(rows)
 
 
+def test_the_same_grammar_holds_for_every_file_at_every_size(session, tmp_path):
+    draw, expected = random.Random(1), []
+    plain = ["x", "", " padded ", '5" nails', '"a,""b"""', '""']
+    broken = ['"two\nlines"', '"\r\n\n \r"', '",""\n"",x\n"', '"a,b,c\n"']
+    for name, fields, extra in [("plain [1]", plain, ""), ("spaces", plain, "  "), ("breaks", plain + broken, "  ")]:
+        records = ["a,b,c", *(",".join(draw.choices(fields, k=3)) for _ in range(3000)), "", extra, "a,b,c"]
+        text = "".join(record + draw.choice(["\r\n", "\r\n", "\n", "\r"]) for record in records) + "no,line,end"
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+        _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [[value or None for value in [*row, "", ""][:3]] for row in rows]
+    assert bag(CsvReader().read_text(session, str(tmp_path))) == bag(expected)
+
+
+def test_a_value_beyond_the_last_column_is_not_dropped_silently(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("key,note\n1,one,surplus\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        CsvReader().read_text(spark, str(tmp_path)).collect()
+
+
 def test_the_first_type_that_fits_every_value_is_inferred(spark):
     expected = {
         ("1", "-2147483648"): "int",
