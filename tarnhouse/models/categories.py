@@ -20,16 +20,15 @@ def suggest_categories(categorized: DataFrame, hold_out_one_in: int = 5) -> Data
     """Every product_key with its `known_category` and the `suggested_category` of a naive Bayes text model.
 
     One in `hold_out_one_in` known keys is `held_out` of the training, which shows how far the suggestions can
-    be trusted. A key with conflicting rows is represented by its longest text and its first category by name.
+    be trusted. A key with conflicting rows has the words of all of them, and the first of their categories by name.
     """
-    texts = [F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("product_name", "product_description")]
     is_known = F.col("known_category").isNotNull()
     trains = is_known & ~F.col("held_out")
     products, training_count = materialize_and_measure(
         categorized.groupBy("product_key")
         .agg(
             F.min("category_name").alias("known_category"),
-            F.max(F.struct(F.length(F.concat(*texts)), *texts)).alias("text"),
+            *(_all_words(name).alias(name) for name in ("product_name", "product_description")),
         )
         .withColumn("held_out", is_known & (bucket("product_key", hold_out_one_in) == 0)),
         F.count_if(trains),
@@ -38,8 +37,8 @@ def suggest_categories(categorized: DataFrame, hold_out_one_in: int = 5) -> Data
     if not training_count:
         return products.select(*shown, F.lit(None).cast("string").alias("suggested_category"))
 
-    name_words = F.flatten(F.array_repeat(_words("text.product_name"), _NAME_WEIGHT))
-    products = products.withColumn("words", F.concat(name_words, _words("text.product_description")))
+    name_words = F.flatten(F.array_repeat("product_name", _NAME_WEIGHT))
+    products = products.withColumn("words", F.concat(name_words, "product_description"))
     stages = [
         StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
@@ -55,5 +54,7 @@ def query_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggest_categories(categorize(RawTables(spark, folder)))
 
 
-def _words(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))
+def _all_words(text: str) -> Column:
+    """The distinct words of a column in all rows of a group."""
+    words = F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit(r"\p{L}+"), 0)
+    return F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.array_distinct(words)))))

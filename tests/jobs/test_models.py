@@ -159,6 +159,22 @@ def test_each_customer_gets_as_many_unbought_products_as_there_are(as_if_large,
         assert [row.score for row in own] == sorted((row.score for row in own), reverse=True)
 
 
+def test_purchases_count_together_however_many_others_lie_between_them(spark):
+    long_histories = [(buyer, item) for buyer in range(8) for item in (1, *range(100 + buyer, 260, 8), 9999)]
+    background = [(buyer, 1000 + (buyer * 7 + step) % 900) for buyer in range(10, 400) for step in range(30)]
+    sales = local_frame(spark, [*long_histories, *background, (9, 1)], "customer_key bigint, product_key bigint")
+    found = recommendations.recommend(sales.selectExpr("*", "DATE'2021-01-05' AS order_date"), sales, CUTOFF, count=1)
+    assert bag(found.where("customer_key = 9").select("product_key")) == bag([(9999,)])
+
+
+def test_the_words_of_all_rows_of_a_key_count(spark):
+    rows = [(key, *(("tent", None, "Camping") if key % 4 else ("saddle", None, "Cycling"))) for key in range(40)]
+    rows += [(99, "saddle", None, None), (99, "1234567890 1234567890", "-", None)]
+    schema = "product_key bigint, product_name string, product_description string, category_name string"
+    found = categories.suggest_categories(local_frame(spark, rows, schema))
+    assert found.where("product_key = 99").first().suggested_category == "Cycling"
+
+
 def test_held_out_products_get_their_category(spark):
     table = categories.query_category_suggestions(spark, data_folder("sf0.01")).toPandas()
     held_out = table[table.held_out]
