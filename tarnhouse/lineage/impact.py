@@ -66,7 +66,7 @@ def rebuild_order(log: DataFrame) -> DataFrame:
     figures = (
         groups.groupBy("group_name")
         .agg(F.count("*").alias("group_size"))
-        .join(waves.selectExpr("vertex AS group_name", "depth AS wave"), "group_name", "left")
+        .join(waves.selectExpr("vertex AS group_name", "int(depth) AS wave"), "group_name", "left")
         .fillna(0, ["wave"])
     )
     return skew_join(groups, figures, ["group_name"]).select("table_name", "group_name", "group_size", "wave")

@@ -2,15 +2,16 @@
 
 Each is a loop of joins that jumps over what it has already learned, so a chain of n vertices takes about
 log n passes instead of n; one with many detours takes more. Every pass is stored in the shared folder, and hubs
-are salted in every join.
+are salted in every join. The searches for cycles and longest paths start from what each task finds in its own edges.
 """
 
-from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.conform import union_by_name
+from tarnhouse.operators.graph_blocks import local_cycles, local_depths
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.storage.scratch import discard, materialize, materialize_and_measure
 
@@ -56,13 +57,13 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
     while True:
         frontier = known.where(F.col("hops") > reach - stride)
         longer = _follow(frontier, steps).withColumn("hops", F.col("hops") + stride)
-        known = _next_pass(known, known.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
+        shortest = known.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        known, farthest = _measured_pass(known, shortest, F.max("hops"))
         reach += stride
-        farthest = known.where(F.col("hops") == reach)
-        if farthest.isEmpty():
+        if farthest != reach:
             return known
         if origins is None:
-            steps, stride = farthest.drop("hops"), reach
+            steps, stride = known.where(F.col("hops") == reach).drop("hops"), reach
         elif reach == _STEPS_PER_STRIDE * stride and _can_be_doubled(steps):
             steps, stride = _next_pass(steps, _follow(steps, steps).distinct()), 2 * stride
 
@@ -85,8 +86,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     its component. Members of a component always agree in what they learn, so edges between vertices that disagree
     are cut, and the search is repeated on the rest. No table of pairs is ever built.
     """
-    found = [edges.limit(0).selectExpr("src AS vertex", "src AS pivot")]
-    remaining, count = _trimmed(edges.where("src != dst").select("src", "dst").distinct())
+    local = materialize(local_cycles(materialize(edges.where("src != dst").select("src", "dst").distinct())))
+    found = [local.where("is_settled").selectExpr("src AS vertex", "dst AS pivot")]
+    remaining, count = _trimmed(local.where("NOT is_settled").select("src", "dst"))
     while count:
         marks = _first_relatives(remaining, seed=len(found))
         found.append(marks.where("pivot IS NOT NULL").select("vertex", "pivot"))
@@ -101,37 +103,42 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return skew_join(members, names, ["pivot"]).select("vertex", "component")
 
 
-def depths(edges: DataFrame) -> DataFrame:
-    """`vertex` and `depth`, the number of edges on the longest path that ends there. The graph must be acyclic.
+def depths(edges: DataFrame, length: str = "1") -> DataFrame:
+    """`vertex` and `depth`, the length of the longest path that ends there. The graph must be acyclic.
+
+    `length` is the SQL expression for that of an edge, a whole number that isn't negative.
 
     A vertex hears from its predecessors and from the start of its `shortcut`. That is a path back through the deepest
     predecessors, which doubles with every pass. Once all shortcuts have reached a root they are chosen afresh.
     """
-    steps, edge_count = materialize_and_measure(
-        edges.selectExpr("src AS via", "dst AS vertex", "1 AS length").distinct(), F.count("*")
+    steps, total_length = materialize_and_measure(
+        edges.selectExpr("src AS via", "dst AS vertex", f"bigint({length}) AS length").distinct(), F.sum("length")
     )
     # Among a vertex's offers, only the one along its shortcut carries the depth that it has `held` so far.
-    chosen = "max_by(struct(length, via AS start), struct(held IS NULL, depth, changed, via)) AS shortcut"
-    doubled = "max_by(struct(length + shortcut.length AS length, shortcut.start AS start), held) AS shortcut"
+    chosen = "max_by(struct(length, via AS start), struct(held IS NULL, depth, changed, via))"
+    doubled = "max_by(struct(length + shortcut.length AS length, shortcut.start AS start), held)"
     deepest = "greatest(max(depth + length), max(held))"
     outcome = [
-        f"if({deepest} > {edge_count}, raise_error('the graph has a cycle'), {deepest}) AS depth",
+        f"if({deepest} > {total_length or 0}, raise_error('the graph has a cycle'), {deepest}) AS depth",
         f"{deepest} > max(held) AS changed",
         "max_by(shortcut.length, held) = 0 AS at_root",
     ]
 
-    alone = vertices(steps.selectExpr("via AS src", "vertex AS dst"))
-    start = ["vertex", "0 AS depth", "true AS changed", "struct(0 AS length, vertex AS start) AS shortcut"]
-    state, afresh = materialize(alone.selectExpr(*start)), True
+    local = local_depths(steps.toDF("src", "dst", "length")).groupBy("vertex")
+    start = [F.expr("max(depth) AS depth"), F.expr("max_by(struct(length, start), depth) AS shortcut")]
+    state = materialize(local.agg(*start).withColumn("changed", F.lit(True)))
+    # The shortcuts within blocks are good already, so at first only those into a block are chosen.
+    shortcut = f"if(max_by(via = vertex, held), {chosen}, {doubled})"
     while True:
         shortcuts = state.selectExpr("shortcut.start AS via", "vertex", "shortcut.length", "depth AS held")
         links = steps.unionByName(shortcuts, allowMissingColumns=True)
         offers = skew_join(links, state.withColumnRenamed("vertex", "via"), ["via"]).groupBy("vertex")
-        state = _next_pass(state, offers.agg(*map(F.expr, [*outcome, chosen if afresh else doubled])))
-        changed, at_roots = state.selectExpr("bool_or(changed)", "bool_and(at_root)").first()
+        improved = offers.agg(*map(F.expr, [*outcome, f"{shortcut} AS shortcut"]))
+        progress = F.array(F.bool_or("changed"), F.bool_and("at_root"))
+        state, (changed, at_roots) = _measured_pass(state, improved, progress)
         if not changed:
             return state.select("vertex", "depth")
-        afresh = at_roots and not afresh
+        shortcut = chosen if at_roots and shortcut == doubled else doubled
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -182,8 +189,7 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
         kept, earlier_count = edges, count
         for end in ("src", "dst"):
             kept = skew_join(kept, inner.selectExpr(f"vertex AS {end}"), [end], "left_semi")
-        edges = _next_pass(edges, kept)
-        count = edges.count()
+        edges, count = _measured_pass(edges, kept, F.count("*"))
         if 3 * count > 2 * earlier_count:
             break
     return edges, count
@@ -191,18 +197,21 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each `vertex` with its first `ancestors` and `descendants`, itself included, and a `pivot` that is both."""
-    orders = f"explode(sequence(1, {_ORDERS})) AS order_no"
-    search = ["up", "order_no"]
-    steps = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (up, via, vertex)").selectExpr("*", orders)
-
-    def pass_on(labels: DataFrame) -> DataFrame:
-        # A vertex hears from its neighbours, and from the first relative that it knows so far.
-        links = steps.unionByName(labels.selectExpr(*search, "best.name AS via", "vertex"))
-        return skew_join(links, labels.selectExpr(*search, "vertex AS via", "best"), [*search, "via"]).drop("via")
-
-    searches = vertices(edges).selectExpr("vertex", "explode(array(true, false)) AS up").selectExpr("*", orders)
+    steps = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (up, via, vertex)")
+    searches = vertices(edges).selectExpr("vertex", "explode(array(true, false)) AS up")
     own = f"struct(xxhash64(vertex, order_no, {seed}) AS place, vertex AS name) AS best"
-    labels = _settle(searches.selectExpr("*", own), pass_on)
+    orders = searches.selectExpr("*", f"explode(sequence(1, {_ORDERS})) AS order_no")
+    labels, changed = materialize(orders.selectExpr("*", own, "true AS changed")), True
+    while changed:
+        # A vertex hears from the neighbours that have news, and from the first relative that it knows so far.
+        told = labels.withColumnRenamed("vertex", "via")
+        jumps = labels.selectExpr("up", "order_no", "best.name AS via", "vertex", "best AS held")
+        offers = skew_join(jumps, told, ["up", "order_no", "via"]).unionByName(
+            skew_join(steps, told.where("changed"), ["up", "via"]), allowMissingColumns=True
+        )
+        outcome = [F.expr("min(best) AS best"), F.expr("min(best) != min(held) AS changed")]
+        improved = offers.groupBy("vertex", "up", "order_no").agg(*outcome)
+        labels, changed = _measured_pass(labels, improved, F.bool_or("changed"))
     relatives = labels.groupBy("vertex").agg(
         F.expr("sort_array(collect_set(if(up, best.name, NULL))) AS ancestors"),
         F.expr("sort_array(collect_set(if(up, NULL, best.name))) AS descendants"),
@@ -210,21 +219,13 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     return _next_pass(labels, relatives.selectExpr("*", "array_min(array_intersect(ancestors, descendants)) AS pivot"))
 
 
-def _settle(initial: DataFrame, offers_from: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let every row trade its `best` for the least of its offers, until none changes."""
-    keys = [name for name in initial.columns if name != "best"]
-    outcome = [F.expr("min(best) AS best"), F.expr("min(best) != min(held) AS changed")]
-    state = materialize(initial)
-    while True:
-        held = state.selectExpr(*keys, "best", "best AS held")
-        offered = held.unionByName(offers_from(state), allowMissingColumns=True)
-        state = _next_pass(state, offered.groupBy(*keys).agg(*outcome))
-        if state.where("changed").isEmpty():
-            return state
-
-
 def _next_pass(earlier: DataFrame, rows: DataFrame) -> DataFrame:
     """Store a pass, and free the one that it was computed from."""
-    stored = materialize(rows)
+    return _measured_pass(earlier, rows, F.count("*"))[0]
+
+
+def _measured_pass(earlier: DataFrame, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `_next_pass`, and learn from an aggregate over the rows, as they are written, whether to go on."""
+    stored, measured = materialize_and_measure(rows, measure)
     discard(earlier)
-    return stored
+    return stored, measured

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarnhouse.storage import files
 
@@ -86,9 +86,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and also evaluate the aggregate `measure` over the stored rows."""
-    stored = materialize(rows)
-    return stored, stored.agg(measure).first()[0]
+    """Like `materialize`, and also evaluate the aggregate `measure` over the rows as they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
 
 
 def discard(*materialized: DataFrame) -> None:

@@ -35,6 +35,14 @@ GRAPHS = {
 every_shape = pytest.mark.parametrize("shape", GRAPHS)
 
 
+@pytest.fixture(scope="module")
+def in_blocks(spark):
+    """A session in which even a small graph is dealt out to many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def frame(spark, edges):
     return local_frame(spark, edges, "src bigint, dst bigint")
 
@@ -69,8 +77,13 @@ def test_connected_components(spark, ahead, shape):
 
 
 @every_shape
-def test_strong_components(spark, ahead, shape):
-    found = ahead(lambda shape: bag(graph.strong_components(frame(spark, GRAPHS[shape])).where("vertex != component")))
+@pytest.mark.parametrize("blocks", ["one", "many"])
+def test_strong_components(spark, in_blocks, ahead, shape, blocks):
+    def search(shape, blocks):
+        edges = frame(spark if blocks == "one" else in_blocks, GRAPHS[shape])
+        return bag(graph.strong_components(edges).where("vertex != component"))
+
+    found = ahead(search)
     assert found == smallest_mates(GRAPHS[shape])
 
 
@@ -95,15 +108,18 @@ def test_reachable(spark, ahead, shape):
 
 
 @every_shape
-def test_depths(spark, ahead, shape):
+@pytest.mark.parametrize("blocks", ["one", "many"])
+def test_depths(spark, in_blocks, ahead, shape, blocks):
     edges = acyclic(GRAPHS[shape])
 
     @cache
     def depth(vertex):
         return max((depth(src) + 1 for src, dst in edges if dst == vertex), default=0)
 
-    found = ahead(lambda shape: dict(graph.depths(frame(spark, acyclic(GRAPHS[shape]))).collect()))
-    assert found == {vertex: depth(vertex) for edge in edges for vertex in edge}
+    def search(shape, blocks):
+        return dict(graph.depths(frame(spark if blocks == "one" else in_blocks, acyclic(GRAPHS[shape]))).collect())
+
+    assert ahead(search) == {vertex: depth(vertex) for edge in edges for vertex in edge}
 
 
 def test_depths_refuses_a_cycle(spark):
@@ -114,30 +130,38 @@ def test_depths_refuses_a_cycle(spark):
 @pytest.fixture
 def passes(monkeypatch):
     """The row counts of the passes that the loops store."""
-    sizes, next_pass = [], graph._next_pass
+    sizes, measured_pass = [], graph._measured_pass
 
-    def measured_pass(earlier, rows):
-        stored = next_pass(earlier, rows)
+    def counted_pass(*arguments):
+        stored, measured = measured_pass(*arguments)
         sizes.append(stored.count())
-        return stored
+        return stored, measured
 
-    monkeypatch.setattr(graph, "_next_pass", measured_pass)
+    monkeypatch.setattr(graph, "_measured_pass", counted_pass)
     return sizes
 
 
-def test_a_long_chain_takes_few_passes(spark, passes):
-    assert graph.depths(frame(spark, shuffled_chain(500))).agg({"depth": "max"}).first()[0] == 499
+def test_a_long_chain_takes_few_passes(in_blocks, passes):
+    assert graph.depths(frame(in_blocks, shuffled_chain(500))).agg({"depth": "max"}).first()[0] == 499
     assert len(passes) <= 12
 
 
 @pytest.mark.parametrize("side_tables", [1, 3])
-def test_so_does_a_long_chain_whose_members_all_read_a_side_table(spark, passes, side_tables):
+def test_so_does_a_long_chain_whose_members_all_read_a_side_table(in_blocks, passes, side_tables):
     reads = [(1000 + place % side_tables, member) for place, (member, _) in enumerate(shuffled_chain(500))]
     side = [(1003, 1002), (1002, 1001), (1001, 1000), *reads]
-    assert graph.depths(frame(spark, shuffled_chain(500) + side)).agg({"depth": "max"}).first()[0] == 503
+    assert graph.depths(frame(in_blocks, shuffled_chain(500) + side)).agg({"depth": "max"}).first()[0] == 503
     assert len(passes) <= 18
 
 
+def test_and_a_chain_through_many_blocks_with_edges_that_skip_members(in_blocks, passes):
+    chance = random.Random(3)
+    skips = [(member, min(member + chance.randint(2, 9), 499)) for member in range(498)]
+    found = graph.depths(frame(in_blocks, [*pairwise(range(500)), *skips]))
+    assert bag(found) == bag((member, member) for member in range(500))
+    assert len(passes) <= 30
+
+
 def test_a_search_does_not_pair_the_ways_into_a_hub_with_those_out_of_it(spark, passes):
     hub = [edge for leaf in range(100, 200) for edge in ((leaf, 99), (99, -leaf))]
     origin = local_frame(spark, [[0]], "src bigint")
