@@ -29,6 +29,11 @@ FEED_TYPES = {
 }
 FEED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEED_TYPES.items())
 
+SALES_FIELDS = (
+    "order_date", "order_number", "order_line_item", "customer_key", "territory_key", "order_quantity", "channel"
+)
+SENT_DATE = "sent_date"
+
 # Of two messages about the same thing, the later one in this order counts.
 MESSAGE_ORDER = ("sent_ts", "message_id")
 
@@ -36,7 +41,9 @@ MESSAGE_ORDER = ("sent_ts", "message_id")
 NO_STAMP = "CAST(NULL AS struct<sent_ts timestamp_ntz, message_id bigint>)"
 
 # Variants keep each field's JSON type, so that the text "2" isn't taken for a number, nor 2 for text.
-_RETURN_SCHEMA = "order_number variant, return_date variant, return_quantity variant, reason variant, carrier variant"
+_RETURN_SCHEMA = "order_number variant, return_date variant, return_quantity variant, reason variant"
+# The carrier is parsed by itself, so that one which is no object spoils nothing else.
+_CARRIER_SCHEMA = "carrier struct<name variant, fee_cents variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _AMOUNT = r"[0-9]{1,10}(\.[0-9]{1,2})?"
@@ -50,10 +57,11 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 def store_once(ledger: Ledger, messages: DataFrame, batch: int | None = None) -> DataFrame:
     """Append the messages that the ledger hasn't got yet, with their `sent_date`, and return those.
 
-    A redelivery carries the send time of the original, so only messages sent on the same days are searched.
+    A redelivery carries the send time of the original, so only messages sent on the same days are searched. The
+    ledger should be partitioned by SENT_DATE.
     """
-    dated = messages.withColumn("sent_date", F.col("sent_ts").cast("date"))
-    return ledger.append_unseen(dated, batch, ["message_id"], "sent_date")
+    dated = messages.withColumn(SENT_DATE, F.col("sent_ts").cast("date"))
+    return ledger.append_unseen(dated, batch, ["message_id"], SENT_DATE)
 
 
 def parse_sales(messages: DataFrame) -> DataFrame:
@@ -106,21 +114,23 @@ def parse_returns(messages: DataFrame) -> DataFrame:
     first, second = F.get("parsed", 0), F.get("parsed", 1)
     is_one_object = (F.size("parsed") == 2) & first.isNotNull() & (second["_seal"].try_cast("bigint") == seal)
     record = F.when(F.col("well_formed"), first)
+    carrier = F.when(F.col("well_formed"), F.from_json("payload", _CARRIER_SCHEMA, _STRICT_JSON)["carrier"])
     typed = {
         "order_number": _json_text(record["order_number"]),
         "return_date": _json_text(record["return_date"]),
         "return_quantity": _json_integer(record["return_quantity"]),
         "reason": _json_text(record["reason"]),
-        "carrier_name": _json_text(F.try_variant_get(record["carrier"], "$.name", "variant")),
-        "carrier_fee_cents": _json_integer(F.try_variant_get(record["carrier"], "$.fee_cents", "variant")),
+        "carrier_name": _json_text(F.col("carrier.name")),
+        "carrier_fee_cents": _json_integer(F.col("carrier.fee_cents")),
     }
     return (
         messages.where(F.col("topic") == "returns")
         .withColumn("parsed", computed_once(parsed))
         .withColumn("well_formed", F.coalesce(is_one_object, F.lit(False)))
+        .withColumn("carrier", computed_once(carrier))
         .withColumns(typed)
         .withColumn("return_date", read_date(F.col("return_date")))
-        .drop("parsed")
+        .drop("parsed", "carrier")
     )
 
 

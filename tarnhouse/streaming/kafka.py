@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 TOPICS = ("sales", "returns", "prices")
 
+# The parts of the id of a record that brings none: a hash of its topic, its partition and its offset.
+_TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 10, 13, 40
 
-def kafka_stream(
+
+def kafka_records(
     spark: SparkSession, servers: str, topics: Sequence[str] = TOPICS, messages_per_batch: int = 100_000_000
 ) -> DataFrame:
-    """The topics as a stream of feed messages, from their start."""
+    """The topics as a stream of plain records, from their start."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
@@ -19,27 +22,31 @@ def kafka_stream(
         "includeHeaders": True,
         "maxOffsetsPerTrigger": messages_per_batch,
     }
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as feed messages. Senders put `message_id` and `sent_ts`, as text, in the headers.
 
-    A record without a message_id is an error, because its redeliveries couldn't be recognized.
+    A record without them is known by its place in the broker, which gives it a negative id that rises with the offset,
+    and counts as sent when the broker took it.
     """
 
     def header(name: str) -> Column:
         return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
 
-    no_id = F.raise_error(F.format_string("no message_id at offset %d of %s/%d", "offset", "topic", "partition"))
+    log = F.pmod(F.xxhash64("topic"), F.lit(2**_TOPIC_BITS)) * 2**_PARTITION_BITS + F.col("partition")
+    by_place = log * 2**_OFFSET_BITS + F.col("offset") + -(2**63)
+    given_id = header("message_id").try_cast("bigint")
     since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("timestamp")
+    arrived = F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
     return records.select(
-        F.coalesce(header("message_id").try_cast("bigint"), no_id).alias("message_id"),
+        F.coalesce(given_id, by_place).alias("message_id"),
         "topic",
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("message_offset"),
-        header("sent_ts").try_cast("timestamp_ntz").alias("sent_ts"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("arrived_ts"),
+        F.coalesce(header("sent_ts").try_cast("timestamp_ntz"), F.when(given_id.isNull(), arrived)).alias("sent_ts"),
+        arrived.alias("arrived_ts"),
         F.col("key").cast("string").try_cast("bigint").alias("product_key"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -3,9 +3,6 @@
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
-import pytest
-from pyspark.errors import SparkRuntimeException
-
 from tarnhouse.session import local_frame
 from tarnhouse.sources.feed import FEED_SCHEMA, parse_returns, parse_sales, price_changes
 from tarnhouse.streaming.kafka import from_kafka_records
@@ -45,6 +42,8 @@ def test_a_json_field_of_another_type_is_null_and_spares_the_others(spark):
         '{"order_number":"A","return_date":"1/2/2023","carrier":{"fee_cents":5}}': (True, "A", date(2023, 1, 2), 5),
         '{"order_number":7,"return_date":"2023-01-02","carrier":"van"}': (True, None, date(2023, 1, 2), None),
         '{"order_number":"A","carrier":{"fee_cents":"5"}}': (True, "A", None, None),
+        '{"order_number":"A","carrier":{"via":1,"fee_cents":5,"via":2}}': (True, "A", None, 5),
+        '{"carrier":[{"fee_cents":5}],"order_number":"A"}': (True, "A", None, None),
         '{"order_number":"A"} {}': (False, None, None, None),
         '[{"order_number":"A"}]': (False, None, None, None),
         '{"order_number":"A","return_': (False, None, None, None),
@@ -67,7 +66,9 @@ def test_kafka_records_become_feed_messages_in_any_time_zone(as_if_large):
     assert bag(converted) == bag([(41, "prices", 3, 99, MOMENT, MOMENT, 7, "1,2")])
 
 
-def test_a_kafka_record_without_an_id_is_an_error(spark):
-    records = local_frame(spark, [(None, None, "prices", 3, 99, MOMENT, [])], KAFKA_SCHEMA)
-    with pytest.raises(SparkRuntimeException, match="offset 99 of prices/3"):
-        from_kafka_records(records).collect()
+def test_a_kafka_record_without_headers_is_known_by_its_place_in_the_broker(spark):
+    places = [("prices", 3, 99), ("prices", 3, 99), ("prices", 3, 100), ("prices", 4, 99), ("sales", 3, 99)]
+    records = local_frame(spark, [(None, None, *place, MOMENT, None) for place in places], KAFKA_SCHEMA)
+    ids, sent = zip(*from_kafka_records(records).select("message_id", "sent_ts").collect(), strict=True)
+    assert ids[0] == ids[1] == ids[2] - 1 and len(set(ids)) == 4 and max(ids) < 0
+    assert set(sent) == {MOMENT}
