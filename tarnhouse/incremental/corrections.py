@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.periods import month_number
 from tarnhouse.operators.conform import latest
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.silver import LINE_KEY, SALES_COLUMNS, SALES_CTE, SilverView
 from tarnhouse.sources.feed import MESSAGE_ORDER, NO_STAMP, SALES_MESSAGES_CTE, read_feed, well_formed_sales
+from tarnhouse.storage.lake import Lake, Release
 from tarnhouse.storage.scratch import discard, materialize, scratch_folder
-from tarnhouse.storage.table import PartitionedTable
+from tarnhouse.storage.table import BucketedTable
 
-_CANCELLED_PARTITION = -1
+# Where a lake keeps the table, below its root.
+CORRECTED_SALES = "incremental/corrected_sales"
+
+_EXPORTED, _CORRECTED, _CANCELLED = range(3)
+_SHELF = f"CASE merge_action WHEN 'kept' THEN {_EXPORTED} WHEN 'cancelled' THEN {_CANCELLED} ELSE {_CORRECTED} END"
 
 
 class CorrectedSales:
-    """Order lines by month, each with the `merge_action` that put it there: 'kept', 'updated' or 'inserted'.
+    """Order lines, each with the `merge_action` that put it there: 'kept', 'updated' or 'inserted'.
 
-    A line remembers the message that last changed it, and a cancellation is remembered in a partition that
+    A line remembers the message that last changed it, and a cancellation is remembered on a shelf that
     readers don't see. So a message that comes late or a second time can't undo a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        cancelled = F.col("merge_action") == "cancelled"
-        partition = F.when(cancelled, _CANCELLED_PARTITION).otherwise(month_number("order_date"))
-        self._table = PartitionedTable(spark, path, partition)
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self._table = BucketedTable(spark, path, LINE_KEY, _SHELF, file_format)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -37,36 +39,44 @@ class CorrectedSales:
     def merge(self, messages: DataFrame) -> None:
         """Apply the latest message about each order line: it replaces all lines of its key, or deletes them.
 
-        Only the months that lose or gain a line are rewritten, and readers see the merge whole or not at all.
+        Only the buckets of those keys are read and rewritten, and readers see the merge whole or not at all.
         """
         key = list(LINE_KEY)
         stamped = well_formed_sales(messages).select(*SALES_COLUMNS, F.struct(*MESSAGE_ORDER).alias("stamp"))
         changes = materialize(latest(stamped, key, ["stamp"]))
+        partitions = self._table.partitions_of(changes)
+        stored = self._table.read(partitions)
         targets = (
-            skew_join(self._table.read(), changes, key, "left_semi", SALES_COLUMNS)
+            skew_join(stored, changes, key, "left_semi", SALES_COLUMNS)
             .groupBy(*key)
-            .agg(
-                F.max("stamp").alias("applied"),
-                F.bool_or(F.col("merge_action") != "cancelled").alias("is_present"),
-                F.collect_set(self._table.partition).alias("partitions"),
-            )
+            .agg(F.max("stamp").alias("applied"), F.bool_or(F.col("merge_action") != "cancelled").alias("is_present"))
         )
         action = "CASE WHEN order_quantity = 0 THEN 'cancelled' WHEN is_present THEN 'updated' ELSE 'inserted' END"
         effective = materialize(
             changes.join(targets, key, "left")
             .where("applied IS NULL OR stamp > applied")
-            .selectExpr(*SALES_COLUMNS, f"{action} AS merge_action", "stamp", "partitions")
+            .selectExpr(*SALES_COLUMNS, f"{action} AS merge_action", "stamp")
         )
-        old_and_new = F.array_append(F.coalesce("partitions", F.array()), self._table.partition)
-        partitions = {row[0] for row in effective.select(F.explode(old_and_new)).distinct().collect()}
-        if partitions:
-            untouched = skew_join(self._table.read(partitions), effective.select(*key), key, "left_anti", SALES_COLUMNS)
-            self._table.replace(untouched.unionByName(effective.drop("partitions")), partitions)
+        untouched = skew_join(stored, effective.select(*key), key, "left_anti", SALES_COLUMNS)
+        self._table.replace(untouched.unionByName(effective), partitions)
         discard(changes, effective)
 
     def read(self) -> DataFrame:
         """The current order lines."""
-        return self._table.read(self._table.partitions() - {_CANCELLED_PARTITION}).drop("stamp")
+        return self._table.read_shelves(_EXPORTED, _CORRECTED).drop("stamp")
+
+    def applied_to(self, sales: DataFrame) -> DataFrame:
+        """Any order lines, such as those of newer exports, with all corrections that have been merged so far."""
+        changed = self._table.read_shelves(_CORRECTED, _CANCELLED).select(*LINE_KEY)
+        untouched = skew_join(sales, changed, LINE_KEY, "left_anti", SALES_COLUMNS).select(*sales.columns)
+        return untouched.unionByName(self._table.read_shelves(_CORRECTED).select(*SALES_COLUMNS), True)
+
+
+def corrected_silver(lake: Lake) -> Release:
+    """Silver as Gold and the reports read it: its sales with the merged corrections, which outlast any refresh."""
+    corrections = CorrectedSales(lake.spark, f"{lake.root}/{CORRECTED_SALES}")
+    silver = lake.silver.current()
+    return silver.amended(sales=corrections.applied_to) if corrections.exists() else silver
 
 
 def query_merged_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,44 +1,29 @@
 """The price list and its history, kept current from the feed's price changes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.rows import bucket
-from tarnhouse.operators.conform import latest
+from tarnhouse.operators.conform import latest, union_by_name
 from tarnhouse.operators.sequences import with_next, with_previous
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.sources.feed import MESSAGE_ORDER, NO_STAMP, PRICE_CHANGES_CTE, price_changes, read_feed
 from tarnhouse.sources.raw import RawTables
-from tarnhouse.storage.ledger import BATCH, Ledger
 from tarnhouse.storage.scratch import discard, materialize, scratch_folder
-from tarnhouse.storage.table import DEFAULT_BUCKETS, PartitionedTable
+from tarnhouse.storage.table import BucketedTable
 
 PRICE_LIST_COLUMNS = ("product_key", "product_sku", "product_cost", "product_price")
 
 
-class ProductBuckets(PartitionedTable):
-    """A table in hash buckets of product_key, from which the rows flagged `withdrawn` are deleted for readers.
+class PriceList:
+    """Every product's current cost and price. The feed may be applied in any pieces, in any order, and repeatedly.
 
-    They move to a twin of their bucket, where they keep older changes from bringing the product back.
+    A withdrawn product moves to a shelf that readers don't see, where it keeps older changes from bringing it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, path, 2 * bucket("product_key", buckets) + F.col("withdrawn").cast("int"))
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """Both twins of each bucket that `rows` fall into."""
-        return {twin for partition in super().partitions_of(rows) for twin in (partition, partition ^ 1)}
-
-    def read_listed(self) -> DataFrame:
-        """The rows that aren't withdrawn."""
-        return self.read({partition for partition in self.partitions() if partition % 2 == 0})
-
-
-class PriceList:
-    """Every product's current cost and price. The feed may be applied in any pieces, in any order, and repeatedly."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = ProductBuckets(spark, path, buckets)
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self._table = BucketedTable(spark, path, ["product_key"], "withdrawn", file_format)
 
     def exists(self) -> bool:
         """Whether the list has been created."""
@@ -67,39 +52,60 @@ class PriceList:
 
     def read(self) -> DataFrame:
         """The current list."""
-        return self._table.read_listed().select(*PRICE_LIST_COLUMNS)
+        return self._table.read_shelves(0).select(*PRICE_LIST_COLUMNS)
 
 
-class PriceHistory:
-    """Every product's prices with the periods in which they were in force.
+class PriceLog:
+    """Every price change once, and beside each product's changes the rows that `summarize` derives from them.
+
+    Both lie in the same buckets, so a load reads only those of its own products and takes effect in one step.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, summarize: Callable[[DataFrame], DataFrame], file_format: str = "parquet"
+    ):
+        self._table = BucketedTable(spark, path, ["product_key"], "summary IS NULL", file_format)
+        self._summarize = summarize
+
+    def add(self, changes: DataFrame) -> None:
+        """Take in rows of `price_changes`, in any order and with any repeats, and derive their products' rows anew."""
+        known, untouched, partitions = _boxed(changes, "change"), [], None
+        if self._table.exists():
+            changed = materialize(changes.select("product_key").distinct())
+            partitions = self._table.partitions_of(changed)
+            stored = self._table.read(partitions)
+            earlier = skew_join(stored.where("summary IS NULL").drop("summary"), changed, ["product_key"], "left_semi")
+            known, untouched = known.unionByName(earlier), [skew_join(stored, changed, ["product_key"], "left_anti")]
+        known = materialize(known.distinct())
+        summaries = _boxed(self._summarize(known.select("product_key", "change.*")), "summary")
+        self._table.replace(union_by_name([known.unionByName(summaries, True), *untouched]), partitions)
+        discard(known)
+
+    def read(self) -> DataFrame:
+        """The derived rows of all products."""
+        return self._table.read_shelves(0).select("product_key", "summary.*")
+
+
+class PriceHistory(PriceLog):
+    """Every product's prices with the periods in which they were in force; see `price_versions`.
 
     All changes are kept, also those that changed nothing: a late one can make them matter.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self._changes = Ledger(spark, f"{root}/changes")
-        self._versions = PartitionedTable(spark, f"{root}/versions", bucket("product_key", buckets))
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        super().__init__(spark, path, price_versions, file_format)
 
     def load(self, messages: DataFrame) -> None:
-        """Merge a load. The versions of the products in it are derived anew, which closes or splits them as needed."""
-        self._changes.append(price_changes(messages).drop("product_cost"))
-        changed = materialize(self._changes.read(first=self._versions.next_batch()).select("product_key").distinct())
-        of_changed = skew_join(self._changes.read().drop(BATCH), changed, ["product_key"], "left_semi")
-        versions, partitions = price_versions(of_changed), None
-        if self._versions.exists():
-            partitions = self._versions.partitions_of(changed)
-            others = skew_join(self._versions.read(partitions), changed, ["product_key"], "left_anti")
-            versions = versions.unionByName(others)
-        self._versions.replace(versions, partitions, self._changes.batches()[-1])
-        discard(changed)
+        """Merge a load of feed messages, which closes or splits versions as needed."""
+        self.add(price_changes(messages).drop("product_cost"))
 
-    def read(self) -> DataFrame:
-        """All versions; see `price_versions`."""
-        return self._versions.read()
+
+def _boxed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("product_key", F.struct(*rows.drop("product_key").columns).alias(name))
 
 
 def stamped_changes(changes: DataFrame) -> DataFrame:
-    """Price changes as rows of a `ProductBuckets` table. Of two changes, the one with the greater `stamp` counts."""
+    """Price changes as rows of the price list. Of two changes, the one with the greater `stamp` counts."""
     withdrawn, stamp = F.col("product_price").isNull().alias("withdrawn"), F.struct(*MESSAGE_ORDER).alias("stamp")
     return changes.select("product_key", "product_cost", "product_price", withdrawn, stamp)
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.periods import is_one_of_days, month_start
+from tarnhouse.functions.periods import month_start
 from tarnhouse.operators.conform import add_up, decimals_to_doubles, labelled, union_by_name
 from tarnhouse.operators.joins import unseen_rows
 from tarnhouse.plans.gold import MONTH_NAMES, monthly_figures
@@ -35,8 +35,8 @@ class SalesHistory:
     Lines keep their exported text, because that is what decides whether a later row repeats them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.lines = Ledger(spark, path, partition_by="order_month")
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.lines = Ledger(spark, path, file_format, partition_by="order_month")
 
     def add(self, export: DataFrame, batch: int | None = None) -> None:
         """Store the export's rows that aren't stored yet, late ones under their own month.
@@ -54,7 +54,7 @@ class SalesHistory:
             return exported.distinct()
         days = read_lines(exported.select("order_date").distinct())
         months = [row[0] for row in days.select(month_start("order_date")).distinct().collect()]
-        stored = self.lines.read().where(is_one_of_days("order_month", months))
+        stored = self.lines.read_days("order_month", months)
         as_text = stored.drop(*_TEXT_COLUMNS.values()).withColumnsRenamed(_TEXT_COLUMNS)
         return unseen_rows(exported, as_text, SALES_COLUMNS)
 
@@ -74,7 +74,7 @@ class RunningFigures:
         partition: Column,
     ):
         self._lines = history.lines
-        self._table = PartitionedTable(history.lines.spark, path, partition)
+        self._table = PartitionedTable(history.lines.spark, path, partition, history.lines.file_format)
         self._figures = figures
         self._keys = keys
 

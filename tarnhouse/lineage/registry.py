@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.rows import bucket
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.sources.job_log import ENTRIES_CTE, ENTRY_ORDER, read_job_log, succeeded
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import scratch_folder
-from tarnhouse.storage.table import DEFAULT_BUCKETS, PartitionedTable
+from tarnhouse.storage.table import BucketedTable
 
 _EDGE = ("source_table", "target_table")
 
@@ -19,9 +18,9 @@ class EdgeRegistry:
     The log may be loaded in any pieces, in any order and more than once: each entry is counted once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self._entries = Ledger(spark, f"{root}/entries")
-        self._edges = PartitionedTable(spark, f"{root}/edges", bucket("target_table", buckets))
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+        self._entries = Ledger(spark, f"{root}/entries", file_format, partition_by="run_date")
+        self._edges = BucketedTable(spark, f"{root}/edges", ["target_table"], file_format=file_format)
 
     def load(self, log: DataFrame) -> None:
         """Upsert the edges of the entries that haven't been loaded before."""

@@ -37,8 +37,10 @@ def restatements(old: Tables, new: Tables) -> DataFrame:
 
 def refresh_gold_with_restatements(lake: Lake) -> DataFrame:
     """Run the Gold job, append what it has changed to the restatements table, and return that."""
-    changes = restatements(lake.gold.current(), refresh_gold(lake))
-    return lake.operations(RESTATEMENTS_TABLE).append(changes)
+    changes = restatements(lake.gold.current(), refresh_gold(lake, keep_previous=True))
+    stored = lake.operations(RESTATEMENTS_TABLE).append(changes)
+    lake.gold.clear_standby(RECIPES)
+    return stored
 
 
 def query_restatements(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from tarnhouse.functions.rows import row_hash
 MIN_BYTES_SETTING = "spark.tarnhouse.skew.minBytes"
 DEFAULT_MIN_BYTES = 8 * 2**20
 
-MAX_HOT_KEYS = 4096
 _SAMPLE_BYTES = 2**20
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SAMPLED_ROWS = 10
@@ -26,6 +25,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def likely_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, but at most the size of the tables that `rows` are made from; a join's is their product."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+    return min(estimated_bytes(rows), input_bytes)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's size limit for the broadcast side of a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -35,15 +41,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | No
     """The share of the rows, by its hash, of each key that would fill over half a shuffle partition.
 
     Shares are estimated from a sample. Where the columns `spread_by` tell rows apart it is drawn by their hash,
-    because that filter reaches the scan below a de-duplication. The answer, at most the MAX_HOT_KEYS heaviest,
-    decides only where work runs, never its result.
+    because that filter reaches the scan below a de-duplication. There can be at most two such keys per
+    partition. The answer decides only where work runs, never its result.
     """
-    size = min(estimated_bytes(rows), _input_bytes(rows))
+    size = likely_bytes(rows)
     if size <= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
         return {}
     sample = _sample(rows, max(_SAMPLE_BYTES / size, _MIN_SAMPLE_FRACTION), spread_by)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    heaviest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
+    heaviest = dict(counts.orderBy(F.desc("count"), "key").take(2 * _shuffle_partitions(rows) + 1))
     total = heaviest.pop(None, 0)
     threshold = max(total / (2 * _shuffle_partitions(rows)), _MIN_SAMPLED_ROWS)
     return {key: count / total for key, count in heaviest.items() if count >= threshold}
@@ -90,12 +96,6 @@ def skew_join(
     return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` are made from. Spark's estimate of a join is the product of these."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
-
-
 def _sample(rows: DataFrame, fraction: float, spread_by: Sequence[str] | None) -> DataFrame:
     if fraction >= 1:
         return rows

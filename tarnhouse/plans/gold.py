@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.periods import month_name, month_start
+from tarnhouse.incremental.corrections import corrected_silver
 from tarnhouse.operators.conform import add_up, decimals_to_doubles, labelled, union_by_name
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.bronze import scratch_lake
@@ -147,19 +148,19 @@ def refresh_gold(
     lake: Lake,
     tables: Iterable[str] | None = None,
     approve: Callable[[Release], None] | None = None,
-    drop_previous: bool = False,
+    keep_previous: bool = False,
 ) -> Release:
-    """Rebuild Gold, or some of its tables, from stored Silver.
+    """Rebuild Gold, or some of its tables, from stored Silver with the corrections that were merged into it.
 
     Readers move to all new tables at once, and only if all were written and `approve` has raised no
-    objection. A full refresh also withdraws tables that earlier runs published under other names. The files of
-    the previous release are kept for queries that are still reading them, unless `drop_previous` is set.
+    objection. A full refresh also withdraws tables that earlier runs published under other names. No row
+    or table of the previous release is left, unless `keep_previous` spares it for queries that are still reading it.
     """
-    silver = lake.silver.current()
+    silver = corrected_silver(lake)
     builds = {table: derive(RECIPES[table], silver) for table in (RECIPES if tables is None else tables)}
     replaced = builds.keys() & lake.gold.names()
     release = lake.gold.publish(builds, exclusive=tables is None, approve=approve)
-    if drop_previous and replaced:
+    if replaced and not keep_previous:
         lake.gold.clear_standby(replaced)
     return release
 
@@ -177,6 +178,13 @@ def built_lake(spark: SparkSession, folder: str, formats: Formats = Formats()) -
     return lake
 
 
+def lake_with_silver(spark: SparkSession, folder: str, tables: Iterable[str]) -> Lake:
+    """A scratch lake with some Silver tables of a data folder, as path copies only, for a later job to read."""
+    path_only = scratch_lake(spark, folder, PATH_ONLY)
+    refresh_silver(path_only, tables)
+    return Lake(spark, path_only.root)
+
+
 def query_sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched order lines of a data folder."""
     silver = SilverView(spark, folder)
@@ -205,7 +213,7 @@ def query_returns_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the Gold job on a data folder and give the totals of both stored copies of each table."""
-    release = refresh_gold(_lake_with_silver(spark, folder, SILVER_SOURCES), drop_previous=True)
+    release = refresh_gold(lake_with_silver(spark, folder, SILVER_SOURCES))
     totals = [
         F.count("*").alias("row_count"),
         F.sum(F.col("revenue").cast("decimal(28,6)")).cast("double").alias("revenue"),
@@ -218,15 +226,8 @@ def query_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _lake_with_silver(spark: SparkSession, folder: str, tables: Iterable[str]) -> Lake:
-    """Gold reads only the path copies of Silver, so a lake that is made for Gold alone gets no others."""
-    path_only = scratch_lake(spark, folder, PATH_ONLY)
-    refresh_silver(path_only, tables)
-    return Lake(spark, path_only.root)
-
-
 def _build_table(spark: SparkSession, folder: str, table: str, silver_tables: Iterable[str]) -> DataFrame:
-    return refresh_gold(_lake_with_silver(spark, folder, silver_tables), [table]).read(table)
+    return refresh_gold(lake_with_silver(spark, folder, silver_tables), [table]).read(table)
 
 
 def _summed(rows: DataFrame, keys: Iterable[str], names: dict[str, str]) -> DataFrame:

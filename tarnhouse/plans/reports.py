@@ -9,6 +9,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
+from tarnhouse.incremental.corrections import corrected_silver
 from tarnhouse.lineage import figures, impact, staleness, usage
 from tarnhouse.models import categories, demand, recommendations, repurchase, segments
 from tarnhouse.operations import failures, loads, runs
@@ -114,7 +115,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
 
 def refresh_reports(lake: Lake, names: Iterable[str], today: date) -> Release:
     """Rebuild the named reports and publish them together. Audit, quality and lineage cover them like any table."""
-    releases = lake.bronze.current(), lake.silver.current()
+    releases = lake.bronze.current(), corrected_silver(lake)
 
     def build(name: str) -> tuple[str, Build]:
         return name, derive(lambda bronze, silver: REPORTS[name](Inputs(bronze, silver, today)), *releases)

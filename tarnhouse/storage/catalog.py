@@ -53,6 +53,13 @@ class CatalogTable:
             self.replace(rows)
 
     def register(self, schema: StructType) -> None:
-        """Make stored files known to a catalog that has forgotten them, as an in-memory one does."""
-        if self.location and not self.exists():
+        """Make the name stand for the files that lie at the location already. No file is read or changed."""
+        if self.exists() and self.read().schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": self.location})
+        else:
+            self.drop()
             self.spark.catalog.createTable(self.name, self.location, self.table_format, schema)
+
+    def drop(self) -> None:
+        """Take the name out of the catalog, if it is there."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

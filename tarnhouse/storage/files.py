@@ -1,9 +1,10 @@
 """Folder listings and small text files, through Hadoop so that any file system Spark can read will do."""
 
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,17 +15,14 @@ class Entry:
     name: str
     path: str
     size: int
+    is_folder: bool
 
 
 @lru_cache(maxsize=256)
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    # Local checksums are files of their own, which a concurrent reader could see out of step with the data.
-    if file_system.getUri().getScheme() == "file":
-        file_system = file_system.getRawFileSystem()
-    return file_system, location
+    store = re.match(r"[a-zA-Z][\w+.-]*:(//[^/]*)?(?=/|$)", path)
+    return _file_system(spark, f"{store[0] if store else ''}/"), _path_class(spark)(path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -42,19 +40,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries of a folder by name, without the hidden ones that Spark's readers skip too."""
     file_system, location = resolve(spark, folder)
-    sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+    statuses = {status.getPath().getName(): status for status in file_system.listStatus(location)}
     return [
-        Entry(name, f"{folder.rstrip('/')}/{name}", size)
-        for name, size in sorted(sizes.items())
+        Entry(name, f"{folder.rstrip('/')}/{name}", statuses[name].getLen(), statuses[name].isDirectory())
+        for name in sorted(statuses)
         if not name.startswith(("_", "."))
     ]
 
 
-def any_entry(spark: SparkSession, folder: str) -> str | None:
-    """The path of one entry of a folder, or None if the folder is empty or absent."""
-    file_system, location = resolve(spark, folder)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
-    return statuses[0].getPath().toString() if statuses else None
+def list_if_present(spark: SparkSession, folder: str) -> list[Entry]:
+    """Like `list_folder`, but a folder that is absent has no entries."""
+    return list_folder(spark, folder) if exists(spark, folder) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -77,3 +73,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+@lru_cache(maxsize=16)
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+@lru_cache(maxsize=64)
+def _file_system(spark: SparkSession, root: str) -> JavaObject:
+    file_system = _path_class(spark)(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    # Local checksums are files of their own, which a concurrent reader could see out of step with the data.
+    return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system

@@ -12,6 +12,7 @@ _EXTENSIONS = {
 
 # Formats that replace a catalog table atomically, and choose its location, by themselves.
 TRANSACTIONAL_FORMATS = tuple(_EXTENSIONS)
+FILE_FORMATS = ("parquet", "orc")
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,16 @@ class Formats:
     path: str = "parquet"
     catalog: str | None = "orc"
 
+    def file_formats(self) -> list[str]:
+        """The distinct formats, the path's first, for tables that are kept between daily runs by merges and streams.
+
+        Those lie in plain files, so any other format is refused rather than ignored.
+        """
+        chosen = list(dict.fromkeys(filter(None, (self.path, self.catalog))))
+        if not set(chosen) <= set(FILE_FORMATS):
+            raise ValueError(f"merged and streamed tables can be kept as {' or '.join(FILE_FORMATS)}, not as {chosen}")
+        return chosen
+
     def session_settings(self, root: str) -> dict[str, str]:
         """Settings that turn on Delta Lake and Iceberg where they are used. Their jars are left to spark-submit."""
         used = [name for name in _EXTENSIONS if name in (self.path, self.catalog)]

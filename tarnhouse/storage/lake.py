@@ -1,12 +1,13 @@
 """The lake: layers whose tables are each kept as a path table and as a catalog table.
 
-Every path table has a blue and a green folder. A job writes to the ones that readers aren't using, and
-a single small file then switches all its tables at once. A failed job therefore leaves the layer as it
-was, a table can be rebuilt from itself, and storage doesn't grow from run to run.
+Both copies of a table have a blue and a green folder. A job writes to the ones that readers aren't using, moves the
+catalog names over, and then saves one small file that makes the release count. A job that fails before that moves the
+names back and leaves the layer as it was. A table can be rebuilt from itself, and storage doesn't grow from run to run.
 """
 
 import hashlib
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any, Protocol
 
@@ -21,7 +22,10 @@ from tarnhouse.storage.formats import ICEBERG_CATALOG, TRANSACTIONAL_FORMATS, Fo
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.state import StateFile
 
-SLOTS = ("blue", "green")
+OTHER_SLOT = {"blue": "green", "green": "blue", None: "blue"}
+
+# What a layer's state records of a table: its slot, formats, schema and sources.
+Entry = dict[str, Any]
 
 
 class Tables(Protocol):
@@ -43,9 +47,14 @@ class Build:
 class Release:
     """A layer's tables as published together. They stay readable until published twice more, or emptied."""
 
-    def __init__(self, layer: "Layer", entries: Mapping[str, dict[str, Any]]):
+    def __init__(self, layer: "Layer", entries: Mapping[str, Entry], **changes: Callable[[DataFrame], DataFrame]):
         self.layer = layer
         self._entries = entries
+        self._changes = changes
+
+    def amended(self, **changes: Callable[[DataFrame], DataFrame]) -> "Release":
+        """The same release, in which `read` passes the named tables through a function."""
+        return Release(self.layer, self._entries, **changes)
 
     def names(self) -> list[str]:
         """The tables of this release."""
@@ -54,19 +63,20 @@ class Release:
     def read(self, table: str) -> DataFrame:
         """The table's path copy."""
         entry = self._entry(table)
-        location = entry.get("attached") or self.layer.path_of(table, entry["slot"])
         schema = None if entry["format"] in TRANSACTIONAL_FORMATS else self.schema(table)
-        return self.layer.spark.read.load(location, entry["format"], schema)
+        rows = self.layer.spark.read.load(self._location(table), entry["format"], schema)
+        return self._changes[table](rows) if table in self._changes else rows
 
     def read_catalog(self, table: str) -> DataFrame:
         """The table's catalog copy."""
         if not self.has_catalog_copy(table):
             raise LookupError(f"{self.layer.name} table {table} has no catalog copy")
-        copy = self.layer.catalog_copy(table, self._entry(table)["slot"])
-        if not copy.exists():
-            self.layer.create_database()
-            copy.register(self.schema(table))
-        return copy.read()
+        return self.layer.read_catalog_copy(table, self._entry(table))
+
+    def read_as_stored(self, table: str) -> DataFrame:
+        """The table's path copy with the columns that its files have, whatever was recorded about it."""
+        entry = self._entry(table)
+        return self.layer.spark.read.load(self._location(table), entry["format"])
 
     def has_catalog_copy(self, table: str) -> bool:
         """Whether the table was published in a second format."""
@@ -90,11 +100,11 @@ class Release:
         """The (layer, table) pairs that were read to build the table."""
         return tuple(map(tuple, self._entry(table)["sources"]))
 
-    def without_rows(self, table: str) -> Build:
-        """What empties a table: its columns and no rows."""
-        return Build(local_frame(self.layer.spark, [], self.schema(table)))
+    def _location(self, table: str) -> str:
+        entry = self._entry(table)
+        return entry.get("attached") or self.layer.path_of(table, entry["slot"])
 
-    def _entry(self, table: str) -> dict[str, Any]:
+    def _entry(self, table: str) -> Entry:
         if table not in self._entries:
             raise LookupError(f"{self.layer.name} has no table {table}; it has {self.names()}")
         return self._entries[table]
@@ -121,7 +131,7 @@ class _RecordingReader:
 
 
 class Layer:
-    """Tables that are published together. Their catalog copies are reloaded in place after the switch."""
+    """Tables that are published together. A catalog table is replaced by pointing it to its new files."""
 
     def __init__(self, lake: "Lake", name: str):
         self.spark = lake.spark
@@ -135,6 +145,10 @@ class Layer:
         """The release that is published now."""
         return Release(self, self._state.load().get("tables", {}))
 
+    def revision(self) -> int:
+        """A number that grows whenever tables are published."""
+        return self._state.load()["revision"]
+
     def names(self) -> list[str]:
         """The tables that are published now."""
         return self.current().names()
@@ -158,32 +172,47 @@ class Layer:
         state = self._state.load()
         earlier = state.get("tables", {})
         withdrawn = earlier.keys() - builds.keys() if exclusive else set()
+        self._settle(builds, earlier)
         written = self._stage(builds, earlier)
-        candidate = Release(self, written)
         if approve:
-            approve(candidate)
+            approve(Release(self, written))
         entries = {table: entry for table, entry in (earlier | written).items() if table not in withdrawn}
-        self._state.save(state, tables=entries)
-
-        def switch(table: str) -> None:
-            self._switch_catalog_copy(candidate, table, written[table]["slot"])
-
-        if self.formats.catalog:
-            in_parallel(self.spark, switch, builds)
+        try:
+            self._expose(written, written)
+            self._state.save(state, tables=entries, database=self.database)
+        except BaseException:
+            # If the catalog is out of reach now, the next job moves the names back before it writes anything.
+            with suppress(Exception):
+                self._expose(written, self._state.load().get("tables", {}))
+            raise
         for table in withdrawn:
-            self._withdraw(Release(self, earlier), table)
+            self._withdraw(table, earlier[table])
         return Release(self, entries)
 
     def clear_standby(self, tables: Iterable[str]) -> None:
-        """Empty the tables' idle folders, so that no row of the release before the current one is kept."""
-        entries = self._state.load().get("tables", {})
-        release = Release(self, entries)
-        self._stage({table: release.without_rows(table) for table in tables}, entries)
+        """Empty the tables' idle folders, so that no row or table of the release before the current one is kept."""
+        entries, tables = self._state.load().get("tables", {}), list(tables)
+        self._settle(tables, entries)
+        idle = {table: entries[table] | {"slot": OTHER_SLOT[entries[table]["slot"]]} for table in tables}
+        in_parallel(self.spark, lambda table: self._empty(table, idle[table]), tables)
+
+    def register(self) -> dict[str, str]:
+        """Make the current tables known to the session's catalog by their earlier names, and return those.
+
+        No data is copied. A table without a catalog copy is registered with the files of its path copy.
+        """
+        state = self._state.load()
+        self.database, entries = state.get("database", self.database), state.get("tables", {})
+        if entries:
+            self.create_database()
+        unmanaged = [table for table, entry in entries.items() if not _is_managed(entry)]
+        in_parallel(self.spark, lambda table: self._point_name_to(table, entries[table]), unmanaged)
+        return {table: self.catalog_name(table) for table in entries}
 
     def attach(self, locations: Mapping[str, str], file_format: str = "parquet") -> Release:
         """Adopt tables that are stored elsewhere, without copying them. They are never written to."""
 
-        def describe(location: str) -> dict[str, Any]:
+        def describe(location: str) -> Entry:
             schema = self.spark.read.load(location, file_format).schema
             return {"attached": location, "format": file_format, "schema": schema.jsonValue(), "sources": []}
 
@@ -206,9 +235,11 @@ class Layer:
         location = None if managed else f"{self.folder}/catalog/{table}"
         return CatalogTable(self.spark, self.catalog_name(table), self.formats.catalog, location)
 
-    def catalog_copy(self, table: str, slot: str) -> CatalogTable:
-        """The catalog table that mirrors a path table's blue or green folder."""
-        return self.catalog_table(table)
+    def read_catalog_copy(self, table: str, entry: Entry) -> DataFrame:
+        """The second copy of the table that `entry` describes, whether or not the catalog names it yet."""
+        if _is_managed(entry):
+            return self.spark.table(self.catalog_name(table))
+        return self.spark.read.load(*self._catalog_files(table, entry), StructType.fromJson(entry["schema"]))
 
     def create_database(self) -> None:
         """Make sure that the catalog has a database for this layer."""
@@ -217,69 +248,101 @@ class Layer:
         statement = f"CREATE DATABASE IF NOT EXISTS {self.database} {location}"
         self.spark.sql(statement, {"folder": f"{self.folder}/catalog"})
 
-    def _stage(self, builds: Mapping[str, Build], current: Mapping[str, dict[str, Any]]) -> dict[str, dict[str, Any]]:
+    def _stage(self, builds: Mapping[str, Build], current: Mapping[str, Entry]) -> dict[str, Entry]:
         """Write the tables to the folders that `current` doesn't use, and describe them."""
         written = {table: self._next_entry(build, current.get(table, {})) for table, build in builds.items()}
         if self.formats.catalog:
             self.create_database()
+        in_parallel(self.spark, lambda table: self._write(table, written[table], builds[table].rows), builds)
+        return written
 
-        def write(table: str) -> None:
-            slot = written[table]["slot"]
-            writer = builds[table].rows.write.option("overwriteSchema", True)
-            writer.save(self.path_of(table, slot), self.formats.path, "overwrite")
-            if self.formats.catalog:
-                self._stage_catalog_copy(Release(self, written), table, slot)
+    def _write(self, table: str, entry: Entry, rows: DataFrame) -> None:
+        writer = rows.write.option("overwriteSchema", True)
+        writer.save(self.path_of(table, entry["slot"]), entry["format"], "overwrite")
+        if entry["catalog_format"] and not _is_managed(entry):
+            Release(self, {table: entry}).read(table).write.save(*self._catalog_files(table, entry), "overwrite")
 
-        in_parallel(self.spark, write, builds)
-        return written
+    def _empty(self, table: str, entry: Entry) -> None:
+        self._write(table, entry, local_frame(self.spark, [], StructType.fromJson(entry["schema"])))
 
-    def _withdraw(self, release: Release, table: str) -> None:
-        for slot in SLOTS:
-            self._stage({table: release.without_rows(table)}, {table: {"slot": slot}})
-        if self.formats.catalog:
-            self._withdraw_catalog_copy(table)
+    def _withdraw(self, table: str, entry: Entry) -> None:
+        self._drop_name(table)
+        if "slot" in entry:
+            for slot in (entry["slot"], OTHER_SLOT[entry["slot"]]):
+                self._empty(table, entry | {"slot": slot})
 
-    def _next_entry(self, build: Build, earlier: dict[str, Any]) -> dict[str, Any]:
+    def _next_entry(self, build: Build, earlier: Entry) -> Entry:
         return {
-            "slot": "green" if earlier.get("slot") == "blue" else "blue",
+            "slot": OTHER_SLOT[earlier.get("slot")],
             "format": self.formats.path,
             "catalog_format": self.formats.catalog,
             "schema": build.rows.schema.jsonValue(),
             "sources": build.sources,
         }
 
-    def _stage_catalog_copy(self, candidate: Release, table: str, slot: str) -> None:
-        """A table that is reloaded in place has nothing to prepare."""
+    def _settle(self, tables: Iterable[str], entries: Mapping[str, Entry]) -> None:
+        """Undo what a job that was killed while moving names may have left, so that no name leads to idle folders."""
+        self._expose([table for table in tables if not _is_managed(entries.get(table, {}))], entries)
+
+    def _expose(self, tables: Iterable[str], entries: Mapping[str, Entry]) -> None:
+        """Make the tables' catalog names show what `entries` describe, and nothing where they describe nothing."""
+
+        def expose(table: str) -> None:
+            entry = entries.get(table, {})
+            if _is_managed(entry):
+                self.catalog_table(table).load(Release(self, entries).read(table))
+            elif entry.get("catalog_format") or self.spark.catalog.tableExists(self.catalog_name(table)):
+                if entry:
+                    self._point_name_to(table, entry)
+                else:
+                    self._drop_name(table)
+
+        in_parallel(self.spark, expose, tables)
+
+    def _catalog_files(self, table: str, entry: Entry) -> tuple[str, str]:
+        """The folder and the format of the files that the table's catalog name is to show."""
+        if entry.get("catalog_format"):
+            return f"{self.folder}/catalog/{table}/{entry['slot']}", entry["catalog_format"]
+        return entry.get("attached") or self.path_of(table, entry["slot"]), entry["format"]
+
+    def _register_as(self, name: str, table: str, entry: Entry) -> None:
+        location, table_format = self._catalog_files(table, entry)
+        CatalogTable(self.spark, name, table_format, location).register(StructType.fromJson(entry["schema"]))
 
-    def _switch_catalog_copy(self, candidate: Release, table: str, slot: str) -> None:
-        self.catalog_copy(table, slot).load(candidate.read(table))
+    def _point_name_to(self, table: str, entry: Entry) -> None:
+        self._register_as(self.catalog_name(table), table, entry)
 
-    def _withdraw_catalog_copy(self, table: str) -> None:
+    def _drop_name(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
 
 
 class ServingLayer(Layer):
     """A layer that is queried around the clock.
 
-    Its catalog copies are blue and green too, and the name that users query is a view. Altering the
+    It has a catalog table for each slot, and the name that users query is a view. Altering the
     view moves them to new rows, or a new schema, without a moment in which the table is missing.
     """
 
-    def catalog_copy(self, table: str, slot: str) -> CatalogTable:
-        return self.catalog_table(f"{table}_{slot}")
+    def _slot_name(self, table: str, entry: Entry) -> str:
+        return self.catalog_name(f"{table}_{entry.get('slot', 'attached')}")
 
-    def _stage_catalog_copy(self, candidate: Release, table: str, slot: str) -> None:
-        self.catalog_copy(table, slot).replace(candidate.read(table))
-
-    def _switch_catalog_copy(self, candidate: Release, table: str, slot: str) -> None:
-        view = self.catalog_name(table)
+    def _point_name_to(self, table: str, entry: Entry) -> None:
+        view, target = self.catalog_name(table), self._slot_name(table, entry)
+        self._register_as(target, table, entry)
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {self.catalog_copy(table, slot).name}")
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {target}")
 
-    def _withdraw_catalog_copy(self, table: str) -> None:
+    def _drop_name(self, table: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(table)}")
-        for slot in SLOTS:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_copy(table, slot).name}")
+
+    def _write(self, table: str, entry: Entry, rows: DataFrame) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._slot_name(table, entry)}")
+        super()._write(table, entry, rows)
+
+
+def _is_managed(entry: Entry) -> bool:
+    """Whether the catalog copy has a format that places its files and replaces its rows atomically by itself."""
+    return entry.get("catalog_format") in TRANSACTIONAL_FORMATS
 
 
 class Lake:
@@ -301,10 +364,18 @@ class Lake:
         self.silver = Layer(self, "Silver")
         self.gold = served(self, "Gold")
         self.reports = served(self, "Reports")
+        self.layers = (self.bronze, self.silver, self.gold, self.reports)
+
+    def register(self) -> dict[tuple[str, str], str]:
+        """Make every current table queryable by name in this session; give the names by layer and table.
+
+        Tables, formats and names are found from what the lake stores, so a new process needs only its root.
+        """
+        return {(layer.name, table): name for layer in self.layers for table, name in layer.register().items()}
 
     def tables(self) -> list[tuple[Release, str]]:
         """Every table of every layer, with the release that holds it."""
-        releases = [layer.current() for layer in (self.bronze, self.silver, self.gold, self.reports)]
+        releases = [layer.current() for layer in self.layers]
         return [(release, table) for release in releases for table in release.names()]
 
     def operations(self, table: str) -> Ledger:

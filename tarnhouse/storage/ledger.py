@@ -1,8 +1,10 @@
 """Append-only tables that are loaded in numbered batches."""
 
 import math
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,11 @@ from tarnhouse.storage.state import StateFile
 
 BATCH = "ingest_batch"
 TARGET_FILE_BYTES = 128 * 2**20
+# A ledger that numbers its own batches is compacted after every so many.
+COMPACT_EVERY = 100
+
+# Spark's folder name for a partition whose value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Folder(NamedTuple):
@@ -43,6 +50,12 @@ class Ledger:
         self.partition_by = partition_by
         self._state = StateFile(spark, path)
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> "Ledger | None":
+        """The ledger that lies at `path`, if one does."""
+        state = StateFile(spark, path).load()
+        return cls(spark, path, state["format"], state["partition_by"]) if "folders" in state else None
+
     def batches(self) -> range:
         """The numbers of the stored batches."""
         return _batches(self._state.load())
@@ -58,6 +71,13 @@ class Ledger:
         folders = [folder for folder in _folders(state) if folder.first <= last and folder.last >= first]
         return self._scan(state, folders).where(f"{BATCH} BETWEEN {first} AND {last}")
 
+    def read_days(self, day: str, days: Collection[date | None]) -> DataFrame:
+        """The rows with one of `days` in the date column `day`. If it divides the table, no other folder is read."""
+        state = self._state.load()
+        wanted = {f"{day}={value or _NULL_PARTITION}" for value in days}
+        folders = [folder for folder in _folders(state) if day != self.partition_by or folder.partition in wanted]
+        return self._scan(state, folders).where(is_one_of_days(day, days))
+
     def append(self, rows: DataFrame, batch: int | None = None, evolve: bool = False) -> DataFrame:
         """Store `rows` as a batch, by default the next one, and return that batch as stored.
 
@@ -67,6 +87,7 @@ class Ledger:
         """
         state = self._state.load()
         stored = _batches(state)
+        is_due = batch is None and stored.stop % COMPACT_EVERY == 0
         batch = stored.stop if batch is None else batch
         if batch not in stored:
             if stored and batch != stored.stop:
@@ -74,24 +95,37 @@ class Ledger:
             rows = rows.selectExpr("*", f"bigint({batch}) AS {BATCH}")
             schema = self._schema_after(state, rows.schema, evolve)
             folders = _folders(state) + self._write(rows, f"write={state['revision']}", batch, batch)
-            first = state.get("first", batch)
-            self._state.save(state, schema=schema.jsonValue(), first=first, last=batch, folders=folders)
+            layout = {"schema": schema.jsonValue(), "format": self.file_format, "partition_by": self.partition_by}
+            self._state.save(state, first=state.get("first", batch), last=batch, folders=folders, **layout)
+        if is_due:
+            self.compact()
         return self.read(batch, batch).drop(BATCH)
 
     def append_unseen(self, rows: DataFrame, batch: int | None, keys: Sequence[str], day: str) -> DataFrame:
         """Like `append`, but store one row of each key that no earlier batch holds.
 
         Rows with equal keys are copies, so they agree in the date column `day`. Only the days that occur
-        in the batch are searched, which keeps the cost independent of the length of the history while
-        copies may still come any time apart.
+        in the batch are searched. In a ledger that is partitioned by `day`, the cost is therefore that of
+        those days, however long the history is, and copies may still come any time apart.
         """
         stored = self.batches()
         if not stored or batch in stored:
             unseen = rows.dropDuplicates([*keys, day])
         else:
             days = [row[0] for row in rows.select(day).distinct().collect()]
-            unseen = unseen_rows(rows, self.read().where(is_one_of_days(day, days)), [*keys, day])
-        return self.append(unseen, batch)
+            unseen = unseen_rows(rows, self.read_days(day, days), [*keys, day])
+        # Without the rebalancing every task would write a small file to every day.
+        return self.append(unseen.hint("rebalance", day) if self.partition_by else unseen, batch)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], data_files: Collection[str]) -> None:
+        """Pass the folders that hold these files through `change`, and switch to the result."""
+        state = self._state.load()
+        holders = {re.match(r".*/(write=[^/]+)/(?:([^/]+)/)?", path).groups("") for path in data_files}
+        folders = [folder for folder in _folders(state) if folder[:2] in holders]
+        rows = change(self._scan(state, folders)).hint("rebalance", *filter(None, [self.partition_by]))
+        first, last = min(folder.first for folder in folders), max(folder.last for folder in folders)
+        written = self._write(rows, f"write={state['revision']}", first, last)
+        self._state.save(state, folders=[kept for kept in _folders(state) if kept[:2] not in holders] + written)
 
     def file_sizes(self) -> dict[Folder, list[int]]:
         """The sizes of the data files in each of the table's folders."""
@@ -162,12 +196,14 @@ class Ledger:
         schema = StructType.fromJson(state["schema"])
         if not folders:
             return local_frame(self.spark, [], schema)
-        rows = self.spark.read.load(list(map(self._location, folders)), self.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(list(map(self._location, folders)), state["format"], schema, basePath=self.path)
         return rows.selectExpr(*map(quoted, schema.names))
 
     def _schema_after(self, state: dict[str, Any], incoming: StructType, evolve: bool) -> StructType:
         if "schema" not in state:
             return incoming
+        if state["format"] != self.file_format:
+            raise ValueError(f"{self.path} is stored as {state['format']}, not as {self.file_format}")
         stored = StructType.fromJson(state["schema"])
         if not evolve and set(stored.names) != set(incoming.names):
             raise ValueError(f"{self.path} has the columns {stored.names}, but the batch has {incoming.names}")

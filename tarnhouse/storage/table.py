@@ -1,13 +1,17 @@
 """Tables whose rows are updated and deleted, a few partitions at a time."""
 
-from collections.abc import Callable, Collection
+import math
+import re
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.names import quoted
-from tarnhouse.session import local_frame
+from tarnhouse.operators.skew import likely_bytes
+from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.storage import files
 from tarnhouse.storage.state import StateFile
 
@@ -17,8 +21,12 @@ SLOT = "table_slot"
 # Stands for a null partition value.
 NO_VALUE = -(2**31)
 
-# Hash buckets of tables that have no natural partitions. Large partitions are still written by many tasks.
-DEFAULT_BUCKETS = 8
+# The size that hash buckets aim at. Smaller ones make a small load cheaper, and a full scan open more files.
+BUCKET_BYTES_SETTING = "spark.tarnhouse.bucket.bytes"
+DEFAULT_BUCKET_BYTES = 2 * 2**20
+# Beyond this many, buckets grow instead. A large one is still written by many tasks.
+MAX_BUCKETS = 2**16
+_SHELVES = 4
 
 
 class PartitionedTable:
@@ -33,9 +41,20 @@ class PartitionedTable:
         self.spark = spark
         self.path = path
         self.file_format = file_format
-        self.partition = F.coalesce(partition.cast("int"), F.lit(NO_VALUE))
+        self._partition = F.coalesce(partition.cast("int"), F.lit(NO_VALUE))
         self._state = StateFile(spark, path)
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> "PartitionedTable | None":
+        """The table that lies at `path`, if one does, to be read or rewritten without knowing what divides it."""
+        state = StateFile(spark, path).load()
+        return cls(spark, path, F.col(PART), state["format"]) if "slots" in state else None
+
+    @property
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return self._partition
+
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
         return "schema" in self._state.load()
@@ -54,14 +73,11 @@ class PartitionedTable:
         if "schema" not in state:
             raise LookupError(f"no table has been stored in {self.path}")
         schema = StructType.fromJson(state["schema"])
-        paths = [
-            f"{self.path}/{PART}={part}/{SLOT}={slot}"
-            for part, slot in state["slots"].items()
-            if partitions is None or int(part) in partitions
-        ]
+        wanted = state["slots"].keys() if partitions is None else state["slots"].keys() & map(str, partitions)
+        paths = [self._folder(part, state["slots"][part]) for part in sorted(wanted)]
         if not paths:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, self.file_format, schema).selectExpr(*map(quoted, schema.names))
+        return self.spark.read.load(paths, state["format"], schema).selectExpr(*map(quoted, schema.names))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall into."""
@@ -69,27 +85,20 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int | None = None) -> None:
         """Make `rows` the whole content of the given partitions, by default of the table."""
-        state = self._state.load()
-        slots = state.get("slots", {})
-
-        def idle_slot(part: int) -> str:
-            return "green" if slots.get(str(part)) == "blue" else "blue"
-
-        def any_idle_file(part: int) -> str | None:
-            return files.any_entry(self.spark, f"{self.path}/{PART}={part}/{SLOT}={idle_slot(part)}")
-
-        # A partition that gets no rows isn't overwritten. It shows by an old file that is still there afterwards.
-        old_files = {part: any_idle_file(part) for part in self._with_folders(partitions)}
-        self._write(rows, partitions, green={int(part) for part, slot in slots.items() if slot == "blue"})
+        self._replace(rows.withColumn(PART, self.partition), partitions, **({} if batch is None else {"batch": batch}))
 
-        def was_written(part: int) -> bool:
-            old_file = old_files.get(part)
-            return not files.exists(self.spark, old_file) if old_file else any_idle_file(part) is not None
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], data_files: Collection[str]) -> None:
+        """Pass the partitions that hold these files through `change`. Every row stays in its partition."""
+        pattern = f".*/{PART}=(-?[0-9]+)/"
+        partitions = {int(re.match(pattern, path)[1]) for path in data_files}
+        own = F.regexp_extract("_metadata.file_path", pattern, 1).cast("int")
+        self._replace(change(self.read(partitions).withColumn(PART, own)), partitions)
 
-        switched = {str(part): idle_slot(part) for part in self._with_folders(partitions) if was_written(part)}
-        kept = {} if partitions is None else {part: slot for part, slot in slots.items() if int(part) not in partitions}
-        progress = {} if batch is None else {"batch": batch}
-        self._state.save(state, schema=rows.schema.jsonValue(), slots=kept | switched, **progress)
+    def superseded_folders(self) -> list[str]:
+        """The idle folders, which hold the rows from before each partition's last change."""
+        live = {self._folder(*placed) for placed in self._state.load().get("slots", {}).items()}
+        folders = (entry for part in files.list_folder(self.spark, self.path) for entry in self._list(part.path))
+        return [entry.path for entry in folders if entry.path not in live]
 
     def accumulate(
         self,
@@ -111,20 +120,102 @@ class PartitionedTable:
         else:
             self.replace(combine(changes), batch=batch)
 
-    def _write(self, rows: DataFrame, allowed: Collection[int] | None, green: Collection[int]) -> None:
+    def _replace(self, placed: DataFrame, partitions: Collection[int] | None, **recorded: Any) -> None:
+        """Write rows that carry their PART to the idle folders, and then switch over and note `recorded` at once."""
+        state = self._state.load()
+        if state.get("format", self.file_format) != self.file_format:
+            raise ValueError(f"{self.path} is stored as {state['format']}, not as {self.file_format}")
+        green = {int(part) for part, slot in state.get("slots", {}).items() if slot == "blue"}
+
+        def idle_slot(part: int) -> str:
+            return "green" if part in green else "blue"
+
+        def idle_files() -> dict[int, list[files.Entry]]:
+            parts = self._ever_written() if partitions is None else list(partitions)
+            listings = in_parallel(self.spark, lambda part: self._list(self._folder(part, idle_slot(part))), parts)
+            return dict(zip(parts, listings, strict=True))
+
+        # A partition that gets no rows isn't overwritten, which shows by its files being the same afterwards.
+        before = idle_files()
+        self._write(placed, partitions, green if partitions is None else green & set(partitions))
+        written = {part: found for part, found in idle_files().items() if found and found != before.get(part)}
+
+        kept = set() if partitions is None else state.get("slots", {}).keys() - map(str, partitions)
+        slots = {part: state["slots"][part] for part in kept} | {str(part): idle_slot(part) for part in written}
+        sizes = {part: state["bytes"][part] for part in kept}
+        sizes |= {str(part): sum(entry.size for entry in found) for part, found in written.items()}
+        layout = {"schema": placed.drop(PART).schema.jsonValue(), "format": self.file_format}
+        self._state.save(state, slots=slots, bytes=sizes, **layout, **recorded)
+
+    def _write(self, placed: DataFrame, allowed: Collection[int] | None, green: Collection[int]) -> None:
         slot = f"if({_part_is_in(green)}, 'green', 'blue')"
         if allowed is not None:
             slot = f"if({_part_is_in(allowed)}, {slot}, raise_error('a row is outside the replaced partitions'))"
-        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART).withColumn(SLOT, F.expr(slot))
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.file_format, "overwrite", [PART, SLOT])
-
-    def _with_folders(self, partitions: Collection[int] | None) -> Collection[int]:
-        """The given partitions, by default all that have ever had rows."""
-        if partitions is not None:
-            return partitions
-        entries = files.list_folder(self.spark, self.path) if files.exists(self.spark, self.path) else []
-        return [int(entry.name.removeprefix(f"{PART}=")) for entry in entries]
+        writer = placed.hint("rebalance", PART).withColumn(SLOT, F.expr(slot)).write
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path, self.file_format, "overwrite", [PART, SLOT])
+
+    def _ever_written(self) -> list[int]:
+        return [int(entry.name.removeprefix(f"{PART}=")) for entry in self._list(self.path)]
+
+    def _folder(self, part: int | str, slot: str) -> str:
+        return f"{self.path}/{PART}={part}/{SLOT}={slot}"
+
+    def _list(self, folder: str) -> list[files.Entry]:
+        return files.list_if_present(self.spark, folder)
+
+
+class BucketedTable(PartitionedTable):
+    """A table in hash buckets of `keys`, so that a load reads and rewrites only the buckets of its own keys.
+
+    The number of buckets follows the table's size and is recorded with it. Once they have grown to four times their
+    aim, all rows are dealt out anew. `shelf`, a number from 0 to 3, divides each bucket further, to keep what the
+    table only has to remember apart from what readers see.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], shelf: str = "0", file_format: str = "parquet"
+    ):
+        super().__init__(spark, path, F.expr(shelf), file_format)
+        self._keys = keys
+
+    @property
+    def partition(self) -> Column:
+        return self._first_shelf(self.buckets()) + self._partition
+
+    def buckets(self) -> int:
+        """The current number of buckets."""
+        return self._state.load().get("buckets", 1)
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """All shelves of the buckets that the keys of `rows` fall into."""
+        firsts = rows.select(self._first_shelf(self.buckets())).distinct().collect()
+        return {first + shelf for (first,) in firsts for shelf in range(_SHELVES)}
+
+    def read_shelves(self, *shelves: int) -> DataFrame:
+        """The rows on these shelves of all buckets."""
+        return self.read({partition for partition in self.partitions() if partition % _SHELVES in shelves})
+
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int | None = None) -> None:
+        if partitions is None:
+            self._deal_out(rows, likely_bytes(rows), **({} if batch is None else {"batch": batch}))
+        else:
+            super().replace(rows, partitions, batch)
+        stored_bytes = sum(self._state.load()["bytes"].values())
+        if self._buckets_for(stored_bytes) >= 4 * self.buckets():
+            self._deal_out(self.read(), stored_bytes)
+
+    def _deal_out(self, rows: DataFrame, size: int, **recorded: Any) -> None:
+        # Where Spark knows nothing of a size, as of a stream's batch, it gives an absurdly large one.
+        buckets = self._buckets_for(size if size < 2**55 else 0)
+        placed = rows.withColumn(PART, self._first_shelf(buckets) + self._partition)
+        self._replace(placed, None, buckets=buckets, **recorded)
+
+    def _buckets_for(self, size: int) -> int:
+        aim = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return min(max(math.ceil(size / aim), 1), MAX_BUCKETS)
+
+    def _first_shelf(self, buckets: int) -> Column:
+        return (F.pmod(F.xxhash64(*self._keys), F.lit(buckets)) * _SHELVES).cast("int")
 
 
 def _part_is_in(partitions: Collection[int]) -> str:

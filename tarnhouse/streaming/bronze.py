@@ -1,31 +1,41 @@
-"""Continuous ingestion into Bronze: of the feed itself, and of files that are announced on a stream."""
+"""Continuous ingestion into Bronze: of the feed itself, and of files and CSV rows that are sent on a stream."""
 
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tarnhouse.functions.rows import null_cells
-from tarnhouse.operators.conform import labelled, union_by_name
+from tarnhouse.functions.rows import null_cells, row_hash
+from tarnhouse.operators.conform import union_by_name, with_types
+from tarnhouse.operators.joins import unseen_rows
+from tarnhouse.plans.silver import SALES_COLUMNS
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.csv import CsvReader
-from tarnhouse.sources.feed import read_feed
+from tarnhouse.sources.csv_records import SOURCE_FILE, literal_pattern, survey
+from tarnhouse.sources.feed import SALES_FIELDS, read_feed
 from tarnhouse.storage import files
+from tarnhouse.storage.formats import Formats
 from tarnhouse.storage.ledger import BATCH
-from tarnhouse.storage.scratch import scratch_folder
+from tarnhouse.storage.scratch import materialize, scratch_folder
+from tarnhouse.storage.table import BucketedTable
 from tarnhouse.streaming.job import StreamJob
 
 NOTICE_SCHEMA = "path string"
+RECORD_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary"
 LOADED, MISSING, REPEATED = "LOADED", "MISSING", "REPEATED"
 
+# Spark lists a scan's files on the submitting machine, so paths are fetched, looked up and read so many at a time.
+PATHS_PER_SCAN = 10_000
+
 
 class BronzeFeed(StreamJob):
-    """Every delivery of every message exactly as it came, divided by topic and kept in each of `file_formats`."""
+    """Every delivery of every message exactly as it came, divided by topic and kept in both formats."""
 
-    def __init__(self, spark: SparkSession, root: str, file_formats: Sequence[str] = ("parquet", "orc")):
-        super().__init__(spark, root)
-        self.copies = [self._ledger(name, name, partition_by="topic") for name in file_formats]
+    def __init__(self, spark: SparkSession, root: str, formats: Formats = Formats()):
+        super().__init__(spark, root, formats)
+        self.copies = self._copies("messages", partition_by="topic")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("arrival_date", F.col("arrived_ts").cast("date"))
@@ -39,60 +49,145 @@ class BronzeFeed(StreamJob):
 
 
 class AnnouncedFiles(StreamJob):
-    """One Bronze table of all CSV deliveries whose `path` has been announced, each loaded once, as text.
+    """One Bronze table, in both formats, of all CSV deliveries whose `path` has been announced, each once, as text.
 
-    A delivery is known by the last part of its path. One that doesn't exist is recorded as missing, and is
-    loaded if it is announced again once it does.
+    A delivery is known by its qualified path, and labelled with the last part of that. One that doesn't exist is
+    recorded as missing, and is loaded if it is announced again once it does.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str], csv: CsvReader = CsvReader()):
-        super().__init__(spark, root)
-        self.table = self._ledger("rows")
+    def __init__(
+        self, spark: SparkSession, root: str, formats: Formats = Formats(), columns: Sequence[str] = SALES_COLUMNS
+    ):
+        super().__init__(spark, root, formats)
+        self.copies = self._copies("rows")
+        self.table = self.copies[0]
         self._notices = self._ledger("notices")
         self._schema = StructType([StructField(name, StringType()) for name in columns])
-        self._csv = csv
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # What to load is decided and stored first, so that a repeated batch loads the very same deliveries.
-        decided = self._notices.append(self._decide(rows), batch)
-        wanted = decided.where(F.col("load_status") == LOADED).collect()
-        nothing = labelled(local_frame(self.spark, [], self._schema), delivery_name="")
-        self.table.append(union_by_name([nothing, *in_parallel(self.spark, self._read_delivery, wanted)]), batch)
+        self._store(self._announced_rows(rows, batch).withColumn("delivery_name", _delivery_name()), batch)
 
     def read(self) -> DataFrame:
-        """Per delivery_name: notice_count, load_status, and its row_count and null_value_count in the table."""
+        """The summary of `deliveries`."""
+        return self.deliveries().drop("delivery_path")
+
+    def deliveries(self) -> DataFrame:
+        """Per delivery: its path and name, notice_count, load_status, and the row_count and null_value_count stored."""
         loaded = F.bool_or(F.col("load_status") == LOADED)
-        announced = self._notices.read().groupBy("delivery_name")
+        announced = self._notices.read().groupBy("delivery_path", _delivery_name().alias("delivery_name"))
         announced = announced.agg(
             F.sum("notice_count").alias("notice_count"), F.when(loaded, LOADED).otherwise(MISSING).alias("load_status")
         )
         counts = [F.count("*").alias("row_count"), F.sum(null_cells(self._schema.names)).alias("null_value_count")]
-        stored = self.table.read().groupBy("delivery_name").agg(*counts)
-        return announced.join(stored, "delivery_name", "left").fillna(0)
+        stored = self.table.read().groupBy("delivery_path").agg(*counts)
+        return announced.join(stored, "delivery_path", "left").fillna(0)
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        for copy in self.copies:
+            rows = copy.append(rows, batch)
+
+    def _announced_rows(self, notices: DataFrame, batch: int) -> DataFrame:
+        """The rows of the deliveries that are new and present, with their `delivery_path`."""
+        # What to load is decided and stored first, so that a repeated batch loads the very same deliveries.
+        wanted = self._notices.append(self._decide(notices), batch).where(F.col("load_status") == LOADED)
+        paths = (row.delivery_path for row in wanted.toLocalIterator())
+        return union_by_name([self._read(some) for some in batched(paths, PATHS_PER_SCAN)] or [self._read([])])
 
     def _decide(self, notices: DataFrame) -> DataFrame:
-        """One row per delivery that the batch names. Only these names are fetched, to look for their files."""
-        name = F.regexp_extract("path", r"(?i)([^/]+?)(\.csv)?/*\z", 1).alias("delivery_name")
-        named = notices.where("path != ''").groupBy(name).agg(F.collect_set("path").alias("paths"), F.count("*"))
+        """`delivery_path`, `notice_count` and `load_status` of each delivery that the notices name."""
+
+        def locate(notice: tuple[str, int]) -> tuple[str, int, bool]:
+            path, count = notice
+            return files.qualified(self.spark, path), count, files.exists(self.spark, path)
+
+        def located(some: Sequence[tuple[str, int]]) -> DataFrame:
+            found = in_parallel(self.spark, locate, some)
+            return local_frame(self.spark, found, "delivery_path string, notice_count bigint, is_present boolean")
+
+        named = notices.where("path != ''").groupBy("path").count().toLocalIterator()
+        deliveries = (
+            union_by_name([located([]), *map(located, batched(named, PATHS_PER_SCAN))])
+            .groupBy("delivery_path")
+            .agg(F.sum("notice_count").alias("notice_count"), F.bool_or("is_present").alias("is_present"))
+        )
+        status = F.when(F.col("is_present"), LOADED).otherwise(MISSING)
         if self._notices.batches():
-            loaded = self._notices.read().where(F.col("load_status") == LOADED).select("delivery_name", "load_status")
-            named = named.join(loaded, "delivery_name", "left")
-
-        def decide(notice: Row) -> tuple:
-            delivery_name, paths, notice_count, *status = notice
-            if status == [LOADED]:
-                return delivery_name, min(paths), notice_count, REPEATED
-            found = [path for path in sorted(paths) if files.exists(self.spark, path)]
-            return delivery_name, (found or paths)[0], notice_count, LOADED if found else MISSING
-
-        decisions = in_parallel(self.spark, decide, named.collect())
-        return local_frame(
-            self.spark, decisions, "delivery_name string, path string, notice_count bigint, load_status string"
+            loaded = self._notices.read().where(F.col("load_status") == LOADED).select("delivery_path", "load_status")
+            deliveries = deliveries.join(loaded, "delivery_path", "left")
+            status = F.when(F.col("load_status") == LOADED, REPEATED).otherwise(status)
+        return deliveries.select("delivery_path", "notice_count", status.alias("load_status"))
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        """One scan finds the headers of all files, and one more reads all files that have the same."""
+        surveyed, announced = survey(self.spark, list(map(literal_pattern, paths))), set(paths)
+        owners = [(file.uri, file.path() if file.path() in announced else file.folder()) for file in surveyed]
+        labels = local_frame(self.spark, owners, f"{SOURCE_FILE} string, delivery_path string")
+        return CsvReader().read_surveyed(self.spark, surveyed, self._schema).join(labels, SOURCE_FILE).drop(SOURCE_FILE)
+
+
+class BrokerRecords(AnnouncedFiles):
+    """One Bronze table of sales from plain broker records, which need no message id: CSV rows, and paths of CSV files.
+
+    A row's `source_name` is its topic, or its file's folder and name. All text stays uncleaned, and empty text is null.
+    Wholly equal records count once. Those on `row_topic` that haven't six or seven fields go unchanged to `rejected`.
+    """
+
+    # Records are remembered by stretches of consecutive offsets, so a batch looks only at those around its own.
+    _STRETCH_BITS = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        formats: Formats = Formats(),
+        row_topic: str = "sales",
+        path_topic: str = "paths",
+    ):
+        super().__init__(spark, root, formats)
+        self.topics = (row_topic, path_topic)
+        self.rejected = self._ledger("rejected")
+        self._fresh = self._ledger("fresh")
+        self._seen = BucketedTable(spark, f"{root}/seen", ["topic", "partition", "stretch"], file_format=formats.path)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("topic").isin(*self.topics)).select(*StructType.fromDDL(RECORD_SCHEMA).names)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        row_topic, path_topic = self.topics
+        records = self._first_deliveries(rows, batch)
+        fields = F.split(F.col("value").cast("string"), ",", len(SALES_FIELDS) + 1)
+        sales, is_row = records.where(F.col("topic") == row_topic), F.coalesce(F.size(fields).isin(6, 7), F.lit(False))
+        sent = sales.where(is_row).select(
+            F.col("topic").alias("source_name"),
+            F.col("partition").cast("bigint").alias("partition_id"),
+            F.col("offset").alias("message_offset"),
+            F.col("key").cast("string").alias("product_key"),
+            *(F.nullif(F.get(fields, place), F.lit("")).alias(name) for place, name in enumerate(SALES_FIELDS)),
         )
+        notices = records.where(F.col("topic") == path_topic).select(F.col("value").cast("string").alias("path"))
+        delivered = self._announced_rows(notices, batch).withColumn(
+            "source_name", F.substring_index("delivery_path", "/", -2)
+        )
+        self._store(with_types(sent.unionByName(delivered, True), {"product_key": "bigint"}), batch)
+        self.rejected.append(sales.where(~is_row), batch)
 
-    def _read_delivery(self, notice: Row) -> DataFrame:
-        rows = self._csv.read_declared(self.spark, notice.path, self._schema)
-        return labelled(rows, delivery_name=notice.delivery_name)
+    def read(self) -> DataFrame:
+        """The Bronze table."""
+        return self.table.read().drop("delivery_path", BATCH)
+
+    def _first_deliveries(self, records: DataFrame, batch: int) -> DataFrame:
+        """The records that no earlier batch has had, once each. Which they are is stored before anything else."""
+        marks = {"stretch": F.shiftright("offset", self._STRETCH_BITS), "content": row_hash(["key", "value"])}
+        marked, identity = records.withColumns(marks), ["topic", "partition", "offset", *marks]
+        offered = marked.select(*identity)
+        seen = self._seen.read(self._seen.partitions_of(offered)) if self._seen.exists() else offered.limit(0)
+        fresh = self._fresh.append(unseen_rows(offered, seen, identity), batch)
+        self._seen.accumulate(fresh, lambda rows: rows, batch)
+        return materialize(marked.join(fresh, identity, "left_semi").drop(*marks).distinct())
+
+
+def _delivery_name() -> Column:
+    return F.regexp_extract("delivery_path", r"(?i)([^/]+?)(\.csv)?\z", 1)
 
 
 def query_bronze_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.rows import bucket
 from tarnhouse.incremental.corrections import LATEST_LINES_CTE
 from tarnhouse.incremental.sales import RunningFigures, SalesHistory
-from tarnhouse.operators.conform import add_up, decimals_to_doubles, union_by_name
-from tarnhouse.operators.skew import skew_join
+from tarnhouse.operators.conform import add_up, decimals_to_doubles, latest
+from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.gold import TERRITORY_NAMES, product_figures, territory_figures
-from tarnhouse.plans.silver import LINE_KEY, PRODUCT_CTE, SilverView, sales_exports
+from tarnhouse.plans.silver import LINE_KEY, PRODUCT_CTE, SilverView, exported_sales, sales_export_names
 from tarnhouse.sources.feed import MESSAGE_ORDER, read_feed, well_formed_sales
+from tarnhouse.storage.formats import Formats
+from tarnhouse.storage.lake import Layer
 from tarnhouse.storage.scratch import materialize, scratch_folder
-from tarnhouse.storage.table import DEFAULT_BUCKETS, PartitionedTable
+from tarnhouse.storage.state import StateFile
+from tarnhouse.storage.table import BucketedTable
 from tarnhouse.streaming.job import StreamJob
 
 
@@ -20,45 +22,59 @@ class LiveProductPerformance(StreamJob):
     """Product performance of the feed's order lines, where only the latest message about a line counts.
 
     Each batch is turned into movements: +1 for a line's new version and -1 for the one that it replaces. They
-    are added to running totals per product, and the Gold rows are renewed only where totals have moved.
+    are added to running totals per product, and only the Gold rows of products that have moved are renewed. The
+    current versions, the totals and Gold lie in buckets of their keys, of which a batch reads only its own.
     """
 
     _VERSION = (*MESSAGE_ORDER, "product_key", "order_quantity")
 
-    def __init__(self, spark: SparkSession, root: str, product: DataFrame, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, product: DataFrame, formats: Formats = Formats()):
+        super().__init__(spark, root, formats)
         self._product = product
         self._movements = self._ledger("movements")
-        self._totals = PartitionedTable(spark, f"{root}/totals", bucket("product_key", buckets))
-        self._gold = PartitionedTable(spark, f"{root}/product_performance", bucket("product_key", buckets))
+        self._lines = BucketedTable(spark, f"{root}/lines", LINE_KEY, file_format=formats.path)
+        self._totals = BucketedTable(spark, f"{root}/totals", ["product_key"], file_format=formats.path)
+        self._gold = BucketedTable(spark, f"{root}/product_performance", ["product_key"], file_format=formats.path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return well_formed_sales(stream).select(*LINE_KEY, *self._VERSION)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        movements = self._movements.append(self._movements_of(rows), batch).where("order_quantity != 0")
-        gains = movements.selectExpr("product_key", "sign * order_quantity AS units", "sign AS orders")
-        moved = self._totals.partitions_of(gains)
-        self._totals.accumulate(gains, lambda totals: add_up(totals, ["product_key"]), batch, moved)
-        self._gold.replace(decimals_to_doubles(product_figures(self._totals.read(moved), self._product)), moved)
+        # The movements are stored first, so that a repeated batch applies the very same ones.
+        movements = self._movements.append(self._movements_of(rows), batch)
+        newest = movements.where("sign > 0").drop("sign")
+        self._lines.accumulate(newest, lambda versions: latest(versions, LINE_KEY, MESSAGE_ORDER), batch)
+        gains = movements.where("order_quantity != 0").selectExpr(
+            "product_key", "sign * order_quantity AS units", "sign AS orders"
+        )
+        self._totals.accumulate(gains, lambda totals: add_up(totals, ["product_key"]), batch)
+        self._renew(materialize(gains.select("product_key").distinct()))
 
     def read(self) -> DataFrame:
         return self._gold.read()
 
+    def _renew(self, moved: DataFrame) -> None:
+        totals = self._totals.read(self._totals.partitions_of(moved)).join(moved, "product_key", "left_semi")
+        figures, partitions = decimals_to_doubles(product_figures(totals, self._product)), None
+        if self._gold.exists():
+            partitions = self._gold.partitions_of(moved)
+            figures = figures.unionByName(self._gold.read(partitions).join(moved, "product_key", "left_anti"))
+        self._gold.replace(figures, partitions)
+
     def _movements_of(self, messages: DataFrame) -> DataFrame:
         """A redelivered or outdated message isn't newer than the stored version, and so moves nothing."""
         key = list(LINE_KEY)
         version = F.struct(*self._VERSION)
         offers = messages.select(*key, version.alias("offered"))
         versions = offers.withColumn("held", F.when(F.lit(False), F.col("offered")))
-        if self._movements.batches():
-            stored = skew_join(self._movements.read(), offers.select(*key).distinct(), key, "left_semi", ["message_id"])
+        if self._lines.exists():
+            stored = self._lines.read(self._lines.partitions_of(offers))
             versions = versions.unionByName(stored.select(*key, version.alias("held")), allowMissingColumns=True)
         return (
             versions.groupBy(*key)
             .agg(F.max("offered").alias("offered"), F.max("held").alias("held"))
-            .where("held IS NULL OR offered > held")
-            .selectExpr(*key, "stack(2, 1L, offered, -1L, held) AS (sign, version)")
+            .where("offered > held OR held IS NULL")
+            .selectExpr(*key, "explode(map(1L, offered, -1L, held)) AS (sign, version)")
             .where("version IS NOT NULL")
             .select(*key, "sign", "version.*")
         )
@@ -70,9 +86,11 @@ class LiveTerritoryPerformance(StreamJob):
     Both ways fill the same Silver and Gold tables, so a row that comes both ways counts once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, product: DataFrame, territory: DataFrame):
-        super().__init__(spark, root)
-        self.history = SalesHistory(spark, f"{root}/sales")
+    def __init__(
+        self, spark: SparkSession, root: str, product: DataFrame, territory: DataFrame, formats: Formats = Formats()
+    ):
+        super().__init__(spark, root, formats)
+        self.history = SalesHistory(spark, f"{root}/sales", formats.path)
         self.ledgers.append(self.history.lines)
         self._gold = RunningFigures(
             self.history,
@@ -82,6 +100,14 @@ class LiveTerritoryPerformance(StreamJob):
             partition=F.lit(0),
         )
 
+    def take_over(self, bronze: Layer) -> None:
+        """Start from the sales exports that the batch runs have stored, unless that is done for this release."""
+        handover = StateFile(self.spark, f"{self.root}/handover")
+        state, revision = handover.load(), bronze.revision()
+        if state.get("bronze") != revision:
+            self.backfill(exported_sales(bronze.current()))
+            handover.save(state, bronze=revision)
+
     def backfill(self, exported: DataFrame) -> None:
         """Load exported rows in batch. The stream must not be running meanwhile."""
         self.history.add(exported)
@@ -103,12 +129,13 @@ def query_live_product_performance(spark: SparkSession, folder: str) -> DataFram
 
 def query_batch_handover(spark: SparkSession, folder: str) -> DataFrame:
     """Load a data folder's earlier sales exports in batch, then stream the newest one on top."""
-    silver = SilverView(spark, folder)
-    *earlier, newest = sales_exports(silver.bronze).values()
+    silver, lake = SilverView(spark, folder), scratch_lake(spark)
+    *earlier, newest = sales_export_names(silver.bronze)
+    lake.bronze.attach({table: silver.bronze.deliveries[table].path for table in earlier})
     product, territory = materialize(silver.read("product")), silver.read("territory")
-    job = LiveTerritoryPerformance(spark, scratch_folder(spark, "territories"), product, territory)
-    job.backfill(union_by_name(earlier))
-    return job.replay(newest)
+    job = LiveTerritoryPerformance(spark, f"{lake.root}/live/territory_performance", product, territory)
+    job.take_over(lake.bronze)
+    return job.replay(silver.bronze.read(newest))
 
 
 LIVE_PRODUCT_PERFORMANCE_SQL = f"""

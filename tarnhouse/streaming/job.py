@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tarnhouse.functions.rows import row_hash
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.storage import files
+from tarnhouse.storage.formats import Formats
+from tarnhouse.storage.lake import Layer
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import scratch_folder, scratch_scope
 from tarnhouse.storage.state import StateFile
 
+PROGRESS_FOLDER = "progress"
+
 
 class StreamJob(ABC):
     """A job that applies the micro-batches of a stream to tables under `root`.
@@ -31,11 +34,15 @@ class StreamJob(ABC):
 
     compact_every = 100
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, formats: Formats = Formats()):
         self.spark = spark
         self.root = root
+        self.file_formats = formats.file_formats()
         self.ledgers: list[Ledger] = []
 
+    def take_over(self, bronze: Layer) -> None:
+        """Load what the batch runs have stored, if the job continues their work."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The row-by-row part of the job. As part of the stream's plan it runs once, and prunes the source's scan."""
         return stream
@@ -54,7 +61,7 @@ class StreamJob(ABC):
         With an `interval` such as '5 minutes' the query runs until it is stopped. Without one it ends when
         it has caught up, which suits a scheduler.
         """
-        progress = progress or f"{self.root}/progress"
+        progress = progress or f"{self.root}/{PROGRESS_FOLDER}"
 
         def apply_batch(rows: DataFrame, batch: int) -> None:
             self._require_own_progress(progress)
@@ -78,10 +85,11 @@ class StreamJob(ABC):
     def replay(self, archive: DataFrame, batches: int = 3) -> DataFrame:
         """Send all archived rows through a new job as a stream, in no particular order, and return its result.
 
-        The stream is stopped before the last of the `batches` and resumed from its stored progress.
+        The stream is stopped before the last of the `batches` and resumed from its stored progress. Rows are dealt
+        out by their place in the archive, so the copies of one mostly come in different batches.
         """
         inbox = scratch_folder(self.spark, "inbox")
-        piece = F.pmod(row_hash(archive.columns), F.lit(batches))
+        piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches))
         archive.withColumn("piece", piece).write.parquet(inbox, partitionBy="piece")
         if not files.list_folder(self.spark, inbox):
             local_frame(self.spark, [], archive.schema).write.parquet(f"{inbox}/piece=0")
@@ -93,9 +101,14 @@ class StreamJob(ABC):
             self.catch_up(file_stream(self.spark, folders, archive.schema, math.ceil(file_count / len(pieces))))
         return self.read()
 
-    def _ledger(self, name: str, file_format: str = "parquet", partition_by: str | None = None) -> Ledger:
-        self.ledgers.append(Ledger(self.spark, f"{self.root}/{name}", file_format, partition_by))
-        return self.ledgers[-1]
+    def _ledger(self, name: str, partition_by: str | None = None, file_format: str | None = None) -> Ledger:
+        ledger = Ledger(self.spark, f"{self.root}/{name}", file_format or self.file_formats[0], partition_by)
+        self.ledgers.append(ledger)
+        return ledger
+
+    def _copies(self, name: str, partition_by: str | None = None) -> list[Ledger]:
+        """A ledger in each of the job's formats."""
+        return [self._ledger(f"{name}/{file_format}", partition_by, file_format) for file_format in self.file_formats]
 
     def _require_own_progress(self, progress: str) -> None:
         """A new progress folder counts batches from 0 again, and the tables would skip them as repeats."""

@@ -9,7 +9,8 @@ from tarnhouse.functions.periods import hour_start, month_number
 from tarnhouse.functions.rows import null_cells
 from tarnhouse.operators.conform import add_up
 from tarnhouse.quality.profiles import with_quality_status
-from tarnhouse.sources.feed import SALES_MESSAGES_CTE, read_feed, store_once, well_formed_sales
+from tarnhouse.sources.feed import SALES_MESSAGES_CTE, SENT_DATE, read_feed, store_once, well_formed_sales
+from tarnhouse.storage.formats import Formats
 from tarnhouse.storage.scratch import scratch_folder
 from tarnhouse.storage.table import PartitionedTable
 from tarnhouse.streaming.job import StreamJob
@@ -24,10 +25,12 @@ class SalesWindows(StreamJob):
 
     _WINDOW = ("window_start", "territory_key")
 
-    def __init__(self, spark: SparkSession, root: str, grace: timedelta = timedelta(minutes=10)):
-        super().__init__(spark, root)
-        self._counted = self._ledger("counted")
-        self._windows = PartitionedTable(spark, f"{root}/windows", month_number("window_start"))
+    def __init__(
+        self, spark: SparkSession, root: str, formats: Formats = Formats(), grace: timedelta = timedelta(minutes=10)
+    ):
+        super().__init__(spark, root, formats)
+        self._counted = self._ledger("counted", SENT_DATE)
+        self._windows = PartitionedTable(spark, f"{root}/windows", month_number("window_start"), formats.path)
         self._grace = grace
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,10 +61,16 @@ class FeedQuality(StreamJob):
     _DAY = ("topic", "arrival_date")
     _COUNTS = ("row_count", "distinct_count", "duplicate_count", "null_value_count", "late_count")
 
-    def __init__(self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(hours=1)):
-        super().__init__(spark, root)
-        self._counted = self._ledger("counted")
-        self._metrics = PartitionedTable(spark, f"{root}/metrics", F.year("arrival_date"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        formats: Formats = Formats(),
+        allowed_delay: timedelta = timedelta(hours=1),
+    ):
+        super().__init__(spark, root, formats)
+        self._counted = self._ledger("counted", "arrival_date")
+        self._metrics = PartitionedTable(spark, f"{root}/metrics", F.year("arrival_date"), formats.path)
         self._allowed_delay = allowed_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:

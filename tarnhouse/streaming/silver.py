@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.periods import is_one_of_days, week_number, whole_seconds_between
-from tarnhouse.incremental.prices import LATEST_PRICES_CTE, ProductBuckets, stamped_changes
+from tarnhouse.functions.periods import week_number, whole_seconds_between
+from tarnhouse.incremental.prices import LATEST_PRICES_CTE, PriceLog
 from tarnhouse.operators.conform import latest
 from tarnhouse.operators.sequences import with_max_before
 from tarnhouse.operators.skew import skew_join
@@ -17,6 +17,7 @@ from tarnhouse.sources.feed import (
     MESSAGE_ORDER,
     RETURN_MESSAGES_CTE,
     SALES_MESSAGES_CTE,
+    SENT_DATE,
     parse_returns,
     parse_sales,
     price_changes,
@@ -24,9 +25,10 @@ from tarnhouse.sources.feed import (
     store_once,
     well_formed_sales,
 )
+from tarnhouse.storage.formats import Formats
 from tarnhouse.storage.ledger import BATCH
 from tarnhouse.storage.scratch import materialize, scratch_folder
-from tarnhouse.storage.table import DEFAULT_BUCKETS, PartitionedTable
+from tarnhouse.storage.table import PartitionedTable
 from tarnhouse.streaming.job import StreamJob
 
 RETURN_PERIOD_HOURS = 720
@@ -37,10 +39,10 @@ _SALES_MESSAGE_COLUMNS = ("message_id", "sent_ts", *SALES_COLUMNS, "channel")
 class SilverSales(StreamJob):
     """One typed row per well-formed sales message. Malformed ones go to the table `quarantine`."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._sales = self._ledger("sales")
-        self.quarantine = self._ledger("quarantine")
+    def __init__(self, spark: SparkSession, root: str, formats: Formats = Formats()):
+        super().__init__(spark, root, formats)
+        self._sales = self._ledger("sales", SENT_DATE)
+        self.quarantine = self._ledger("quarantine", SENT_DATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_sales(stream)
@@ -59,28 +61,26 @@ class SilverSales(StreamJob):
 class LatestPrices(StreamJob):
     """Each listed product's newest cost and price, since when they hold, and how many changes it has had."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root)
-        self._changes = self._ledger("changes")
-        self._prices = ProductBuckets(spark, f"{root}/prices", buckets)
+    def __init__(self, spark: SparkSession, root: str, formats: Formats = Formats()):
+        super().__init__(spark, root, formats)
+        self._prices = PriceLog(spark, f"{root}/prices", self._newest, formats.path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return price_changes(stream)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = stamped_changes(store_once(self._changes, rows, batch))
-        self._prices.accumulate(fresh.withColumn("change_count", F.lit(1).cast("bigint")), self._newest, batch)
+        # The log takes each change once, so a repeated batch needs no number to be harmless.
+        self._prices.add(rows)
 
     def read(self) -> DataFrame:
-        return self._prices.read_listed().selectExpr(
-            "product_key", "product_cost", "product_price", "stamp.sent_ts AS valid_from", "change_count"
-        )
+        return self._prices.read()
 
     @staticmethod
     def _newest(changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct("product_cost", "product_price", "withdrawn", "stamp"), "stamp").alias("newest")
-        per_product = changes.groupBy("product_key").agg(newest, F.sum("change_count").alias("change_count"))
-        return per_product.select("product_key", "newest.*", "change_count")
+        values = F.struct("product_cost", "product_price", F.col("sent_ts").alias("valid_from"))
+        newest = F.max_by(values, F.struct(*MESSAGE_ORDER)).alias("newest")
+        per_product = changes.groupBy("product_key").agg(newest, F.count("*").alias("change_count"))
+        return per_product.select("product_key", "newest.*", "change_count").where("product_price IS NOT NULL")
 
 
 class MatchedReturns(StreamJob):
@@ -91,10 +91,12 @@ class MatchedReturns(StreamJob):
 
     _ITEM = ("order_number", "product_key")
 
-    def __init__(self, spark: SparkSession, root: str, period_hours: int = RETURN_PERIOD_HOURS):
-        super().__init__(spark, root)
-        self._events = self._ledger("events")
-        self._returns = PartitionedTable(spark, f"{root}/returns", week_number("sent_ts"))
+    def __init__(
+        self, spark: SparkSession, root: str, formats: Formats = Formats(), period_hours: int = RETURN_PERIOD_HOURS
+    ):
+        super().__init__(spark, root, formats)
+        self._events = self._ledger("events", SENT_DATE)
+        self._returns = PartitionedTable(spark, f"{root}/returns", week_number("sent_ts"), formats.path)
         self._period = timedelta(hours=period_hours)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -126,9 +128,9 @@ class MatchedReturns(StreamJob):
         Sales and returns are put in one order rather than paired, so a busy item costs no more than its events.
         """
         reach = self._period.days + 1
-        fresh_days = [row[0] for row in fresh.select("sent_date").dropna().distinct().collect()]
+        fresh_days = [row[0] for row in fresh.select(SENT_DATE).dropna().distinct().collect()]
         days = {day + timedelta(offset) for day in fresh_days for offset in range(-reach, reach + 1)}
-        nearby = self._events.read().where(is_one_of_days("sent_date", days)).drop(BATCH)
+        nearby = self._events.read_days(SENT_DATE, days).drop(BATCH)
         related = skew_join(nearby, fresh.select(*self._ITEM).distinct(), self._ITEM, "left_semi", ["message_id"])
         sale = F.when(~F.col("is_return"), F.struct(*MESSAGE_ORDER))
         ordered = with_max_before(related, self._ITEM, ["sent_ts", "is_return", "message_id"], sale, "sale")

@@ -1,7 +1,8 @@
 """Sessions and data folders that the tests share."""
 
+import inspect
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextvars import copy_context
 
 import pytest
@@ -11,8 +12,12 @@ from tarnhouse import Lake
 from tarnhouse.operators.skew import MIN_BYTES_SETTING
 from tarnhouse.session import CONCURRENT_JOBS, build_session
 from tarnhouse.storage.scratch import scratch_scope
+from tarnhouse.storage.table import BUCKET_BYTES_SETTING
 from tests.awkward import awkward_tables, write_folder
 
+# Fixtures that tests only read, so that any number of tests can use them at once.
+SHARED_FIXTURES = {"spark", "as_if_large", "uncoalesced", "small_buckets", "any_size", "awkward_folder", "empty_folder"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -42,6 +47,7 @@ def as_if_large(spark) -> SparkSession:
     session.conf.set(MIN_BYTES_SETTING, 0)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set("spark.sql.ansi.enabled", False)
+    session.conf.set(BUCKET_BYTES_SETTING, 10_000)
     return session
 
 
@@ -55,6 +61,14 @@ def uncoalesced(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_buckets(spark) -> SparkSession:
+    """A session in which even a small table has many hash buckets."""
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, 20_000)
+    return session
+
+
 @pytest.fixture(params=["spark", "uncoalesced"])
 def any_size(request) -> SparkSession:
     """Runs a test once with the plans for small tables and once with those for large ones."""
@@ -98,3 +112,40 @@ def ahead(request, workers) -> Callable[[Callable], object]:
         return started[request.node.nodeid].result()
 
     return result_of
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run a module's self-contained tests side by side, as `ahead` does the cases of one. All others run alone."""
+    request = pyfuncitem._request
+    pool, started = request.getfixturevalue("workers")
+    if not _is_self_contained(pyfuncitem):
+        wait(started.values())
+        return None
+
+    def argument(case: pytest.Function, name: str) -> object:
+        if name in ("tmp_path", "lake"):
+            folder = request.getfixturevalue("tmp_path_factory").getbasetemp() / f"case_{id(case)}"
+            folder.mkdir(exist_ok=True)
+            return folder if name == "tmp_path" else Lake(request.getfixturevalue("spark"), str(folder / "lake"))
+        given = _parameters(case).get(name, name)
+        return request.getfixturevalue(given) if name in SHARED_FIXTURES else given
+
+    for case in pyfuncitem.session.items:
+        if case.module is pyfuncitem.module and case.nodeid not in started and _is_self_contained(case):
+            arguments = {name: argument(case, name) for name in inspect.signature(case.function).parameters}
+            started[case.nodeid] = pool.submit(copy_context().run, case.function, **arguments)
+    wait(started.values())
+    started[pyfuncitem.nodeid].result()
+    return True
+
+
+def _parameters(case: pytest.Function) -> dict[str, object]:
+    return case.callspec.params if hasattr(case, "callspec") else {}
+
+
+def _is_self_contained(case: pytest.Function) -> bool:
+    """Whether a test uses Spark, and otherwise only plain parameters and a folder or lake of its own."""
+    names = set(inspect.signature(case.function).parameters)
+    plain = {name for name in _parameters(case) if not hasattr(case.module, name)}
+    return bool(names & {*SHARED_FIXTURES, "lake"}) and names <= {*SHARED_FIXTURES, *plain, "tmp_path", "lake"}

@@ -31,7 +31,7 @@ def stop_before_each_second_switch(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(StateFile, "save", save_or_stop)
 
 
-def restarts_needed(action: Callable[[], object], most: int = 6) -> int:
+def restarts_needed(action: Callable[[], object], most: int = 9) -> int:
     """Start the action again after each stop, and count how often that was needed."""
     for restarts in range(most):
         with suppress(InterruptedError, StreamingQueryException):

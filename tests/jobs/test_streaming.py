@@ -11,6 +11,7 @@ from tarnhouse.plans.updates import LIVE_TABLES, live_job
 from tarnhouse.session import local_frame
 from tarnhouse.sources.feed import FEED_SCHEMA, read_feed
 from tarnhouse.storage.formats import PATH_ONLY
+from tarnhouse.storage.lake import Build
 from tarnhouse.streaming import bronze, gold, monitors, silver
 from tarnhouse.streaming.job import file_stream
 from tests.faults import restarts_needed
@@ -57,6 +58,9 @@ def test_the_result_is_that_of_an_undisturbed_run(spark, awkward_folder, tmp_pat
         refresh_silver(lake, LIVE_TABLES[table].dimensions)
         follows_feed = LIVE_TABLES[table].schema == FEED_SCHEMA
         rows = (read_feed(spark, awkward_folder) if follows_feed else exported_sales(lake.bronze)).toArrow()
+        if not follows_feed:
+            emptied = {year: Build(lake.bronze.read(year).limit(0)) for year in ("sales_2021", "sales_2022")}
+            restarts_needed(lambda: lake.bronze.publish(emptied))
         (tmp_path / table).mkdir()
         for piece in range(3):
             pq.write_table(rows.take(list(range(piece, len(rows), 3))), tmp_path / table / f"{piece}.parquet")
@@ -85,6 +89,47 @@ def test_each_announced_file_is_loaded_once_and_a_missing_one_when_it_turns_up(s
     assert bag(loaded) == {("early", "A", " 2"): 2, ("late", "B", "3"): 1}
 
 
+def test_a_thousand_files_of_one_name_are_each_loaded_once_in_a_few_scans(spark, tmp_path):
+    paths = [tmp_path / f"day {number}" / "sales.csv" for number in range(1000)]
+    for number, path in enumerate(paths):
+        path.parent.mkdir()
+        path.write_text(f"key,note\n{number},x\n" if number % 2 else f"note,key\nx,{number}\n")
+    notices = [[str(path)] for path in paths] + [[f"file://{paths[0].parent}//sales.csv"]]
+    job = bronze.AnnouncedFiles(spark, str(tmp_path / "bronze"), PATH_ONLY, ["key"])
+
+    spark.sparkContext.setJobGroup(tmp_path.name, "many notices")
+    job.apply(local_frame(spark, notices, bronze.NOTICE_SCHEMA), 0)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_path.name)) < 25
+    loaded = job.table.read().select("delivery_path", "key")
+    assert bag(loaded) == bag((f"file:{path}", str(number)) for number, path in enumerate(paths))
+
+
+def test_plain_broker_records_bring_each_row_and_each_file_once(spark, lake, tmp_path):
+    (tmp_path / "2020").mkdir()
+    header = "order_quantity,order_number,order_line_item,order_date,product_key,customer_key,territory_key"
+    (tmp_path / "2020/sales.csv").write_text(f"{header}\n" + " 2,A,1,,5,1,1\n" * 2)
+    row, path = ("sales", 0, 1, b"7", b"someday,B,1,,3,x,web"), str(tmp_path / "2020/sales.csv").encode()
+    rejected = [("sales", 0, 2, None, None), ("sales", 0, 2**20, b"7", b"cut,off")]
+    batches = [
+        [row, row, ("paths", 0, 0, None, path), ("other", 0, 0, None, b"1,2,3,4,5,6")],
+        [*rejected, ("paths", 0, 1, None, path), ("paths", 0, 2, None, b"/nowhere.csv")],
+        [row, *rejected, ("sales", 0, 1, None, b",,,,,")],
+    ]
+    for records in batches:
+        local_frame(spark, records, bronze.RECORD_SCHEMA).write.parquet(str(tmp_path / "inbox"), "append")
+
+    job = follow(lake, "broker_sales", tmp_path / "inbox")
+    assert bag(job.read()) == {
+        ("2020/sales.csv", None, None, 5, None, "A", "1", "1", "1", " 2", None): 2,
+        ("sales", 0, 1, 7, "someday", "B", "1", None, "3", "x", "web"): 1,
+        ("sales", 0, 1, *[None] * 8): 1,
+    }
+    assert bag(job.copies[0].read()) == bag(job.copies[1].read())
+    assert bag(job.rejected.read().drop("ingest_batch")) == bag(rejected)
+    assert bag(job.deliveries().select("notice_count", "load_status")) == bag([(2, "LOADED"), (1, "MISSING")])
+
+
 def test_a_restart_adds_nothing_and_a_foreign_progress_folder_is_refused(spark, awkward_folder, tmp_path):
     stream = file_stream(spark, f"{awkward_folder}/feed_*", FEED_SCHEMA)
     job = bronze.BronzeFeed(spark, str(tmp_path / "feed"))

@@ -1,14 +1,20 @@
-"""A small load costs little: it writes only where something changes."""
+"""A small load costs little: it reads and writes only where something changes."""
 
 from datetime import date, datetime
 
+import pytest
+
 from tarnhouse.incremental.corrections import CorrectedSales
+from tarnhouse.incremental.prices import PriceHistory, PriceList
 from tarnhouse.incremental.sales import SalesHistory
 from tarnhouse.plans.silver import EXPORT_SCHEMA, read_lines
 from tarnhouse.quality.quarantine import quarantine_messages
 from tarnhouse.session import local_frame
-from tarnhouse.sources.feed import FEED_SCHEMA
+from tarnhouse.sources.feed import FEED_SCHEMA, price_changes, well_formed_sales
 from tarnhouse.storage.ledger import Ledger
+from tarnhouse.storage.table import PartitionedTable
+from tarnhouse.streaming.gold import LiveProductPerformance
+from tarnhouse.streaming.silver import LatestPrices, SilverSales
 from tests.support import bag, stored_files
 
 
@@ -33,15 +39,91 @@ def test_a_late_delivery_adds_files_only_to_the_months_that_gain_rows(spark, tmp
         assert [path.parent.name for path in after.keys() - before] == ["order_month=2021-02-01"]
 
 
-def test_a_correction_moves_its_line_and_leaves_other_months_alone(spark, tmp_path):
+def test_a_correction_moves_its_line_to_another_month(spark, tmp_path):
     sales = CorrectedSales(spark, str(tmp_path))
     sales.create(read_lines(export(spark, A="2021-01-05", B="2021-02-05")))
-    before = set(sales.read().inputFiles())
     sales.merge(sales_message(spark, "2021-03-05,A,1,1,1,9"))
 
     expected = [("A", date(2021, 3, 5), "updated"), ("B", date(2021, 2, 5), "kept")]
     assert bag(sales.read().select("order_number", "order_date", "merge_action")) == bag(expected)
-    assert len(before & set(sales.read().inputFiles())) == 1
+
+
+def feed(spark, count, version=0):
+    """A sale and a price change for each of `count` products, 4,000 products a day. A later version revises them."""
+    sent = f"timestamp_ntz'2023-01-01 0{version}:00' + make_dt_interval(int(id DIV 4000))"
+    payloads = f"'sales', format_string('2023-01-01,%s,1,1,1,{version + 1}', md5(string(id))), 'prices', '1,{version}'"
+    return (
+        spark.range(count)
+        .selectExpr("id AS product_key", f"{sent} AS sent_ts", f"stack(2, {payloads}) AS (topic, payload)")
+        .selectExpr("*", "xxhash64(*) AS message_id", "sent_ts AS arrived_ts")
+        .selectExpr("*", "0L AS partition_id", "0L AS message_offset")
+    )
+
+
+def products(spark):
+    return spark.range(40_000).selectExpr(
+        "id AS product_key", "'' AS product_sku", "1BD AS product_price", "'' AS model_name", "'' AS product_category"
+    )
+
+
+def in_price_list(spark, path, messages, batch):
+    prices = PriceList(spark, path)
+    if batch:
+        return prices.upsert(messages)
+    return prices.create(price_changes(messages).selectExpr("*", "md5(string(product_key)) AS product_sku"))
+
+
+def in_corrected_sales(spark, path, messages, batch):
+    sales = CorrectedSales(spark, path)
+    return sales.merge(messages) if batch else sales.create(well_formed_sales(messages))
+
+
+def streamed(job_at):
+    return lambda spark, path, messages, batch: (job := job_at(spark, path)).apply(job.prepare(messages), batch)
+
+
+LOADERS = {
+    "price list": in_price_list,
+    "price history": lambda spark, path, messages, batch: PriceHistory(spark, path).load(messages),
+    "corrected sales": in_corrected_sales,
+    "silver sales": streamed(SilverSales),
+    "latest prices": streamed(LatestPrices),
+    "product performance": streamed(lambda spark, path: LiveProductPerformance(spark, path, products(spark))),
+}
+
+
+@pytest.fixture(scope="module")
+def files_read():
+    """The files of all scans that stored tables hand out."""
+    scanned = set()
+
+    def noting(scan):
+        def noted(*arguments):
+            rows = scan(*arguments)
+            scanned.update(rows.inputFiles())
+            return rows
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(PartitionedTable, "read", noting(PartitionedTable.read))
+        monkeypatch.setattr(Ledger, "_scan", noting(Ledger._scan))
+        yield scanned
+
+
+@pytest.mark.parametrize("table", LOADERS)
+def test_a_tenfold_history_makes_a_small_load_no_dearer(small_buckets, tmp_path, files_read, ahead, table):
+    def bytes_touched(table, history):
+        folder = tmp_path / f"{table.replace(' ', '_')}_{history}"
+        LOADERS[table](small_buckets, str(folder), feed(small_buckets, history), 0)
+        before = stored_files(folder)
+        files_read.difference_update(path.as_uri() for path in before)
+        LOADERS[table](small_buckets, str(folder), feed(small_buckets, 1, version=1), 1)
+        touched = [path for path in stored_files(folder) if path not in before or path.as_uri() in files_read]
+        return sum(path.stat().st_size for path in touched)
+
+    short, long = ahead(lambda table: [bytes_touched(table, history) for history in (4000, 40_000)])
+    assert 0 < long < 3 * short
 
 
 def test_a_message_is_quarantined_once(spark, tmp_path):

@@ -4,6 +4,7 @@ import pytest
 
 from tarnhouse import Formats, Lake
 from tarnhouse.storage.lake import Build, derive
+from tarnhouse.storage.state import StateFile
 from tests.support import bag, failing, stored_files, stored_rows
 
 
@@ -58,16 +59,66 @@ def test_no_file_keeps_a_row_of_a_withdrawn_table(spark, lake, tmp_path):
 
 
 def test_a_release_is_approved_before_anybody_sees_it(spark, lake):
-    def refuse(candidate):
+    def inspect_and_refuse(candidate):
         assert candidate.read("a").count() == candidate.read_catalog("a").count() == 2
         raise PermissionError
 
     lake.gold.publish(numbers(spark, a=1))
     with pytest.raises(PermissionError):
-        lake.gold.publish(numbers(spark, a=2), approve=refuse)
+        lake.gold.publish(numbers(spark, a=2), approve=inspect_and_refuse)
     assert seen_by_readers(lake.gold) == {"a": (1, 1)}
 
 
+def refuse(candidate):
+    raise PermissionError
+
+
+def break_names(monkeypatch, layer, is_broken):
+    """Make the catalog fail wherever `is_broken(table, slot)` as a name is moved."""
+    point_name_to = layer._point_name_to
+
+    def point_or_fail(table, entry):
+        if is_broken(table, entry["slot"]):
+            raise ConnectionError("made-up fault")
+        point_name_to(table, entry)
+
+    monkeypatch.setattr(layer, "_point_name_to", point_or_fail)
+
+
+@pytest.mark.parametrize("broken", ["a", "b", "state"])
+def test_a_failed_switch_and_a_refused_retry_leave_the_earlier_release(spark, layer, monkeypatch, broken):
+    def fail(*arguments, **changes):
+        raise ConnectionError("made-up fault")
+
+    layer.publish(numbers(spark, a=1, b=1))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        break_names(patch, layer, lambda table, slot: (table, slot) == (broken, "green"))
+        patch.setattr(StateFile, "save", fail)
+        layer.publish(numbers(spark, a=2, b=2, new=2))
+    assert seen_by_readers(layer) == {"a": (1, 1), "b": (1, 1)}
+    assert not spark.catalog.tableExists(layer.catalog_name("new"))
+
+    with pytest.raises(PermissionError):
+        layer.publish(numbers(spark, a=3, b=3), approve=refuse)
+    assert seen_by_readers(layer) == {"a": (1, 1), "b": (1, 1)}
+
+
+def test_a_name_that_could_not_be_moved_back_never_shows_a_refused_release(spark, layer, monkeypatch):
+    slots_asked_for = set()
+
+    def is_broken(table, slot):
+        slots_asked_for.add(slot)
+        return "green" in slots_asked_for and (table, slot) != ("a", "green")
+
+    layer.publish(numbers(spark, a=1, b=1))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        break_names(patch, layer, is_broken)
+        layer.publish(numbers(spark, a=2, b=2))
+    with pytest.raises(PermissionError):
+        layer.publish(numbers(spark, a=3, b=3), approve=refuse)
+    assert seen_by_readers(layer) == {"a": (1, 1), "b": (1, 1)}
+
+
 def test_gold_readers_see_one_whole_release_at_any_moment(spark, lake):
     earlier = lake.gold.publish(numbers(spark, a=1, b=1))
     with ThreadPoolExecutor(1) as pool:
@@ -80,11 +131,22 @@ def test_gold_readers_see_one_whole_release_at_any_moment(spark, lake):
     assert earlier.read("a").count() == 1
 
 
-def test_a_catalog_that_has_forgotten_a_table_learns_it_again(spark, layer):
-    layer.publish(numbers(spark, a=2))
-    for table in spark.catalog.listTables(layer.database):
-        spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {layer.catalog_name(table.name)}")
-    assert layer.current().read_catalog("a").count() == 2
+def test_a_catalog_that_has_forgotten_the_lake_learns_its_current_tables_from_the_root(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), Formats("orc", "parquet"), namespace="forgotten")
+    for layer in (lake.silver, lake.gold):
+        for count in (1, 2):
+            layer.publish(numbers(spark, a=count))
+        with pytest.raises(PermissionError):
+            layer.publish(numbers(spark, a=3), approve=refuse)
+    Lake(spark, lake.root, Formats(catalog=None), "forgotten").bronze.publish(numbers(spark, a=2))
+    for statement in ("TABLE forgotten_silver.a", "VIEW forgotten_gold.a", "TABLE forgotten_gold.a_green"):
+        spark.sql(f"DROP {statement}")
+
+    before = stored_files(tmp_path)
+    for _ in range(2):
+        assert len(Lake(spark, str(tmp_path)).register()) == 3
+        assert [spark.table(f"forgotten_{name}.a").count() for name in ("bronze", "silver", "gold")] == [2, 2, 2]
+    assert stored_files(tmp_path) == before
 
 
 def test_a_catalog_table_is_overwritten_by_name(spark, lake):

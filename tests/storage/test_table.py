@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.conform import add_up
 from tarnhouse.session import local_frame
-from tarnhouse.storage.table import NO_VALUE, PartitionedTable
+from tarnhouse.storage.table import NO_VALUE, BucketedTable, PartitionedTable
 from tests.support import bag, failing, stored_files
 
 ROWS = [(1, 10), (2, 20), (None, 30)]
@@ -49,3 +49,23 @@ def test_a_batch_is_accumulated_once(spark, table):
     for batch in (0, 1, 1, 0):
         table.accumulate(frame(spark, [(None, 1), (3, 1)]), lambda rows: add_up(rows, ["part"]), batch)
     assert bag(table.read()) == bag([(1, 10), (2, 20), (None, 32), (3, 2)])
+
+
+def test_the_number_of_buckets_follows_the_size_and_is_kept_with_the_table(small_buckets, tmp_path):
+    def opened():
+        return BucketedTable(small_buckets, str(tmp_path), ["id"], shelf="id % 2")
+
+    rows = small_buckets.range(30_000).selectExpr("id", "xxhash64(id) AS amount")
+    opened().accumulate(small_buckets.range(9).selectExpr("id", "0L AS amount"), lambda given: given, 0)
+    assert opened().buckets() == 1
+    for _ in range(2):
+        opened().accumulate(rows, lambda given: add_up(given, ["id"]), 1)
+    assert opened().buckets() >= 8 and bag(opened().read_shelves(1)) == bag(rows.where("id % 2 = 1"))
+
+    one = rows.where("id = 7")
+    assert one.first() in opened().read(opened().partitions_of(one)).limit(30_000 // 4).collect()
+
+
+def test_a_table_is_not_continued_in_another_format(spark, table):
+    with pytest.raises(ValueError, match="stored as parquet"):
+        PartitionedTable(spark, table.path, F.col("part"), "orc").replace(table.read([1]), [1])
