@@ -1,21 +1,25 @@
 """Carrying out customers' requests to be forgotten."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.names import quoted, snake_case
+from tarnhouse.operators.conform import converted
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.plans.bronze import ingest_deliveries, scratch_lake
 from tarnhouse.plans.silver import read_export
+from tarnhouse.plans.updates import kept_tables
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.csv import RAW_RECORD
+from tarnhouse.sources.feed import SALES_FIELDS
 from tarnhouse.sources.raw import RAW_PREFIX, RawTables
 from tarnhouse.storage.formats import PATH_ONLY
-from tarnhouse.storage.lake import Build, Lake, Layer, Release
+from tarnhouse.storage.lake import Build, Lake, Layer
+from tarnhouse.storage.ledger import Ledger
+from tarnhouse.storage.rewriting import rewrite_where_found
 from tarnhouse.storage.scratch import discard, materialize_and_measure
 from tarnhouse.storage.state import StateFile
+from tarnhouse.storage.table import PartitionedTable
 
 ERASURE_LOG = "erasure_log"
 CUSTOMER_TABLE = "customer"
@@ -24,47 +28,49 @@ _LOG_SCHEMA = (
     "layer_name string, table_name string, rows_before bigint, rows_affected bigint, "
     "rows_after bigint, customers_left bigint"
 )
+# The fields of a sales payload before the customer key, and that key.
+_UP_TO_CUSTOMER = rf"\A((?:[^,]*,){{{SALES_FIELDS.index('customer_key')}}})([^,]*)"
 
 
 def erase_customers(lake: Lake) -> DataFrame:
-    """Erase every customer with a request in Bronze from all layers; log and return counts per table.
+    """Erase every customer with a request in Bronze from the whole lake; log and return counts per table.
 
-    Their rows leave the customer tables. Any other table with a customer key keeps its rows, with the key and the
-    raw record set to null. Reports about customers are emptied until they are next built. The release before is
-    emptied too, so that no folder keeps the old rows. Feed payloads and the tables that are kept between daily
-    runs, by merges and streams, are not covered.
+    Their rows leave the customer tables. Any other table with a customer key, those of merges and streams included,
+    keeps its rows, with the key and the raw record set to null; a sales payload loses that field. Keys are compared as
+    Silver reads them, whatever their stored type. Reports about customers are emptied until they are next built. Only
+    tables with affected rows are rewritten, and no idle or superseded folder keeps the old rows.
 
     If the job is stopped, running it again finishes the work: Bronze, which holds the requests, is changed last,
-    and the lake remembers that an erasure is under way. The log holds only counts.
+    and the lake remembers that an erasure is under way. The log holds only counts. Streams must rest meanwhile.
     """
     spark = lake.spark
     progress = StateFile(spark, f"{lake.root}/operations/erasure_progress")
-    holders = [(release, table) for release, table in lake.tables() if _key_column(release, table)]
-    attached = [table for release, table in holders if release.is_attached(table)]
-    if attached:
+    in_layers = [(release, table) for release, table in lake.tables() if _key_column(release.schema(table).names)]
+    if attached := [table for release, table in in_layers if release.is_attached(table)]:
         raise ValueError(f"the files of {attached} lie outside the lake, so it can't erase them")
+    kept = {folder: table for folder, table in kept_tables(lake).items() if _key_column(table.read().columns)}
 
-    requests = read_export(lake.bronze, CUSTOMER_TABLE).where(F.col("erase_requested").cast("boolean"))
-    keys = requests.select(F.col("customer_key").cast("string").alias("_key"), F.lit(True).alias("_erased"))
-    erased, request_count = materialize_and_measure(keys.distinct(), F.count("*"))
+    requests = _keyed(read_export(lake.bronze, CUSTOMER_TABLE)).where(F.col("erase_requested").try_cast("boolean"))
+    erased, request_count = materialize_and_measure(
+        requests.select("_key", F.lit(True).alias("_erased")).distinct(), F.count("*")
+    )
 
-    def measure(stored: tuple[Release, str]) -> tuple[int, int, int]:
-        release, table = stored
-        return _counts(release.layer.current(), table, erased)
+    def measure() -> dict[tuple[str, str], tuple[int, int, int]]:
+        tables = {(release.layer.name, table): release.layer.read(table) for release, table in in_layers}
+        tables |= {tuple(folder.capitalize().split("/", 1)): table.read() for folder, table in kept.items()}
+        return dict(zip(tables, in_parallel(spark, lambda rows: _counts(rows, erased), tables.values()), strict=True))
 
-    before = after = in_parallel(spark, measure, holders)
+    before = after = measure()
     if request_count or progress.load().get("under_way"):
         progress.save(progress.load(), under_way=True)
-        _rewrite(lake.reports, lambda release, table: release.read(table).limit(0))
-        for layer in (lake.gold, lake.silver, lake.bronze):
-            _rewrite(layer, lambda release, table: _without_customers(release, table, erased))
-        after = in_parallel(spark, measure, holders)
+        in_parallel(spark, lambda table: _erase_from_kept(table, erased), kept.values())
+        for layer in reversed(lake.layers):
+            affected = {table: count > 0 for (name, table), (_, count, _) in before.items() if name == layer.name}
+            _erase_from_layer(layer, affected, erased, is_emptied=layer is lake.reports)
+        after = measure()
     discard(erased)
 
-    counts = [
-        (release.layer.name, table, rows_before, affected, rows_after, customers_left)
-        for (release, table), (rows_before, affected, _), (rows_after, _, customers_left) in zip(holders, before, after)
-    ]
+    counts = [(*table, *before[table][:2], *after[table][::2]) for table in before]
     entries = local_frame(spark, counts, _LOG_SCHEMA).withColumn("execution_ts", F.current_timestamp())
     logged = lake.operations(ERASURE_LOG).append(entries)
     progress.save(progress.load(), under_way=False)
@@ -81,39 +87,64 @@ def query_erasure(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("table_name", F.concat(F.lit(RAW_PREFIX), "table_name"))
 
 
-def _key_column(release: Release, table: str) -> str | None:
-    """The table's customer key, however the export spells it."""
-    return next((name for name in release.schema(table).names if snake_case(name) == "customer_key"), None)
+def _key_column(columns: list[str]) -> str | None:
+    """The customer key, however an export spells it; or, in a table of messages or broker records, their payload."""
+    holders = ("payload", "value") if "topic" in columns else ("customer_key", "customer_ref")
+    return next((name for name in columns if snake_case(name) in holders), None)
 
 
-def _keyed(release: Release, table: str) -> DataFrame:
-    """Inferred types can differ between Bronze tables, so keys are compared as text."""
-    return release.read(table).withColumn("_key", F.col(quoted(_key_column(release, table))).cast("string"))
+def _keyed(rows: DataFrame) -> DataFrame:
+    """The rows with `_key`: the customer's number in plain digits, or the key's text if it is no number."""
+    name = _key_column(rows.columns)
+    key, kind = F.col(quoted(name)), dict(rows.dtypes)[name]
+    if "topic" in rows.columns:
+        key, kind = F.nullif(F.regexp_extract(key.cast("string"), _UP_TO_CUSTOMER, 2), F.lit("")), "string"
+    return rows.withColumn("_key", F.coalesce(converted(key, kind, "bigint").cast("string"), key.cast("string")))
 
 
-def _counts(release: Release, table: str, erased: DataFrame) -> tuple[int, int, int]:
+def _counts(rows: DataFrame, erased: DataFrame) -> tuple[int, int, int]:
     """A table's rows, its rows of erased customers, and its different customers."""
-    per_key = _keyed(release, table).groupBy("_key").count().join(erased, "_key", "left")
+    per_key = _keyed(rows).groupBy("_key").count().join(erased, "_key", "left")
     counts = per_key.agg(F.sum("count"), F.sum(F.when(F.col("_erased"), F.col("count"))), F.count("_key"))
     return tuple(count or 0 for count in counts.first())
 
 
-def _without_customers(release: Release, table: str, erased: DataFrame) -> DataFrame:
-    marked = skew_join(_keyed(release, table), erased, ["_key"], "left")
-    stays = F.col("_erased").isNull()
-    if table.startswith(CUSTOMER_TABLE):
-        return marked.where(stays).drop("_key", "_erased")
-    personal = {_key_column(release, table), RAW_RECORD} & set(marked.columns)
-    return marked.withColumns({name: F.when(stays, F.col(quoted(name))) for name in personal}).drop("_key", "_erased")
+def _detached(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """All rows, those of erased customers without what names them."""
+
+    def cleaned(name: str) -> Column:
+        value, blank = F.col(quoted(name)), F.lit(None)
+        if "topic" in rows.columns:
+            blank = F.regexp_replace(value.cast("string"), _UP_TO_CUSTOMER, "$1").cast(rows.schema[name].dataType)
+        return F.when(F.col("_erased"), blank).otherwise(value)
 
+    personal = {_key_column(rows.columns), RAW_RECORD} & set(rows.columns)
+    marked = skew_join(_keyed(rows), erased, ["_key"], "left")
+    return marked.withColumns({name: cleaned(name) for name in personal}).drop("_key", "_erased")
 
-def _rewrite(layer: Layer, clean: Callable[[Release, str], DataFrame]) -> None:
-    """Replace both folders of each of the layer's tables that has a customer key."""
+
+def _erase_from_layer(layer: Layer, affected: dict[str, bool], erased: DataFrame, is_emptied: bool) -> None:
+    """`affected` tells for each table with a customer key whether it has rows of erased customers."""
     release = layer.current()
-    tables = [table for table in release.names() if _key_column(release, table)]
-    if tables:
-        layer.publish({table: Build(clean(release, table), release.sources(table)) for table in tables})
-        layer.clear_standby(tables)
+
+    def cleaned(table: str) -> DataFrame:
+        if is_emptied:
+            return release.read(table).limit(0)
+        if table.startswith(CUSTOMER_TABLE):
+            return skew_join(_keyed(release.read(table)), erased, ["_key"], "left_anti").drop("_key")
+        return _detached(release.read(table), erased)
+
+    if tables := [table for table in affected if affected[table] or is_emptied]:
+        layer.publish({table: Build(cleaned(table), release.sources(table)) for table in tables})
+    layer.clear_standby(affected)
+
+
+def _erase_from_kept(table: Ledger | PartitionedTable, erased: DataFrame) -> None:
+    rewrite_where_found(
+        table,
+        find=lambda rows: skew_join(_keyed(rows), erased, ["_key"], "left_semi"),
+        change=lambda rows: _detached(rows, erased),
+    )
 
 
 ERASURE_COUNTS_SQL = " UNION ALL ".join(

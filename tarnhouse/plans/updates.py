@@ -1,29 +1,37 @@
 """Where a lake keeps the tables that are updated between daily runs, by a load or from a stream."""
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.incremental.corrections import CorrectedSales
+from tarnhouse.incremental.corrections import CORRECTED_SALES, CorrectedSales
 from tarnhouse.incremental.prices import PriceHistory, PriceList
 from tarnhouse.incremental.sales import SalesHistory, running_monthly_figures
 from tarnhouse.lineage.registry import EdgeRegistry
+from tarnhouse.operations.retention import archive_feed
 from tarnhouse.operators.conform import standardize_names
-from tarnhouse.plans.silver import EXPORT_SCHEMA, SALES_COLUMNS
+from tarnhouse.plans.silver import EXPORT_SCHEMA
 from tarnhouse.sources.feed import FEED_SCHEMA
+from tarnhouse.storage import files
 from tarnhouse.storage.lake import Lake
+from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import materialize
-from tarnhouse.streaming.bronze import NOTICE_SCHEMA, AnnouncedFiles, BronzeFeed
+from tarnhouse.storage.table import PartitionedTable
+from tarnhouse.streaming.bronze import NOTICE_SCHEMA, RECORD_SCHEMA, AnnouncedFiles, BrokerRecords, BronzeFeed
 from tarnhouse.streaming.gold import LiveProductPerformance, LiveTerritoryPerformance
-from tarnhouse.streaming.job import StreamJob
+from tarnhouse.streaming.job import PROGRESS_FOLDER, StreamJob
 from tarnhouse.streaming.monitors import FeedQuality, SalesWindows
 from tarnhouse.streaming.silver import LatestPrices, MatchedReturns, SilverSales
 
 
 def merge_corrections(lake: Lake, messages: DataFrame) -> DataFrame:
-    """Merge feed messages into the corrected order lines, which start out as Silver's, and return the table."""
-    sales = CorrectedSales(lake.spark, f"{lake.root}/incremental/corrected_sales")
+    """Merge feed messages into the order lines, which start out as Silver's, and return them.
+
+    From now on the Gold job and the reports read Silver with these corrections.
+    """
+    sales = CorrectedSales(lake.spark, f"{lake.root}/{CORRECTED_SALES}", _file_format(lake))
     if not sales.exists():
         sales.create(lake.silver.read("sales"))
     sales.merge(messages)
@@ -32,7 +40,7 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> DataFrame:
 
 def merge_prices(lake: Lake, messages: DataFrame) -> DataFrame:
     """Merge feed messages into the price list, which starts out as Silver's, and return the list."""
-    prices = PriceList(lake.spark, f"{lake.root}/incremental/price_list")
+    prices = PriceList(lake.spark, f"{lake.root}/incremental/price_list", _file_format(lake))
     if not prices.exists():
         prices.create(lake.silver.read("product"))
     prices.upsert(messages)
@@ -41,14 +49,14 @@ def merge_prices(lake: Lake, messages: DataFrame) -> DataFrame:
 
 def merge_price_history(lake: Lake, messages: DataFrame) -> DataFrame:
     """Merge feed messages into the price history and return it."""
-    history = PriceHistory(lake.spark, f"{lake.root}/incremental/price_history")
+    history = PriceHistory(lake.spark, f"{lake.root}/incremental/price_history", _file_format(lake))
     history.load(messages)
     return history.read()
 
 
 def merge_sales_export(lake: Lake, export: DataFrame) -> DataFrame:
     """Add a sales export to the sales history and return the monthly figures that follow from it."""
-    history = SalesHistory(lake.spark, f"{lake.root}/incremental/sales_history")
+    history = SalesHistory(lake.spark, f"{lake.root}/incremental/sales_history", _file_format(lake))
     history.add(standardize_names(export))
     monthly = running_monthly_figures(history, f"{lake.root}/incremental/monthly", lake.silver.read("product"))
     monthly.catch_up()
@@ -57,11 +65,15 @@ def merge_sales_export(lake: Lake, export: DataFrame) -> DataFrame:
 
 def merge_lineage(lake: Lake, log: DataFrame) -> DataFrame:
     """Merge entries of the execution log into the lake-wide lineage table and return it."""
-    registry = EdgeRegistry(lake.spark, f"{lake.root}/incremental/lineage")
+    registry = EdgeRegistry(lake.spark, f"{lake.root}/incremental/lineage", _file_format(lake))
     registry.load(log)
     return registry.read()
 
 
+def _file_format(lake: Lake) -> str:
+    return lake.formats.file_formats()[0]
+
+
 MERGES: dict[str, Callable[[Lake, DataFrame], DataFrame]] = {
     "corrections": merge_corrections,
     "prices": merge_prices,
@@ -81,7 +93,8 @@ class LiveTable(NamedTuple):
 
 LIVE_TABLES = {
     "bronze_feed": LiveTable(BronzeFeed),
-    "announced_sales": LiveTable(lambda spark, root: AnnouncedFiles(spark, root, SALES_COLUMNS), NOTICE_SCHEMA),
+    "announced_sales": LiveTable(AnnouncedFiles, NOTICE_SCHEMA),
+    "broker_sales": LiveTable(BrokerRecords, RECORD_SCHEMA),
     "sales": LiveTable(SilverSales),
     "prices": LiveTable(LatestPrices),
     "matched_returns": LiveTable(MatchedReturns),
@@ -93,7 +106,33 @@ LIVE_TABLES = {
 
 
 def live_job(lake: Lake, name: str) -> StreamJob:
-    """The job behind a live table. It gets its own copy of the dimensions, as it may outlive their release."""
+    """The job behind a live table, in the lake's formats and with what it takes over from the batch runs.
+
+    It gets its own copy of the dimensions, as it may outlive their release.
+    """
     table = LIVE_TABLES[name]
     dimensions = [materialize(lake.silver.read(dimension)) for dimension in table.dimensions]
-    return table.job(lake.spark, f"{lake.root}/live/{name}", *dimensions)
+    job = table.job(lake.spark, f"{lake.root}/live/{name}", *dimensions, lake.formats)
+    job.take_over(lake.bronze)
+    return job
+
+
+def archive_bronze_feed(lake: Lake, cutoff: datetime) -> None:
+    """Move the old rows of the streamed feed to the lake's archive, in each of its formats."""
+    for copy in BronzeFeed(lake.spark, f"{lake.root}/live/bronze_feed", lake.formats).copies:
+        archive = Ledger(lake.spark, f"{lake.root}/archive/bronze_feed/{copy.file_format}", copy.file_format, "topic")
+        archive_feed(copy, archive, cutoff)
+
+
+def kept_tables(lake: Lake) -> dict[str, Ledger | PartitionedTable]:
+    """Every table that a merge, a stream or the retention job has stored in the lake, by its folder below the root."""
+    found, unopened = {}, ["incremental", "live", "archive"]
+    while unopened:
+        folder = unopened.pop(0)
+        path = f"{lake.root}/{folder}"
+        if table := Ledger.stored_at(lake.spark, path) or PartitionedTable.stored_at(lake.spark, path):
+            found[folder] = table
+        elif not folder.endswith(f"/{PROGRESS_FOLDER}"):
+            entries = files.list_if_present(lake.spark, path)
+            unopened += [f"{folder}/{entry.name}" for entry in entries if entry.is_folder]
+    return found

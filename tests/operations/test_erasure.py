@@ -1,12 +1,18 @@
 """The customers here are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
 from tarnhouse.operations.erasure import erase_customers
-from tarnhouse.plans.bronze import scratch_lake
+from tarnhouse.plans.bronze import ingest_folder, scratch_lake
+from tarnhouse.plans.silver import refresh_silver
+from tarnhouse.plans.updates import live_job, merge_corrections, merge_sales_export
 from tarnhouse.session import local_frame
+from tarnhouse.sources.feed import FEED_SCHEMA
 from tarnhouse.storage.lake import Build
-from tests.support import bag, stored_rows
+from tests import shop
+from tests.support import bag, stored_files, stored_rows
 
 ERASED_KEY = 987654321
 
@@ -42,6 +48,44 @@ def test_no_file_keeps_a_trace_and_a_second_run_finds_nothing(filled, tmp_path):
     assert erase_customers(filled).where("rows_affected > 0").isEmpty()
 
 
+def test_keys_are_compared_as_silver_reads_them_and_other_tables_are_left_alone(spark, filled, tmp_path):
+    spellings = {"whole": f"{ERASED_KEY}L", "inexact": f"{ERASED_KEY}D", "text": f"' 0{ERASED_KEY}.0'"}
+    spellings |= {"other": "'C-1'"}
+    filled.bronze.publish({table: Build(spark.sql(f"SELECT {key} AS CustomerKey")) for table, key in spellings.items()})
+    untouched = stored_files(tmp_path / "lake/bronze/path/other")
+    erase_customers(filled)
+    assert [filled.bronze.read(table).first()[0] for table in spellings] == [None, None, None, "C-1"]
+    assert untouched.items() <= stored_files(tmp_path).items()
+
+
+def test_merged_and_streamed_tables_are_covered_and_a_refresh_brings_nothing_back(spark, lake, tmp_path):
+    def messages(*payloads):
+        moment = datetime(2023, 1, len(payloads))
+        rows = [(hash(payload), "sales", 0, 0, moment, moment, 1, payload) for payload in payloads]
+        return local_frame(spark, rows, FEED_SCHEMA)
+
+    added = {
+        "Customer": [f"{ERASED_KEY},Leaver,,,true"],
+        "Sales Data 2021": [f"2021-05-01,X,1,{ERASED_KEY},1,1,1", "2021-05-01,Y,1,1.0,1,1,1"],
+    }
+    ingest_folder(lake, shop.write_exports(tmp_path / "exports", added), shop.PREFIX)
+    refresh_silver(lake, ["sales", "product"])
+    feed = messages(f"2023-01-01,Z,1,{ERASED_KEY},1,5", f"cut,off,,{ERASED_KEY}", "2023-01-01,K,1,1,1,5")
+    for load in (feed, messages("2023-01-02,L,1,1,1,5")):
+        merge_corrections(lake, load)
+    merge_sales_export(lake, lake.bronze.read("sales_data_2021"))
+    for table in ("bronze_feed", "sales"):
+        live_job(lake, table).replay(feed, batches=1)
+
+    erase_customers(lake)
+    refresh_silver(lake, ["sales"])
+    assert str(ERASED_KEY) not in all_stored_values(tmp_path / "lake")
+    assert bag(live_job(lake, "sales").read().select("order_number", "customer_key")) == bag([("Z", None), ("K", 1)])
+    assert ("2023-01-01,Z,1,,1,5",) in bag(live_job(lake, "bronze_feed").read().select("payload"))
+    merged = merge_corrections(lake, feed).where("order_number > 'D'").select("order_number", "customer_key")
+    assert bag(merged) == bag([("X", None), ("Y", 1), ("Z", None), ("K", 1), ("L", 1)])
+
+
 def test_a_restart_finishes_an_erasure_whose_requests_are_already_gone(filled, tmp_path, monkeypatch):
     def publish_and_stop(builds):
         monkeypatch.undo()

@@ -52,10 +52,10 @@ GOLD = {
 }
 
 
-def write_exports(folder: Path) -> str:
-    """Write one file per export, and a stray one."""
+def write_exports(folder: Path, added: dict[str, list[str]] | None = None) -> str:
+    """Write one file per export, with any `added` lines, and a stray one."""
     folder.mkdir()
     for name, lines in EXPORTS.items():
-        (folder / f"{PREFIX}{name}.csv").write_text("\n".join(lines) + "\n")
+        (folder / f"{PREFIX}{name}.csv").write_text("\n".join(lines + (added or {}).get(name, [])) + "\n")
     (folder / "notes.txt").write_text("Not an export.\n")
     return str(folder)
