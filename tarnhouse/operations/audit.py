@@ -4,7 +4,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.gold import built_lake
@@ -26,8 +26,8 @@ logger = logging.getLogger(__name__)
 def run_audit(lake: Lake) -> DataFrame:
     """Append one entry per table to the execution log and return this run's entries.
 
-    A table that can't be read is logged as FAILED, without figures, and doesn't stop the others.
-    Schemas are written as `name:type` pieces joined by semicolons.
+    Every value is decoded, and the schema is that of the files. A table that can't be read in full is logged as
+    FAILED, without figures, and doesn't stop the others. Schemas are `name:type` pieces joined by semicolons.
     """
     entries = local_frame(lake.spark, in_parallel(lake.spark, _entry, lake.tables()), _ENTRY_SCHEMA)
     return lake.operations(AUDIT_TABLE).append(entries.withColumn("execution_ts", F.current_timestamp()))
@@ -41,10 +41,10 @@ def query_audit(spark: SparkSession, folder: str) -> DataFrame:
 def _entry(stored: tuple[Release, str]) -> tuple:
     release, table = stored
     try:
-        rows = release.read(table)
-        row_count = rows.count()
+        rows, counted = release.read_as_stored(table), Observation()
+        rows.observe(counted, F.count("*").alias("rows")).write.save(format="noop", mode="overwrite")
     except (PySparkException, Py4JJavaError):
         logger.exception("%s table %s can't be read", release.layer.name, table)
         return release.layer.name, table, None, None, None, FAILED
     definition = ";".join(f"{name}:{kind}" for name, kind in rows.dtypes)
-    return release.layer.name, table, row_count, len(rows.columns), definition, SUCCESS
+    return release.layer.name, table, counted.get["rows"], len(rows.columns), definition, SUCCESS

@@ -37,6 +37,20 @@ def test_an_unreadable_table_is_logged_as_failed(spark, lake, tmp_path):
     assert bag(run_audit(lake).drop("execution_ts")) == bag(expected)
 
 
+def test_the_audit_decodes_the_data_and_logs_the_schema_of_the_files(spark, lake, tmp_path):
+    rows = spark.range(50_000).coalesce(1)
+    lake.bronze.publish({"damaged": Build(rows), "swapped": Build(rows)})
+    # The data pages are overwritten on purpose, and the footer is left intact.
+    for path in stored_files(tmp_path / "lake/bronze/path/damaged"):
+        path.write_bytes(path.read_bytes()[:4] + b"\xff" * 5000 + path.read_bytes()[5004:])
+        path.with_name(f".{path.name}.crc").unlink()
+    spark.sql("SELECT 'a' AS other").write.parquet(lake.bronze.path_of("swapped", "blue"), "overwrite")
+
+    assert lake.bronze.read("damaged").count() == 50_000
+    found = run_audit(lake).select("table_name", "schema_definition", "processing_status")
+    assert bag(found) == bag([("damaged", None, "FAILED"), ("swapped", "other:string", "SUCCESS")])
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
