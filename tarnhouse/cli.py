@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,8 @@ from tarnhouse.plans.daily import DAILY_CSV, RETRY_DELAY_SECONDS, run_daily
 from tarnhouse.plans.gold import refresh_gold
 from tarnhouse.plans.reports import REPORTS, refresh_reports
 from tarnhouse.plans.silver import refresh_silver
-from tarnhouse.plans.updates import LIVE_TABLES, MERGES, live_job
+from tarnhouse.plans.star import refresh_star
+from tarnhouse.plans.updates import LIVE_TABLES, MERGES, archive_bronze_feed, live_job
 from tarnhouse.quality.parity import check_copies
 from tarnhouse.quality.profiles import run_column_profile, run_quality
 from tarnhouse.quality.quarantine import validate_sales
@@ -26,8 +27,9 @@ from tarnhouse.sources.feed import FEED_SCHEMA
 from tarnhouse.storage.formats import Formats
 from tarnhouse.storage.lake import Lake
 from tarnhouse.storage.scratch import scratch_scope
+from tarnhouse.streaming.bronze import BrokerRecords
 from tarnhouse.streaming.job import file_stream
-from tarnhouse.streaming.kafka import kafka_stream
+from tarnhouse.streaming.kafka import from_kafka_records, kafka_records
 
 KAFKA_PREFIX = "kafka://"
 _SHOWN_ROWS = 100
@@ -55,14 +57,16 @@ def merge(lake: Lake, table: str, source: str, file_format: str) -> None:
 
 def stream(lake: Lake, table: str, source: str, progress: str | None, interval: str | None) -> None:
     """Keep a live table current from a folder of Parquet files or from Kafka."""
-    schema = LIVE_TABLES[table].schema
+    job, schema, servers = live_job(lake, table), LIVE_TABLES[table].schema, source.removeprefix(KAFKA_PREFIX)
     if not source.startswith(KAFKA_PREFIX):
         rows = file_stream(lake.spark, source, schema)
+    elif isinstance(job, BrokerRecords):
+        rows = kafka_records(lake.spark, servers, job.topics)
     elif schema == FEED_SCHEMA:
-        rows = kafka_stream(lake.spark, source.removeprefix(KAFKA_PREFIX))
+        rows = from_kafka_records(kafka_records(lake.spark, servers))
     else:
-        raise ValueError(f"{table} doesn't follow the message feed, so its source must be a folder")
-    live_job(lake, table).start(rows, progress, interval).awaitTermination()
+        raise ValueError(f"{table} follows a folder; paths and CSV rows from Kafka go to broker_sales")
+    job.start(rows, progress, interval).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -93,8 +97,9 @@ def _parser() -> ArgumentParser:
     command("silver", refresh_silver)
 
     gold = command("gold", refresh_gold)
-    gold.add_argument("--drop-previous", action="store_true", help="empty the files of the release before")
+    gold.add_argument("--keep-previous", action="store_true", help="spare the release before, for running queries")
 
+    command("star", refresh_star)
     command("restate", refresh_gold_with_restatements)
     command("audit", run_audit)
     command("quality", run_quality)
@@ -103,6 +108,10 @@ def _parser() -> ArgumentParser:
     command("validate", validate_sales)
     command("check-copies", check_copies)
     command("erase", erase_customers)
+    command("register", Lake.register)
+
+    archive = command("archive", archive_bronze_feed)
+    archive.add_argument("cutoff", type=datetime.fromisoformat, help="rows that arrived before this time are old")
 
     reports = command("reports", refresh_reports)
     reports.add_argument("names", nargs="+", choices=REPORTS, metavar="REPORT", help=", ".join(REPORTS))

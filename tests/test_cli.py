@@ -1,19 +1,24 @@
 """The jobs as a scheduler starts them."""
 
+from datetime import datetime
+
 import pytest
 
-from tarnhouse import Lake
+from tarnhouse import Formats, Lake
 from tarnhouse.cli import main
 from tarnhouse.plans.reports import REPORTS
+from tarnhouse.plans.silver import EXPORT_SCHEMA
 from tarnhouse.plans.updates import live_job, merge_sales_export
-from tarnhouse.sources.feed import read_feed
+from tarnhouse.session import local_frame
+from tarnhouse.sources.feed import FEED_SCHEMA, read_feed
 from tarnhouse.storage.formats import PATH_ONLY
 from tests import shop
-from tests.support import bag, stored_rows
+from tests.support import bag, stored_files, stored_rows
 
 
 def run(lake, *arguments):
-    main(["--lake", lake.root, "--catalog-format", lake.formats.catalog or "none", *arguments])
+    formats = ["--path-format", lake.formats.path, "--catalog-format", lake.formats.catalog or "none"]
+    main(["--lake", lake.root, *formats, *arguments])
 
 
 @pytest.fixture
@@ -21,12 +26,15 @@ def exports(tmp_path):
     return shop.write_exports(tmp_path / "exports")
 
 
-def test_the_daily_run_gives_the_figures_worked_out_by_hand_on_every_run(spark, lake, exports):
+def test_the_daily_run_gives_the_figures_worked_out_by_hand_on_every_run(spark, lake, exports, tmp_path):
     for _ in range(2):
         run(lake, "daily", exports, "--prefix", shop.PREFIX, "--retry-delay", "0")
         for table, rows in shop.GOLD.items():
             assert bag(lake.gold.read(table)) == bag(spark.table(lake.gold.catalog_name(table))) == bag(rows)
 
+    assert len(stored_rows(tmp_path / "lake/gold")) == 2 * sum(map(len, shop.GOLD.values()))
+    named = {table.name for table in spark.catalog.listTables(lake.gold.database) if not table.isTemporary}
+    assert named == {table + suffix for table in shop.GOLD for suffix in ("", "_green")}
     assert [len(layer.current().copies()) for layer in (lake.bronze, lake.silver, lake.gold)] == [20, 12, 8]
     records = {"pipeline_execution_log": 20, "data_quality_metrics": 20, "table_lineage": 29, "step_attempts": 6}
     assert {table: lake.operations(table).read().count() / 2 for table in records} == records
@@ -41,8 +49,8 @@ def test_the_steps_can_be_started_one_by_one(spark, exports, tmp_path, capsys):
     assert lake.silver.read("customer").count() == 1
     assert bag(lake.gold.read("product_performance")) == bag(shop.GOLD["product_performance"])
 
-    run(lake, "gold", "--drop-previous")
-    assert len(stored_rows(tmp_path / "lake/gold")) == sum(map(len, shop.GOLD.values()))
+    run(lake, "gold", "--keep-previous")
+    assert len(stored_rows(tmp_path / "lake/gold")) == 2 * sum(map(len, shop.GOLD.values()))
 
     for year in (2020, 2021):
         run(lake, "merge", "sales_export", f"{exports}/{shop.PREFIX}Sales Data {year}.csv", "--file-format", "csv")
@@ -50,6 +58,29 @@ def test_the_steps_can_be_started_one_by_one(spark, exports, tmp_path, capsys):
     assert bag(monthly) == bag(shop.GOLD["monthly_finance_performance"])
 
 
+def test_streams_and_merges_continue_the_batch_run_and_a_stray_spelling_changes_nothing_else(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), PATH_ONLY)
+    exports = shop.write_exports(tmp_path / "exports", {"Sales Data 2021": ["2021-05-01,S,404,1.0,1,1,1"]})
+    run(lake, "bronze", exports, "--prefix", shop.PREFIX)
+    for job in ("silver", "gold"):
+        run(lake, job)
+    assert bag(lake.gold.read("product_performance")) == bag(shop.GOLD["product_performance"])
+
+    repeated_and_new = [("A", 1, "2020-01-31", 1, 1, 1, "2"), ("N", 1, "2023-01-01", 1, 1, 1, "1")]
+    local_frame(spark, repeated_and_new, EXPORT_SCHEMA).write.parquet(str(tmp_path / "inbox"))
+    for _ in range(2):
+        run(lake, "stream", "territory_performance", str(tmp_path / "inbox"))
+    assert bag(live_job(lake, "territory_performance").read()) == bag([("North", "Arland", "East", 70.8, 10, 6)])
+
+    moment = datetime(2023, 1, 1)
+    correction = (1, "sales", 0, 0, moment, moment, 1, "2020-01-31,A,1,1,1,100")
+    local_frame(spark, [correction], FEED_SCHEMA).write.parquet(str(tmp_path / "feed"))
+    run(lake, "merge", "corrections", str(tmp_path / "feed"))
+    for job in ("gold", "silver", "gold"):
+        run(lake, job)
+        assert lake.gold.read("product_performance").where("product_key = 1").first().units_sold == 100
+
+
 def test_every_report_is_published_with_its_sources(spark, awkward_folder, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), PATH_ONLY)
     run(lake, "bronze", awkward_folder, "--prefix", "raw_", "--file-formats", "parquet")
@@ -63,9 +94,14 @@ def test_every_report_is_published_with_its_sources(spark, awkward_folder, tmp_p
     assert reports.sources("historic_revenue") == sources
 
 
-def test_a_stream_ends_once_it_has_caught_up(spark, lake, awkward_folder):
+def test_a_stream_keeps_to_the_chosen_formats_and_ends_once_it_has_caught_up(spark, awkward_folder, tmp_path):
+    lake = Lake(spark, str(tmp_path), Formats("orc", None))
     run(lake, "stream", "bronze_feed", f"{awkward_folder}/feed_*")
     assert live_job(lake, "bronze_feed").read().count() == read_feed(spark, awkward_folder).count()
+    run(lake, "merge", "price_history", f"{awkward_folder}/feed_*")
+    assert {path.suffix for path in stored_files(tmp_path)} == {".orc"}
+    with pytest.raises(ValueError, match="delta"):
+        live_job(Lake(spark, str(tmp_path), Formats("delta")), "bronze_feed")
 
 
 def test_a_job_without_its_input_ends_with_an_error(lake):

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarnhouse.incremental import corrections, deliveries, prices, sales
 from tarnhouse.lineage import figures, impact, registry, staleness, usage
-from tarnhouse.operations import erasure, failures, loads, restatements, runs
-from tarnhouse.plans import bronze, gold, identity, reload, silver
+from tarnhouse.operations import critical_path, erasure, failures, loads, restatements, retention, runs
+from tarnhouse.plans import bronze, gold, identity, reload, silver, star
 from tarnhouse.quality import anomalies, completeness, keys, master_data, profiles, quarantine, returns, timeliness
 from tarnhouse.reports import customers, past_prices, products, trends
 from tarnhouse.streaming import bronze as live_bronze
@@ -28,6 +29,7 @@ EXPECTED = {
     gold.query_monthly_performance: gold.MONTHLY_PERFORMANCE_SQL,
     gold.query_returns_performance: gold.RETURNS_PERFORMANCE_SQL,
     gold.query_sales_enriched: gold.SALES_ENRICHED_SQL,
+    star.query_star_schema: star.STAR_SCHEMA_SQL,
     reload.query_catalog_loads: reload.CATALOG_LOADS_SQL,
     deliveries.query_append_history: deliveries.APPEND_HISTORY_SQL,
     deliveries.query_schema_evolution: deliveries.SCHEMA_EVOLUTION_SQL,
@@ -55,6 +57,8 @@ EXPECTED = {
     restatements.query_restatements: restatements.RESTATEMENTS_SQL,
     runs.query_table_freshness: runs.TABLE_FRESHNESS_SQL,
     runs.query_run_outcomes: runs.RUN_OUTCOMES_SQL,
+    critical_path.query_critical_paths: critical_path.CRITICAL_PATHS_SQL,
+    retention.query_feed_archive: retention.FEED_ARCHIVE_SQL,
     failures.query_failure_causes: failures.FAILURE_CAUSES_SQL,
     loads.query_volume_anomalies: loads.VOLUME_ANOMALIES_SQL,
     loads.query_schema_drift: loads.SCHEMA_DRIFT_SQL,
@@ -87,11 +91,27 @@ EXPECTED = {
     customers.query_cohort_retention: customers.COHORT_RETENTION_SQL,
 }
 
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
 every_query = pytest.mark.parametrize("query", EXPECTED)
 
 
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Makes a query fail if any table that it stores on the way has a plan that can't scale."""
+    begin = DataFrameWriter.__init__
+
+    def check_and_begin(writer, rows):
+        assert not UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+        begin(writer, rows)
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(DataFrameWriter, "__init__", check_and_begin)
+        yield
+
+
 @every_query
-def test_on_the_sample_data(spark, ahead, query):
+def test_on_the_sample_data(spark, checked_writes, ahead, query):
     folder = data_folder("sf0.001")
 
     def run(query):
@@ -100,7 +120,7 @@ def test_on_the_sample_data(spark, ahead, query):
 
     plan, result = ahead(run)
     assert_same_table(result, run_sql(folder, EXPECTED[query]))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not UNSCALABLE.search(plan)
 
 
 @every_query
