@@ -151,7 +151,7 @@ def _lot(doc_id: Column, epoch: Column, seed: int) -> Column:
 
 
 def _cuts(sized: DataFrame, shares: DataFrame, seed: int, most_rows: int) -> DataFrame:
-    """The lot, `cut`, at which each leaf's last epoch has given the `rest` of its budget, and whether it is `inclusive`.
+    """The lot, `cut`, at which each leaf's last epoch has given the `rest` of its budget; it may be `inclusive`.
 
     No leaf is sorted. Each pass adds up the tokens by some more leading bits of the lots, and goes on in the one bin
     where the budget ends.

@@ -90,9 +90,8 @@ class Vocabulary:
         if text.isascii() or max(text) < _FIRST_MARK:
             return list(map(str.encode, self._word_pattern.findall(text.lower() if self.folds else text)))
         # Other text is cut by the Unicode tables of the library that defines the format, which is much slower.
-        splitter = self._splitter
-        pieces = splitter.pre_tokenizer.pre_tokenize_str(splitter.normalizer.normalize_str(text) if self.folds else text)
-        return [bytes(map(BYTE_OF.get, piece)) for piece, _ in pieces]
+        normal = self._splitter.normalizer.normalize_str(text) if self.folds else text
+        return [bytes(map(BYTE_OF.get, piece)) for piece, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normal)]
 
     @cached_property
     def _word_pattern(self) -> "regex.Pattern":

@@ -48,7 +48,8 @@ def test_mixtures_of_awkward_parts(both):
 def test_words_that_share_prefixes_or_repeat_a_letter(both):
     draw = random.Random(2)
     stems = [token.removesuffix("</w>") for token in both[0].tokens if token.isascii()]
-    words = ["".join(draw.choices(stems, k=3)) for _ in range(3000)] + [letters * 70 for letters in ("a", "!", "ha", "-")]
+    words = ["".join(draw.choices(stems, k=3)) for _ in range(3000)]
+    words += [letters * 70 for letters in ("a", "!", "ha", "-")]
     assert_same_ids(both, [word[:end] for word in words for end in range(len(word) + 1)])
 
 

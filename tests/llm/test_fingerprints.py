@@ -41,7 +41,8 @@ def test_terms_vote_with_the_logarithm_of_their_count(spark):
 
 
 def test_texts_without_a_whole_term(spark):
-    null, empty, blank, word, same_word, other_word, signs = fingerprints_of(spark, [None, "", " \n", "a", "A ", "b", "?!"])
+    texts = [None, "", " \n", "a", "A ", "b", "?!"]
+    null, empty, blank, word, same_word, other_word, signs = fingerprints_of(spark, texts)
     assert null == empty == blank == 0
     assert word == same_word and len({0, word, other_word, signs}) == 4
 

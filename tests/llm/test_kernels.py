@@ -83,7 +83,8 @@ def test_some_plan_fits_every_split_of_the_differing_bits(distance):
 @pytest.mark.parametrize("distance", [1, 2, 3, 5, 8])
 def test_fingerprints_within_the_distance_share_a_key(distance):
     draw = random.Random(distance)
-    places = combinations(range(64), distance) if distance <= 3 else (draw.sample(range(64), distance) for _ in range(5000))
+    some_places = (draw.sample(range(64), distance) for _ in range(5000))
+    places = combinations(range(64), distance) if distance <= 3 else some_places
     flips = np.array([sum(1 << bit for bit in bits) for bits in places], np.uint64).view(np.int64)
     words = np.random.default_rng(distance).integers(-(2**63), 2**63, len(flips))
     first, second = (golay.fuzzy_keys(side, golay.key_plans(distance)).to_pylist() for side in (words, words ^ flips))

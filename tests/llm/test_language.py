@@ -1,4 +1,4 @@
-"""Language identification against a plain version of the method, and on held-out documents. The languages are made up."""
+"""Language identification against a plain version of the method, in made-up languages, and on held-out documents."""
 
 import math
 from collections import Counter, defaultdict

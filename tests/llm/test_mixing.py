@@ -59,7 +59,8 @@ def test_each_leaf_gives_the_nearest_prefix_of_its_seeded_epochs(any_size):
 
 
 def test_odd_rows_and_other_columns(spark):
-    texts = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x " * 100_000), (2, "a", None), (3, "b", ""), (4, None, "x")]
+    texts = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x " * 100_000)]
+    texts += [(2, "a", None), (3, "b", ""), (4, None, "x")]
     docs = with_clashing_columns(documents(spark, texts, "doc_id long, source string, text string"))
     mixed = mix(docs, [Level("source")], word_count(), budget=10**9, max_epochs=2)
     assert_clashing_columns_kept(mixed)

@@ -36,13 +36,15 @@ def brute_force(rows, length=3, distance=3):
 
 
 @pytest.mark.parametrize(
-    ("session", "length", "distance", "stripe_rows"), [("spark", 3, 3, 1024), ("uncoalesced", 3, 3, 8), ("spark", 5, 6, 64)]
+    ("any_size", "length", "distance", "stripe_rows"),
+    [("spark", 3, 3, 1024), ("uncoalesced", 3, 3, 8), ("spark", 5, 6, 64)],
+    indirect=["any_size"],
 )
-def test_groups_are_those_of_all_pairs(request, session, length, distance, stripe_rows):
+def test_groups_are_those_of_all_pairs(any_size, length, distance, stripe_rows):
     texts = [with_typos(prose(seed % 4, 250), seed % 5, seed) for seed in range(200)] + [prose(9, 30)] * 100
     texts += [None, "", " \t\n", "One", "one  TWO", "one two", "É", "é", "a\xa0b\x1cc", prose(7, 20_000)]
     rows = [(number * 37 % 311 - 5, text) for number, text in enumerate(texts)]
-    docs = documents(request.getfixturevalue(session), rows)
+    docs = documents(any_size, rows)
     expected = [(doc_id, signed(word), least) for doc_id, word, least in brute_force(rows, length, distance)]
     assert bag(near_duplicate_groups(docs, length, distance, stripe_rows=stripe_rows)) == bag(expected)
 
@@ -51,7 +53,8 @@ def test_a_chain_through_one_crowded_bucket_loses_no_link(uncoalesced, monkeypat
     monkeypatch.setattr(components, "_LINKS_PER_TASK", 20)
     places = [place for place in range(300) if place % 100]
     names = dict(zip(places, random.Random(1).sample(range(-500, 500), len(places)), strict=True))
-    members = documents(uncoalesced, [(0, names[place], place) for place in places], "bucket long, vertex long, at long")
+    rows = [(0, names[place], place) for place in places]
+    members = documents(uncoalesced, rows, "bucket long, vertex long, at long")
     neighbouring = LinkTest(lambda cells, left, right: abs(cells["at"][left] - cells["at"][right]) == 1)
     least = {place: min(names[other] for other in places if other // 100 == place // 100) for place in places}
     expected = [(names[place], least[place]) for place in places if names[place] != least[place]]
@@ -74,4 +77,5 @@ def test_an_empty_table(spark):
 def test_the_query_on_the_sample_data(spark):
     folder = data_folder("sf0.001")
     expected = brute_force(sql_rows(folder, "SELECT doc_id, text FROM documents"))
-    assert bag(query_near_duplicates(spark, folder)) == bag((key, f"{word:016x}", least) for key, word, least in expected)
+    in_digits = [(key, f"{word:016x}", least) for key, word, least in expected]
+    assert bag(query_near_duplicates(spark, folder)) == bag(in_digits)

@@ -60,8 +60,9 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (3, [0.0, 5.0]), (None, [1.0, 0.0])]
-    vectors = with_clashing_columns(documents(spark, [*rows, *enumerate(unusable, 10)], VECTORS))
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (3, [0.0, 5.0])]
+    rows += [(None, [1.0, 0.0]), *enumerate(unusable, 10)]
+    vectors = with_clashing_columns(documents(spark, rows, VECTORS))
     result = sorted(nearest_neighbours(vectors.where("vec_id NOT IN (2, 3)"), vectors).collect())
     assert result == [(1, 1, 2, pytest.approx(math.sqrt(0.5))), (1, 2, 3, 0.0)]
 

@@ -32,7 +32,7 @@ def test_a_few_weights_tell_toxic_from_clean_across_shards(spark):
 
 def test_words_that_are_toxic_only_together_are_found_across_a_gap(spark):
     def phrase(key, toxic):
-        first, last = [("you", "rat"), ("that", "fool")][key % 2] if toxic else [("you", "fool"), ("that", "rat")][key % 2]
+        first, last = ["you", "that"][key % 2], ["fool", "rat"][(key + toxic) % 2]
         return f"{first} filler{key} {last}"
 
     docs, labels = planted(spark, phrase)
@@ -46,7 +46,8 @@ def test_odd_rows_change_neither_the_model_nor_the_range_of_scores(spark):
     more_labels = documents(spark, [(None, 1), (1, None), (0, 0), (5000, 1)], LABELS)
     model = fit_toxicity(docs, labels)
     again = fit_toxicity(docs.union(docs).union(odd).repartition(5), labels.union(labels).union(more_labels))
-    assert dict(zip(model.features, model.weights, strict=True)) == dict(zip(again.features, again.weights, strict=True))
+    weights, weights_again = (dict(zip(own.features, own.weights, strict=True)) for own in (model, again))
+    assert weights == weights_again
     scores = dict(odd.select("doc_id", model.score("text")).collect())
     assert scores[1000] == scores[1001] == scores[1002] < 0.5 < THRESHOLD < scores[None] <= 1
     assert 0 <= scores[1003] < 0.5
