@@ -76,7 +76,8 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     root = "struct(true AS is_root, if(false, vertex, NULL) AS name) AS src"
     from_root = starts.selectExpr(root, "struct(false AS is_root, vertex AS name) AS dst")
     inner = edges.selectExpr(*(f"struct(false AS is_root, {end} AS name) AS {end}" for end in ("src", "dst")))
-    return shortest_paths(inner.union(from_root), from_root.select("src").distinct()).selectExpr("dst.name AS vertex")
+    origin = materialize(from_root.select("src").distinct())
+    return shortest_paths(inner.union(from_root), origin).selectExpr("dst.name AS vertex")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def _by_blocks(edges: DataFrame, solve: Callable[[Sequence[tuple]], Iterable[tup
         for block in batched(rows, BLOCK_EDGES):
             yield pa.RecordBatch.from_struct_array(pa.array(list(solve(block)), result_type))
 
-    return edges.repartitionByRange("dst", "src").sortWithinPartitions("dst").mapInArrow(on_partition, schema)
+    return edges.repartitionByRange("dst").sortWithinPartitions("dst").mapInArrow(on_partition, schema)
 
 
 def _cycles_of(block: Sequence[tuple]) -> Iterator[tuple]:

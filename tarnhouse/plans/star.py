@@ -123,4 +123,6 @@ customers AS (
 SELECT {", ".join(_REPORTED_COLUMNS)}, (order_quantity::DECIMAL(20, 0) * product_price)::DECIMAL(23, 2) AS revenue
 FROM (SELECT * RENAME (product_key AS sold, customer_key AS buyer) FROM sales)
 LEFT JOIN products ON product_key = sold LEFT JOIN customers ON customer_key = buyer
-LEFT JOIN raw_territory ON sales_territory_key = territory_key LEFT JOIN raw_calendar ON calendar_date = order_date"""
+LEFT JOIN raw_territory ON sales_territory_key = territory_key
+LEFT JOIN (SELECT *, year(calendar_date)::INT calendar_year, monthname(calendar_date) month_name FROM raw_calendar)
+    ON calendar_date = order_date"""
