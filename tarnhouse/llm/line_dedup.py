@@ -29,9 +29,11 @@ from tarnhouse.storage.scratch import materialize, short_lived_shuffles
 # The columns that hold a line's fingerprint, 64 bits each.
 WORDS = ("bits_a", "bits_b", "bits_c")
 _GRAM_CHARS = 4
-# A gram counts together with the stretch of the line that it lies in. Otherwise all long lines of a language would
-# have its gram frequencies, and nearly the same fingerprint.
+# A gram votes once for each stretch of the line that it occurs in. If every occurrence voted, a few frequent grams
+# would give unrelated lines the same fingerprint, as would the frequencies of their language all very long ones.
 _STRETCH_CHARS = 512
+_GRAM_BITS = 20
+_SLICE_BYTES = 2**16
 _BLOCK_SHIFT = 48
 
 
@@ -87,13 +89,7 @@ def normalised(line: str) -> str:
 def line_prints(lines: pa.Array) -> pa.StructArray:
     """The words of each normalised line's fingerprint, and a `digest` that tells lines with equal ones apart."""
     texts = list(map(normalised, decoded(lines)))
-    padding = "\n" * (_GRAM_CHARS - 1)
-    points = code_points(padding.join(["", *texts, ""])).astype(np.uint64)
-    counts = np.array(list(map(len, texts))) + len(padding)
-    grams = (ranges(np.zeros_like(counts), counts) // _STRETCH_CHARS).view(np.uint64)
-    for place in range(_GRAM_CHARS):
-        grams = grams * np.uint64(0x110001) + points[place : place + len(grams)]
-
+    grams, counts = _distinct_grams(texts)
     columns = {"digest": np.array([xxh3_64_intdigest(text.encode()) for text in texts], np.uint64).view(np.int64)}
     for word in WORDS:
         grams = scrambled(grams)
@@ -133,13 +129,35 @@ def _is_blank(line: Column) -> Column:
     return ~line.rlike(r"(?U)\S")
 
 
+def _distinct_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each stretch of each text with each gram in it, and how many of these each text has."""
+    padding = "\n" * (_GRAM_CHARS - 1)
+    points = code_points(padding.join(["", *texts, ""]))
+    hashes = np.zeros(len(points) - len(padding), np.uint32)
+    for place in range(_GRAM_CHARS):
+        hashes = (hashes + points[place : place + len(hashes)]) * np.uint32(0x9E3779B1)
+
+    lengths = np.array(list(map(len, texts))) + len(padding)
+    stretches = -(-lengths // _STRETCH_CHARS)
+    numbers = ranges(np.zeros_like(stretches), stretches)
+    sizes = np.minimum(np.repeat(lengths, stretches) - numbers * _STRETCH_CHARS, _STRETCH_CHARS)
+    marks = (np.arange(len(sizes) + 1) << _GRAM_BITS).astype(np.min_scalar_type(len(sizes) << _GRAM_BITS))
+    keys = np.sort(np.repeat(marks[:-1], sizes) | hashes >> 32 - _GRAM_BITS)
+    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
+
+    firsts = marks[np.r_[0, np.cumsum(stretches)]]
+    counts = np.diff(np.searchsorted(keys, firsts))
+    return (keys - np.repeat(firsts[:-1], counts)).astype(np.uint64), counts
+
+
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """Each distinct line as a `vertex` with its fingerprint and its `first` occurrence. Storing fixes the numbers."""
     occurrences = documents.select("document", F.posexplode(_lines_of("text")).alias("line_no", "line"))
     schema = f"struct<{', '.join(f'{name}: bigint' for name in ('digest', *WORDS))}>"
+    prints = map_texts(line_prints, "line", schema, _SLICE_BYTES)
     return (
         occurrences.where(~_is_blank(F.col("line")))
-        .select(F.struct("document", "line_no").alias("place"), map_texts(line_prints, "line", schema).alias("print"))
+        .select(F.struct("document", "line_no").alias("place"), prints.alias("print"))
         .select("place", "print.*")
         .groupBy("digest", *WORDS)
         .agg(F.min("place").alias("first"))

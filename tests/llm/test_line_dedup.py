@@ -1,6 +1,7 @@
 """Line removal against a comparison of all pairs of lines. The texts and their typos are made up."""
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -45,16 +46,17 @@ def brute_force(rows, match):
 
 
 @pytest.mark.parametrize(
-    ("session", "match", "stripe_rows"),
+    ("any_size", "match", "stripe_rows"),
     [("spark", LineMatch(), 1024), ("uncoalesced", LineMatch(blocks=12, min_similarity=0.99), 8)],
+    indirect=["any_size"],
 )
-def test_one_occurrence_of_each_connected_group_stays(request, session, match, stripe_rows):
+def test_one_occurrence_of_each_connected_group_stays(any_size, match, stripe_rows):
     draw = random.Random(3)
     lines = [with_typos(prose(seed % 9, 50), draw.choice([0, 1, 1, 2, 5]), seed) for seed in range(250)]
     lines += [prose(seed, 12) for seed in range(100, 200)] + ["Home | About", "  home |  ABOUT", "", " "] * 40
     draw.shuffle(lines)
     rows = [(number * 37 % 101, "\n".join(lines[number::90])) for number in range(90)]
-    docs = documents(request.getfixturevalue(session), rows)
+    docs = documents(any_size, rows)
     assert bag(dedup_lines(docs, match, stripe_rows=stripe_rows)) == bag(brute_force(rows, match))
 
 
@@ -66,6 +68,13 @@ def test_most_lines_with_a_typo_are_caught_and_unrelated_lines_stay(spark):
     assert removed[1] == 0 and removed[2] >= 160
 
 
+def test_a_repeated_filler_does_not_make_the_fingerprints_of_unrelated_lines_close():
+    lines = [prose(seed, 60).replace(" ", " #### ") for seed in range(40)]
+    prints = line_prints(pa.array(lines, pa.large_binary())).to_pylist()
+    distances = [sum(bits_apart(one[word], other[word]) for word in WORDS) for one, other in combinations(prints, 2)]
+    assert min(distances) > LineMatch().max_bits
+
+
 def test_odd_rows_and_other_columns(spark):
     long_line, many_lines = prose(5, 60_000), "\n".join(prose(seed, 6) for seed in range(1000, 21_000))
     cases = [
@@ -92,7 +101,8 @@ def test_the_query_keeps_all_documents_and_no_line_twice(spark):
     folder = data_folder("sf0.01")
     result = query_deduplicated_lines(spark, folder).collect()
     lines = [line for row in result for line in row.text.split("\n") if line]
-    sql = "SELECT count(DISTINCT doc_id), count(*), count(DISTINCT line) FROM documents, unnest(split(text, chr(10))) t(line)"
+    sql = """SELECT count(DISTINCT doc_id), count(*), count(DISTINCT line)
+        FROM documents, unnest(split(text, chr(10))) t(line)"""
     [(docs, all_lines, distinct)] = sql_rows(folder, sql)
     assert (len(result), len(lines) + sum(row.lines_removed for row in result)) == (docs, all_lines)
     assert 0.95 * distinct < len(set(lines)) == len(lines) < distinct
