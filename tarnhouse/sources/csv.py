@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tarnhouse.functions.names import quoted, snake_case
 from tarnhouse.operators.conform import require_columns, union_by_name
 from tarnhouse.session import in_parallel, local_frame
-from tarnhouse.sources.csv_records import SOURCE_FILE, CsvFile, assembled_records, survey
+from tarnhouse.sources.csv_records import SOURCE_FILE, CsvFile, assembled_records, inspect_files
 
 RAW_RECORD = "raw_record"
 
@@ -48,7 +48,7 @@ class CsvReader:
             fitting = rows.where(F.assert_true(F.col(_SURPLUS).isNull(), complaint).isNull())
             return fitting.select(*map(quoted, header.names))
 
-        groups = _FileGroup.of(spark, survey(spark, [path]))
+        groups = _FileGroup.of(spark, inspect_files(spark, [path]))
         if not groups:
             raise ValueError(f"{path} has no header")
         return union_by_name(in_parallel(spark, read, groups))
@@ -75,10 +75,10 @@ class CsvReader:
         A record that doesn't fit is an error. With `keep_malformed` only its unfit fields become null, and
         the added column `raw_record`, null for all other records, holds its text.
         """
-        return self.read_surveyed(spark, survey(spark, [path]), schema, keep_malformed).drop(SOURCE_FILE)
+        return self.read_inspected(spark, inspect_files(spark, [path]), schema, keep_malformed).drop(SOURCE_FILE)
 
-    def read_surveyed(
-        self, spark: SparkSession, surveyed: Sequence[CsvFile], schema: StructType, keep_malformed: bool = False
+    def read_inspected(
+        self, spark: SparkSession, inspected: Sequence[CsvFile], schema: StructType, keep_malformed: bool = False
     ) -> DataFrame:
         """Like `read_declared` for any number of files, each row with the URI of its own in SOURCE_FILE."""
         flag = [StructField(_OPTIONS["columnNameOfCorruptRecord"], StringType())] if keep_malformed else []
@@ -91,7 +91,7 @@ class CsvReader:
             rows = group.parsed(StructType(in_file_order + flag), "PERMISSIVE" if keep_malformed else "FAILFAST")
             return rows.select(*map(quoted, wanted.names))
 
-        parts = in_parallel(spark, read, _FileGroup.of(spark, surveyed)) or [local_frame(spark, [], wanted)]
+        parts = in_parallel(spark, read, _FileGroup.of(spark, inspected)) or [local_frame(spark, [], wanted)]
         return union_by_name(parts).withColumnRenamed(_OPTIONS["columnNameOfCorruptRecord"], RAW_RECORD)
 
 
@@ -104,9 +104,9 @@ class _FileGroup:
     is_plain: bool
 
     @classmethod
-    def of(cls, spark: SparkSession, surveyed: Sequence[CsvFile]) -> list["_FileGroup"]:
+    def of(cls, spark: SparkSession, inspected: Sequence[CsvFile]) -> list["_FileGroup"]:
         paths = defaultdict(list)
-        for file in sorted(surveyed):
+        for file in sorted(inspected):
             paths[file.header_hash, file.is_plain].append(file.pattern())
         return [cls(spark, own, is_plain) for (_, is_plain), own in paths.items()]
 

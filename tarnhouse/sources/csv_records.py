@@ -44,7 +44,7 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
+def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     """The files at the paths, from one scan over all of them."""
     if not paths:
         return []

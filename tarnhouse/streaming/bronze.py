@@ -13,7 +13,7 @@ from tarnhouse.operators.joins import unseen_rows
 from tarnhouse.plans.silver import SALES_COLUMNS
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.csv import CsvReader
-from tarnhouse.sources.csv_records import SOURCE_FILE, literal_pattern, survey
+from tarnhouse.sources.csv_records import SOURCE_FILE, inspect_files, literal_pattern
 from tarnhouse.sources.feed import SALES_FIELDS, read_feed
 from tarnhouse.storage import files
 from tarnhouse.storage.formats import Formats
@@ -119,10 +119,11 @@ class AnnouncedFiles(StreamJob):
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         """One scan finds the headers of all files, and one more reads all files that have the same."""
-        surveyed, announced = survey(self.spark, list(map(literal_pattern, paths))), set(paths)
-        owners = [(file.uri, file.path() if file.path() in announced else file.folder()) for file in surveyed]
+        inspected, announced = inspect_files(self.spark, list(map(literal_pattern, paths))), set(paths)
+        owners = [(file.uri, file.path() if file.path() in announced else file.folder()) for file in inspected]
         labels = local_frame(self.spark, owners, f"{SOURCE_FILE} string, delivery_path string")
-        return CsvReader().read_surveyed(self.spark, surveyed, self._schema).join(labels, SOURCE_FILE).drop(SOURCE_FILE)
+        rows = CsvReader().read_inspected(self.spark, inspected, self._schema)
+        return rows.join(labels, SOURCE_FILE).drop(SOURCE_FILE)
 
 
 class BrokerRecords(AnnouncedFiles):
