@@ -22,9 +22,10 @@ from tarnhouse.llm.components import LinkTest, linked_components
 from tarnhouse.llm.edits import are_similar
 from tarnhouse.llm.text import code_points, decoded, map_texts, ranges, scrambled
 from tarnhouse.llm.voting import differing_bits, majority_bits
+from tarnhouse.operators.conform import labelled, union_by_name
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.sources.raw import read_table
-from tarnhouse.storage.scratch import materialize, short_lived_shuffles
+from tarnhouse.storage.scratch import discard, materialize, short_lived_shuffles
 
 # The columns that hold a line's fingerprint, 64 bits each.
 WORDS = ("bits_a", "bits_b", "bits_c")
@@ -115,9 +116,11 @@ def dedup_lines(
     with short_lived_shuffles(docs.sparkSession):
         lines = materialize(_distinct_lines(documents))
         shortlist = materialize(_shortlist(lines, match, stripe_rows))
-        members = materialize(_with_texts(shortlist, documents)).withColumn("bucket", F.explode("buckets"))
-        components = linked_components(members.drop("buckets"), LinkTest(match.screen, match.confirm), stripe_rows)
+        fetched = materialize(_with_texts(shortlist, documents))
+        members = fetched.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        components = linked_components(members, LinkTest(match.screen, match.confirm), stripe_rows)
         kept = materialize(_kept_lines(lines, shortlist, components))
+    discard(lines, shortlist, fetched)
     return _with_only(kept, docs, doc_id, text, removed)
 
 
@@ -184,13 +187,14 @@ def _shortlist(lines: DataFrame, match: LineMatch, stripe_rows: int) -> DataFram
 
 
 def _with_texts(shortlist: DataFrame, documents: DataFrame) -> DataFrame:
-    """The listed lines with their text as `line`. A document is split once, however many of its lines are wanted."""
+    """Each listed line once, even if its row repeats, with its text as `line`. A document is split just once."""
     wanted = shortlist.groupBy("first.document").agg(
         F.collect_list(F.struct("first.line_no", "vertex", "buckets", *WORDS)).alias("wanted")
     )
     split = documents.join(wanted, "document").select("wanted", computed_once(_lines_of("text")).alias("lines"))
-    fetched = F.transform("wanted", lambda entry: entry.withField("line", F.get("lines", entry["line_no"])))
-    return split.select(F.inline(fetched)).drop("line_no").withColumn("line", F.make_valid_utf8("line"))
+    found = F.transform("wanted", lambda entry: entry.withField("line", F.get("lines", entry["line_no"])))
+    once = split.select(F.inline(found)).drop("line_no").dropDuplicates(["vertex"])
+    return once.withColumn("line", F.make_valid_utf8("line"))
 
 
 def _kept_lines(lines: DataFrame, shortlist: DataFrame, components: DataFrame) -> DataFrame:
@@ -199,12 +203,11 @@ def _kept_lines(lines: DataFrame, shortlist: DataFrame, components: DataFrame) -
         "first", F.coalesce("component", "vertex").alias("component")
     )
     firsts_of_groups = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    roles = {"distinct": lines, "listed": shortlist, "leading": firsts_of_groups}
+    places = union_by_name(labelled(rows.select("first.*"), role=role) for role, rows in roles.items())
+    distinct, listed, leading = (F.collect_list(F.when(F.col("role") == role, F.col("line_no"))) for role in roles)
     # A listed line loses its place, and wins it back by being the first of its group.
-    votes = [(lines, "distinct"), (shortlist, "listed"), (firsts_of_groups, "leading")]
-    places = [rows.select("first.*", F.lit(kind).alias("kind")) for rows, kind in votes]
-    distinct, listed, leading = (F.collect_list(F.when(F.col("kind") == kind, F.col("line_no"))) for _, kind in votes)
-    line_numbers = F.concat(F.array_except(distinct, listed), leading).alias("line_numbers")
-    return places[0].union(places[1]).union(places[2]).groupBy("document").agg(line_numbers)
+    return places.groupBy("document").agg(F.concat(F.array_except(distinct, listed), leading).alias("line_numbers"))
 
 
 def _with_only(kept: DataFrame, docs: DataFrame, doc_id: str, text: str, removed: str) -> DataFrame:
