@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.sequences import with_max_before, with_totals_before
-from tarnhouse.storage.scratch import discard, materialize
+from tarnhouse.storage.scratch import materialize
 
 SOURCE_FILE = "_source_file"
 
+# The part of a file that one task reads, and the order of the lines in it.
+_BLOCK = (SOURCE_FILE, "block")
+_PLACE = ("place", "piece")
+
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 # A quote opens a value only at the start of a field. Elsewhere it is an ordinary character.
 _FIELD = rf'(?:{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+)?+'
@@ -59,38 +62,74 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
 
 
 def assembled_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The text of each `record` after the header, with its SOURCE_FILE.
+    """The text of each `record` after the header, with its SOURCE_FILE. The text is shuffled once, block by block."""
+    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy(*_PLACE), Window.partitionBy(SOURCE_FILE).orderBy("block")
+    lines = _lines(spark, paths)
+    fragments = materialize(
+        lines.join(_states_on_entry(lines, in_block, in_file), list(_BLOCK))
+        .withColumn("after", _state_after(in_block, F.col("entry")))
+        .withColumn("before", F.coalesce(F.lag("after").over(in_block), "entry"))
+        .where((F.col("before") == 1) | ~F.col("text").isin("\n", "\r\n", "\r"))
+        .withColumn("number", F.sum(1 - F.col("before")).over(in_block))
+        .groupBy(*_BLOCK, "number")
+        .agg(_joined_text(*_PLACE), F.max_by("after", F.struct(*_PLACE)).alias("after"))
+        .withColumn("is_header", (F.col("block") == 0) & (F.col("number") == 1))
+    )
+    # Only a block's first and last fragment can be parts of a record that reaches into other blocks.
+    is_whole = (F.col("number") > 0) & (F.col("after") == 0)
+    straddling = (
+        fragments.where(~is_whole)
+        .withColumn("number", F.count_if(F.col("number") > 0).over(in_file.orderBy("block", "number")))
+        .groupBy(SOURCE_FILE, "number")
+        .agg(_joined_text("block"), F.bool_or("is_header").alias("is_header"))
+    )
+    records = fragments.where(is_whole).select(*straddling.columns).union(straddling).where("NOT is_header")
+    return records.select(SOURCE_FILE, F.rtrim("text", F.lit("\r\n")).alias("record"))
 
-    Each line is tried both as the start of a record and as the continuation of a quoted value. If it ends alike both
-    ways it settles the state; otherwise it keeps or flips it. Running sums along the file then give every line's state.
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line's `text` with its ending. `opens` and `stays_open` are 1 if it ends within quotes when it starts a
+    record, and when it continues a quoted value.
     """
-    line, file, order = F.col("line"), [SOURCE_FILE], ["block", "place", "piece"]
     pieces = F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
-    opens, stays_open = _ends_in_quotes(line), _ends_in_quotes(F.concat(F.lit('"'), line))
-    lines = materialize(
+    beginnings = {"opens": F.col("text"), "stays_open": F.concat(F.lit('"'), "text")}
+    return (
         spark.read.text(list(paths), lineSep="\n")
         .selectExpr("value", f"_metadata.file_path AS {SOURCE_FILE}", "_metadata.file_block_start AS block")
         .withColumn("place", F.monotonically_increasing_id())
-        .select(*file, "block", "place", F.posexplode(pieces).alias("piece", "line"))
-        .withColumns({"opens": opens.cast("int"), "stays_open": stays_open.cast("int")})
-    )
-    flipped = with_totals_before(lines, file, order, flips=F.expr("int(opens > stays_open)"))
-    settling = F.expr("if(opens = stays_open, struct(block, place, piece, opens + flips AS state), NULL)")
-    is_start = F.expr("int((coalesce(settled.state, 0) + flips) % 2 = 0)")
-    settled = with_max_before(flipped, file, order, settling, "settled")
-    placed = settled.select(*file, *order, line, is_start.alias("new"))
-    numbered = with_totals_before(
-        placed.where((F.col("new") == 0) | ~line.isin("\n", "\r\n", "\r")), file, order, earlier=F.col("new")
+        .select(*_BLOCK, "place", F.posexplode(pieces).alias("piece", "text"))
+        .withColumns({name: _ends_in_quotes(text).cast("int") for name, text in beginnings.items()})
     )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, line)))["line"], "")
-    records = materialize(
-        numbered.where("earlier + new > 1")
-        .groupBy(*file, F.col("earlier") + F.col("new"))
-        .agg(F.regexp_replace(text, r"(?:\r\n?|\n)\z", "").alias("record"))
-        .select(*file, "record")
+
+
+def _state_after(order: WindowSpec, entry: Column) -> Column:
+    """1 if the rows up to this one end within quotes, given the state before the first.
+
+    A row that ends alike from both states settles the state. Any other keeps it or flips it.
+    """
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    flips = F.count_if(opens > stays_open).over(order)
+    settled = F.last(F.when(opens == stays_open, opens + flips), ignorenulls=True).over(order)
+    return (F.coalesce(settled, entry) + flips) % 2
+
+
+def _states_on_entry(lines: DataFrame, in_block: WindowSpec, in_file: WindowSpec) -> DataFrame:
+    """The state at each block's `entry`. A whole block acts on the state just as a line does."""
+    matters = (F.col("opens") == 1) | (F.col("stays_open") == 0)
+    places = (F.when(matters, F.col(name)).alias(name) for name in _PLACE)
+    outcomes = {name: _state_after(in_block, F.lit(state)) for state, name in enumerate(("opens", "stays_open"))}
+    return (
+        lines.select(*_BLOCK, *places, *outcomes)
+        .distinct()
+        .withColumns(outcomes)
+        .groupBy(*_BLOCK)
+        .agg(*(F.max_by(name, F.struct(*_PLACE)).alias(name) for name in outcomes))
+        .select(*_BLOCK, F.lag(_state_after(in_file, F.lit(0)), 1, 0).over(in_file).alias("entry"))
     )
-    discard(lines)
-    return records
+
+
+def _joined_text(*order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "").alias("text")
 
 
 def _ends_in_quotes(text: Column) -> Column:

@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
-from tarnhouse.operators.skew import MIN_BYTES_SETTING
 from tarnhouse.session import local_frame
 from tarnhouse.sources.csv import CsvReader, infer_types, write_csv
 from tests.support import bag
@@ -20,7 +19,6 @@ def splitting(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set(MIN_BYTES_SETTING, 0)
     return session
 
 
@@ -31,7 +29,7 @@ def session(request):
 
 def test_awkward_text_survives_a_round_trip(session, tmp_path):
     texts = ['a "b", c', "back\\", '\\"', " padded\t", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "größe 😀", None]
-    rows = [(text, number) for number, text in enumerate([*texts, "text", "long " * 50_000])]
+    rows = [(text, number) for number, text in enumerate([*texts, "text", "long " * 50_000, "many\n" * 20_000])]
     write_csv(local_frame(session, rows, "text string, number int"), str(tmp_path / "export"))
     assert bag(CsvReader().read_inferred(session, str(tmp_path / "export"))) == bag(rows)
 
