@@ -1,6 +1,6 @@
 """Edit similarity of two strings."""
 
-from os.path import commonprefix
+from bisect import bisect_left
 
 _ANCHOR_CHARS = 16
 _ANCHOR_TRIES = 4
@@ -10,7 +10,7 @@ _PIECE_CHARS = 256
 def edit_distance(first: str, second: str) -> int:
     """The Levenshtein distance, a column of its table at a time (Myers, "A Fast Bit-Vector Algorithm", 1999)."""
     for _ in range(2):
-        shared = len(commonprefix([first, second]))
+        shared = _shared_start(first, second)
         first, second = first[shared:][::-1], second[shared:][::-1]
     places: dict[str, int] = {}
     for place, character in enumerate(first):
@@ -37,6 +37,10 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
     return edit_distance(first, second) <= allowed
 
 
+def _shared_start(first: str, second: str) -> int:
+    return bisect_left(range(len(first)), True, key=lambda place: not second.startswith(first[: place + 1]))
+
+
 def _distance_at_most(first: str, second: str) -> int:
     """The cost of an alignment through passages that both have near their middle; about linear for near copies."""
     if len(first) > _PIECE_CHARS:

@@ -21,7 +21,7 @@ from tarnhouse.llm.columns import bit_field, document_key
 from tarnhouse.llm.components import LinkTest, linked_components
 from tarnhouse.llm.edits import are_similar
 from tarnhouse.llm.text import code_points, decoded, map_texts, ranges, scrambled
-from tarnhouse.llm.voting import differing_bits, majority_bits
+from tarnhouse.llm.voting import Ballot, differing_bits
 from tarnhouse.operators.conform import labelled, union_by_name
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.sources.raw import read_table
@@ -84,7 +84,8 @@ class LineMatch:
 
 def normalised(line: str) -> str:
     """The form in which lines are compared: lower-cased, with single spaces between words and none around them."""
-    return " ".join(line.lower().split())
+    line = line.lower().strip()
+    return line if line.isprintable() and "  " not in line else " ".join(line.split())
 
 
 def line_prints(lines: pa.Array) -> pa.StructArray:
@@ -92,9 +93,12 @@ def line_prints(lines: pa.Array) -> pa.StructArray:
     texts = list(map(normalised, decoded(lines)))
     grams, counts = _distinct_grams(texts)
     columns = {"digest": np.array([xxh3_64_intdigest(text.encode()) for text in texts], np.uint64).view(np.int64)}
+    ballot = Ballot(counts)
+    # Scrambling leaves the zeros that fill the ballot up as they are.
+    hashes = ballot.laid_out(grams)
     for word in WORDS:
-        grams = scrambled(grams)
-        columns[word] = majority_bits(grams, counts)
+        hashes = scrambled(hashes)
+        columns[word] = ballot.majority(hashes)
     return pa.record_batch(columns).to_struct_array()
 
 
@@ -150,7 +154,7 @@ def _distinct_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     firsts = marks[np.r_[0, np.cumsum(stretches)]]
     counts = np.diff(np.searchsorted(keys, firsts))
-    return (keys - np.repeat(firsts[:-1], counts)).astype(np.uint64), counts
+    return keys - np.repeat(firsts[:-1], counts), counts
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:

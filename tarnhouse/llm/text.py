@@ -46,9 +46,12 @@ def map_texts(
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits mixed one to one, by the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -4,27 +4,49 @@ import numpy as np
 
 from tarnhouse.llm.text import ranges
 
-_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_MOST_A_BYTE_COUNTS = 255
+_LOWEST_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
+_LOWER_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
+# A nibble can count so many votes, and a byte so many such counts.
+_VOTES_PER_NIBBLE, _NIBBLES_PER_BYTE = 15, 17
+
+
+class Ballot:
+    """Counts the bits in runs of `counts[i]` hashes, sixteen at once, each in a nibble and then a byte of its own."""
+
+    def __init__(self, counts: np.ndarray):
+        self._counts = counts
+        self._groups = np.maximum(-(-counts // _VOTES_PER_NIBBLE), 1)
+        self._pieces = -(-self._groups // _NIBBLES_PER_BYTE)
+        self._first_groups = np.cumsum(self._groups) - self._groups
+        places = ranges(np.zeros_like(counts), self._pieces)
+        self._piece_starts = np.repeat(self._first_groups, self._pieces) + _NIBBLES_PER_BYTE * places
+        self._is_further_piece = places > 0
+
+    def laid_out(self, hashes: np.ndarray) -> np.ndarray:
+        """The hashes in columns that a nibble can count, each from one run and filled up with zeros."""
+        padded = np.zeros(self._groups.sum() * _VOTES_PER_NIBBLE, hashes.dtype)
+        padded[ranges(self._first_groups * _VOTES_PER_NIBBLE, self._counts)] = hashes
+        return padded.reshape(-1, _VOTES_PER_NIBBLE).T.astype(np.uint64, order="C")
+
+    def majority(self, columns: np.ndarray) -> np.ndarray:
+        """One signed 64-bit word for each run, with the bits that are set in over half of its hashes."""
+        nibbles = np.stack([((columns >> shift) & _LOWEST_BIT_OF_EACH_NIBBLE).sum(axis=0) for shift in range(4)])
+        lanes = np.concatenate([nibbles, nibbles >> 4]) & _LOWER_NIBBLES
+        by_piece = np.add.reduceat(lanes, self._piece_starts, axis=1).T.astype("<u8", order="C").view(np.uint8)
+
+        # Most runs are a single piece, so only the further pieces of the others are added up.
+        totals, is_long = by_piece[~self._is_further_piece].astype(np.int32), self._pieces > 1
+        running = np.cumsum(by_piece[self._is_further_piece], axis=0, dtype=np.int32)
+        totals[is_long] += np.diff(running[np.cumsum(self._pieces[is_long] - 1) - 1], axis=0, prepend=np.int32(0))
+
+        by_shift = (totals > (self._counts[:, None] // 2).astype(np.int32)).view("<i8")
+        return np.bitwise_or.reduce(by_shift << np.arange(8), axis=1)
 
 
 def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One signed 64-bit word for each run of `counts[i]` hashes, with the bits that are set in over half of them.
-
-    Eight bits are counted at once, each in a byte of its own, over pieces too short to overflow it.
-    """
-    pieces = -(-counts // _MOST_A_BYTE_COUNTS)
-    places = ranges(np.zeros_like(pieces), pieces)
-    starts = np.repeat(np.cumsum(counts) - counts, pieces) + _MOST_A_BYTE_COUNTS * places
-    lanes = [np.add.reduceat((hashes >> shift) & _LOWEST_BIT_OF_EACH_BYTE, starts) for shift in range(8)]
-    by_piece = np.stack(lanes, axis=1).astype("<u8", copy=False).view(np.uint8)
-
-    voted = counts > 0
-    totals = np.add.reduceat(by_piece.astype(np.int32), (np.cumsum(pieces) - pieces)[voted])
-    by_shift_and_byte = (totals > (counts[voted, None] // 2).astype(np.int32)).reshape(-1, 8, 8)
-    words = np.zeros(len(counts), np.int64)
-    words[voted] = np.packbits(by_shift_and_byte.transpose(0, 2, 1), bitorder="little").view("<i8")
-    return words
+    """One signed 64-bit word for each run of `counts[i]` hashes, with the bits that are set in over half of them."""
+    ballot = Ballot(counts)
+    return ballot.majority(ballot.laid_out(hashes))
 
 
 def differing_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
