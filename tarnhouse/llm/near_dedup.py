@@ -51,7 +51,7 @@ def near_duplicate_groups(
     so a group has a null `component_id` only if it has no other id.
     """
     groups = _groups(docs, shingle_words, max_distance, doc_id, text, stripe_rows)
-    smallest = groups.groupBy("component").agg(F.min("document.id").alias("component_id"))
+    smallest = materialize(groups.groupBy("component").agg(F.min("document.id").alias("component_id")))
     named = skew_join(groups, smallest, ["component"], spread_by=["document"])
     return named.select(F.col("document.id").alias(doc_id), "fingerprint", "component_id")
 
