@@ -28,6 +28,9 @@ _LOG_SCHEMA = (
     "layer_name string, table_name string, rows_before bigint, rows_affected bigint, "
     "rows_after bigint, customers_left bigint"
 )
+
+_KEY_COLUMNS = ("customer_key", "customer_ref")
+_PAYLOAD_COLUMNS = ("payload", "value")
 # The fields of a sales payload before the customer key, and that key.
 _UP_TO_CUSTOMER = rf"\A((?:[^,]*,){{{SALES_FIELDS.index('customer_key')}}})([^,]*)"
 
@@ -89,15 +92,16 @@ def query_erasure(spark: SparkSession, folder: str) -> DataFrame:
 
 def _key_column(columns: list[str]) -> str | None:
     """The customer key, however an export spells it; or, in a table of messages or broker records, their payload."""
-    holders = ("payload", "value") if "topic" in columns else ("customer_key", "customer_ref")
-    return next((name for name in columns if snake_case(name) in holders), None)
+    by_spelling = {snake_case(name): name for name in columns}
+    holders = [*_KEY_COLUMNS, *(_PAYLOAD_COLUMNS if "topic" in columns else ())]
+    return next((by_spelling[name] for name in holders if name in by_spelling), None)
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
     """The rows with `_key`: the customer's number in plain digits, or the key's text if it is no number."""
     name = _key_column(rows.columns)
     key, kind = F.col(quoted(name)), dict(rows.dtypes)[name]
-    if "topic" in rows.columns:
+    if name in _PAYLOAD_COLUMNS:
         key, kind = F.nullif(F.regexp_extract(key.cast("string"), _UP_TO_CUSTOMER, 2), F.lit("")), "string"
     return rows.withColumn("_key", F.coalesce(converted(key, kind, "bigint").cast("string"), key.cast("string")))
 
@@ -114,7 +118,7 @@ def _detached(rows: DataFrame, erased: DataFrame) -> DataFrame:
 
     def cleaned(name: str) -> Column:
         value, blank = F.col(quoted(name)), F.lit(None)
-        if "topic" in rows.columns:
+        if name in _PAYLOAD_COLUMNS:
             blank = F.regexp_replace(value.cast("string"), _UP_TO_CUSTOMER, "$1").cast(rows.schema[name].dataType)
         return F.when(F.col("_erased"), blank).otherwise(value)
 

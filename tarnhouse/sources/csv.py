@@ -16,15 +16,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tarnhouse.functions.names import quoted, snake_case
 from tarnhouse.operators.conform import require_columns, union_by_name
 from tarnhouse.session import in_parallel, local_frame
-from tarnhouse.sources.csv_records import SOURCE_FILE, CsvFile, assembled_records, inspect_files
+from tarnhouse.sources.csv_records import SOURCE_FILE, CsvFile, assembled_records, has_value_beyond, inspect_files
 
 RAW_RECORD = "raw_record"
 
 # The types that can be inferred, in order of preference, each with the bit that says a value fits it.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
 
-_OPTIONS = {"escape": '"', "dateFormat": "yyyy-MM-dd", "columnNameOfCorruptRecord": "_raw_record"}
-_SURPLUS = "_surplus"
+# Holds the text of a record that doesn't fit the schema.
+_UNFIT = StructField("_raw_record", StringType())
+_OPTIONS = {"escape": '"', "dateFormat": "yyyy-MM-dd", "columnNameOfCorruptRecord": _UNFIT.name}
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,12 @@ class CsvReader:
 
         def read(group: _FileGroup) -> DataFrame:
             header = group.header().schema
-            rows = group.parsed(StructType([*header, StructField(_SURPLUS, StringType())]), "PERMISSIVE")
-            complaint = F.concat(SOURCE_FILE, F.lit(" has a record with more fields than its header"))
-            fitting = rows.where(F.assert_true(F.col(_SURPLUS).isNull(), complaint).isNull())
-            return fitting.select(*map(quoted, header.names))
+            rows = group.parsed(StructType([*header, _UNFIT]), "PERMISSIVE")
+            # The message quotes all fields, so all are parsed and the check is the same whichever columns are used.
+            fields = F.concat_ws(",", *map(quoted, header.names))
+            complaint = F.raise_error(F.format_string("%s has more fields than its header at %s", SOURCE_FILE, fields))
+            checked = rows.where(F.when(has_value_beyond(F.col(_UNFIT.name), len(header)), complaint).isNull())
+            return checked.select(*map(quoted, header.names))
 
         groups = _FileGroup.of(spark, inspect_files(spark, [path]))
         if not groups:
@@ -81,7 +84,7 @@ class CsvReader:
         self, spark: SparkSession, inspected: Sequence[CsvFile], schema: StructType, keep_malformed: bool = False
     ) -> DataFrame:
         """Like `read_declared` for any number of files, each row with the URI of its own in SOURCE_FILE."""
-        flag = [StructField(_OPTIONS["columnNameOfCorruptRecord"], StringType())] if keep_malformed else []
+        flag = [_UNFIT] if keep_malformed else []
         wanted = StructType([*schema, *flag, StructField(SOURCE_FILE, StringType())])
 
         def read(group: _FileGroup) -> DataFrame:
@@ -92,7 +95,7 @@ class CsvReader:
             return rows.select(*map(quoted, wanted.names))
 
         parts = in_parallel(spark, read, _FileGroup.of(spark, inspected)) or [local_frame(spark, [], wanted)]
-        return union_by_name(parts).withColumnRenamed(_OPTIONS["columnNameOfCorruptRecord"], RAW_RECORD)
+        return union_by_name(parts).withColumnRenamed(_UNFIT.name, RAW_RECORD)
 
 
 @dataclass(frozen=True)

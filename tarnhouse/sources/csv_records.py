@@ -47,6 +47,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def has_value_beyond(record: Column, fields: int) -> Column:
+    """Whether a record holds anything but commas after so many fields."""
+    return record.rlike(rf"\A(?:{_FIELD},){{{fields}}},*+[^,]")
+
+
 def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     """The files at the paths, from one scan over all of them."""
     if not paths:

@@ -9,6 +9,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,9 +139,15 @@ class Layer:
         self.name = name
         self.formats = lake.formats
         self.folder = f"{lake.root}/{name.lower()}"
-        self.database = f"{lake.namespace}_{name.lower()}"
+        self._lake = lake
         self._state = StateFile(lake.spark, self.folder)
 
+    @cached_property
+    def database(self) -> str:
+        """The layer's database in the catalog: that of the lake's namespace if one is given, else the one last used."""
+        recorded = None if self._lake.has_given_namespace else self._state.load().get("database")
+        return recorded or f"{self._lake.namespace}_{self.name.lower()}"
+
     def current(self) -> Release:
         """The release that is published now."""
         return Release(self, self._state.load().get("tables", {}))
@@ -201,8 +208,7 @@ class Layer:
 
         No data is copied. A table without a catalog copy is registered with the files of its path copy.
         """
-        state = self._state.load()
-        self.database, entries = state.get("database", self.database), state.get("tables", {})
+        entries = self._state.load().get("tables", {})
         if entries:
             self.create_database()
         unmanaged = [table for table, entry in entries.items() if not _is_managed(entry)]
@@ -349,13 +355,15 @@ class Lake:
     """A lake root with its storage formats: what every layer job takes.
 
     The catalog databases are `<namespace>_bronze`, `_silver`, `_gold` and `_reports`. The namespace may start
-    with a catalog name. By default it is derived from the root, so that two lakes never share a table.
+    with a catalog name. By default it is the one last used, or else derived from the root, so that two lakes never
+    share a table.
     """
 
     def __init__(self, spark: SparkSession, root: str, formats: Formats = Formats(), namespace: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.formats = formats
+        self.has_given_namespace = bool(namespace)
         self.namespace = namespace or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         if formats.catalog == "iceberg" and "." not in self.namespace:
             self.namespace = f"{ICEBERG_CATALOG}.{self.namespace}"
