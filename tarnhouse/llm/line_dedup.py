@@ -43,8 +43,9 @@ class LineMatch:
     """Two different lines are linked if their fingerprints agree in one of the `blocks`, differ in at most `max_bits`
     bits, and the lines have an edit similarity of at least `min_similarity`.
 
-    More blocks find more heavily changed lines. Fewer are wider, so that fewer unrelated lines meet: a bucket holds
-    roughly one in 2 ** (160 / blocks) of all distinct lines.
+    More blocks find more heavily changed lines. Fewer are wider, so that fewer unrelated lines meet: in prose, one pair
+    in three million agrees in one of 8 blocks, and one in four billion in one of 5. So 8 suit up to about a billion
+    distinct lines, and 5 a thousand times as many.
     """
 
     blocks: int = 8
