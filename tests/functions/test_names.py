@@ -1,6 +1,6 @@
 import pytest
 
-from tarnhouse.functions.names import identifier, quoted, snake_case
+from tarnhouse.functions.names import free_name, identifier, quoted, snake_case
 
 
 @pytest.mark.parametrize("name", ["ProductSKU", "Product SKU", "productSku", "PRODUCT_SKU", " product-sku "])
@@ -12,6 +12,10 @@ def test_an_identifier_keeps_the_words_of_a_file_name():
     assert identifier("Sales Data 2020") == "sales_data_2020"
 
 
+def test_a_free_name_clashes_with_no_column_in_any_case():
+    assert [free_name(["Key", "key_"], wanted) for wanted in ("key", "other")] == ["key__", "other"]
+
+
 def test_a_quoted_name_is_taken_literally(spark):
     name = "a.b `c`"
     assert spark.range(1).toDF(name).selectExpr(quoted(name)).columns == [name]

@@ -3,7 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.sequences import with_max_before, with_next, with_preceding, with_previous, with_totals_before
+from tarnhouse.operators.sequences import (
+    with_max_before,
+    with_maxima_before,
+    with_next,
+    with_preceding,
+    with_previous,
+    with_totals_before,
+)
 from tarnhouse.session import local_frame
 
 
@@ -33,6 +40,14 @@ def test_totals_before(any_size, keys):
     assert found(totals) == {place: sum(filter(None, values)) for place, values in values_before(bool(keys)).items()}
 
 
+def test_several_maxima_along_one_global_order(uncoalesced):
+    maxima = with_maxima_before(frame(uncoalesced), [], ["place"], most=F.col("value"), negated=-F.col("value"))
+    known = {place: [value for value in values if value is not None] for place, values in values_before(False).items()}
+    assert found(maxima.withColumn("found", F.array("most", -F.col("negated")))) == {
+        place: [max(values, default=None), min(values, default=None)] for place, values in known.items()
+    }
+
+
 def test_max_before(any_size):
     greatest = with_max_before(frame(any_size), ["key"], ["place"], F.col("value"), "found")
     assert found(greatest) == {

@@ -75,6 +75,13 @@ def test_compaction_merges_small_files_and_leaves_compact_topics_alone(scattered
     assert scattered.compact() == 0
 
 
+def test_a_ledger_that_numbers_its_own_batches_compacts_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tarnhouse.storage.ledger.COMPACT_EVERY", 3)
+    ledger = Ledger(spark, str(tmp_path))
+    assert [ledger.append(spark.range(count)).count() for count in (1, 2, 3)] == [1, 2, 3]
+    assert list(map(len, ledger.file_sizes().values())) == [1]
+
+
 def test_compaction_aims_at_the_target_size(scattered):
     rows, largest = bag(scattered.read()), max(map(max, scattered.file_sizes().values()))
     scattered.compact(target_bytes=3 * largest)

@@ -4,7 +4,7 @@ import pytest
 
 from tarnhouse.session import in_parallel
 from tarnhouse.storage import files
-from tarnhouse.storage.scratch import materialize, scratch_scope, shared_folder
+from tarnhouse.storage.scratch import materialize, scratch_scope, shared_folder, short_lived_shuffles
 
 
 def cluster_session(settings):
@@ -25,3 +25,12 @@ def test_a_scope_removes_its_own_folders_and_no_others(spark):
         assert all(files.exists(spark, path) for path in paths)
     assert not any(files.exists(spark, path) for path in paths)
     assert outside.count() == 3
+
+
+def test_the_cleanup_of_shuffles_lasts_until_the_outermost_block_ends(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with short_lived_shuffles(session):
+        with short_lived_shuffles(session):
+            stored = materialize(session.range(9).repartition(3))
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting) == "false" and stored.count() == 9
