@@ -159,7 +159,7 @@ def test_and_a_chain_through_many_blocks_with_edges_that_skip_members(in_blocks,
     skips = [(member, min(member + chance.randint(2, 9), 499)) for member in range(498)]
     found = graph.depths(frame(in_blocks, [*pairwise(range(500)), *skips]))
     assert bag(found) == bag((member, member) for member in range(500))
-    assert len(passes) <= 30
+    assert len(passes) <= 15
 
 
 def test_a_search_does_not_pair_the_ways_into_a_hub_with_those_out_of_it(spark, passes):
