@@ -7,15 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.names import quoted
+from tarnhouse.operators.compare import same_fingerprint
 from tarnhouse.operators.conform import labelled, union_by_name
 from tarnhouse.operators.profile import approximate_profile, column_profile, table_counts_sql, table_profile
+from tarnhouse.operators.skew import fits_broadcast
 from tarnhouse.plans import gold
 from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.silver import SILVER_RELATIONS, exported_sales
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.sources.raw import RAW_PREFIX, RAW_RELATIONS, RawTables
 from tarnhouse.storage.formats import PATH_ONLY
-from tarnhouse.storage.lake import Lake, Release
+from tarnhouse.storage.lake import Lake
 
 QUALITY_TABLE = "data_quality_metrics"
 PROFILE_TABLE = "column_profiles"
@@ -40,17 +42,36 @@ def with_quality_status(metrics: DataFrame) -> DataFrame:
 
 
 def run_quality(lake: Lake) -> DataFrame:
-    """Append exact row, duplicate, distinct and null counts of every table to the metrics; return this run's."""
+    """Append exact row, duplicate, distinct and null counts of every table to the metrics; return this run's.
 
-    def measure(stored: tuple[Release, str]) -> tuple:
-        release, table = stored
-        return release.layer.name, table, *table_profile(release.read(table)).first()
+    A large table whose fingerprint shows it to be an unchanged copy of a Bronze table gets that table's counts, so
+    its rows are scanned but not shuffled a second time.
+    """
+    tables, bronze = {(release.layer.name, table): release for release, table in lake.tables()}, lake.bronze.current()
+
+    def original_of(name: tuple[str, str]) -> tuple[str, str]:
+        sources = tables[name].sources(name[1])
+        if len(sources) == 1 and sources[0] in tables and sources[0][0] == lake.bronze.name:
+            if _is_large_copy(tables[name].read(name[1]), bronze.read(sources[0][1])):
+                return sources[0]
+        return name
+
+    def measure(name: tuple[str, str]) -> tuple:
+        return name, table_profile(tables[name].read(name[1])).first()
 
-    metrics = local_frame(lake.spark, in_parallel(lake.spark, measure, lake.tables()), _METRICS_SCHEMA)
+    originals = dict(zip(tables, in_parallel(lake.spark, original_of, tables), strict=True))
+    counts = dict(in_parallel(lake.spark, measure, dict.fromkeys(originals.values())))
+    metrics = local_frame(lake.spark, [(*name, *counts[originals[name]]) for name in tables], _METRICS_SCHEMA)
     rated = with_quality_status(metrics).withColumn("execution_ts", F.current_timestamp())
     return lake.operations(QUALITY_TABLE).append(rated)
 
 
+def _is_large_copy(rows: DataFrame, source: DataFrame) -> bool:
+    if fits_broadcast(rows) or [kind for _, kind in rows.dtypes] != [kind for _, kind in source.dtypes]:
+        return False
+    return same_fingerprint(rows, source.toDF(*rows.columns))
+
+
 def run_column_profile(lake: Lake, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Append the exact column profile of `tables`, by default all of Bronze, to the profiles; return this run's."""
     if tables is None:
