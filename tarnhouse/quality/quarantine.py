@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.skew import skew_join
+from tarnhouse.operators.skew import fits_broadcast, skew_join
 from tarnhouse.plans.bronze import scratch_lake
 from tarnhouse.plans.silver import LINE_KEY, SALES_COLUMNS, SALES_CTE, refresh_silver
 from tarnhouse.quality.keys import SALES_FOREIGN_KEYS, key_usage
@@ -31,7 +31,8 @@ def checked_sales(silver: Tables) -> DataFrame:
     """Every order line with `reasons`: the rules that it breaks, joined by commas; empty if it passes.
 
     The lines are joined to the keys that the dimensions lack, not to the dimensions. Those are usually few
-    enough to be broadcast, so the lines aren't shuffled however large the dimensions grow.
+    enough to be broadcast, so the lines aren't shuffled however large the dimensions grow. If they are too
+    many, the result is stored, so that using it twice doesn't shuffle the lines twice.
     """
     lines = sales = silver.read("sales")
     orphans = materialize(key_usage({"sales": sales.select(*SALES_FOREIGN_KEYS)}, silver).where("is_orphan"))
@@ -39,7 +40,8 @@ def checked_sales(silver: Tables) -> DataFrame:
         of_column = orphans.where(F.col("column_name") == key).selectExpr(f"key AS {key}", f"true AS orphan_{key}")
         lines = skew_join(lines, of_column, [key], "left", LINE_KEY)
     broken = [F.when(F.expr(condition), rule) for rule, condition in SALES_RULES.items()]
-    return lines.select(*sales.columns, F.concat_ws(",", *broken).alias("reasons"))
+    checked = lines.select(*sales.columns, F.concat_ws(",", *broken).alias("reasons"))
+    return checked if fits_broadcast(orphans) else materialize(checked)
 
 
 def validate_sales(lake: Lake) -> Release:
