@@ -14,6 +14,7 @@ from tarnhouse.operations.restatements import refresh_gold_with_restatements
 from tarnhouse.plans.bronze import ingest_folder
 from tarnhouse.plans.daily import DAILY_CSV, RETRY_DELAY_SECONDS, run_daily
 from tarnhouse.plans.gold import refresh_gold
+from tarnhouse.plans.live import run_live
 from tarnhouse.plans.reports import REPORTS, refresh_reports
 from tarnhouse.plans.silver import refresh_silver
 from tarnhouse.plans.star import refresh_star
@@ -69,6 +70,15 @@ def stream(lake: Lake, table: str, source: str, progress: str | None, interval:
     job.start(rows, progress, interval).awaitTermination()
 
 
+def live(lake: Lake, source: str, progress: str | None, interval: str | None) -> None:
+    """Carry the feed, from a folder of Parquet files or from Kafka, through Bronze, Silver and Gold."""
+    if source.startswith(KAFKA_PREFIX):
+        feed = from_kafka_records(kafka_records(lake.spark, source.removeprefix(KAFKA_PREFIX)))
+    else:
+        feed = file_stream(lake.spark, source, FEED_SCHEMA)
+    run_live(lake, feed, progress, interval)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tarnhouse", description=__doc__)
     parser.add_argument("--lake", required=True, help="root folder of the lake")
@@ -124,7 +134,8 @@ def _parser() -> ArgumentParser:
 
     streaming = command("stream", stream)
     streaming.add_argument("table", choices=LIVE_TABLES)
-    streaming.add_argument("source", help=f"a folder, or {KAFKA_PREFIX}host:port")
-    streaming.add_argument("--progress", help="folder for the stream's progress; by default beside the table")
-    streaming.add_argument("--interval", help="such as '5 minutes'; without it the job ends once it has caught up")
+    for follower in (streaming, command("live", live)):
+        follower.add_argument("source", help=f"a folder, or {KAFKA_PREFIX}host:port")
+        follower.add_argument("--progress", help="folder for the stream's progress; by default beside its tables")
+        follower.add_argument("--interval", help="such as '5 minutes'; without it the job ends once it has caught up")
     return parser

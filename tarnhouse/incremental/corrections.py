@@ -73,10 +73,14 @@ class CorrectedSales:
 
 
 def corrected_silver(lake: Lake) -> Release:
-    """Silver as Gold and the reports read it: its sales with the merged corrections, which outlast any refresh."""
+    """Silver as Gold and the reports read it: its sales with the merged corrections, which outlast any refresh.
+
+    Sales that the live run has taken over hold these corrections already.
+    """
     corrections = CorrectedSales(lake.spark, f"{lake.root}/{CORRECTED_SALES}")
     silver = lake.silver.current()
-    return silver.amended(sales=corrections.applied_to) if corrections.exists() else silver
+    is_outdated = corrections.exists() and not silver.is_streamed("sales")
+    return silver.amended(sales=corrections.applied_to) if is_outdated else silver
 
 
 def query_merged_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,7 +138,8 @@ def _erase_from_layer(layer: Layer, affected: dict[str, bool], erased: DataFrame
             return skew_join(_keyed(release.read(table)), erased, ["_key"], "left_anti").drop("_key")
         return _detached(release.read(table), erased)
 
-    if tables := [table for table in affected if affected[table] or is_emptied]:
+    # A table that a stream keeps has been rewritten with the stream's other tables.
+    if tables := [table for table in affected if (affected[table] or is_emptied) and not release.is_streamed(table)]:
         layer.publish({table: Build(cleaned(table), release.sources(table)) for table in tables})
     layer.clear_standby(affected)
 

@@ -75,14 +75,23 @@ def product_figures(totals: DataFrame, product: DataFrame) -> DataFrame:
 
 def territory_figures(sales: DataFrame, product: DataFrame, territory: DataFrame) -> DataFrame:
     """The territory metrics with exact revenue. Figures of separate sets of lines can be added up."""
+    return regional_figures(sales_totals(sales, "territory_key"), product, territory)
+
+
+def regional_figures(totals: DataFrame, product: DataFrame, territory: DataFrame) -> DataFrame:
+    """The territory metrics from totals per product_key and territory_key."""
     sums = {"revenue": "regional_revenue", "units": "regional_units_sold", "orders": "order_count"}
-    by_key = _summed(priced(sales_totals(sales, "territory_key"), product), ["territory_key"], sums)
+    by_key = _summed(priced(totals, product), ["territory_key"], sums)
     return add_up(by_key.join(territory_lookup(territory), "territory_key").drop("territory_key"), TERRITORY_NAMES)
 
 
 def monthly_figures(sales: DataFrame, product: DataFrame) -> DataFrame:
     """The monthly metrics with exact revenue. Figures of separate sets of lines can be added up."""
-    totals = sales_totals(sales, month_start("order_date").alias("month"))
+    return calendar_figures(sales_totals(sales, month_start("order_date").alias("month")), product)
+
+
+def calendar_figures(totals: DataFrame, product: DataFrame) -> DataFrame:
+    """The monthly metrics from totals per product_key and `month`."""
     sums = {"revenue": "monthly_revenue", "orders": "monthly_orders"}
     return _summed(priced(totals, product), ["month"], sums).select(
         F.year("month").alias("calendar_year"), month_name("month").alias("month_name"), *sums.values()
@@ -112,10 +121,14 @@ def returns_totals(returns: DataFrame) -> DataFrame:
     )
 
 
+def returns_figures(totals: DataFrame, product: DataFrame) -> DataFrame:
+    """The returns metrics from `returns_totals` or running totals of the same form."""
+    return add_up(with_product(totals, product).select(*MODEL_NAMES, "units_returned", "return_count"), MODEL_NAMES)
+
+
 def returns_performance(silver: Tables) -> DataFrame:
     """Returned units and the number of returns per category and model."""
-    by_product = with_product(returns_totals(silver.read("returns")), silver.read("product"))
-    return add_up(by_product.select(*MODEL_NAMES, "units_returned", "return_count"), MODEL_NAMES)
+    return returns_figures(returns_totals(silver.read("returns")), silver.read("product"))
 
 
 RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
@@ -239,14 +252,17 @@ def _stacked_columns(table: str) -> list[str]:
     return [f"'{table}' AS table_name", *(f"CAST({column} AS {kind}) AS {name}" for column, (name, kind) in roles)]
 
 
-ENRICHED_CTE = f"""{SALES_CTE}, {PRODUCT_CTE},
+_ENRICHED = """
 enriched AS (
     SELECT sales.*, product_sku, product_price AS unit_price, model_name AS product_name, product_category,
         product_subcategory, product_cost, order_quantity::DECIMAL(20, 0) * product_price AS revenue
     FROM sales JOIN product USING (product_key)
 )"""
 
-GOLD_CTE = f"""{ENRICHED_CTE},
+ENRICHED_CTE = f"{SALES_CTE}, {PRODUCT_CTE}, {_ENRICHED}"
+
+# The four tables over any relations `sales`, `product` and `silver_returns`.
+METRICS_CTE = f"""{_ENRICHED},
 product_performance AS (
     SELECT product_key, product_name, product_category, sum(revenue)::DOUBLE AS total_revenue,
         sum(order_quantity)::BIGINT AS units_sold, count(order_number) AS total_orders
@@ -265,9 +281,11 @@ monthly_finance_performance AS (
 returns_performance AS (
     SELECT product_category, model_name AS product_name, sum(return_quantity)::BIGINT AS units_returned,
         count(return_quantity) AS return_count
-    FROM raw_returns JOIN product USING (product_key) GROUP BY ALL
+    FROM silver_returns JOIN product USING (product_key) GROUP BY ALL
 )"""
 
+GOLD_CTE = f"{SALES_CTE}, {PRODUCT_CTE}, silver_returns AS (SELECT * FROM raw_returns), {METRICS_CTE}"
+
 SALES_ENRICHED_SQL = f"WITH {ENRICHED_CTE} SELECT * EXCLUDE (product_subcategory, product_cost, revenue) FROM enriched"
 
 PRODUCT_PERFORMANCE_SQL = f"WITH {GOLD_CTE} SELECT * FROM product_performance"
@@ -279,9 +297,9 @@ WITH {GOLD_CTE} SELECT * FROM monthly_finance_performance ORDER BY calendar_year
 
 RETURNS_PERFORMANCE_SQL = f"WITH {GOLD_CTE} SELECT * FROM returns_performance"
 
-STACKED_GOLD_SQL = f"WITH {GOLD_CTE} " + " UNION ALL ".join(
-    f"SELECT {', '.join(_stacked_columns(table))} FROM {table}" for table in RECIPES
-)
+STACKED_METRICS = " UNION ALL ".join(f"SELECT {', '.join(_stacked_columns(table))} FROM {table}" for table in RECIPES)
+
+STACKED_GOLD_SQL = f"WITH {GOLD_CTE} {STACKED_METRICS}"
 
 GOLD_TOTALS_SQL = f"""
 SELECT table_name, unnest(['path', 'catalog']) AS storage, count(counted) AS row_count,

@@ -12,6 +12,7 @@ from tarnhouse.incremental.sales import SalesHistory, running_monthly_figures
 from tarnhouse.lineage.registry import EdgeRegistry
 from tarnhouse.operations.retention import archive_feed
 from tarnhouse.operators.conform import standardize_names
+from tarnhouse.plans.live import LIVE_RUN
 from tarnhouse.plans.silver import EXPORT_SCHEMA
 from tarnhouse.sources.feed import FEED_SCHEMA
 from tarnhouse.storage import files
@@ -31,6 +32,8 @@ def merge_corrections(lake: Lake, messages: DataFrame) -> DataFrame:
 
     From now on the Gold job and the reports read Silver with these corrections.
     """
+    if lake.silver.current().is_streamed("sales"):
+        raise ValueError("the live run keeps Silver's sales, so corrections must come through its feed")
     sales = CorrectedSales(lake.spark, f"{lake.root}/{CORRECTED_SALES}", _file_format(lake))
     if not sales.exists():
         sales.create(lake.silver.read("sales"))
@@ -119,9 +122,11 @@ def live_job(lake: Lake, name: str) -> StreamJob:
 
 def archive_bronze_feed(lake: Lake, cutoff: datetime) -> None:
     """Move the old rows of the streamed feed to the lake's archive, in each of its formats."""
-    for copy in BronzeFeed(lake.spark, f"{lake.root}/live/bronze_feed", lake.formats).copies:
-        archive = Ledger(lake.spark, f"{lake.root}/archive/bronze_feed/{copy.file_format}", copy.file_format, "topic")
-        archive_feed(copy, archive, cutoff)
+    for job in ("bronze_feed", LIVE_RUN):
+        for copy in BronzeFeed(lake.spark, f"{lake.root}/live/{job}", lake.formats).copies:
+            if copy.batches():
+                archive = Ledger(lake.spark, f"{lake.root}/archive/{job}/{copy.file_format}", copy.file_format, "topic")
+                archive_feed(copy, archive, cutoff)
 
 
 def kept_tables(lake: Lake) -> dict[str, Ledger | PartitionedTable]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import date_sql, read_date, read_whole_number, whole_number_sql
 from tarnhouse.functions.rows import computed_once
+from tarnhouse.operators.conform import union_by_name
 from tarnhouse.sources.raw import read_table
 from tarnhouse.storage.ledger import Ledger
 
@@ -47,6 +48,7 @@ _CARRIER_SCHEMA = "carrier struct<name variant, fee_cents variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _AMOUNT = r"[0-9]{1,10}(\.[0-9]{1,2})?"
+_COST_AND_PRICE = rf"\A{_AMOUNT},{_AMOUNT}\z"
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +62,12 @@ def store_once(ledger: Ledger, messages: DataFrame, batch: int | None = None) ->
     A redelivery carries the send time of the original, so only messages sent on the same days are searched. The
     ledger should be partitioned by SENT_DATE.
     """
-    dated = messages.withColumn(SENT_DATE, F.col("sent_ts").cast("date"))
-    return ledger.append_unseen(dated, batch, ["message_id"], SENT_DATE)
+    return ledger.append_unseen(with_sent_date(messages), batch, ["message_id"], SENT_DATE)
+
+
+def with_sent_date(messages: DataFrame) -> DataFrame:
+    """Add SENT_DATE, in which all deliveries of a message agree."""
+    return messages.withColumn(SENT_DATE, F.col("sent_ts").cast("date"))
 
 
 def parse_sales(messages: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def price_changes(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     return (
         messages.where((F.col("topic") == "prices") & F.col("product_key").isNotNull() & F.col("sent_ts").isNotNull())
-        .where(payload.isNull() | payload.rlike(rf"\A{_AMOUNT},{_AMOUNT}\z"))
+        .where(payload.isNull() | payload.rlike(_COST_AND_PRICE))
         .select(
             "message_id",
             "product_key",
@@ -153,6 +159,17 @@ def price_changes(messages: DataFrame) -> DataFrame:
     )
 
 
+def malformed_messages(messages: DataFrame) -> DataFrame:
+    """The sales, returns and prices messages whose payload can't be read, as they came and with the `reason`."""
+    prices = messages.where((F.col("topic") == "prices") & ~F.col("payload").rlike(_COST_AND_PRICE))
+    by_topic = (
+        parse_sales(messages).where("reason IS NOT NULL"),
+        parse_returns(messages).where("NOT well_formed").withColumn("reason", F.lit("json_object")),
+        prices.withColumn("reason", F.lit("cost_and_price")),
+    )
+    return union_by_name(rejected.select(*FEED_TYPES, "reason") for rejected in by_topic)
+
+
 def _json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 

@@ -1,5 +1,7 @@
 """Tables that SQL users reach by name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,12 +56,33 @@ class CatalogTable:
 
     def register(self, schema: StructType) -> None:
         """Make the name stand for the files that lie at the location already. No file is read or changed."""
-        if self.exists() and self.read().schema.simpleString() == schema.simpleString():
+        if self._kind() == "TABLE" and self.read().schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": self.location})
         else:
             self.drop()
             self.spark.catalog.createTable(self.name, self.location, self.table_format, schema)
 
+    def register_folders(self, schema: StructType, folders: Sequence[str]) -> None:
+        """Make the name a view of the files in some folders below the location. No file is changed."""
+        if folders:
+            below = ",".join(folder.removeprefix(f"{self.location}/") for folder in folders)
+            source = quoted(f"{self.location}/{{{below}}}")
+            query = f"SELECT {', '.join(map(quoted, schema.names))} FROM {self.table_format}.{source}"
+        else:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+            query = f"SELECT {', '.join(nulls)} WHERE false"
+        if self._kind() == "VIEW":
+            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
+        else:
+            self.drop()
+            self.spark.sql(f"CREATE VIEW {self.name} AS {query}")
+
     def drop(self) -> None:
         """Take the name out of the catalog, if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if kind := self._kind():
+            self.spark.sql(f"DROP {kind} {self.name}")
+
+    def _kind(self) -> str | None:
+        if not self.exists():
+            return None
+        return "VIEW" if self.spark.catalog.getTable(self.name).tableType == "VIEW" else "TABLE"

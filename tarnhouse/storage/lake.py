@@ -3,6 +3,8 @@
 Both copies of a table have a blue and a green folder. A job writes to the ones that readers aren't using, moves the
 catalog names over, and then saves one small file that makes the release count. A job that fails before that moves the
 names back and leaves the layer as it was. A table can be rebuilt from itself, and storage doesn't grow from run to run.
+
+A table can be handed over to a stream, which keeps its rows in buckets until the table is next published whole.
 """
 
 import hashlib
@@ -22,6 +24,7 @@ from tarnhouse.storage.catalog import CatalogTable
 from tarnhouse.storage.formats import ICEBERG_CATALOG, TRANSACTIONAL_FORMATS, Formats
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.state import StateFile
+from tarnhouse.storage.table import PartitionedTable
 
 OTHER_SLOT = {"blue": "green", "green": "blue", None: "blue"}
 
@@ -64,8 +67,11 @@ class Release:
     def read(self, table: str) -> DataFrame:
         """The table's path copy."""
         entry = self._entry(table)
-        schema = None if entry["format"] in TRANSACTIONAL_FORMATS else self.schema(table)
-        rows = self.layer.spark.read.load(self._location(table), entry["format"], schema)
+        if self.is_streamed(table):
+            rows = _streamed_copy(self.layer.spark, entry, entry["format"]).read()
+        else:
+            schema = None if entry["format"] in TRANSACTIONAL_FORMATS else self.schema(table)
+            rows = self.layer.spark.read.load(self._location(table), entry["format"], schema)
         return self._changes[table](rows) if table in self._changes else rows
 
     def read_catalog(self, table: str) -> DataFrame:
@@ -76,8 +82,11 @@ class Release:
 
     def read_as_stored(self, table: str) -> DataFrame:
         """The table's path copy with the columns that its files have, whatever was recorded about it."""
-        entry = self._entry(table)
-        return self.layer.spark.read.load(self._location(table), entry["format"])
+        spark, entry = self.layer.spark, self._entry(table)
+        if not self.is_streamed(table):
+            return spark.read.load(self._location(table), entry["format"])
+        folders = _streamed_copy(spark, entry, entry["format"]).folders()
+        return spark.read.load(folders, entry["format"]) if folders else self.read(table)
 
     def has_catalog_copy(self, table: str) -> bool:
         """Whether the table was published in a second format."""
@@ -87,6 +96,10 @@ class Release:
         """Whether the table's files lie outside the lake."""
         return "attached" in self._entry(table)
 
+    def is_streamed(self, table: str) -> bool:
+        """Whether a stream keeps the table, so that it changes without a new release."""
+        return "streamed" in self._entries.get(table, {})
+
     def copies(self) -> list[tuple[str, str, DataFrame]]:
         """Every stored copy as (table, 'path' or 'catalog', rows)."""
         by_path = [(table, "path", self.read(table)) for table in self.names()]
@@ -200,8 +213,23 @@ class Layer:
         """Empty the tables' idle folders, so that no row or table of the release before the current one is kept."""
         entries, tables = self._state.load().get("tables", {}), list(tables)
         self._settle(tables, entries)
-        idle = {table: entries[table] | {"slot": OTHER_SLOT[entries[table]["slot"]]} for table in tables}
-        in_parallel(self.spark, lambda table: self._empty(table, idle[table]), tables)
+        idle = [(table, entries[table] | {"slot": slot}) for table in tables for slot in _idle_slots(entries[table])]
+        in_parallel(self.spark, lambda standby: self._empty(*standby), idle)
+
+    def hand_over(self, folders: Mapping[str, str], source: tuple[str, str]) -> None:
+        """Let tables show the rows that a stream from `source` keeps at `<folder>/<format>`.
+
+        Path readers see each change as the stream stores it. The catalog names follow whenever this is called.
+        """
+        state = self._state.load()
+        entries = dict(state["tables"])
+        for table, folder in folders.items():
+            entry = {"streamed": folder, "format": self.formats.path, "catalog_format": self.formats.catalog}
+            schema = _streamed_copy(self.spark, entry, self.formats.path).read(partitions=()).schema
+            sources = sorted({*map(tuple, entries[table]["sources"]), source})
+            entries[table] = entries[table] | entry | {"schema": schema.jsonValue(), "sources": sources}
+        self._state.save(state, tables=entries)
+        self._settle(folders, entries)
 
     def register(self) -> dict[str, str]:
         """Make the current tables known to the session's catalog by their earlier names, and return those.
@@ -245,6 +273,8 @@ class Layer:
         """The second copy of the table that `entry` describes, whether or not the catalog names it yet."""
         if _is_managed(entry):
             return self.spark.table(self.catalog_name(table))
+        if "streamed" in entry:
+            return _streamed_copy(self.spark, entry, entry["catalog_format"]).read()
         return self.spark.read.load(*self._catalog_files(table, entry), StructType.fromJson(entry["schema"]))
 
     def create_database(self) -> None:
@@ -257,8 +287,6 @@ class Layer:
     def _stage(self, builds: Mapping[str, Build], current: Mapping[str, Entry]) -> dict[str, Entry]:
         """Write the tables to the folders that `current` doesn't use, and describe them."""
         written = {table: self._next_entry(build, current.get(table, {})) for table, build in builds.items()}
-        if self.formats.catalog:
-            self.create_database()
         in_parallel(self.spark, lambda table: self._write(table, written[table], builds[table].rows), builds)
         return written
 
@@ -269,7 +297,8 @@ class Layer:
             Release(self, {table: entry}).read(table).write.save(*self._catalog_files(table, entry), "overwrite")
 
     def _empty(self, table: str, entry: Entry) -> None:
-        self._write(table, entry, local_frame(self.spark, [], StructType.fromJson(entry["schema"])))
+        in_slot = {key: value for key, value in entry.items() if key != "streamed"}
+        self._write(table, in_slot, local_frame(self.spark, [], StructType.fromJson(entry["schema"])))
 
     def _withdraw(self, table: str, entry: Entry) -> None:
         self._drop_name(table)
@@ -288,6 +317,8 @@ class Layer:
 
     def _settle(self, tables: Iterable[str], entries: Mapping[str, Entry]) -> None:
         """Undo what a job that was killed while moving names may have left, so that no name leads to idle folders."""
+        if self.formats.catalog or any(entry.get("catalog_format") for entry in entries.values()):
+            self.create_database()
         self._expose([table for table in tables if not _is_managed(entries.get(table, {}))], entries)
 
     def _expose(self, tables: Iterable[str], entries: Mapping[str, Entry]) -> None:
@@ -316,10 +347,15 @@ class Layer:
         CatalogTable(self.spark, name, table_format, location).register(StructType.fromJson(entry["schema"]))
 
     def _point_name_to(self, table: str, entry: Entry) -> None:
-        self._register_as(self.catalog_name(table), table, entry)
+        if "streamed" in entry:
+            copy = _streamed_copy(self.spark, entry, entry["catalog_format"] or entry["format"])
+            name = CatalogTable(self.spark, self.catalog_name(table), copy.file_format, copy.path)
+            name.register_folders(StructType.fromJson(entry["schema"]), copy.folders())
+        else:
+            self._register_as(self.catalog_name(table), table, entry)
 
     def _drop_name(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
+        self.catalog_table(table).drop()
 
 
 class ServingLayer(Layer):
@@ -346,6 +382,14 @@ class ServingLayer(Layer):
         super()._write(table, entry, rows)
 
 
+def _streamed_copy(spark: SparkSession, entry: Entry, file_format: str) -> PartitionedTable:
+    return PartitionedTable.stored_at(spark, f"{entry['streamed']}/{file_format}")
+
+
+def _idle_slots(entry: Entry) -> list[str]:
+    return ["blue", "green"] if "streamed" in entry else [OTHER_SLOT[entry["slot"]]]
+
+
 def _is_managed(entry: Entry) -> bool:
     """Whether the catalog copy has a format that places its files and replaces its rows atomically by itself."""
     return entry.get("catalog_format") in TRANSACTIONAL_FORMATS

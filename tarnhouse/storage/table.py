@@ -73,12 +73,15 @@ class PartitionedTable:
         if "schema" not in state:
             raise LookupError(f"no table has been stored in {self.path}")
         schema = StructType.fromJson(state["schema"])
-        wanted = state["slots"].keys() if partitions is None else state["slots"].keys() & map(str, partitions)
-        paths = [self._folder(part, state["slots"][part]) for part in sorted(wanted)]
+        paths = self._folders(state, partitions)
         if not paths:
             return local_frame(self.spark, [], schema)
         return self.spark.read.load(paths, state["format"], schema).selectExpr(*map(quoted, schema.names))
 
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows now."""
+        return self._folders(self._state.load())
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall into."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
@@ -96,7 +99,7 @@ class PartitionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The idle folders, which hold the rows from before each partition's last change."""
-        live = {self._folder(*placed) for placed in self._state.load().get("slots", {}).items()}
+        live = set(self.folders())
         folders = (entry for part in files.list_folder(self.spark, self.path) for entry in self._list(part.path))
         return [entry.path for entry in folders if entry.path not in live]
 
@@ -157,6 +160,11 @@ class PartitionedTable:
     def _ever_written(self) -> list[int]:
         return [int(entry.name.removeprefix(f"{PART}=")) for entry in self._list(self.path)]
 
+    def _folders(self, state: dict[str, Any], partitions: Collection[int] | None = None) -> list[str]:
+        slots = state.get("slots", {})
+        wanted = slots.keys() if partitions is None else slots.keys() & map(str, partitions)
+        return [self._folder(part, slots[part]) for part in sorted(wanted)]
+
     def _folder(self, part: int | str, slot: str) -> str:
         return f"{self.path}/{PART}={part}/{SLOT}={slot}"
 

@@ -33,6 +33,13 @@ def test_both_copies_are_replaced_and_storage_does_not_grow(spark, layer, tmp_pa
     assert {path.suffix for path in stored_files(tmp_path)} == {".parquet", ".orc"}
 
 
+def test_a_session_that_lacks_the_databases_can_publish_again(spark, lake, layer):
+    layer.publish(numbers(spark, a=1))
+    reopened = getattr(Lake(spark, lake.root, namespace=f"{lake.namespace}_later"), layer.name.lower())
+    reopened.publish(numbers(spark, a=2))
+    assert seen_by_readers(reopened) == {"a": (2, 2)}
+
+
 def test_one_failing_table_keeps_all_tables_as_they_were(spark, layer):
     layer.publish(numbers(spark, a=1, b=1))
     with pytest.raises(Exception, match="made-up fault"):

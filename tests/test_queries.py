@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tarnhouse.incremental import corrections, deliveries, prices, sales
 from tarnhouse.lineage import figures, impact, registry, staleness, usage
 from tarnhouse.operations import critical_path, erasure, failures, loads, restatements, retention, runs
-from tarnhouse.plans import bronze, gold, identity, reload, silver, star
+from tarnhouse.plans import bronze, gold, identity, live, reload, silver, star
 from tarnhouse.quality import anomalies, completeness, keys, master_data, profiles, quarantine, returns, timeliness
 from tarnhouse.reports import customers, past_prices, products, trends
 from tarnhouse.streaming import bronze as live_bronze
@@ -29,6 +29,7 @@ EXPECTED = {
     gold.query_monthly_performance: gold.MONTHLY_PERFORMANCE_SQL,
     gold.query_returns_performance: gold.RETURNS_PERFORMANCE_SQL,
     gold.query_sales_enriched: gold.SALES_ENRICHED_SQL,
+    live.query_live_run: live.LIVE_GOLD_SQL,
     star.query_star_schema: star.STAR_SCHEMA_SQL,
     reload.query_catalog_loads: reload.CATALOG_LOADS_SQL,
     deliveries.query_append_history: deliveries.APPEND_HISTORY_SQL,
