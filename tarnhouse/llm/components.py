@@ -16,7 +16,7 @@ from tarnhouse.storage.scratch import materialize, materialize_and_measure
 
 # A task joins up to about this many links into stars before the distributed search, as a partial aggregate would.
 _LINKS_PER_TASK = 2**20
-_LINK_SCHEMA = "src bigint, dst bigint"
+LINK_SCHEMA = "src bigint, dst bigint"
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class LinkTest:
                     in_cell[in_cell == labels[other]] = labels[one]
                     found.append((one, other))
         if found:
-            yield _stars(*cells["vertex"][np.array(found).T])
+            yield stars(*cells["vertex"][np.array(found).T])
 
 
 def linked_components(members: DataFrame, test: LinkTest, stripe_rows: int = STRIPE_ROWS) -> DataFrame:
@@ -55,8 +55,8 @@ def linked_components(members: DataFrame, test: LinkTest, stripe_rows: int = STR
     striped = skew_join(members, crowded, ["bucket"], "left", ["vertex"]).select(
         *members.columns, F.explode(F.array_distinct(two_stripes)).alias("tile")
     )
-    within = map_cells(striped, lambda cells: test.spanning_links(cells, cells.pairs(), "vertex"), _LINK_SCHEMA)
-    components = _components(within)
+    within = map_cells(striped, lambda cells: test.spanning_links(cells, cells.pairs(), "vertex"), LINK_SCHEMA)
+    components = components_of(within)
     if crowded.isEmpty():
         return components
 
@@ -74,19 +74,21 @@ def linked_components(members: DataFrame, test: LinkTest, stripe_rows: int = STR
     across = map_cells(
         tiles(undecided.where("component != largest"), undecided, stripe_rows),
         lambda cells: test.spanning_links(cells, cells.probe_pairs(), "component"),
-        _LINK_SCHEMA,
+        LINK_SCHEMA,
     )
-    return _components(across.union(components))
+    return components_of(across.union(components))
 
 
-def _components(links: DataFrame) -> DataFrame:
+def components_of(links: DataFrame) -> DataFrame:
+    """`vertex` and `component`, the smallest vertex that `links` lead to, for all vertices but those smallest."""
+
     def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := _take(batches, 2 * _LINKS_PER_TASK):
-            yield _stars(*(column.to_numpy() for column in pa.concat_batches(held).columns))
+            yield stars(*(column.to_numpy() for column in pa.concat_batches(held).columns))
 
     stored, count = materialize_and_measure(links, F.count("*"))
     tasks = max(math.ceil(count / _LINKS_PER_TASK), 1)
-    return connected_components(stored.coalesce(tasks).mapInArrow(contracted, _LINK_SCHEMA))
+    return connected_components(stored.coalesce(tasks).mapInArrow(contracted, LINK_SCHEMA))
 
 
 def _take(batches: Iterator[pa.RecordBatch], rows: int) -> list[pa.RecordBatch]:
@@ -98,7 +100,7 @@ def _take(batches: Iterator[pa.RecordBatch], rows: int) -> list[pa.RecordBatch]:
     return held
 
 
-def _stars(sources: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+def stars(sources: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
     """Links from each vertex to the smallest one that the given links connect it to."""
     vertices, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(vertices))

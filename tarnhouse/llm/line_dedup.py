@@ -1,11 +1,10 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small changes, such as menus and notices.
 
-Equal lines are merged before anything is compared. Each distinct line has a 192-bit SimHash of its character 4-grams,
-which is cut into blocks. Lines that agree in a block meet in a bucket; by the pigeonhole principle, so do all whose
-fingerprints differ in fewer bits than there are blocks. Texts are fetched only for lines that found a close partner.
+Equal lines are merged before anything is compared. Each distinct line has a 192-bit SimHash of its character 4-grams.
+A search that misses no pair of close fingerprints puts the lines that such pairs connect into one bucket. Texts are
+fetched only for lines that found a close partner, and are compared within their bucket.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +15,14 @@ from xxhash import xxh3_64_intdigest
 
 from tarnhouse.functions.names import free_name
 from tarnhouse.functions.rows import computed_once
-from tarnhouse.llm.buckets import STRIPE_ROWS, Cells, crowded_buckets, map_cells
-from tarnhouse.llm.columns import bit_field, document_key
+from tarnhouse.llm.buckets import STRIPE_ROWS, Cells
+from tarnhouse.llm.columns import document_key
 from tarnhouse.llm.components import LinkTest, linked_components
+from tarnhouse.llm.covering import close_groups
 from tarnhouse.llm.edits import are_similar
 from tarnhouse.llm.text import code_points, decoded, map_texts, ranges, scrambled
 from tarnhouse.llm.voting import Ballot, differing_bits
 from tarnhouse.operators.conform import labelled, union_by_name
-from tarnhouse.operators.skew import skew_join
 from tarnhouse.sources.raw import read_table
 from tarnhouse.storage.scratch import discard, materialize, short_lived_shuffles
 
@@ -35,47 +34,32 @@ _GRAM_CHARS = 4
 _STRETCH_CHARS = 512
 _GRAM_BITS = 20
 _SLICE_BYTES = 2**16
-_BLOCK_SHIFT = 48
+_MAX_BITS_PER_BLOCK = 11
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Two different lines are linked if their fingerprints agree in one of the `blocks`, differ in at most `max_bits`
-    bits, and the lines have an edit similarity of at least `min_similarity`.
+    """Two different lines are linked if their fingerprints differ in at most `max_bits` bits and the lines have an
+    edit similarity of at least `min_similarity`.
 
-    More blocks find more heavily changed lines. Fewer are wider, so that fewer unrelated lines meet: in prose, one pair
-    in three million agrees in one of 8 blocks, and one in four billion in one of 5. So 8 suit up to about a billion
-    distinct lines, and 5 a thousand times as many.
+    The number of `blocks` sets only the cost of the search, never its result. More blocks need fewer keys, but
+    narrower ones, in which more unrelated lines agree: 32 bits take 1,276 keys of about 24 bits with 4 blocks, and 507
+    keys of about 18 bits with 5.
     """
 
-    blocks: int = 8
+    blocks: int = 4
     max_bits: int = 32
     min_similarity: float = 0.85
 
     def __post_init__(self):
         if not 4 <= self.blocks <= 32:
             raise ValueError("the number of blocks must be from 4 to 32")
-
-    def buckets(self) -> Column:
-        """For each block its number and its bits, a third of which come from each word of the fingerprint."""
-        width = 64 // self.blocks
-        return F.array(
-            *(
-                sum(F.shiftleft(bit_field(word, block * width, width), at * width) for at, word in enumerate(WORDS))
-                + (block << _BLOCK_SHIFT)
-                for block in range(self.blocks)
-            )
-        )
+        if not 0 <= self.max_bits < _MAX_BITS_PER_BLOCK * self.blocks:
+            raise ValueError(f"max_bits must be at least 0 and less than {_MAX_BITS_PER_BLOCK} times the blocks")
 
     def screen(self, cells: Cells, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which pairs have close fingerprints and share no earlier block, where they would be tested instead."""
-        close = sum(differing_bits(cells[word][left], cells[word][right]) for word in WORDS) <= self.max_bits
-        if close.any():
-            left, right, width = left[close], right[close], 64 // self.blocks
-            differences = np.bitwise_or.reduce([cells[word][left] ^ cells[word][right] for word in WORDS])
-            agreeing = (differences[:, None] >> np.arange(self.blocks) * width) & (2**width - 1) == 0
-            close[close] = agreeing.argmax(axis=1) == cells["bucket"][left] >> _BLOCK_SHIFT
-        return close
+        """Which pairs have close fingerprints."""
+        return sum(differing_bits(cells[word][left], cells[word][right]) for word in WORDS) <= self.max_bits
 
     def confirm(self, cells: Cells, left: int, right: int) -> bool:
         """Whether the texts of two lines are similar enough."""
@@ -120,10 +104,9 @@ def dedup_lines(
     documents = docs.select(document_key(doc_id, text).alias("document"), F.col(text).alias("text"))
     with short_lived_shuffles(docs.sparkSession):
         lines = materialize(_distinct_lines(documents))
-        shortlist = materialize(_shortlist(lines, match, stripe_rows))
+        shortlist = materialize(lines.join(close_groups(lines, WORDS, match.blocks, match.max_bits), "vertex"))
         fetched = materialize(_with_texts(shortlist, documents))
-        members = fetched.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        components = linked_components(members, LinkTest(match.screen, match.confirm), stripe_rows)
+        components = linked_components(fetched, LinkTest(match.screen, match.confirm), stripe_rows)
         kept = materialize(_kept_lines(lines, shortlist, components))
     discard(lines, shortlist, fetched)
     return _with_only(kept, docs, doc_id, text, removed)
@@ -173,28 +156,10 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _shortlist(lines: DataFrame, match: LineMatch, stripe_rows: int) -> DataFrame:
-    """The lines that may be linked, with the `buckets` in which they have a close partner or that are crowded."""
-
-    def with_partner(cells: Cells) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(cells.rows), bool)
-        for left, right in cells.pairs():
-            close = match.screen(cells, left, right)
-            found[left[close]] = found[right[close]] = True
-        yield cells.rows.select(["bucket", "vertex"]).filter(found)
-
-    members = lines.select("vertex", *WORDS, F.explode(match.buckets()).alias("bucket"))
-    crowded = crowded_buckets(members, stripe_rows, stripes=F.lit(True))
-    ordinary, in_crowds = (skew_join(members, crowded, ["bucket"], how, ["vertex"]) for how in ("anti", "semi"))
-    partnered = map_cells(ordinary.withColumn("tile", F.lit(0)), with_partner, "bucket bigint, vertex bigint")
-    listed = partnered.unionByName(in_crowds.select("bucket", "vertex"))
-    return lines.join(listed.groupBy("vertex").agg(F.collect_list("bucket").alias("buckets")), "vertex")
-
-
 def _with_texts(shortlist: DataFrame, documents: DataFrame) -> DataFrame:
     """Each listed line once, even if its row repeats, with its text as `line`. A document is split just once."""
     wanted = shortlist.groupBy("first.document").agg(
-        F.collect_list(F.struct("first.line_no", "vertex", "buckets", *WORDS)).alias("wanted")
+        F.collect_list(F.struct("first.line_no", "vertex", "bucket", *WORDS)).alias("wanted")
     )
     split = documents.join(wanted, "document").select("wanted", computed_once(_lines_of("text")).alias("lines"))
     found = F.transform("wanted", lambda entry: entry.withField("line", F.get("lines", entry["line_no"])))

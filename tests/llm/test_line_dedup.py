@@ -23,14 +23,11 @@ from tests.support import bag, data_folder, sql_rows
 def brute_force(rows, match):
     lines = sorted({normalised(line) for _, text in rows for line in text.split("\n") if line.strip()})
     prints = dict(zip(lines, line_prints(pa.array(lines, pa.large_binary())).to_pylist(), strict=True))
-    width = 64 // match.blocks
 
     def linked(first, second):
         words = [(prints[first][word], prints[second][word]) for word in WORDS]
-        masks = [2**width - 1 << block * width for block in range(match.blocks)]
         return (
             sum(bits_apart(*pair) for pair in words) <= match.max_bits
-            and any(all(one & mask == other & mask for one, other in words) for mask in masks)
             and 1 - edit_distance(first, second) / max(len(first), len(second)) >= match.min_similarity
         )
 
@@ -68,6 +65,15 @@ def test_most_lines_with_a_typo_are_caught_and_unrelated_lines_stay(spark):
     assert removed[1] == 0 and removed[2] >= 160
 
 
+@pytest.mark.parametrize(("words", "typos"), [(12, 1), (25, 2), (60, 5), (150, 12), (500, 40)])
+def test_similar_lines_of_any_length_are_caught(spark, words, typos):
+    originals = [prose(seed, words) for seed in range(100)]
+    changed = [with_typos(line, typos, seed) for seed, line in enumerate(originals)]
+    result = dedup_lines(documents(spark, [(1, "\n".join(originals)), (2, "\n".join(changed))]))
+    removed = dict(result.select("doc_id", "lines_removed").collect())
+    assert removed[1] == 0 and removed[2] >= 95
+
+
 def test_a_repeated_filler_does_not_make_the_fingerprints_of_unrelated_lines_close():
     lines = [prose(seed, 60).replace(" ", " #### ") for seed in range(40)]
     prints = line_prints(pa.array(lines, pa.large_binary())).to_pylist()
