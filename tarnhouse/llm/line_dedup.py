@@ -1,11 +1,12 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small changes, such as menus and notices.
 
-Equal lines are merged before anything is compared. Each distinct line has a 192-bit SimHash of its character 4-grams.
+Equal lines are merged before anything is compared. Each distinct line has a 192-bit SimHash of its character n-grams.
 A search that misses no pair of close fingerprints puts the lines that such pairs connect into one bucket. Texts are
 fetched only for lines that found a close partner, and are compared within their bucket.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,13 @@ from tarnhouse.storage.scratch import discard, materialize, short_lived_shuffles
 
 # The columns that hold a line's fingerprint, 64 bits each.
 WORDS = ("bits_a", "bits_b", "bits_c")
-_GRAM_CHARS = 4
-# A gram votes once for each stretch of the line that it occurs in. If every occurrence voted, a few frequent grams
-# would give unrelated lines the same fingerprint, as would the frequencies of their language all very long ones.
-_STRETCH_CHARS = 512
+# A gram votes once, wherever and however often it occurs, so a few frequent ones can't give unrelated lines the same
+# fingerprint. Very long lines have most short grams of their language in common. So where a gram occurs more than
+# _MAX_REPEATS times in a line, the gram of the next length that starts there votes too.
+_GRAM_CHARS = (4, 8, 16)
+_MAX_REPEATS = 6
 _GRAM_BITS = 20
+_GRAM_BASE = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 2**16
 _MAX_BITS_PER_BLOCK = 11
 
@@ -121,24 +124,34 @@ def _is_blank(line: Column) -> Column:
 
 
 def _distinct_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each stretch of each text with each gram in it, and how many of these each text has."""
-    padding = "\n" * (_GRAM_CHARS - 1)
+    """A number for each distinct gram that votes in each text, and how many of these each text has."""
+    padding = "\n" * (_GRAM_CHARS[0] - 1)
     points = code_points(padding.join(["", *texts, ""]))
-    hashes = np.zeros(len(points) - len(padding), np.uint32)
-    for place in range(_GRAM_CHARS):
-        hashes = (hashes + points[place : place + len(hashes)]) * np.uint32(0x9E3779B1)
-
     lengths = np.array(list(map(len, texts))) + len(padding)
-    stretches = -(-lengths // _STRETCH_CHARS)
-    numbers = ranges(np.zeros_like(stretches), stretches)
-    sizes = np.minimum(np.repeat(lengths, stretches) - numbers * _STRETCH_CHARS, _STRETCH_CHARS)
-    marks = (np.arange(len(sizes) + 1) << _GRAM_BITS).astype(np.min_scalar_type(len(sizes) << _GRAM_BITS))
-    keys = np.sort(np.repeat(marks[:-1], sizes) | hashes >> 32 - _GRAM_BITS)
+    ends, marks = np.cumsum(lengths), np.arange(len(texts) + 1, dtype=np.uint64) << _GRAM_BITS
+    hashes = np.zeros(ends[-1], np.uint32)
+    for offset in range(_GRAM_CHARS[0]):
+        hashes = (hashes + points[offset : offset + len(hashes)]) * _GRAM_BASE
+
+    places, place_bits = np.arange(len(hashes)), len(hashes).bit_length()
+    keys, found = np.repeat(marks[:-1], lengths) | hashes >> 32 - _GRAM_BITS, []
+    for chars, longer in pairwise(_GRAM_CHARS):
+        placed = np.sort(keys << place_bits | places.view(np.uint64))
+        keys = placed >> place_bits
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        found.append(keys[starts])
+        repeats = np.diff(starts, append=len(keys))
+        frequent = np.flatnonzero(repeats > _MAX_REPEATS)
+        extended = ranges(starts[frequent], repeats[frequent])
+        places, owners = (placed[extended] & 2**place_bits - 1).view(np.int64), keys[extended] >> _GRAM_BITS
+        grown, line_ends = hashes[places], ends[owners]
+        for offset in range(chars, longer):
+            grown = (grown + points[np.minimum(places + offset, line_ends)]) * _GRAM_BASE
+        hashes[places], keys = grown, marks[owners] | grown >> 32 - _GRAM_BITS
+
+    keys = np.sort(np.concatenate([*found, keys]), kind="stable")
     keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
-
-    firsts = marks[np.r_[0, np.cumsum(stretches)]]
-    counts = np.diff(np.searchsorted(keys, firsts))
-    return keys - np.repeat(firsts[:-1], counts), counts
+    return keys & 2**_GRAM_BITS - 1, np.diff(np.searchsorted(keys, marks))
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:

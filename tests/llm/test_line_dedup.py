@@ -74,6 +74,27 @@ def test_similar_lines_of_any_length_are_caught(spark, words, typos):
     assert removed[1] == 0 and removed[2] >= 95
 
 
+def test_long_lines_with_a_sentence_inserted_or_deleted_near_their_start_are_caught(spark):
+    originals = [prose(seed, 400 + 40 * seed) for seed in range(40)]
+    inserted = [f"{line[:30]} {prose(1000, 25)}. {line[30:]}" for line in originals[::2]]
+    deleted = [line[:30] + line[180:] for line in originals[1::2]]
+    rows = [(number, "\n".join(lines)) for number, lines in enumerate([originals, inserted, deleted])]
+    result = dedup_lines(documents(spark, rows))
+    assert dict(result.select("doc_id", "lines_removed").collect()) == {0: 0, 1: 20, 2: 20}
+
+
+def test_very_long_lines_of_one_language_have_distant_fingerprints():
+    prints = line_prints(pa.array([prose(seed, 30_000) for seed in range(6)], pa.large_binary())).to_pylist()
+    distances = [sum(bits_apart(one[word], other[word]) for word in WORDS) for one, other in combinations(prints, 2)]
+    assert min(distances) > LineMatch().max_bits
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_around():
+    lines = ["ab" * 40, "x", "ha " * 30, prose(1, 3000), "-" * 50]
+    alone = [line_prints(pa.array([line], pa.large_binary()))[0].as_py() for line in lines]
+    assert line_prints(pa.array(lines, pa.large_binary())).to_pylist() == alone
+
+
 def test_a_repeated_filler_does_not_make_the_fingerprints_of_unrelated_lines_close():
     lines = [prose(seed, 60).replace(" ", " #### ") for seed in range(40)]
     prints = line_prints(pa.array(lines, pa.large_binary())).to_pylist()
