@@ -3,19 +3,25 @@
 A word that the model knows costs each language the negative logarithm of its frequency there, or a fixed penalty where
 that language lacks it. Any other word costs the mean over its known n-grams, of the greatest length at which it has
 some. The language with the least cost over the whole text wins.
+
+Executors hold a bounded number of the most frequent features. If there are more, the words that they lack are scored
+by joins with the stored table of all features, so the bound decides only where a word is scored.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.columns import in_fold
+from tarnhouse.functions.names import free_name
+from tarnhouse.llm.columns import bit_field, in_fold
 from tarnhouse.llm.text import Words, decoded, map_texts, ranges, string_hashes
+from tarnhouse.operators.conform import union_by_name
+from tarnhouse.operators.skew import skew_join
 from tarnhouse.sources.raw import read_table
 from tarnhouse.storage.scratch import discard, materialize, short_lived_shuffles
 
@@ -27,6 +33,7 @@ MAX_LANGUAGES = 2_000
 PENALTY = 7.0
 # Whole words are filed under this length.
 _WORD = 0
+_TIE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -56,44 +63,145 @@ class FeatureTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`languages`, those with the most training words first, and `tables`: words, then n-grams of length 1, 2, ..."""
+    """`languages`, those with the most training words first, and `tables`: words, then n-grams of length 1, 2, ...
+
+    The tables hold the most frequent features, each with all its languages. Unless that is all, `entries` has all.
+    """
 
     languages: list[str]
     tables: list[FeatureTable]
+    entries: DataFrame | None = None
 
-    def predict(self, text: Column | str) -> Column:
-        """A struct of the whole text's `lang` and a `score` from 0 to 1.
+    def identify(self, docs: DataFrame, text: str = "text", prediction: str = "prediction") -> DataFrame:
+        """Every row, with its text traded for `prediction`: a struct of its `lang` and a `score` from 0 to 1.
 
         The score is the language's share of the likelihoods, tempered by the root of the number of words, which are
         far from independent. A tie goes to the language with more training words. A text that is null or has no
         letter is `und` with the score 0, as is any text if no language was learned.
         """
-        return map_texts(self._predictions, text, "struct<lang: string, score: double>")
-
-    def _predictions(self, texts: pa.Array) -> pa.Array:
-        strings = decoded(texts)
-        best, scores = np.full(len(strings), len(self.languages)), np.zeros(len(strings))
-        if self.languages:
-            words = Words(strings, "LM")
-            totals = self._savings(words) / np.sqrt(np.maximum(words.counts, 1))[:, None]
-            has_letter = np.array([any(map(str.isalpha, text)) for text in strings])
-            best[has_letter] = totals.argmax(axis=1)[has_letter]
-            scores[has_letter] = 1 / (10 ** (totals - totals.max(axis=1, keepdims=True))).sum(axis=1)[has_letter]
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.record_batch({"lang": names, "score": scores}).to_struct_array()
-
-    def _savings(self, words: Words) -> np.ndarray:
-        totals = np.zeros((len(words.counts), len(self.languages)))
-        unknown = np.arange(len(words.owners))
-        unknown = unknown[~self.tables[_WORD].credit(totals, words, unknown, words.hashes)]
-        for length in range(len(self.tables) - 1, 0, -1):
-            # N-grams take in the spaces around a word, but a space alone says nothing.
-            margin = int(length > 1)
-            counts = np.maximum(words.ends[unknown] - words.starts[unknown] + 2 * margin - length + 1, 0)
-            starts = ranges(words.starts[unknown] - margin, counts)
-            hashes = words.spans.between(starts, starts + length)
-            unknown = unknown[~self.tables[length].credit(totals, words, np.repeat(unknown, counts), hashes)[unknown]]
-        return totals
+        row, tally, further = (free_name(docs.columns, name) for name in ("row", "tally", "further"))
+        if self.entries is None:
+            decided = docs.withColumn(tally, self.predict(text))
+            return decided.drop(text, prediction).withColumnRenamed(tally, prediction)
+
+        schema = "struct<totals: array<double>, words: bigint, has_letter: boolean, lacking: array<string>>"
+        tallies = map_texts(partial(_tallies, self.tables[_WORD], len(self.languages)), text, schema)
+        with short_lived_shuffles(docs.sparkSession):
+            # Storing fixes the rows' numbers.
+            rows = materialize(docs.withColumns({row: F.monotonically_increasing_id(), tally: tallies}).drop(text))
+            lacking = rows.select(F.col(row).alias("row"), F.explode(F.col(tally)["lacking"]).alias("word"))
+            joined = _joined_savings(lacking, self.entries, len(self.tables) - 1).toDF(row, further)
+        decided = rows.join(joined, row, "left").withColumn(tally, self._decision(F.col(tally), F.col(further)))
+        return decided.drop(row, further, prediction).withColumnRenamed(tally, prediction)
+
+    def predict(self, text: Column | str) -> Column:
+        """The prediction from the `tables` alone. It is that of `identify` only if the model has no `entries`."""
+        predictions = partial(_predictions, self.languages, self.tables)
+        return map_texts(predictions, text, "struct<lang: string, score: double>")
+
+    def _decision(self, tally: Column, further: Column) -> Column:
+        def among(totals: Column) -> Column:
+            most, temper = F.array_max(totals), F.sqrt(F.greatest(tally["words"], F.lit(1)))
+            odds = F.aggregate(totals, F.lit(0.0), lambda so_far, total: so_far + F.pow(10.0, (total - most) / temper))
+            best = F.element_at(F.lit(self.languages), F.array_position(totals, most).cast("int"))
+            return F.struct(best.alias("lang"), (1 / odds).alias("score"))
+
+        totals = F.transform(tally["totals"], lambda own, at: own + F.coalesce(further[at], F.lit(0.0)))
+        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        # As a lambda's argument the totals are computed once.
+        return F.when(tally["has_letter"], F.transform(F.array(totals), among)[0]).otherwise(undetermined)
+
+
+def _predictions(languages: list[str], tables: list[FeatureTable], texts: pa.Array) -> pa.Array:
+    strings = decoded(texts)
+    best, scores = np.full(len(strings), len(languages)), np.zeros(len(strings))
+    if languages:
+        words = Words(strings, "LM")
+        totals = _savings(tables, len(languages), words) / np.sqrt(np.maximum(words.counts, 1))[:, None]
+        has_letter = _have_letters(strings)
+        best[has_letter] = totals.argmax(axis=1)[has_letter]
+        scores[has_letter] = 1 / (10 ** (totals - totals.max(axis=1, keepdims=True))).sum(axis=1)[has_letter]
+    names = pa.array([*languages, UNDETERMINED]).take(best)
+    return pa.record_batch({"lang": names, "score": scores}).to_struct_array()
+
+
+def _have_letters(texts: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in texts])
+
+
+def _savings(tables: list[FeatureTable], languages: int, words: Words) -> np.ndarray:
+    totals = np.zeros((len(words.counts), languages))
+    unknown = np.arange(len(words.owners))
+    unknown = unknown[~tables[_WORD].credit(totals, words, unknown, words.hashes)]
+    for length in range(len(tables) - 1, 0, -1):
+        # N-grams take in the spaces around a word, but a space alone says nothing.
+        margin = int(length > 1)
+        counts = np.maximum(words.ends[unknown] - words.starts[unknown] + 2 * margin - length + 1, 0)
+        starts = ranges(words.starts[unknown] - margin, counts)
+        hashes = words.spans.between(starts, starts + length)
+        unknown = unknown[~tables[length].credit(totals, words, np.repeat(unknown, counts), hashes)[unknown]]
+    return totals
+
+
+def _tallies(table: FeatureTable, languages: int, texts: pa.Array) -> pa.Array:
+    """For each text the `totals` of the words in `table`, and each occurrence of a word that is `lacking` there."""
+    strings = decoded(texts)
+    words, totals = Words(strings, "LM"), np.zeros((len(strings), languages))
+    lacking = np.flatnonzero(~table.credit(totals, words, np.arange(len(words.owners)), words.hashes))
+    lowered = " ".join(["", *map(str.lower, strings)])
+    spans = zip(words.starts[lacking].tolist(), words.ends[lacking].tolist(), strict=True)
+    spelled, bounds = pa.array([lowered[start:end] for start, end in spans], pa.string()), np.arange(len(strings) + 1)
+    columns = {
+        "totals": pa.ListArray.from_arrays(bounds * languages, totals.ravel()),
+        "words": words.counts,
+        "has_letter": _have_letters(strings),
+        "lacking": pa.ListArray.from_arrays(np.searchsorted(words.owners[lacking], bounds), spelled),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _joined_savings(occurrences: DataFrame, entries: DataFrame, max_gram_chars: int) -> DataFrame:
+    """For each `row` a map of what all its occurrences of a `word` save each language. A word is looked up once."""
+    unknown, found = materialize(occurrences.select("word").distinct()), []
+    for length in (_WORD, *range(max_gram_chars, 0, -1)):
+        padded = F.concat(F.lit(" "), "word", F.lit(" ")) if length > 1 else F.col("word")
+        grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{length}}}))."), 1)
+        # The hash stands in for the word, which would otherwise be copied for each of its n-grams.
+        features = unknown.select(
+            F.xxhash64("word").alias("key"), (F.explode(grams) if length else F.col("word")).alias("feature")
+        )
+        known = skew_join(features, entries.where(F.col("length") == length).select("feature", "savings"), ["feature"])
+        found.append(materialize(_mean_savings(known) if length else known.select("key", "savings")))
+        if length == 1:
+            break
+        earlier, unknown = unknown, materialize(unknown.join(found[-1], F.xxhash64("word") == F.col("key"), "anti"))
+        discard(earlier)
+        if unknown.isEmpty():
+            break
+    keyed = occurrences.select("row", F.xxhash64("word").alias("key"))
+    by_row = materialize(
+        skew_join(keyed, union_by_name(found), ["key"])
+        .select("row", F.inline("savings"))
+        .groupBy("row", F.col("language").cast("int").alias("language"))
+        .agg(F.sum("saving").alias("saving"))
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("language", "saving"))).alias("savings"))
+    )
+    discard(unknown, *found)
+    return by_row
+
+
+def _mean_savings(known: DataFrame) -> DataFrame:
+    """For each `key` the mean of the `savings` of its features, in which a language that lacks one saves nothing."""
+    sums = (
+        known.select("key", F.posexplode("savings").alias("place", "entry"))
+        .groupBy("key", "entry.language")
+        .agg(F.sum("entry.saving").alias("saving"), F.count_if(F.col("place") == 0).alias("features"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("language", "saving")).alias("sums"), F.sum("features").alias("features"))
+    )
+    means = F.transform("sums", lambda entry: entry.withField("saving", entry["saving"] / F.col("features")))
+    return sums.select("key", means.alias("savings"))
 
 
 def fit_languages(
@@ -105,8 +213,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Count words and n-grams over all rows with a language and a text; a repeated row counts again.
 
-    The model goes to every executor, so it holds at most `max_entries`, an equal number for each language and table:
-    the most frequent ones, without any of those that tie across that limit. Other words are scored by backing off.
+    The model's tables go to every executor, so they hold at most `max_entries`. If there are more, all stay in a
+    stored table, which `LanguageModel.identify` joins.
     """
     found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
     labelled = docs.where(F.col(lang).isNotNull())
@@ -119,19 +227,18 @@ def fit_languages(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{lang} has more than {MAX_LANGUAGES} values")
 
-    room = max_entries // (max(len(languages), 1) * (max_gram_chars + 1))
-    hashed = map_texts(lambda part: pa.array(string_hashes(decoded(part)).view(np.int64)), "feature", "bigint")
-    entries = _most_frequent(words.unionByName(grams), room).select(
-        "length",
-        hashed.alias("hash"),
-        (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("short").alias("language"),
-        F.greatest(PENALTY + F.log10(F.col("count") / F.col("total")), F.lit(0)).cast("float").alias("saving"),
-    )
-    model = entries.toArrow().sort_by([("hash", "ascending"), ("language", "ascending")])
+    with short_lived_shuffles(docs.sparkSession):
+        entries = materialize(_entries(words.unionByName(grams), languages))
     discard(words, grams)
+    frequent, is_all = _most_frequent(entries, max_entries)
+    hashed = map_texts(lambda part: pa.array(string_hashes(decoded(part)).view(np.int64)), "feature", "bigint")
+    held = frequent.select("length", hashed.alias("hash"), "savings").select("length", "hash", F.inline("savings"))
+    model = held.toArrow().sort_by([("hash", "ascending"), ("language", "ascending")])
     lengths, *columns = (column.to_numpy() for column in model.columns)
     tables = [FeatureTable(*(column[lengths == length] for column in columns)) for length in range(max_gram_chars + 1)]
-    return LanguageModel(languages, tables)
+    if is_all:
+        discard(entries)
+    return LanguageModel(languages, tables, None if is_all else entries)
 
 
 def _gram_counts(words: DataFrame, max_gram_chars: int) -> DataFrame:
@@ -149,25 +256,36 @@ def _gram_counts(words: DataFrame, max_gram_chars: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, room: int) -> DataFrame:
-    """At most `room` features per language and length, with the `total` count of all.
+def _entries(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """Each `length` and `feature` with its `count` in all languages and the `savings` of those that have it."""
+    totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
+    entry = F.struct(
+        (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("short").alias("language"),
+        F.greatest(PENALTY + F.log10(F.col("count") / F.col("total")), F.lit(0)).cast("float").alias("saving"),
+    )
+    return (
+        counts.join(F.broadcast(totals), ["lang", "length"])
+        .groupBy("length", "feature")
+        .agg(F.sum("count").alias("count"), F.collect_list(entry).alias("savings"))
+    )
+
 
-    The least count that still has room is read off a histogram, so no language's features are sorted in one place.
+def _most_frequent(entries: DataFrame, room: int) -> tuple[DataFrame, bool]:
+    """Features with at most `room` savings in all, by the magnitude of their count and then by hash; and if that's all.
+
+    The least rank that still has room is read off a histogram, so the features are never sorted in one place.
     """
-    table = ["lang", "length"]
-    histogram = counts.groupBy(*table, "count").agg(F.count("*").alias("features"))
-    has_room = F.sum("features").over(Window.partitionBy(*table).orderBy(F.desc("count"))) <= room
-    limits = (
-        histogram.withColumn("kept", F.when(has_room, F.col("count")))
-        .groupBy(*table)
-        .agg(F.min("kept").alias("least"), F.sum(F.col("count") * F.col("features")).alias("total"))
-    )
-    return counts.join(F.broadcast(limits), table).where("count >= least")
+    rank = F.shiftleft(F.floor(F.log2("count")), _TIE_BITS) + bit_field(F.xxhash64("length", "feature"), 0, _TIE_BITS)
+    for own, size in sorted(entries.groupBy(rank).agg(F.sum(F.size("savings"))).collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return entries.where(rank > own), False
+    return entries, True
 
 
 def query_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language from a model that has not seen the `held_out` quarter."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", 2, 4)
     model = fit_languages(docs.where(~held_out))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("prediction"))
+    predicted = model.identify(docs.select("doc_id", held_out.alias("held_out"), "text"))
     return predicted.selectExpr("doc_id", "held_out", "prediction.lang AS lang_pred", "prediction.score")

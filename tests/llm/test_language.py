@@ -8,7 +8,7 @@ import pytest
 import regex
 
 from tarnhouse.llm.language import MAX_GRAM_CHARS, PENALTY, fit_languages, query_languages
-from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import data_folder, sql_rows
 
 LABELLED = "text string, lang string"
@@ -74,6 +74,29 @@ def test_a_small_model_keeps_to_its_bound_and_still_works(spark):
     assert [lang for lang, _ in found] == list(LANGUAGES)
 
 
+@pytest.mark.parametrize(
+    ("any_size", "max_entries"), [("spark", 0), ("uncoalesced", 900), ("spark", 10**6)], indirect=["any_size"]
+)
+def test_the_bound_on_the_tables_changes_no_score(any_size, max_entries):
+    model = fit_languages(documents(any_size, TRAINING, LABELLED), max_entries=max_entries)
+    texts = [" ".join(sample.split()[:2] * 2) for sample, _ in TRAINING]
+    texts += [prose(seed, seed % 4 + 1, parts).title() for parts in LANGUAGES.values() for seed in range(100, 112)]
+    texts += ["xbx", "xbx", "İ xxzéx, 12 ba!", "qжq", "中文", "жи" * 300]
+    rows = [(1, text, text) for text in [*texts, None, "", "12 ?!"]]
+    result = model.identify(with_clashing_columns(documents(any_size, rows, "doc_id long, text string, copy string")))
+    assert_clashing_columns_kept(result)
+    found = result.select("copy", "prediction.*").collect()
+    assert Counter(text for text, _, _ in found) == Counter(text for _, text, _ in rows)
+    for text, lang, score in found:
+        expected = plain_scores(text) if text in texts else {"und": 0}
+        assert score == pytest.approx(max(expected.values()), abs=1e-4) == expected[lang]
+
+
+def test_tied_counts_leave_no_room_unused(spark):
+    model = fit_languages(documents(spark, TRAINING, LABELLED), max_entries=5000)
+    assert 4950 < sum(len(table.hashes) for table in model.tables) <= 5000
+
+
 def test_an_empty_table(spark):
     model = fit_languages(documents(spark, [], LABELLED))
     assert predictions(spark, model, ["word"]) == [("und", 0.0)]
