@@ -5,17 +5,20 @@ block. A block of radius r is searched under 2 ** (r + 1) - 1 masks, the non-zer
 are r equations in r + 1 unknowns, so some mask leaves them all out, and the pair agrees under it.
 
 The masks are too many to shuffle a row for each. A task gets the fingerprints once and sorts them under many masks.
+Where only rows of similar size can match, a task gets just one band of sizes, and fewer rows need fewer masks.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import cache, partial
-from itertools import batched, pairwise
+from itertools import accumulate, batched, groupby, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.buckets import Pairs
@@ -29,7 +32,15 @@ from tarnhouse.storage.scratch import discard, materialize
 TASK_ROWS = 3_000_000
 # So many copies of the fingerprints are on disk at a time.
 _COPIES_PER_PASS = 6
-_NEIGHBOURS = 24
+# The keys of a band are shared out among a task for every so many of its rows.
+_ROWS_PER_COPY = 400_000
+_MIN_BAND_ROWS = 50_000
+_MAX_BANDS = 64
+# The number of blocks that is quickest for a band of up to so many rows.
+_BLOCKS_BY_ROWS = {250_000: 6, 1_500_000: 5, math.inf: 4}
+# Rows with equal keys are compared with those so many places on, a range of steps at a time, as short runs drop out.
+_STEPS = (1, 3, 6, 12, 24, 48, 80, 128)
+_NEIGHBOURS = _STEPS[-1]
 _ROWS_AT_ONCE = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,40 +61,95 @@ class _Group(NamedTuple):
     shared: list[tuple[int, int]]
 
 
+class _Band(NamedTuple):
+    """The number of `rows` with a size from `least` to `most`."""
+
+    least: int
+    most: int
+    rows: int
+
+
 def covering_keys(words: int, blocks: int, max_bits: int) -> list[Key]:
     """Keys such that any two fingerprints of so many 64-bit `words` that are within `max_bits` agree in one."""
-    width, keys = 64 // blocks, []
-    for block in range(blocks):
-        dimension = (max_bits + 1 + block) // blocks
-        keys += [Key(block * width, width, dimension - 1, mask) for mask in _code_words(words * width, dimension)]
-    return keys
+    return [
+        Key(shift, width, dimension - 1, mask)
+        for shift, width, dimension in _layout(blocks, max_bits)
+        for mask in _code_words(words * width, dimension)
+    ]
 
 
 def close_groups(
-    prints: DataFrame, words: Sequence[str], blocks: int, max_bits: int, task_rows: int = TASK_ROWS
+    prints: DataFrame,
+    words: Sequence[str],
+    blocks: int | None,
+    max_bits: int,
+    task_rows: int = TASK_ROWS,
+    size: str | None = None,
+    min_ratio: float = 0.0,
 ) -> DataFrame:
     """Each `vertex` within `max_bits` of another, with the smallest vertex that such steps lead to as its `bucket`.
 
-    `prints` is read several times, so it should be a stored table.
+    Two rows need not be compared if one's `size` is less than `min_ratio` times the other's. Without a number of
+    `blocks` it follows the number of rows. `prints` is read several times, so it should be a stored table.
     """
-    shared_bits = math.ceil(math.log2(max(prints.count() / task_rows, 1)))
-    groups, links = _grouped(covering_keys(len(words), blocks, max_bits), shared_bits), []
-    for some in batched(groups, _COPIES_PER_PASS):
-        tasks = [
-            F.lit(number << shared_bits)
-            + sum(F.shiftleft(bit_field(words[word], place, 1), at) for at, (word, place) in enumerate(group.shared))
-            for number, group in enumerate(some)
-        ]
-        copies = prints.select("vertex", *words, F.explode(F.array(*tasks).cast("array<int>")).alias("task"))
-        search = partial(_search, some, shared_bits, words, max_bits)
-        dealt = copies.repartitionById(len(some) << shared_bits, "task")
-        links.append(materialize(dealt.mapInArrow(search, LINK_SCHEMA)))
+    own_size = F.col(size) if size else F.lit(0)
+    histogram = sorted(prints.select(own_size.alias("size")).groupBy("size").count().collect())
+    searches = []
+    for band in _bands(histogram or [(0, 0)], min_ratio, task_rows):
+        quickest = next(count for rows, count in _BLOCKS_BY_ROWS.items() if band.rows <= rows)
+        shared_bits = math.ceil(math.log2(max(band.rows / task_rows, 1)))
+        copies = min(band.rows // _ROWS_PER_COPY + 1, _COPIES_PER_PASS)
+        groups = _grouped(covering_keys(len(words), blocks or quickest, max_bits), shared_bits, copies)
+        searches.append(batched([(band, blocks or quickest, group) for group in groups], _COPIES_PER_PASS))
+    links = [
+        materialize(_links(prints, words, max_bits, own_size, sum(some, ())))
+        for some in zip_longest(*searches, fillvalue=())
+    ]
     components = components_of(union_by_name(links))
     discard(*links)
     smallest = components.select(F.col("component").alias("vertex"), "component").distinct()
     return components.unionByName(smallest).withColumnRenamed("component", "bucket")
 
 
+def _layout(blocks: int, max_bits: int) -> list[tuple[int, int, int]]:
+    """Each block's first bit and width in a word, and its share of `max_bits` + 1."""
+    widths = [(64 + block) // blocks for block in range(blocks)]
+    return [(sum(widths[:block]), widths[block], (max_bits + 1 + block) // blocks) for block in range(blocks)]
+
+
+def _bands(histogram: Sequence[tuple[int, int]], min_ratio: float, task_rows: int) -> list[_Band]:
+    """Overlapping bands, the largest first, such that any two of the rising sizes within `min_ratio` share one."""
+    sizes, before = [size for size, _ in histogram], [0, *accumulate(rows for _, rows in histogram)]
+    ends = [bisect_right(sizes, (size + 0.001) / min_ratio if min_ratio > 0 else math.inf) for size in sizes]
+    ends = [max(end, place + 1) for place, end in enumerate(ends)]
+    enough, bands, first = max(min(_MIN_BAND_ROWS, task_rows // 2), before[-1] // _MAX_BANDS), [], 0
+    for last, end in enumerate(ends):
+        if end == len(sizes):
+            bands.append(_Band(sizes[first], sizes[-1], before[-1] - before[first]))
+            break
+        # The overlap is searched again with the next band, so it should be small, unless a task can't hold more.
+        own, overlap = before[last + 1] - before[first], before[end] - before[last + 1]
+        is_full = own + overlap <= task_rows < before[ends[last + 1]] - before[first]
+        if own >= max(enough, overlap / 2 if is_full else 2 * overlap):
+            bands.append(_Band(sizes[first], sizes[end - 1], own + overlap))
+            first = last + 1
+    return sorted(bands, key=lambda band: -band.rows)
+
+
+def _links(
+    prints: DataFrame, words: Sequence[str], max_bits: int, size: Column, searches: Sequence[tuple[_Band, int, _Group]]
+) -> DataFrame:
+    """The links from searching each band under a group of the keys of so many blocks."""
+    work, tasks = [], []
+    for band, blocks, group in searches:
+        part = sum(F.shiftleft(bit_field(words[word], place, 1), at) for at, (word, place) in enumerate(group.shared))
+        tasks.append(F.when(size.between(band.least, band.most), F.lit(len(work)) + part))
+        work += [(blocks, group.keys)] * 2 ** len(group.shared)
+    copies = prints.select("vertex", *words, F.explode(F.array(*tasks).cast("array<int>")).alias("task"))
+    dealt = copies.where("task IS NOT NULL").repartitionById(len(work), "task")
+    return dealt.mapInArrow(partial(_search, work, words, max_bits), LINK_SCHEMA)
+
+
 @cache
 def _code_words(length: int, dimension: int) -> list[int]:
     """The words of a linear code for all messages but zero. Its columns are chosen so that few words are light."""
@@ -100,10 +166,13 @@ def _code_words(length: int, dimension: int) -> list[int]:
     return (best << np.arange(length)[:, None]).sum(axis=0).tolist()
 
 
-def _grouped(keys: list[Key], shared_bits: int) -> list[_Group]:
-    """Each key in one group, whose keys share so many bits, or all the bits of a key that has fewer."""
+def _grouped(keys: list[Key], shared_bits: int, copies: int) -> list[_Group]:
+    """Each key in one group, whose keys share so many bits, or all the bits of a key that has fewer.
+
+    Without shared bits there are at most `copies` groups.
+    """
     if not shared_bits:
-        return [_Group(list(some), []) for some in batched(keys, math.ceil(len(keys) / _COPIES_PER_PASS))]
+        return [_Group(list(some), []) for some in batched(keys, math.ceil(len(keys) / copies))]
     groups = []
     while keys:
         first, shared = keys[0], []
@@ -120,81 +189,144 @@ def _grouped(keys: list[Key], shared_bits: int) -> list[_Group]:
 
 
 def _search(
-    groups: Sequence[_Group], shared_bits: int, words: Sequence[str], max_bits: int, batches: Iterator[pa.RecordBatch]
+    work: Sequence[tuple[int, list[Key]]], words: Sequence[str], max_bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Links that connect what all close pairs under the keys of this task's group would."""
+    """Links that connect the close pairs which fall to this task's keys."""
     if not (held := list(batches)):
         return
-    keys = groups[held[0]["task"][0].as_py() >> shared_bits].keys
+    blocks, keys = work[held[0]["task"][0].as_py()]
     vertices, *columns = (np.concatenate([batch[name].to_numpy() for batch in held]) for name in ("vertex", *words))
     held.clear()
-    labels = _labels([column.view(np.uint64) for column in columns], keys, max_bits)
+    labels = _labels([column.view(np.uint64) for column in columns], keys, blocks, max_bits)
     linked = labels != np.arange(len(labels))
     yield pa.record_batch({"src": vertices[linked], "dst": vertices[labels[linked]]})
 
 
-def _labels(words: list[np.ndarray], keys: list[Key], max_bits: int) -> np.ndarray:
+def _labels(words: list[np.ndarray], keys: list[Key], blocks: int, max_bits: int) -> np.ndarray:
     """For each row the first row that it is connected to."""
     labels, numbers = np.arange(len(words[0])), np.arange(len(words[0]), dtype=np.uint64)
     number_bits = np.uint64(2 ** len(numbers).bit_length() - 1)
+    found: list[np.ndarray] = []
 
-    def connect(left: np.ndarray, right: np.ndarray) -> None:
+    def compare(left: np.ndarray, right: np.ndarray) -> None:
         apart = labels[left] != labels[right]
         left, right = left[apart], right[apart]
         close = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int16) for word in words) <= max_bits
         if close.any():
-            merged, into = (column.to_numpy() for column in stars(labels[left[close]], labels[right[close]]).columns)
-            labels[merged] = into
-            labels[:] = labels[labels]
-
-    shift, packed = None, np.empty_like(numbers)
-    for key in keys:
-        if key.shift != shift:
-            shift = key.shift
-            block = sum((word >> shift & 2**key.width - 1) << at * key.width for at, word in enumerate(words))
-        # A hash of the key above the row's number sorts several times faster than rows are sorted by a key.
-        np.bitwise_and(block, key.mask, out=packed)
-        packed *= _MULTIPLIER
-        packed &= ~number_bits
-        packed |= numbers
-        packed.sort()
-        order = (packed & number_bits).view(np.int64)
-        packed &= ~number_bits
-        continues = np.r_[packed[1:] == packed[:-1], False]
-        left, right = _near_neighbours(block.take(order), continues, key.radius)
-        connect(order[left], order[right])
-        for left, right in _pairs_of_long_runs(packed, order, labels):
-            near = np.bitwise_count(block[left] ^ block[right]) <= key.radius
-            connect(left[near], right[near])
+            found.append(labels[np.array([left[close], right[close]])])
+            # Connecting relabels all rows, so it waits until that is worth it.
+            if sum(pairs.size for pairs in found) * 16 >= len(labels):
+                connect()
+
+    def connect() -> None:
+        merged, into = (column.to_numpy() for column in stars(*np.concatenate(found, axis=1)).columns)
+        labels[merged] = into
+        labels[:] = labels[labels]
+        found.clear()
+
+    packed = np.empty_like(numbers)
+    for (shift, width, _), of_block in groupby(keys, lambda key: key[:3]):
+        block, (sketch, reach) = _block(words, shift, width), _sketch(words, shift, blocks, max_bits)
+        for key in of_block:
+            # A hash of the key above the row's number sorts several times faster than rows are sorted by a key.
+            for start in range(0, len(packed), _ROWS_AT_ONCE):
+                some = slice(start, start + _ROWS_AT_ONCE)
+                part = np.bitwise_and(block[some], key.mask, out=packed[some])
+                part *= _MULTIPLIER
+                part &= ~number_bits
+                part |= numbers[some]
+            packed.sort()
+            starts, sizes = _long_runs(packed, number_bits)
+            in_crowds = ranges(starts, sizes)
+            compare(*_near_neighbours(packed, number_bits, in_crowds, sketch, reach))
+            if len(in_crowds):
+                rows = (packed[in_crowds] & number_bits).view(np.int64)
+                earlier = len(found)
+                compare(rows[:-1], rows[1:])
+                if len(found) > earlier and found[-1].size >= _NEIGHBOURS:
+                    connect()
+                for left, right in _pairs_of_long_runs(rows, sizes, labels, sketch, reach):
+                    compare(left, right)
+    if found:
+        connect()
     return labels
 
 
-def _near_neighbours(block: np.ndarray, continues: np.ndarray, radius: int) -> np.ndarray:
-    """The pairs of places within `radius` that lie in one run of equal keys, at most `_NEIGHBOURS` places apart."""
-    found = [np.empty((2, 0), np.int64)]
-    for start in range(0, len(block), _ROWS_AT_ONCE):
-        left, step = np.flatnonzero(continues[start : start + _ROWS_AT_ONCE]) + start, 1
-        while len(left) and step <= _NEIGHBOURS:
-            near = left.compress(np.bitwise_count(block.take(left) ^ block[step:].take(left)) <= radius)
-            found.append(np.array([near, near + step]))
-            left, step = left.compress(continues[step:].take(left)), step + 1
-    return np.concatenate(found, axis=1)
+def _block(words: list[np.ndarray], shift: int, width: int) -> np.ndarray:
+    return sum((word >> shift & 2**width - 1) << at * width for at, word in enumerate(words))
 
 
-def _pairs_of_long_runs(keys: np.ndarray, order: np.ndarray, labels: np.ndarray) -> Pairs:
-    """All pairs of rows with different labels in those runs of the sorted `keys` that neighbours don't span.
+def _sketch(words: list[np.ndarray], shift: int, blocks: int, max_bits: int) -> tuple[np.ndarray, int]:
+    """The block at `shift` and the next one folded into one word, and the distance up to which pairs are of interest.
+
+    Round the ring of blocks, a close pair has one block such that both it and it with the next are within their share
+    of the radius (Qin and Xiao, "Pigeonring", 2018). Folding never adds to a distance.
+    """
+    layout = _layout(blocks, max_bits)
+    own, following = next(pair for pair in pairwise([*layout, layout[0]]) if pair[0][0] == shift)
+    folded = _block(words, *own[:2]) ^ _block(words, *following[:2]) << 64 - len(words) * following[1]
+    return folded, own[2] + following[2] - 1
+
+
+def _long_runs(packed: np.ndarray, number_bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of more than `_NEIGHBOURS` equal keys."""
+    marks = packed[:: _NEIGHBOURS // 2] & ~number_bits
+    keys = np.unique(marks[1:][marks[1:] == marks[:-1]])
+    starts = np.searchsorted(packed, keys)
+    sizes = np.searchsorted(packed, keys | number_bits, "right") - starts
+    return starts[sizes > _NEIGHBOURS], sizes[sizes > _NEIGHBOURS]
+
+
+def _near_neighbours(
+    packed: np.ndarray, number_bits: np.uint64, skipped: np.ndarray, sketch: np.ndarray, reach: int
+) -> np.ndarray:
+    """Pairs of rows within `reach`, among them all with equal keys, but for the runs at the places `skipped`."""
+    found = [np.empty((2, 0), np.uint64)]
+    for start in range(0, len(packed), _ROWS_AT_ONCE):
+        part = packed[start : start + _ROWS_AT_ONCE + _NEIGHBOURS]
+        paired = _in_runs_above(1, part, number_bits)
+        paired[skipped[slice(*np.searchsorted(skipped, [start, start + len(part)]))] - start] = False
+        part = part.compress(paired)
+        bits = sketch.take((part & number_bits).view(np.int64))
+        for least, beyond in pairwise(_STEPS):
+            if not len(part):
+                break
+            ahead = sliding_window_view(np.concatenate([bits, np.zeros(beyond, np.uint64)]), len(bits))
+            at_once = max(_ROWS_AT_ONCE // len(bits), 1)
+            for step in range(least, beyond, at_once):
+                distances = np.bitwise_count(ahead[step : min(step + at_once, beyond)] ^ bits)
+                further, left = np.divmod(np.flatnonzero(distances <= reach), len(bits))
+                found.append(part.take([left, left + step + further], mode="clip") if len(left) else found[0])
+            places = np.flatnonzero(_in_runs_above(beyond, part, number_bits))
+            part, bits = part.take(places), bits.take(places)
+    return (np.concatenate(found, axis=1) & number_bits).view(np.int64)
+
+
+def _in_runs_above(size: int, packed: np.ndarray, number_bits: np.uint64) -> np.ndarray:
+    """Which places lie in a run of more than `size` equal keys."""
+    inside, covered = np.zeros(len(packed), bool), 1
+    inside[:-size] = packed[size:] ^ packed[:-size] <= number_bits
+    while covered <= size:
+        step = min(covered, size + 1 - covered)
+        inside[step:] = inside[step:] | inside[:-step]
+        covered += step
+    return inside
+
+
+def _pairs_of_long_runs(
+    rows: np.ndarray, sizes: np.ndarray, labels: np.ndarray, sketch: np.ndarray, reach: int
+) -> Pairs:
+    """All pairs within `reach` that have different labels, in consecutive runs of `rows` with these `sizes`.
 
     A crowd of near copies has one label by now, so its own pairs are never made.
     """
-    long = np.unique(keys[_NEIGHBOURS:][keys[_NEIGHBOURS:] == keys[:-_NEIGHBOURS]])
-    starts = np.searchsorted(keys, long)
-    sizes = np.searchsorted(keys, long, "right") - starts
-    rows = order[ranges(starts, sizes)]
     parts = np.repeat(np.arange(len(sizes)), sizes) * len(labels) + labels[rows]
     by_part = np.argsort(parts)
     rows, parts = rows[by_part], parts[by_part]
-    firsts = np.searchsorted(parts, parts, "right")
+    bits, firsts = sketch[rows], np.searchsorted(parts, parts, "right")
     counts = np.repeat(np.cumsum(sizes), sizes) - firsts
     cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _ROWS_AT_ONCE, prepend=-1))
     for start, end in pairwise([*cuts, len(rows)]):
-        yield np.repeat(rows[start:end], counts[start:end]), rows[ranges(firsts[start:end], counts[start:end])]
+        left, right = np.repeat(np.arange(start, end), counts[start:end]), ranges(firsts[start:end], counts[start:end])
+        near = np.flatnonzero(np.bitwise_count(bits.take(left) ^ bits.take(right)) <= reach)
+        yield rows[left[near]], rows[right[near]]

@@ -1,8 +1,9 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small changes, such as menus and notices.
 
 Equal lines are merged before anything is compared. Each distinct line has a 192-bit SimHash of its character n-grams.
-A search that misses no pair of close fingerprints puts the lines that such pairs connect into one bucket. Texts are
-fetched only for lines that found a close partner, and are compared within their bucket.
+A search that misses no pair of close fingerprints among lines near enough in length to be similar puts the lines that
+such pairs connect into one bucket. Texts are fetched only for lines that found a close partner, and are compared within
+their bucket.
 """
 
 from dataclasses import dataclass
@@ -47,17 +48,18 @@ class LineMatch:
 
     The number of `blocks` sets only the cost of the search, never its result. More blocks need fewer keys, but
     narrower ones, in which more unrelated lines agree: 32 bits take 1,276 keys of about 24 bits with 4 blocks, and 507
-    keys of about 18 bits with 5.
+    keys of about 19 bits with 5. By default it follows the number of lines of similar length.
     """
 
-    blocks: int = 4
+    blocks: int | None = None
     max_bits: int = 32
     min_similarity: float = 0.85
 
     def __post_init__(self):
-        if not 4 <= self.blocks <= 32:
+        blocks = 4 if self.blocks is None else self.blocks
+        if not 4 <= blocks <= 32:
             raise ValueError("the number of blocks must be from 4 to 32")
-        if not 0 <= self.max_bits < _MAX_BITS_PER_BLOCK * self.blocks:
+        if not 0 <= self.max_bits < _MAX_BITS_PER_BLOCK * blocks:
             raise ValueError(f"max_bits must be at least 0 and less than {_MAX_BITS_PER_BLOCK} times the blocks")
 
     def screen(self, cells: Cells, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -77,10 +79,11 @@ def normalised(line: str) -> str:
 
 
 def line_prints(lines: pa.Array) -> pa.StructArray:
-    """The words of each normalised line's fingerprint, and a `digest` that tells lines with equal ones apart."""
+    """Each normalised line's fingerprint words, a `digest` that tells lines with equal ones apart, and its `chars`."""
     texts = list(map(normalised, decoded(lines)))
     grams, counts = _distinct_grams(texts)
     columns = {"digest": np.array([xxh3_64_intdigest(text.encode()) for text in texts], np.uint64).view(np.int64)}
+    columns["chars"] = np.array(list(map(len, texts)), np.int64)
     ballot = Ballot(counts)
     # Scrambling leaves the zeros that fill the ballot up as they are.
     hashes = ballot.laid_out(grams)
@@ -107,7 +110,8 @@ def dedup_lines(
     documents = docs.select(document_key(doc_id, text).alias("document"), F.col(text).alias("text"))
     with short_lived_shuffles(docs.sparkSession):
         lines = materialize(_distinct_lines(documents))
-        shortlist = materialize(lines.join(close_groups(lines, WORDS, match.blocks, match.max_bits), "vertex"))
+        close = close_groups(lines, WORDS, match.blocks, match.max_bits, size="chars", min_ratio=match.min_similarity)
+        shortlist = materialize(lines.drop("chars").join(close, "vertex"))
         fetched = materialize(_with_texts(shortlist, documents))
         components = linked_components(fetched, LinkTest(match.screen, match.confirm), stripe_rows)
         kept = materialize(_kept_lines(lines, shortlist, components))
@@ -157,15 +161,15 @@ def _distinct_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """Each distinct line as a `vertex` with its fingerprint and its `first` occurrence. Storing fixes the numbers."""
     occurrences = documents.select("document", F.posexplode(_lines_of("text")).alias("line_no", "line"))
-    schema = f"struct<{', '.join(f'{name}: bigint' for name in ('digest', *WORDS))}>"
+    schema = f"struct<{', '.join(f'{name}: bigint' for name in ('digest', 'chars', *WORDS))}>"
     prints = map_texts(line_prints, "line", schema, _SLICE_BYTES)
     return (
         occurrences.where(~_is_blank(F.col("line")))
         .select(F.struct("document", "line_no").alias("place"), prints.alias("print"))
         .select("place", "print.*")
-        .groupBy("digest", *WORDS)
+        .groupBy("digest", "chars", *WORDS)
         .agg(F.min("place").alias("first"))
-        .select(F.monotonically_increasing_id().alias("vertex"), "first", *WORDS)
+        .select(F.monotonically_increasing_id().alias("vertex"), "first", "chars", *WORDS)
     )
 
 

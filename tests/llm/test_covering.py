@@ -37,3 +37,17 @@ def test_groups_are_those_of_all_pairs_within_the_radius(spark, blocks, task_row
     groups = groups_of(range(len(prints)), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 32)
     found = close_groups(stored, ["a", "b", "c"], blocks, 32, task_rows).select("vertex", "bucket").collect()
     assert sorted(map(tuple, found)) == [(vertex, min(group)) for vertex, group in groups.items() if len(group) > 1]
+
+
+def test_rows_of_very_different_size_never_meet_and_all_others_do(spark):
+    draw = random.Random(3)
+    sized = [(20 * (number % 40 + 1), draw.getrandbits(192)) for number in range(400)]
+    sized += [(size * 17 // 20, flipped(value, draw.sample(range(192), 32))) for size, value in sized]
+    sized += [(10, 0), (100_000, 0)]
+    rows = [
+        (vertex, size, *(signed(value >> at & 2**64 - 1) for at in (0, 64, 128)))
+        for vertex, (size, value) in enumerate(sized)
+    ]
+    stored = materialize(documents(spark, rows, "vertex long, size long, a long, b long, c long"))
+    found = close_groups(stored, ["a", "b", "c"], None, 32, 400, "size", 0.85).select("vertex", "bucket").collect()
+    assert sorted(map(tuple, found)) == [(vertex, vertex % 400) for vertex in range(800)]
