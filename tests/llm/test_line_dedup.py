@@ -83,6 +83,15 @@ def test_long_lines_with_a_sentence_inserted_or_deleted_near_their_start_are_cau
     assert dict(result.select("doc_id", "lines_removed").collect()) == {0: 0, 1: 20, 2: 20}
 
 
+def test_lines_are_banded_by_their_length_as_compared(spark):
+    line = prose(7, 60)[:199] + "."
+    shorter = line[:169].replace(" ", "    ") + "."
+    prints = line_prints(pa.array([line, shorter], pa.large_binary()))
+    assert prints.field("chars").to_pylist() == [200, 170]
+    result = dedup_lines(documents(spark, [(1, line), (2, shorter)]))
+    assert dict(result.select("doc_id", "lines_removed").collect()) == {1: 0, 2: 1}
+
+
 def test_very_long_lines_of_one_language_have_distant_fingerprints():
     prints = line_prints(pa.array([prose(seed, 30_000) for seed in range(6)], pa.large_binary())).to_pylist()
     distances = [sum(bits_apart(one[word], other[word]) for word in WORDS) for one, other in combinations(prints, 2)]
