@@ -167,6 +167,20 @@ def test_purchases_count_together_however_many_others_lie_between_them(spark):
     assert bag(found.where("customer_key = 9").select("product_key")) == bag([(9999,)])
 
 
+def test_looking_up_the_weights_of_wide_products_changes_no_score(spark):
+    chance = np.random.default_rng(4)
+    bought = [(buyer, 10 + buyer % 20 * 12 + int(at)) for buyer in range(600) for at in chance.choice(12, buyer % 7)]
+    bought += [(buyer, hit) for buyer in range(600) for hit in (1, 2) if hit <= buyer % 20 < hit + 4]
+    sales = local_frame(spark, bought, "customer_key bigint, product_key bigint")
+    dated = sales.selectExpr("*", "DATE'2021-01-05' AS order_date")
+
+    def scores(listed_neighbours):
+        found = recommendations.recommend(dated, sales, CUTOFF, 3, listed_neighbours).collect()
+        return {(row.customer_key, row.rank_no): row.score for row in found}
+
+    assert scores(11) == pytest.approx(scores(10**6))
+
+
 def test_the_words_of_all_rows_of_a_key_count(spark):
     rows = [(key, *(("tent", None, "Camping") if key % 4 else ("saddle", None, "Cycling"))) for key in range(40)]
     rows += [(99, "saddle", None, None), (99, "1234567890 1234567890", "-", None)]

@@ -2,14 +2,15 @@
 
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyarrow.dataset import dataset
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_folder(scale: str) -> str:
@@ -52,6 +53,21 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where("raise_error(concat('made-up fault in partition ', spark_partition_id())) IS NULL")
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as `explain('formatted')` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
