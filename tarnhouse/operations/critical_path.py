@@ -29,18 +29,23 @@ def critical_paths(log: DataFrame) -> DataFrame:
 
     # One search finds both the longest wait before each step and, along the reversed edges, the longest rest after it.
     edges = waits.select(
+        _run(),
         F.stack(
             F.lit(2),
-            *(_vertex("<", "earlier"), _vertex("<", "step"), "earlier_seconds"),
-            *(_vertex(">", "step"), _vertex(">", "earlier"), "step_seconds"),
-        ).alias("src", "dst", "length")
+            *(F.lit(True), "earlier", "step", "earlier_seconds"),
+            *(F.lit(False), "step", "earlier", "step_seconds"),
+        ).alias("is_wait", "src", "dst", "length"),
     )
-    chains = depths(edges, "length").groupBy(F.expr("substr(vertex, 2) AS step")).agg(
-        F.expr("sum(if(startswith(vertex, '<'), depth, 0)) AS before"), F.expr("sum(depth) AS around")
+    chains = (
+        depths(edges, "length", within=["run", "is_wait"])
+        .groupBy("run", F.col("vertex").alias("step"))
+        .agg(F.expr("sum(if(is_wait, depth, 0)) AS before"), F.expr("sum(depth) AS around"))
     )
-    timed = steps.join(chains, "step", "left").fillna(0, ["before", "around"])
+    listed = steps.select(*_RUN, "table_name", "step_seconds", _run(), "step")
+    joined = listed.join(chains, ["run", "step"], "left").drop("run", "step")
+    timed = materialize(joined.fillna(0, ["before", "around"]))
     longest = timed.groupBy(*_RUN).agg(F.expr("max(before + step_seconds) AS run_seconds"))
-    return skew_join(timed, longest, _RUN, spread_by=["step"]).selectExpr(
+    return skew_join(timed, longest, _RUN, spread_by=["table_name"]).selectExpr(
         *_RUN,
         "table_name",
         "step_seconds",
@@ -55,7 +60,7 @@ def query_critical_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _steps(log: DataFrame) -> DataFrame:
-    """One row per run and table. The names in `step` sort by run, which keeps a run's edges in one block."""
+    """One row per run and table. Within its run, a `step` is known by its first entry."""
     paced = with_previous(entries(log, *_RUN, "source_tables"), _RUN, ENTRY_ORDER, F.col("execution_ts"), "started")
     place, seconds = F.struct(*ENTRY_ORDER), whole_seconds_between(F.col("started"), F.col("execution_ts"))
     return (
@@ -66,12 +71,12 @@ def _steps(log: DataFrame) -> DataFrame:
             F.max(place).alias("last"),
             F.array_distinct(F.flatten(F.collect_set("source_tables"))).alias("sources"),
         )
-        .withColumn("step", F.concat_ws("/", F.hex(F.xxhash64(*_RUN)), "first.entry_id"))
+        .withColumn("step", F.col("first.entry_id"))
     )
 
 
-def _vertex(direction: str, step: str) -> Column:
-    return F.concat(F.lit(direction), step)
+def _run() -> Column:
+    return F.xxhash64(*_RUN).alias("run")
 
 
 CRITICAL_PATHS_SQL = f"""

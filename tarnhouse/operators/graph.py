@@ -5,13 +5,14 @@ log n passes instead of n; one with many detours takes more. Every pass is store
 are salted in every join. The searches for cycles and longest paths start from what each task finds in its own edges.
 """
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.conform import union_by_name
-from tarnhouse.operators.graph_blocks import local_cycles, local_depths
+from tarnhouse.operators.graph_blocks import BLOCK_EDGES, local_cycles, local_depths, whole_depths
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.storage.scratch import discard, materialize, materialize_and_measure
 
@@ -104,14 +105,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return skew_join(members, names, ["pivot"]).select("vertex", "component")
 
 
-def depths(edges: DataFrame, length: str = "1") -> DataFrame:
+def depths(edges: DataFrame, length: str = "1", within: Sequence[str] = ()) -> DataFrame:
     """`vertex` and `depth`, the length of the longest path that ends there. The graph must be acyclic.
 
-    `length` is the SQL expression for that of an edge, a whole number that isn't negative.
+    `length` is the SQL expression for that of an edge, a whole number that isn't negative. The columns `within`, which
+    are never null, tell separate graphs apart and are returned too. Of those, only the large ones need any passes.
 
     A vertex hears from its predecessors and from the start of its `shortcut`. That is a path back through the deepest
     predecessors, which doubles with every pass. Once all shortcuts have reached a root they are chosen afresh.
     """
+    if within:
+        return _separate_depths(edges.selectExpr(*within, "src", "dst", f"bigint({length}) AS length"), within)
     steps, total_length = materialize_and_measure(
         edges.selectExpr("src AS via", "dst AS vertex", f"bigint({length}) AS length").distinct(), F.sum("length")
     )
@@ -142,6 +146,20 @@ def depths(edges: DataFrame, length: str = "1") -> DataFrame:
         shortcut = chosen if at_roots and shortcut == doubled else doubled
 
 
+def _separate_depths(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A graph that fits a block is settled by one task. All others are searched as one graph, with longer names."""
+    edges = materialize(edges)
+    sizes = edges.groupBy(*keys).count()
+    large, count = materialize_and_measure(sizes.where(F.col("count") > BLOCK_EDGES).drop("count"), F.count("*"))
+    if not count:
+        return whole_depths(edges, keys)
+    small, rest = (skew_join(edges, large, keys, how) for how in ("left_anti", "left_semi"))
+    ends = [F.to_json(F.struct(*keys, F.col(end).alias("vertex"))).alias(end) for end in ("src", "dst")]
+    name = F.from_json("vertex", edges.select(*keys, F.col("src").alias("vertex")).schema).alias("name")
+    searched = depths(rest.select(*ends, "length"), "length").select(name, "depth").select("name.*", "depth")
+    return whole_depths(small, keys).unionByName(searched)
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every vertex that has a lower neighbour has no other neighbour."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (vertex, is_high)")

@@ -7,7 +7,7 @@ within one block. Nothing depends on that but the number of passes.
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,12 +49,32 @@ def local_depths(edges: DataFrame) -> DataFrame:
     return _by_blocks(edges.select("src", "dst", "length"), _depths_of, schema)
 
 
+def whole_depths(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys`, `vertex` and `depth` in separate graphs, told apart by `keys`, each of which fits a block."""
+    schema = edges.selectExpr(*keys, "src AS vertex", "length AS depth").schema
+    result_type = pa.struct(to_arrow_schema(schema))
+
+    def solved(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, own in groupby(rows, lambda row: row[3:]):
+            yield from (key + found[:2] for found in _depths_of([row[:3] for row in own], is_whole=True))
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(solved(_rows_of(batches)), BLOCK_EDGES):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, result_type))
+
+    together = edges.select("src", "dst", "length", *keys).repartition(*keys).sortWithinPartitions(*keys)
+    return together.mapInArrow(on_partition, schema)
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+
+
 def _by_blocks(edges: DataFrame, solve: Callable[[Sequence[tuple]], Iterable[tuple]], schema: StructType) -> DataFrame:
     result_type = pa.struct(to_arrow_schema(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for block in batched(rows, BLOCK_EDGES):
+        for block in batched(_rows_of(batches), BLOCK_EDGES):
             yield pa.RecordBatch.from_struct_array(pa.array(list(solve(block)), result_type))
 
     return edges.repartitionByRange("dst").sortWithinPartitions("dst").mapInArrow(on_partition, schema)
@@ -76,7 +96,7 @@ def _cycles_of(block: Sequence[tuple]) -> Iterator[tuple]:
             yield from ((member, root, True) for member in members)
 
 
-def _depths_of(block: Sequence[tuple]) -> Iterable[tuple]:
+def _depths_of(block: Sequence[tuple], is_whole: bool = False) -> Iterable[tuple]:
     after, waiting = _neighbours((edge[0], edge[1:]) for edge in block), Counter(edge[1] for edge in block)
     depths = {vertex: 0 for edge in block for vertex in edge[:2]}
     starts = {vertex: vertex for vertex in depths}
@@ -90,6 +110,8 @@ def _depths_of(block: Sequence[tuple]) -> Iterable[tuple]:
             waiting[following] -= 1
             if not waiting[following]:
                 ready.append(following)
+    if is_whole and len(ready) < len(depths):
+        raise ValueError("the graph has a cycle")
     return [(vertex, depth, depth - depths[starts[vertex]], starts[vertex]) for vertex, depth in depths.items()]
 
 

@@ -168,3 +168,14 @@ def test_a_search_does_not_pair_the_ways_into_a_hub_with_those_out_of_it(spark,
     found = graph.shortest_paths(frame(spark, [*pairwise(range(9)), *hub]), origin)
     assert bag(found) == bag((0, hops, hops) for hops in range(1, 9))
     assert max(passes) == 8
+
+
+@pytest.mark.parametrize("block_edges", [30, 1000])
+def test_only_the_large_ones_of_separate_graphs_take_passes(in_blocks, passes, monkeypatch, block_edges):
+    monkeypatch.setattr(graph, "BLOCK_EDGES", block_edges)
+    chains = {"long": shuffled_chain(40), "short": shuffled_chain(9)}
+    rows = [(name, *edge) for name, chain in chains.items() for edge in chain]
+    found = graph.depths(local_frame(in_blocks, rows, "name string, src bigint, dst bigint"), "2", within=["name"])
+    orders = {name: [chain[0][0], *(dst for _, dst in chain)] for name, chain in chains.items()}
+    assert bag(found) == bag((name, vertex, 2 * at) for name in orders for at, vertex in enumerate(orders[name]))
+    assert bool(passes) == (block_edges == 30)
