@@ -65,7 +65,7 @@ class AnnouncedFiles(StreamJob):
         self._schema = StructType([StructField(name, StringType()) for name in columns])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._store(self._announced_rows(rows, batch).withColumn("delivery_name", _delivery_name()), batch)
+        self._store(self._announced_rows(rows, batch), batch)
 
     def read(self) -> DataFrame:
         """The summary of `deliveries`."""
@@ -87,7 +87,7 @@ class AnnouncedFiles(StreamJob):
             rows = copy.append(rows, batch)
 
     def _announced_rows(self, notices: DataFrame, batch: int) -> DataFrame:
-        """The rows of the deliveries that are new and present, with their `delivery_path`."""
+        """The rows of the deliveries that are new and present, with their `delivery_path` and `delivery_name`."""
         # What to load is decided and stored first, so that a repeated batch loads the very same deliveries.
         wanted = self._notices.append(self._decide(notices), batch).where(F.col("load_status") == LOADED)
         paths = (row.delivery_path for row in wanted.toLocalIterator())
@@ -122,6 +122,8 @@ class AnnouncedFiles(StreamJob):
         inspected, announced = inspect_files(self.spark, list(map(literal_pattern, paths))), set(paths)
         owners = [(file.uri, file.path() if file.path() in announced else file.folder()) for file in inspected]
         labels = local_frame(self.spark, owners, f"{SOURCE_FILE} string, delivery_path string")
+        # Finding the name costs more than parsing a row, so it is done once per file.
+        labels = labels.withColumn("delivery_name", _delivery_name())
         rows = CsvReader().read_inspected(self.spark, inspected, self._schema)
         return rows.join(labels, SOURCE_FILE).drop(SOURCE_FILE)
 
@@ -166,9 +168,8 @@ class BrokerRecords(AnnouncedFiles):
             *(F.nullif(F.get(fields, place), F.lit("")).alias(name) for place, name in enumerate(SALES_FIELDS)),
         )
         notices = records.where(F.col("topic") == path_topic).select(F.col("value").cast("string").alias("path"))
-        delivered = self._announced_rows(notices, batch).withColumn(
-            "source_name", F.substring_index("delivery_path", "/", -2)
-        )
+        delivered = self._announced_rows(notices, batch).drop("delivery_name")
+        delivered = delivered.withColumn("source_name", F.substring_index("delivery_path", "/", -2))
         self._store(with_types(sent.unionByName(delivered, True), {"product_key": "bigint"}), batch)
         self.rejected.append(sales.where(~is_row), batch)
 
