@@ -5,7 +5,8 @@ that language lacks it. Any other word costs the mean over its known n-grams, of
 some. The language with the least cost over the whole text wins.
 
 Executors hold a bounded number of the most frequent features. If there are more, the words that they lack are scored
-by joins with the stored table of all features, so the bound decides only where a word is scored.
+by joins with the stored table of all features, so the bound decides only where a word is scored. N-grams are
+far fewer than words. Where all of them take at most half the room they are all held, and only words are joined.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from tarnhouse.llm.text import Words, decoded, map_texts, ranges, string_hashes
 from tarnhouse.operators.conform import union_by_name
 from tarnhouse.operators.skew import skew_join
 from tarnhouse.sources.raw import read_table
-from tarnhouse.storage.scratch import discard, materialize, short_lived_shuffles
+from tarnhouse.storage.scratch import discard, materialize, materialize_and_measure, short_lived_shuffles
 
 UNDETERMINED = "und"
 MAX_GRAM_CHARS = 4
@@ -71,6 +72,7 @@ class LanguageModel:
     languages: list[str]
     tables: list[FeatureTable]
     entries: DataFrame | None = None
+    holds_all_grams: bool = False
 
     def identify(self, docs: DataFrame, text: str = "text", prediction: str = "prediction") -> DataFrame:
         """Every row, with its text traded for `prediction`: a struct of its `lang` and a `score` from 0 to 1.
@@ -90,7 +92,7 @@ class LanguageModel:
             # Storing fixes the rows' numbers.
             rows = materialize(docs.withColumns({row: F.monotonically_increasing_id(), tally: tallies}).drop(text))
             lacking = rows.select(F.col(row).alias("row"), F.explode(F.col(tally)["lacking"]).alias("word"))
-            joined = _joined_savings(lacking, self.entries, len(self.tables) - 1).toDF(row, further)
+            joined = self._joined_savings(lacking).toDF(row, further)
         decided = rows.join(joined, row, "left").withColumn(tally, self._decision(F.col(tally), F.col(further)))
         return decided.drop(row, further, prediction).withColumnRenamed(tally, prediction)
 
@@ -99,6 +101,33 @@ class LanguageModel:
         predictions = partial(_predictions, self.languages, self.tables)
         return map_texts(predictions, text, "struct<lang: string, score: double>")
 
+    def _joined_savings(self, occurrences: DataFrame) -> DataFrame:
+        """For each `row` a map of what all its occurrences of a `word` save each language."""
+        words = self.entries.where(F.col("length") == _WORD).select(F.col("feature").alias("word"), "savings")
+        unseen = F.when(F.isnull("savings"), F.col("word"))
+        looked_up = materialize(skew_join(occurrences, words, ["word"], "left").withColumn("word", unseen))
+        unknown, found = looked_up.where("word IS NOT NULL").drop("savings"), []
+        if self.holds_all_grams:
+            texts = unknown.groupBy("row").agg(F.concat_ws(" ", F.sort_array(F.collect_list("word"))).alias("text"))
+            totals = map_texts(partial(_totals, self.tables, len(self.languages)), "text", "array<double>")
+            by_grams = texts.select("row", F.posexplode_outer(totals))
+        else:
+            found = _gram_savings(unknown, self.entries, len(self.tables) - 1)
+            keyed = unknown.select("row", F.xxhash64("word").alias("key"))
+            means = skew_join(keyed, union_by_name(found), ["key"]) if found else looked_up.limit(0)
+            by_grams = means.select("row", F.inline("savings"))
+        by_row = materialize(
+            looked_up.select("row", F.inline("savings"))
+            .union(by_grams)
+            .repartition("row")
+            .groupBy("row", F.col("language").cast("int").alias("language"))
+            .agg(F.sum("saving").alias("saving"))
+            .groupBy("row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("language", "saving"))).alias("savings"))
+        )
+        discard(looked_up, *found)
+        return by_row
+
     def _decision(self, tally: Column, further: Column) -> Column:
         def among(totals: Column) -> Column:
             most, temper = F.array_max(totals), F.sqrt(F.greatest(tally["words"], F.lit(1)))
@@ -160,35 +189,29 @@ def _tallies(table: FeatureTable, languages: int, texts: pa.Array) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _joined_savings(occurrences: DataFrame, entries: DataFrame, max_gram_chars: int) -> DataFrame:
-    """For each `row` a map of what all its occurrences of a `word` save each language. A word is looked up once."""
-    unknown, found = materialize(occurrences.select("word").distinct()), []
-    for length in (_WORD, *range(max_gram_chars, 0, -1)):
+def _totals(tables: list[FeatureTable], languages: int, texts: pa.Array) -> pa.Array:
+    totals = _savings(tables, languages, Words(decoded(texts), "LM"))
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * languages, totals.ravel())
+
+
+def _gram_savings(words: DataFrame, entries: DataFrame, max_gram_chars: int) -> list[DataFrame]:
+    """Stored tables of the `savings` by n-grams of each distinct `word` that has known ones, with its hash as `key`."""
+    unknown, found = materialize(words.select("word").distinct()), []
+    for length in range(max_gram_chars, 0, -1):
         padded = F.concat(F.lit(" "), "word", F.lit(" ")) if length > 1 else F.col("word")
         grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{length}}}))."), 1)
         # The hash stands in for the word, which would otherwise be copied for each of its n-grams.
-        features = unknown.select(
-            F.xxhash64("word").alias("key"), (F.explode(grams) if length else F.col("word")).alias("feature")
-        )
+        features = unknown.select(F.xxhash64("word").alias("key"), F.explode(grams).alias("feature"))
         known = skew_join(features, entries.where(F.col("length") == length).select("feature", "savings"), ["feature"])
-        found.append(materialize(_mean_savings(known) if length else known.select("key", "savings")))
+        found.append(materialize(_mean_savings(known)))
         if length == 1:
             break
         earlier, unknown = unknown, materialize(unknown.join(found[-1], F.xxhash64("word") == F.col("key"), "anti"))
         discard(earlier)
         if unknown.isEmpty():
             break
-    keyed = occurrences.select("row", F.xxhash64("word").alias("key"))
-    by_row = materialize(
-        skew_join(keyed, union_by_name(found), ["key"])
-        .select("row", F.inline("savings"))
-        .groupBy("row", F.col("language").cast("int").alias("language"))
-        .agg(F.sum("saving").alias("saving"))
-        .groupBy("row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("language", "saving"))).alias("savings"))
-    )
-    discard(unknown, *found)
-    return by_row
+    discard(unknown)
+    return found
 
 
 def _mean_savings(known: DataFrame) -> DataFrame:
@@ -221,7 +244,7 @@ def fit_languages(
     occurrences = labelled.select(F.col(lang).cast("string").alias("lang"), F.explode(found).alias("feature"))
     with short_lived_shuffles(docs.sparkSession):
         words = materialize(occurrences.groupBy("lang", F.lit(_WORD).alias("length"), "feature").count())
-        grams = materialize(_gram_counts(words, max_gram_chars))
+        grams, gram_entries = materialize_and_measure(_gram_counts(words, max_gram_chars), F.count("*"))
     ranked = words.groupBy("lang").agg(F.sum("count").alias("words")).orderBy(F.desc("words"), "lang")
     languages = [row.lang for row in ranked.take(MAX_LANGUAGES + 1)]
     if len(languages) > MAX_LANGUAGES:
@@ -230,7 +253,13 @@ def fit_languages(
     with short_lived_shuffles(docs.sparkSession):
         entries = materialize(_entries(words.unionByName(grams), languages))
     discard(words, grams)
-    frequent, is_all = _most_frequent(entries, max_entries)
+    is_gram = F.col("length") != _WORD
+    holds_all_grams = 2 * gram_entries <= max_entries
+    if holds_all_grams:
+        frequent, is_all = _most_frequent(entries.where(~is_gram), max_entries - gram_entries)
+        frequent = frequent.union(entries.where(is_gram))
+    else:
+        frequent, is_all = _most_frequent(entries, max_entries)
     hashed = map_texts(lambda part: pa.array(string_hashes(decoded(part)).view(np.int64)), "feature", "bigint")
     held = frequent.select("length", hashed.alias("hash"), "savings").select("length", "hash", F.inline("savings"))
     model = held.toArrow().sort_by([("hash", "ascending"), ("language", "ascending")])
@@ -238,7 +267,7 @@ def fit_languages(
     tables = [FeatureTable(*(column[lengths == length] for column in columns)) for length in range(max_gram_chars + 1)]
     if is_all:
         discard(entries)
-    return LanguageModel(languages, tables, None if is_all else entries)
+    return LanguageModel(languages, tables, None if is_all else entries, holds_all_grams)
 
 
 def _gram_counts(words: DataFrame, max_gram_chars: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Language identification against a plain version of the method, in made-up languages, and on held-out documents."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -92,6 +93,21 @@ def test_the_bound_on_the_tables_changes_no_score(any_size, max_entries):
         assert score == pytest.approx(max(expected.values()), abs=1e-4) == expected[lang]
 
 
+def test_where_all_grams_fit_they_are_held_and_only_words_are_joined(spark, monkeypatch):
+    draw = random.Random(1)
+    letters = {"north": "abc", "south": "bcd"}
+    rows = [(" ".join("".join(draw.choices(own, k=8)) for _ in range(2000)), name) for name, own in letters.items()]
+    whole, bounded = (fit_languages(documents(spark, rows, LABELLED), max_entries=room) for room in (10**6, 1200))
+    assert bounded.entries is not None
+    assert [len(table.hashes) for table in bounded.tables[1:]] == [len(table.hashes) for table in whole.tables[1:]]
+
+    monkeypatch.delattr("tarnhouse.llm.language._gram_savings")
+    texts = [f"{rows[0][0][at : at + 22]} {rows[1][0][at : at + 22]}" for at in range(0, 400, 9)] + ["bxc bxc", "z"]
+    found = sorted(bounded.identify(documents(spark, enumerate(texts))).select("doc_id", "prediction").collect())
+    expected = [(lang, pytest.approx(score, abs=1e-6)) for lang, score in predictions(spark, whole, texts)]
+    assert [tuple(prediction) for _, prediction in found] == expected
+
+
 def test_tied_counts_leave_no_room_unused(spark):
     model = fit_languages(documents(spark, TRAINING, LABELLED), max_entries=5000)
     assert 4950 < sum(len(table.hashes) for table in model.tables) <= 5000
