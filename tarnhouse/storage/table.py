@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.names import quoted
-from tarnhouse.operators.skew import likely_bytes
+from tarnhouse.operators.skew import fits_broadcast, likely_bytes, skew_join
 from tarnhouse.session import in_parallel, local_frame
 from tarnhouse.storage import files
+from tarnhouse.storage.scratch import materialize
 from tarnhouse.storage.state import StateFile
 
 PART = "table_part"
@@ -27,6 +28,11 @@ DEFAULT_BUCKET_BYTES = 2 * 2**20
 # Beyond this many, buckets grow instead. A large one is still written by many tasks.
 MAX_BUCKETS = 2**16
 _SHELVES = 4
+# The keys of so many changes go to all executors at a time, so that the stored rows need not be shuffled to meet them.
+KEYS_PER_PASS = 500_000
+# Each revision can add a file to a partition. At this many, its rows are gathered again.
+_MAX_FILES = 8
+_KEY = "_key"
 
 
 class PartitionedTable:
@@ -88,14 +94,15 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int | None = None) -> None:
         """Make `rows` the whole content of the given partitions, by default of the table."""
-        self._replace(rows.withColumn(PART, self.partition), partitions, **({} if batch is None else {"batch": batch}))
+        placed = _gathered(rows.withColumn(PART, self.partition))
+        self._replace([placed], partitions, **({} if batch is None else {"batch": batch}))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], data_files: Collection[str]) -> None:
         """Pass the partitions that hold these files through `change`. Every row stays in its partition."""
         pattern = f".*/{PART}=(-?[0-9]+)/"
         partitions = {int(re.match(pattern, path)[1]) for path in data_files}
         own = F.regexp_extract("_metadata.file_path", pattern, 1).cast("int")
-        self._replace(change(self.read(partitions).withColumn(PART, own)), partitions)
+        self._replace([_gathered(change(self.read(partitions).withColumn(PART, own)))], partitions)
 
     def superseded_folders(self) -> list[str]:
         """The idle folders, which hold the rows from before each partition's last change."""
@@ -123,8 +130,11 @@ class PartitionedTable:
         else:
             self.replace(combine(changes), batch=batch)
 
-    def _replace(self, placed: DataFrame, partitions: Collection[int] | None, **recorded: Any) -> None:
-        """Write rows that carry their PART to the idle folders, and then switch over and note `recorded` at once."""
+    def _replace(self, pieces: Iterable[DataFrame], partitions: Collection[int] | None, **recorded: Any) -> None:
+        """Write rows that carry their PART to the idle folders, and then switch over and note `recorded` at once.
+
+        The `pieces`, one or more, share no partition and are written one after another.
+        """
         state = self._state.load()
         if state.get("format", self.file_format) != self.file_format:
             raise ValueError(f"{self.path} is stored as {state['format']}, not as {self.file_format}")
@@ -140,7 +150,8 @@ class PartitionedTable:
 
         # A partition that gets no rows isn't overwritten, which shows by its files being the same afterwards.
         before = idle_files()
-        self._write(placed, partitions, green if partitions is None else green & set(partitions))
+        for placed in pieces:
+            self._write(placed, partitions, green if partitions is None else green & set(partitions))
         written = {part: found for part, found in idle_files().items() if found and found != before.get(part)}
 
         kept = set() if partitions is None else state.get("slots", {}).keys() - map(str, partitions)
@@ -154,7 +165,7 @@ class PartitionedTable:
         slot = f"if({_part_is_in(green)}, 'green', 'blue')"
         if allowed is not None:
             slot = f"if({_part_is_in(allowed)}, {slot}, raise_error('a row is outside the replaced partitions'))"
-        writer = placed.hint("rebalance", PART).withColumn(SLOT, F.expr(slot)).write
+        writer = placed.withColumn(SLOT, F.expr(slot)).write
         writer.option("partitionOverwriteMode", "dynamic").save(self.path, self.file_format, "overwrite", [PART, SLOT])
 
     def _ever_written(self) -> list[int]:
@@ -208,6 +219,57 @@ class BucketedTable(PartitionedTable):
             self._deal_out(rows, likely_bytes(rows), **({} if batch is None else {"batch": batch}))
         else:
             super().replace(rows, partitions, batch)
+        self._grow()
+
+    def copy_from(self, other: "BucketedTable", batch: int) -> None:
+        """Take over the rows of a table with the same keys and shelves, bucket by bucket and so without a shuffle."""
+        self._replace([other.read().withColumn(PART, other.partition)], None, buckets=other.buckets(), batch=batch)
+
+    def matching(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with a change in `keys`, which include the table's own. Nulls are equal."""
+        found = self.read(partitions=())
+        for partitions, own, count in self._passes(changes):
+            found = found.unionByName(materialize(_sifted(self.read(partitions), own, count, keys, "left_semi")))
+        return found
+
+    def revise(
+        self, changes: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame], batch: int
+    ) -> None:
+        """Trade the rows `matching` the changes for `merge` of both, unless the batch is already applied.
+
+        The other rows of their buckets are copied from file to file. `changes` should be a stored table.
+        """
+        if batch < self.next_batch():
+            return
+        passes = list(self._passes(changes)) or [(set(), changes, 0)]
+
+        def revised(partitions: set[int], own: DataFrame, count: int) -> DataFrame:
+            stored = self.read(partitions)
+            kept = _sifted(stored, own, count, keys, "left_anti").withColumn(PART, self.partition)
+            new = merge(_sifted(stored, own, count, keys, "left_semi"), own).withColumn(PART, self.partition)
+            is_scattered = len(stored.inputFiles()) >= _MAX_FILES * len(partitions & self.partitions())
+            if is_scattered or count > KEYS_PER_PASS or fits_broadcast(stored):
+                return _gathered(kept.unionByName(new, allowMissingColumns=True))
+            return kept.unionByName(_gathered(new), allowMissingColumns=True)
+
+        touched = set().union(*(partitions for partitions, _, _ in passes))
+        self._replace((revised(*some) for some in passes), touched, batch=batch)
+        self._grow()
+
+    def _passes(self, changes: DataFrame) -> Iterator[tuple[set[int], DataFrame, int]]:
+        """Sets of partitions with their changes and the number of those, which only a single bucket takes too high."""
+        first_shelf, passes, counts = self._first_shelf(self.buckets()), [], []
+        for first, count in sorted(changes.groupBy(first_shelf).count().collect()):
+            if not passes or counts[-1] + count > KEYS_PER_PASS:
+                passes.append([])
+                counts.append(0)
+            passes[-1].append(first)
+            counts[-1] += count
+        for firsts, count in zip(passes, counts, strict=True):
+            partitions = {first + shelf for first in firsts for shelf in range(_SHELVES)}
+            yield partitions, changes.where(first_shelf.between(firsts[0], firsts[-1])), count
+
+    def _grow(self) -> None:
         stored_bytes = sum(self._state.load()["bytes"].values())
         if self._buckets_for(stored_bytes) >= 4 * self.buckets():
             self._deal_out(self.read(), stored_bytes)
@@ -216,7 +278,7 @@ class BucketedTable(PartitionedTable):
         # Where Spark knows nothing of a size, as of a stream's batch, it gives an absurdly large one.
         buckets = self._buckets_for(size if size < 2**55 else 0)
         placed = rows.withColumn(PART, self._first_shelf(buckets) + self._partition)
-        self._replace(placed, None, buckets=buckets, **recorded)
+        self._replace([_gathered(placed)], None, buckets=buckets, **recorded)
 
     def _buckets_for(self, size: int) -> int:
         aim = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
@@ -226,5 +288,18 @@ class BucketedTable(PartitionedTable):
         return (F.pmod(F.xxhash64(*self._keys), F.lit(buckets)) * _SHELVES).cast("int")
 
 
+def _gathered(placed: DataFrame) -> DataFrame:
+    return placed.hint("rebalance", PART)
+
+
+def _sifted(stored: DataFrame, changes: DataFrame, count: int, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join with `count` changes in which nulls are equal."""
+    if count <= KEYS_PER_PASS:
+        wanted = changes.select(*(F.col(key).alias(f"{_KEY}_{key}") for key in keys))
+        return stored.join(F.broadcast(wanted), [F.col(key).eqNullSafe(F.col(f"{_KEY}_{key}")) for key in keys], how)
+    whole_key = F.struct(*(F.col(key).cast(stored.schema[key].dataType).alias(key) for key in keys)).alias(_KEY)
+    return skew_join(stored.select("*", whole_key), changes.select(whole_key), [_KEY], how).drop(_KEY)
+
+
 def _part_is_in(partitions: Collection[int]) -> str:
     return f"{PART} IN ({', '.join(map(str, partitions))})" if partitions else "false"

@@ -46,7 +46,7 @@ class Follower(ABC):
         first, *others = self._copies
         first.replace(rows, batch=batch)
         for copy in others:
-            copy.replace(first.read(), batch=batch)
+            copy.copy_from(first, batch)
         self._count_all(first.read(), batch)
 
     def apply(self, messages: DataFrame, batch: int) -> None:
@@ -55,12 +55,11 @@ class Follower(ABC):
         changes = with_types(self._remember(messages, batch), dict(first.read(partitions=()).dtypes))
         # Totals move by the difference to the stored rows, so they must move before those do.
         self._count_changes(first, changes, batch)
+        in_parallel(self.spark, lambda copy: self._merge_into(copy, changes, batch), self._copies)
 
-        def merge_into(copy: BucketedTable) -> None:
-            if batch >= copy.next_batch() and (partitions := copy.partitions_of(changes)):
-                copy.replace(self._merged(copy.read(partitions), changes), partitions, batch)
-
-        in_parallel(self.spark, merge_into, self._copies)
+    def _merge_into(self, copy: BucketedTable, changes: DataFrame, batch: int) -> None:
+        if batch >= copy.next_batch() and (partitions := copy.partitions_of(changes)):
+            copy.replace(self._merged(copy.read(partitions), changes), partitions, batch)
 
     @abstractmethod
     def _remember(self, messages: DataFrame, batch: int) -> DataFrame:
@@ -115,14 +114,17 @@ class FollowedSales(_LatestWins):
         untouched = skew_join(stored, changes.select(*LINE_KEY), LINE_KEY, "left_anti", SALES_COLUMNS)
         return untouched.select(*stored.columns).unionByName(_not_cancelled(changes), allowMissingColumns=True)
 
+    def _merge_into(self, copy: BucketedTable, changes: DataFrame, batch: int) -> None:
+        copy.revise(changes, LINE_KEY, lambda _, own: _not_cancelled(own), batch)
+
     def _count_all(self, rows: DataFrame, batch: int) -> None:
         self._totals.replace(_cell_totals(_movements(rows, 1)), batch=batch)
 
     def _count_changes(self, stored: BucketedTable, changes: DataFrame, batch: int) -> None:
-        lines = stored.read(stored.partitions_of(changes))
-        replaced = skew_join(lines, changes.select(*LINE_KEY), LINE_KEY, "left_semi", SALES_COLUMNS)
+        replaced = stored.matching(changes, LINE_KEY)
         movements = _movements(_not_cancelled(changes), 1).unionByName(_movements(replaced, -1))
-        self._totals.accumulate(materialize(movements), _cell_totals, batch)
+        per_cell = materialize(add_up(movements, _CELL))
+        self._totals.revise(per_cell, _CELL, lambda old, own: _cell_totals(old.unionByName(own)), batch)
 
     def _read_totals(self, shelf: int, group: str) -> DataFrame:
         units = F.when(F.col("quantities") > 0, F.col("units"))

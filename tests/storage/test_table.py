@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tarnhouse.operators.conform import add_up
 from tarnhouse.session import local_frame
 from tarnhouse.storage.table import NO_VALUE, BucketedTable, PartitionedTable
-from tests.support import bag, failing, stored_files
+from tests.support import bag, failing, shuffled_rows, stored_files
 
 ROWS = [(1, 10), (2, 20), (None, 30)]
 
@@ -69,3 +69,21 @@ def test_the_number_of_buckets_follows_the_size_and_is_kept_with_the_table(small
 def test_a_table_is_not_continued_in_another_format(spark, table):
     with pytest.raises(ValueError, match="stored as parquet"):
         PartitionedTable(spark, table.path, F.col("part"), "orc").replace(table.read([1]), [1])
+
+
+@pytest.mark.parametrize("keys_per_pass", [0, 12])
+def test_a_revision_shuffles_only_what_changes(as_if_large, tmp_path, monkeypatch, keys_per_pass):
+    monkeypatch.setattr("tarnhouse.storage.table.KEYS_PER_PASS", keys_per_pass)
+    amounts = BucketedTable(as_if_large, str(tmp_path), ["id"])
+    amounts.replace(as_if_large.range(3000).selectExpr("nullif(id, 0) AS id", "1L AS amount"), batch=0)
+    changed = [None, *range(1, 17), 5000]
+    changes = local_frame(as_if_large, [(key, 10) for key in changed], "id bigint, amount bigint")
+
+    def revise():
+        amounts.revise(changes, ["id"], lambda old, own: add_up(old.unionByName(own), ["id"]), 1)
+
+    # A bucket with more changes than a pass takes is joined by a shuffle.
+    assert (shuffled_rows(as_if_large, revise) < 300) == (keys_per_pass > 0)
+    revise()
+    expected = dict.fromkeys([None, *range(1, 3000)], 1)
+    assert bag(amounts.read()) == bag((expected | {key: expected.get(key, 0) + 10 for key in changed}).items())
