@@ -16,31 +16,47 @@ from tarnhouse.storage.scratch import materialize, materialize_and_measure
 
 # A task joins up to about this many links into stars before the distributed search, as a partial aggregate would.
 _LINKS_PER_TASK = 2**20
+_PAIRS_PER_BATCH = 2**12
 LINK_SCHEMA = "src bigint, dst bigint"
 
 
 @dataclass(frozen=True)
 class LinkTest:
-    """Two rows of a cell are linked if they pass `screen`, which takes many pairs at once, and then `confirm`."""
+    """Two rows of a cell are linked if they pass `screen` and then the costlier `confirm`. Both take many pairs."""
 
     screen: Callable[[Cells, np.ndarray, np.ndarray], np.ndarray]
-    confirm: Callable[[Cells, int, int], bool] = lambda cells, left, right: True
+    confirm: Callable[[Cells, np.ndarray, np.ndarray], np.ndarray] = lambda cells, left, right: np.ones(len(left), bool)
 
     def spanning_links(self, cells: Cells, pairs: Pairs, label: str) -> Iterator[pa.RecordBatch]:
-        """Just enough links to connect in each cell what all its links would. Equal labels are connected already."""
-        labels, found = cells[label].copy(), []
-        for left, right in pairs:
+        """Just enough links to connect what all links of the cells would. A row is connected to its label already."""
+        vertices, labels = np.unique(cells[label], return_inverse=True)
+        for left, right in self._screened(cells, pairs, labels):
+            linked = self.confirm(cells, left, right)
+            merged, into = (column.to_numpy() for column in stars(labels[left[linked]], labels[right[linked]]).columns)
+            roots = np.arange(len(vertices))
+            roots[merged] = into
+            labels[:] = roots[labels]
+            if len(merged):
+                yield pa.record_batch({"src": vertices[merged], "dst": vertices[into]})
+
+    def _screened(self, cells: Cells, pairs: Pairs, labels: np.ndarray) -> Pairs:
+        """The pairs that pass `screen` and whose `labels` still differ.
+
+        Each batch covers as many steps as all before it: the first ones connect near copies before many of their pairs
+        are made, and the later ones gather the scattered pairs of rows that match nothing.
+        """
+        held, count = [], 0
+        for step, (left, right) in enumerate(pairs, 1):
             apart = labels[left] != labels[right]
             left, right = left[apart], right[apart]
-            close = self.screen(cells, left, right)
-            for one, other in zip(left[close].tolist(), right[close].tolist(), strict=True):
-                if labels[one] != labels[other] and self.confirm(cells, one, other):
-                    end = np.searchsorted(cells.bounds, one, "right")
-                    in_cell = labels[cells.bounds[end - 1] : cells.bounds[end]]
-                    in_cell[in_cell == labels[other]] = labels[one]
-                    found.append((one, other))
-        if found:
-            yield stars(*cells["vertex"][np.array(found).T])
+            if len(close := np.flatnonzero(self.screen(cells, left, right))):
+                held.append((left[close], right[close]))
+                count += len(close)
+            if held and (step.bit_count() == 1 or count >= _PAIRS_PER_BATCH):
+                yield np.concatenate(held, axis=1)
+                held, count = [], 0
+        if held:
+            yield np.concatenate(held, axis=1)
 
 
 def linked_components(members: DataFrame, test: LinkTest, stripe_rows: int = STRIPE_ROWS) -> DataFrame:

@@ -17,7 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +32,22 @@ TASK_ROWS = 3_000_000
 # So many copies of the fingerprints are on disk at a time.
 _COPIES_PER_PASS = 6
 # The keys of a band are shared out among a task for every so many of its rows.
-_ROWS_PER_COPY = 400_000
+_ROWS_PER_COPY = 800_000
 _MIN_BAND_ROWS = 50_000
 _MAX_BANDS = 64
 # The number of blocks that is quickest for a band of up to so many rows.
-_BLOCKS_BY_ROWS = {250_000: 6, 1_500_000: 5, math.inf: 4}
-# Rows with equal keys are compared with those so many places on, a range of steps at a time, as short runs drop out.
-_STEPS = (1, 3, 6, 12, 24, 48, 80, 128)
-_NEIGHBOURS = _STEPS[-1]
-_ROWS_AT_ONCE = 2**16
+_BLOCKS_BY_ROWS = {2_000_000: 6, 5_000_000: 5, math.inf: 4}
+# A task sorts parts of about so many rows: they stay in a core's cache, and 32 bits hold a row's number and its key.
+_PART_ROWS = 100_000
+_KEYS_AT_ONCE = 2**19
+_ROWS_AT_ONCE = 2**14
+_PAIRS_AT_ONCE = 2**15
+_DISTANCES_AT_ONCE = 2**19
+# Runs of equal keys are filled up to one of these sizes, so that many runs can be compared as one array.
+_RUN_SIZES = np.unique([2, 4, *(int(1.2**power) | 1 for power in range(6, 120))])
+# Runs of more than so many rows are probed for a crowd of near copies.
+_CROWD_ROWS = 64
+_PROBES = 6
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -204,52 +210,46 @@ def _search(
 
 def _labels(words: list[np.ndarray], keys: list[Key], blocks: int, max_bits: int) -> np.ndarray:
     """For each row the first row that it is connected to."""
-    labels, numbers = np.arange(len(words[0])), np.arange(len(words[0]), dtype=np.uint64)
-    number_bits = np.uint64(2 ** len(numbers).bit_length() - 1)
-    found: list[np.ndarray] = []
-
-    def compare(left: np.ndarray, right: np.ndarray) -> None:
-        apart = labels[left] != labels[right]
-        left, right = left[apart], right[apart]
-        close = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int16) for word in words) <= max_bits
-        if close.any():
-            found.append(labels[np.array([left[close], right[close]])])
-            # Connecting relabels all rows, so it waits until that is worth it.
-            if sum(pairs.size for pairs in found) * 16 >= len(labels):
-                connect()
-
-    def connect() -> None:
-        merged, into = (column.to_numpy() for column in stars(*np.concatenate(found, axis=1)).columns)
-        labels[merged] = into
-        labels[:] = labels[labels]
-        found.clear()
-
-    packed = np.empty_like(numbers)
+    connected = _Connected(words, max_bits)
     for (shift, width, _), of_block in groupby(keys, lambda key: key[:3]):
         block, (sketch, reach) = _block(words, shift, width), _sketch(words, shift, blocks, max_bits)
-        for key in of_block:
-            # A hash of the key above the row's number sorts several times faster than rows are sorted by a key.
-            for start in range(0, len(packed), _ROWS_AT_ONCE):
-                some = slice(start, start + _ROWS_AT_ONCE)
-                part = np.bitwise_and(block[some], key.mask, out=packed[some])
-                part *= _MULTIPLIER
-                part &= ~number_bits
-                part |= numbers[some]
-            packed.sort()
-            starts, sizes = _long_runs(packed, number_bits)
-            in_crowds = ranges(starts, sizes)
-            compare(*_near_neighbours(packed, number_bits, in_crowds, sketch, reach))
-            if len(in_crowds):
-                rows = (packed[in_crowds] & number_bits).view(np.int64)
-                earlier = len(found)
-                compare(rows[:-1], rows[1:])
-                if len(found) > earlier and found[-1].size >= _NEIGHBOURS:
-                    connect()
-                for left, right in _pairs_of_long_runs(rows, sizes, labels, sketch, reach):
-                    compare(left, right)
-    if found:
-        connect()
-    return labels
+        for rows, masks in _parts(block, list(of_block)):
+            _search_part(connected, rows, block.take(rows), masks, sketch.take(rows), reach)
+    connected.relabel()
+    return connected.labels
+
+
+class _Connected:
+    """The `labels` of rows: the first row that each is known to be connected to, as of the last `relabel`."""
+
+    def __init__(self, words: list[np.ndarray], max_bits: int):
+        self.labels = np.arange(len(words[0]))
+        self._words, self._max_bits = words, max_bits
+        self._merged = np.empty(0, np.int64)
+        self._links: list[np.ndarray] = []
+        self._waiting = 0
+
+    def compare(self, left: np.ndarray, right: np.ndarray) -> int:
+        """Link those pairs of rows that are close and have different labels, and count them."""
+        apart = self.labels[left] != self.labels[right]
+        left, right = left[apart], right[apart]
+        distances = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int16) for word in self._words)
+        close = np.flatnonzero(distances <= self._max_bits)
+        if len(close):
+            self._links.append(self.labels[np.array([left[close], right[close]])])
+            self._waiting += len(close)
+            # Relabelling visits all rows merged so far, so it waits until that is worth it.
+            if self._waiting >= max(len(self._merged), _ROWS_AT_ONCE):
+                self.relabel()
+        return len(close)
+
+    def relabel(self) -> None:
+        """Bring the labels up to date with all links."""
+        if self._links:
+            merged, into = (column.to_numpy() for column in stars(*np.concatenate(self._links, axis=1)).columns)
+            self.labels[merged] = into
+            self.labels[self._merged] = self.labels[self.labels[self._merged]]
+            self._merged, self._links, self._waiting = np.concatenate([self._merged, merged]), [], 0
 
 
 def _block(words: list[np.ndarray], shift: int, width: int) -> np.ndarray:
@@ -268,65 +268,124 @@ def _sketch(words: list[np.ndarray], shift: int, blocks: int, max_bits: int) ->
     return folded, own[2] + following[2] - 1
 
 
-def _long_runs(packed: np.ndarray, number_bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """The start and size of each run of more than `_NEIGHBOURS` equal keys."""
-    marks = packed[:: _NEIGHBOURS // 2] & ~number_bits
-    keys = np.unique(marks[1:][marks[1:] == marks[:-1]])
-    starts = np.searchsorted(packed, keys)
-    sizes = np.searchsorted(packed, keys | number_bits, "right") - starts
-    return starts[sizes > _NEIGHBOURS], sizes[sizes > _NEIGHBOURS]
-
-
-def _near_neighbours(
-    packed: np.ndarray, number_bits: np.uint64, skipped: np.ndarray, sketch: np.ndarray, reach: int
-) -> np.ndarray:
-    """Pairs of rows within `reach`, among them all with equal keys, but for the runs at the places `skipped`."""
-    found = [np.empty((2, 0), np.uint64)]
-    for start in range(0, len(packed), _ROWS_AT_ONCE):
-        part = packed[start : start + _ROWS_AT_ONCE + _NEIGHBOURS]
-        paired = _in_runs_above(1, part, number_bits)
-        paired[skipped[slice(*np.searchsorted(skipped, [start, start + len(part)]))] - start] = False
-        part = part.compress(paired)
-        bits = sketch.take((part & number_bits).view(np.int64))
-        for least, beyond in pairwise(_STEPS):
-            if not len(part):
-                break
-            ahead = sliding_window_view(np.concatenate([bits, np.zeros(beyond, np.uint64)]), len(bits))
-            at_once = max(_ROWS_AT_ONCE // len(bits), 1)
-            for step in range(least, beyond, at_once):
-                distances = np.bitwise_count(ahead[step : min(step + at_once, beyond)] ^ bits)
-                further, left = np.divmod(np.flatnonzero(distances <= reach), len(bits))
-                found.append(part.take([left, left + step + further], mode="clip") if len(left) else found[0])
-            places = np.flatnonzero(_in_runs_above(beyond, part, number_bits))
-            part, bits = part.take(places), bits.take(places)
-    return (np.concatenate(found, axis=1) & number_bits).view(np.int64)
-
-
-def _in_runs_above(size: int, packed: np.ndarray, number_bits: np.uint64) -> np.ndarray:
-    """Which places lie in a run of more than `size` equal keys."""
-    inside, covered = np.zeros(len(packed), bool), 1
-    inside[:-size] = packed[size:] ^ packed[:-size] <= number_bits
-    while covered <= size:
-        step = min(covered, size + 1 - covered)
-        inside[step:] = inside[step:] | inside[:-step]
-        covered += step
-    return inside
-
-
-def _pairs_of_long_runs(
-    rows: np.ndarray, sizes: np.ndarray, labels: np.ndarray, sketch: np.ndarray, reach: int
-) -> Pairs:
-    """All pairs within `reach` that have different labels, in consecutive runs of `rows` with these `sizes`.
+def _parts(block: np.ndarray, keys: list[Key]) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """Some rows and masks at a time, such that rows which agree under one of a block's keys meet under its mask."""
+    shift, width = keys[0].shift, keys[0].width
+    octets = [(block >> at).astype(np.uint8) for at in range(0, 64, 8)]
+    for group in _grouped(keys, min(math.ceil(math.log2(max(len(block) / _PART_ROWS, 1))), 8), 1):
+        parts = np.zeros(len(block), np.uint8)
+        for word, place in group.shared:
+            octet, bit = divmod(word * width + place - shift, 8)
+            parts += parts + (octets[octet] >> bit & 1)
+        by_part = np.argsort(parts, kind="stable")
+        cuts = np.searchsorted(parts, np.arange(1, 2 ** len(group.shared), dtype=np.uint8), sorter=by_part)
+        for rows in np.split(by_part, cuts):
+            if len(rows) > 1:
+                yield rows, [key.mask for key in group.keys]
+
+
+def _search_part(
+    connected: _Connected, rows: np.ndarray, block: np.ndarray, masks: list[int], sketch: np.ndarray, reach: int
+) -> None:
+    """Connect the close pairs among `rows`, which have this `block` and `sketch`, that agree under one of the masks."""
+    for some in batched(masks, max(_KEYS_AT_ONCE // len(rows), 1)):
+        order, starts, sizes = _runs(block, some)
+        long = np.flatnonzero(sizes > _CROWD_ROWS)
+        # The probes only choose the quicker of two ways through a run. Neither way misses a link.
+        probes = order[starts[long] + sizes[long] * np.arange(_PROBES)[:, None] // _PROBES]
+        bits, labels = sketch[probes], connected.labels[rows[probes]]
+        alike = (np.bitwise_count(bits[1:] ^ bits[:-1]) <= reach) | (labels[1:] == labels[:-1])
+        if len(crowds := long[alike.any(axis=0)]):
+            places = order[ranges(starts[crowds], sizes[crowds])]
+            members = rows[places]
+            if connected.compare(members[:-1], members[1:]) >= _CROWD_ROWS:
+                connected.relabel()
+            for left, right in _pairs_of_crowds(connected.labels[members], sizes[crowds], sketch[places], reach):
+                connected.compare(members[left], members[right])
+            starts, sizes = np.delete(starts, crowds), np.delete(sizes, crowds)
+        for left, right in _gathered(_pairs_of_runs(order, starts, sizes, sketch, reach)):
+            connected.compare(rows[left], rows[right])
+
+
+def _runs(block: np.ndarray, masks: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows' numbers ordered by a hash of each key in turn, and the start and size of each run of equal hashes."""
+    # A hash of the key above the row's number sorts several times faster than rows are sorted by a key.
+    hashes = block & np.array(masks, np.uint64)[:, None]
+    hashes *= _MULTIPLIER
+    if len(block) <= 2 * _PART_ROWS:
+        hashes >>= 32
+        hashes = hashes.astype(np.uint32)
+    number_bits = hashes.dtype.type(2 ** (len(block) - 1).bit_length() - 1)
+    hashes &= ~number_bits
+    hashes |= np.arange(len(block), dtype=hashes.dtype)
+    hashes.sort()
+    packed = hashes.ravel()
+    continues = np.zeros(len(packed) + 1, bool)
+    np.less_equal(packed[1:] ^ packed[:-1], number_bits, out=continues[1:-1])
+    continues[:: len(block)] = False
+    edges = np.flatnonzero(continues[1:] != continues[:-1])
+    packed &= number_bits
+    return packed, edges[::2], edges[1::2] - edges[::2] + 1
+
+
+def _pairs_of_runs(order: np.ndarray, starts: np.ndarray, sizes: np.ndarray, sketch: np.ndarray, reach: int) -> Pairs:
+    """Pairs of rows within `reach`, among them all that share one of these runs of `order`.
+
+    Each run, filled up with the rows after it, is a ring. Turning it step by step half way round makes all its pairs.
+    """
+    kinds = np.searchsorted(_RUN_SIZES, np.arange(sizes.max(initial=0) + 1)).astype(np.uint8).take(sizes)
+    starts, bounds = starts[np.argsort(kinds, kind="stable")], [0, *np.cumsum(np.bincount(kinds)).tolist()]
+    for size, (first, end) in zip(_RUN_SIZES.tolist(), pairwise(bounds), strict=False):
+        at_once = max(_ROWS_AT_ONCE // size, 1)
+        for at in range(first, end, at_once):
+            some = starts[at : min(at + at_once, end)]
+            rows = order.take(some + np.arange(size)[:, None], mode="wrap").ravel().astype(np.intp)
+            for left, right in _pairs_of_rings(sketch.take(rows, mode="wrap"), len(some), reach):
+                yield rows[left], rows.take(right, mode="wrap")
+
+
+def _pairs_of_rings(sketch: np.ndarray, rings: int, reach: int) -> Pairs:
+    """The places of the pairs within `reach` in so many interleaved rings. The second place may wrap round."""
+    step, turns = rings * sketch.itemsize, len(sketch) // rings // 2
+    unrolled = np.concatenate([sketch, sketch[: turns * rings]])
+    turned = np.ndarray((turns, len(sketch)), sketch.dtype, unrolled, step, (step, sketch.itemsize))
+    many, few = (max(pairs // len(sketch), 1) for pairs in (_DISTANCES_AT_ONCE, _PAIRS_AT_ONCE))
+    for first in range(0, turns, many):
+        some = turned[first : first + many]
+        distances = np.empty(some.shape, np.uint8)
+        for turn in range(0, len(some), few):
+            np.bitwise_count(some[turn : turn + few] ^ sketch, out=distances[turn : turn + few])
+        [near] = (distances.min(axis=0) <= reach).nonzero()
+        if len(near):
+            further, left = np.divmod(np.flatnonzero(distances.take(near, axis=1) <= reach), len(near))
+            yield near[left], near[left] + (first + further + 1) * rings
+
+
+def _gathered(pairs: Pairs) -> Pairs:
+    """The same pairs in fewer and larger batches."""
+    held, count = [], 0
+    for left, right in pairs:
+        held.append((left, right))
+        count += len(left)
+        if count >= _PAIRS_AT_ONCE:
+            yield np.concatenate(held, axis=1)
+            held, count = [], 0
+    if held:
+        yield np.concatenate(held, axis=1)
+
+
+def _pairs_of_crowds(labels: np.ndarray, sizes: np.ndarray, sketch: np.ndarray, reach: int) -> Pairs:
+    """The places of all pairs within `reach` that have different `labels`, in consecutive runs with these `sizes`.
 
     A crowd of near copies has one label by now, so its own pairs are never made.
     """
-    parts = np.repeat(np.arange(len(sizes)), sizes) * len(labels) + labels[rows]
+    parts = np.repeat(np.arange(len(sizes)), sizes) * (labels.max() + 1) + labels
     by_part = np.argsort(parts)
-    rows, parts = rows[by_part], parts[by_part]
-    bits, firsts = sketch[rows], np.searchsorted(parts, parts, "right")
+    bits, parts = sketch[by_part], parts[by_part]
+    firsts = np.searchsorted(parts, parts, "right")
     counts = np.repeat(np.cumsum(sizes), sizes) - firsts
-    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _ROWS_AT_ONCE, prepend=-1))
-    for start, end in pairwise([*cuts, len(rows)]):
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE, prepend=-1))
+    for start, end in pairwise([*cuts, len(parts)]):
         left, right = np.repeat(np.arange(start, end), counts[start:end]), ranges(firsts[start:end], counts[start:end])
         near = np.flatnonzero(np.bitwise_count(bits.take(left) ^ bits.take(right)) <= reach)
-        yield rows[left[near]], rows[right[near]]
+        yield by_part[left[near]], by_part[right[near]]

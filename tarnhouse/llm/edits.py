@@ -1,10 +1,18 @@
-"""Edit similarity of two strings."""
+"""Edit similarity of two strings, or of many pairs of them at once."""
 
 from bisect import bisect_left
+from collections.abc import Sequence
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _ANCHOR_CHARS = 16
 _ANCHOR_TRIES = 4
 _PIECE_CHARS = 256
+# Longer texts are quicker to align by their anchors, a pair at a time.
+_MAX_BATCHED_CHARS = 2048
+_BITS_AT_ONCE = 2**15
+_CELLS_AT_ONCE = 2**17
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -34,7 +42,70 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
         return False
     if len(first) > _PIECE_CHARS and _distance_at_most(first, second) <= allowed:
         return True
-    return edit_distance(first, second) <= allowed
+    return bool(_are_within([(first, second)], np.array([allowed]))[0])
+
+
+def similar_pairs(texts: Sequence[str], left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+    """`are_similar` for the texts with the numbers `left` and `right`. Pairs of like length are aligned together."""
+    lengths = np.array(list(map(len, texts)), np.int64)
+    greater = np.maximum(lengths[left], lengths[right])
+    allowed = ((1 - min_similarity) * greater + 1e-9).astype(np.int64)
+    similar = np.abs(lengths[left] - lengths[right]) <= allowed
+    for pair in np.flatnonzero(similar & (greater > _MAX_BATCHED_CHARS)):
+        similar[pair] = are_similar(texts[left[pair]], texts[right[pair]], min_similarity)
+    waiting = np.flatnonzero(similar & (greater <= _MAX_BATCHED_CHARS))
+    waiting = waiting[np.argsort(greater[waiting])]
+    while len(waiting):
+        some = waiting[: max(_BITS_AT_ONCE // (allowed[waiting[0]] + 16), 1)]
+        some = some[greater[some] <= 1.5 * greater[some[0]]]
+        pairs = [(texts[one], texts[other]) for one, other in zip(left[some], right[some], strict=True)]
+        similar[some], waiting = _are_within(pairs, allowed[some]), waiting[len(some) :]
+    return similar
+
+
+def _are_within(pairs: Sequence[tuple[str, str]], allowed: np.ndarray) -> np.ndarray:
+    """Whether each pair's distance is at most `allowed` (Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and
+    Damerau Edit Distances", 2003).
+
+    So cheap an alignment stays within `allowed` + 1 diagonals of the table. Each pair's diagonals are a lane of bits
+    in one long integer, so every step moves all tables on by a column.
+    """
+    shorter, longer = zip(*(sorted(pair, key=len) for pair in pairs), strict=True)
+    excess = np.array(list(map(len, longer))) - list(map(len, shorter))
+    above, columns = (allowed - excess) // 2, max(1, *map(len, shorter))
+    # A lane has room for a count of columns beyond its last diagonal, and its highest bit stops the carries.
+    width = int(allowed.max()) + columns.bit_length() + 1
+    # Both texts of a pair are filled up with the same characters, which leaves their distance as it is.
+    indented = ["\0" * count + text for count, text in zip(above.tolist(), longer, strict=True)]
+    windows = sliding_window_view(_as_matrix(indented, columns + width), width, axis=1).swapaxes(0, 1)
+    across = _as_matrix(shorter, columns).T[..., None]
+
+    everywhere = _as_integer(np.tile(np.arange(width) < width - 1, len(pairs)))
+    last_diagonal = _as_integer(np.arange(width) == (above + excess)[:, None])
+    falls = _as_integer(np.arange(width) < above[:, None])
+    rises, free_steps, at_once = everywhere ^ falls, 0, max(_CELLS_AT_ONCE // (len(pairs) * width), 1)
+    for start in range(0, columns, at_once):
+        some = slice(start, min(start + at_once, columns))
+        equal = np.equal(windows[some], across[some], order="C")
+        for packed in np.packbits(equal.reshape(len(equal), -1), axis=1, bitorder="little"):
+            matches = int.from_bytes(packed.tobytes(), "little")
+            as_diagonal = ((((matches & rises) + rises) ^ rises) | matches | falls) & everywhere
+            grown, below = falls | everywhere ^ (as_diagonal | rises), as_diagonal >> 1 & everywhere
+            rises, falls = as_diagonal & rises | everywhere ^ (below | grown), below & grown
+            free_steps += as_diagonal & last_diagonal
+
+    octets = np.frombuffer(free_steps.to_bytes(len(pairs) * width // 8 + 1, "little"), np.uint8)
+    digits = np.arange(columns.bit_length())
+    places = (np.arange(len(pairs)) * width + above + excess)[:, None] + digits
+    return excess + columns - (np.unpackbits(octets, bitorder="little")[places] << digits).sum(axis=1) <= allowed
+
+
+def _as_matrix(texts: Sequence[str], chars: int) -> np.ndarray:
+    return np.array(texts, f"U{chars}").view(np.uint32).reshape(len(texts), chars)
+
+
+def _as_integer(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
 
 def _shared_start(first: str, second: str) -> int:

@@ -21,7 +21,7 @@ from tarnhouse.llm.buckets import STRIPE_ROWS, Cells
 from tarnhouse.llm.columns import document_key
 from tarnhouse.llm.components import LinkTest, linked_components
 from tarnhouse.llm.covering import close_groups
-from tarnhouse.llm.edits import are_similar
+from tarnhouse.llm.edits import similar_pairs
 from tarnhouse.llm.text import code_points, decoded, map_texts, ranges, scrambled
 from tarnhouse.llm.voting import Ballot, differing_bits
 from tarnhouse.operators.conform import labelled, union_by_name
@@ -66,10 +66,11 @@ class LineMatch:
         """Which pairs have close fingerprints."""
         return sum(differing_bits(cells[word][left], cells[word][right]) for word in WORDS) <= self.max_bits
 
-    def confirm(self, cells: Cells, left: int, right: int) -> bool:
-        """Whether the texts of two lines are similar enough."""
-        first, second = (normalised(cells.rows["line"][row].as_py()) for row in (left, right))
-        return are_similar(first, second, self.min_similarity)
+    def confirm(self, cells: Cells, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs have texts that are similar enough."""
+        rows, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+        texts = list(map(normalised, cells.rows["line"].take(rows).to_pylist()))
+        return similar_pairs(texts, *numbers.reshape(2, -1), self.min_similarity)
 
 
 def normalised(line: str) -> str:

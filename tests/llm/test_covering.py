@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from tarnhouse.llm import covering
 from tarnhouse.llm.covering import TASK_ROWS, close_groups, covering_keys
 from tarnhouse.storage.scratch import materialize
 from tests.llm.corpus import documents, groups_of, signed
@@ -51,3 +53,26 @@ def test_rows_of_very_different_size_never_meet_and_all_others_do(spark):
     stored = materialize(documents(spark, rows, "vertex long, size long, a long, b long, c long"))
     found = close_groups(stored, ["a", "b", "c"], None, 32, 400, "size", 0.85).select("vertex", "bucket").collect()
     assert sorted(map(tuple, found)) == [(vertex, vertex % 400) for vertex in range(800)]
+
+
+@pytest.mark.parametrize(("blocks", "part_rows"), [(5, 100), (6, 30), (16, 10), (32, 1000)])
+def test_a_task_searches_in_small_parts_and_loses_no_link(monkeypatch, blocks, part_rows):
+    for name, value in {"_PART_ROWS": part_rows, "_ROWS_AT_ONCE": 64, "_DISTANCES_AT_ONCE": 500}.items():
+        monkeypatch.setattr(covering, name, value)
+    draw = random.Random(4)
+    prints = [draw.getrandbits(192) for _ in range(300)]
+    prints += [flipped(value, draw.sample(range(192), draw.choice([31, 32, 32, 33]))) for value in prints]
+    prints += [flipped(prints[0], draw.sample(range(192), draw.choice([0, 1, 2, 33, 36]))) for _ in range(200)]
+    words = [np.array([value >> at & 2**64 - 1 for value in prints], np.uint64) for at in (0, 64, 128)]
+    groups = groups_of(range(len(prints)), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 32)
+    labels = covering._labels(words, covering_keys(3, blocks, 32), blocks, 32)
+    assert labels.tolist() == [min(group) for group in groups.values()]
+
+
+def test_every_two_rows_of_a_run_of_any_size_are_compared():
+    sizes = np.array([*range(2, 70), 1100])
+    starts, order = np.cumsum(sizes) - sizes, np.arange(sizes.sum(), dtype=np.uint32)
+    met, runs = np.eye(len(order), dtype=bool), np.repeat(starts, sizes)
+    for left, right in covering._pairs_of_runs(order, starts, sizes, np.zeros(len(order), np.uint64), 0):
+        met[left, right] = met[right, left] = True
+    assert met[runs[:, None] == runs].all()

@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tarnhouse.llm import golay
-from tarnhouse.llm.edits import are_similar, edit_distance
+from tarnhouse.llm.buckets import Cells
+from tarnhouse.llm.components import LinkTest
+from tarnhouse.llm.edits import are_similar, edit_distance, similar_pairs
 from tarnhouse.llm.text import Words, decoded, string_hashes, text_slices
 from tarnhouse.llm.voting import majority_bits
 from tests.llm.corpus import levenshtein, prose, signed, with_typos
@@ -67,6 +69,40 @@ def test_long_lines_are_similar_exactly_up_to_their_distance(typos):
     assert not are_similar(first, second, similarity + 0.5 / len(first))
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("ab\0😀"), min_size=1, max_size=6), st.sampled_from([0, 25, 50, 85, 100]))
+def test_pairs_aligned_together_are_similar_as_by_the_table(texts, percent):
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    expected = [
+        100 * levenshtein(one, other) <= (100 - percent) * max(len(one), len(other))
+        for one, other in product(texts, repeat=2)
+    ]
+    assert similar_pairs(texts, left, right, percent / 100).tolist() == expected
+
+
+@pytest.mark.parametrize("chars", [20, 400, 2040, 2060])
+def test_alignments_along_the_outermost_diagonals_are_found(chars):
+    line, allowed = "".join(map(chr, range(0x4E00, 0x4E00 + chars))), chars * 15 // 100
+    cuts = [(cut, added) for cut in range(allowed // 2, allowed + 2, 3) for added in (allowed - cut, allowed - cut + 1)]
+    changed = [line[cut:] + "x" * added for cut, added in cuts] + ["x" * added + line[:-cut] for cut, added in cuts]
+    expected = [100 * edit_distance(line, text) <= 15 * max(chars, len(text)) for text in changed]
+    found = similar_pairs([*changed, line], np.arange(len(changed)), np.full(len(changed), len(changed)), 0.85)
+    assert found.tolist() == expected and len(set(expected)) == 2
+
+
+def test_rows_that_match_nothing_in_a_crowd_are_confirmed_in_few_batches():
+    cells, batches = Cells(pa.record_batch({"vertex": np.arange(500)}), np.array([0, 500])), []
+
+    def confirm(cells, left, right):
+        batches.append(np.size(left))
+        return (left % 100 > 0) & (right % 100 > 0)
+
+    test = LinkTest(lambda cells, left, right: np.ones(len(left), bool), confirm)
+    links = pa.concat_batches(list(test.spanning_links(cells, cells.pairs(), "vertex")))
+    assert {*links["src"].to_pylist(), *links["dst"].to_pylist()} == {row for row in range(500) if row % 100}
+    assert len(links) == 494 and len(batches) <= 10 and sum(batches) < 7 * 500
+
+
 def test_the_golay_code_is_perfect():
     assert set(np.bincount(golay.codeword_indices(np.arange(2**23, dtype=np.int32)))) == {2**11}
 
