@@ -22,7 +22,7 @@ from tarnhouse.llm.columns import document_key
 from tarnhouse.llm.components import LinkTest, linked_components
 from tarnhouse.llm.covering import close_groups
 from tarnhouse.llm.edits import similar_pairs
-from tarnhouse.llm.text import code_points, decoded, map_texts, ranges, scrambled
+from tarnhouse.llm.text import code_points, decoded, map_texts, scrambled, text_slices
 from tarnhouse.llm.voting import Ballot, differing_bits
 from tarnhouse.operators.conform import labelled, union_by_name
 from tarnhouse.sources.raw import read_table
@@ -37,7 +37,8 @@ _GRAM_CHARS = (4, 8, 16)
 _MAX_REPEATS = 6
 _GRAM_BITS = 20
 _GRAM_BASE = np.uint32(0x9E3779B1)
-_SLICE_BYTES = 2**16
+_BATCH_BYTES = 2**23
+_SLICE_BYTES = 2**18
 _MAX_BITS_PER_BLOCK = 11
 
 
@@ -125,7 +126,17 @@ def _lines_of(text: str) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"(?U)\S")
+    # Most lines start with a visible ASCII character, and need not be decoded for the pattern.
+    return ~(F.ascii(line).between(ord("!"), ord("~")) | line.rlike(r"(?U)\S"))
+
+
+def _prints_of_batch(lines: pa.Array) -> pa.StructArray:
+    """`line_prints`, a slice at a time and just once for a line that repeats."""
+    # Once it has freed so large a block, the C allocator reuses the memory of a slice instead of mapping it anew.
+    np.empty(64 * _SLICE_BYTES, np.uint8)
+    encoded = lines.dictionary_encode()
+    prints = [line_prints(some) for some in text_slices(encoded.dictionary, _SLICE_BYTES)]
+    return pa.concat_arrays(prints).take(encoded.indices)
 
 
 def _distinct_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -133,37 +144,51 @@ def _distinct_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     padding = "\n" * (_GRAM_CHARS[0] - 1)
     points = code_points(padding.join(["", *texts, ""]))
     lengths = np.array(list(map(len, texts))) + len(padding)
-    ends, marks = np.cumsum(lengths), np.arange(len(texts) + 1, dtype=np.uint64) << _GRAM_BITS
+    # A key is the number of a text above that of a gram. Keys of 32 bits sort several times faster.
+    marks = np.arange(len(texts), dtype=np.uint32 if len(texts) <= 2 ** (32 - _GRAM_BITS) else np.uint64) << _GRAM_BITS
+    ends = np.cumsum(lengths)
     hashes = np.zeros(ends[-1], np.uint32)
     for offset in range(_GRAM_CHARS[0]):
-        hashes = (hashes + points[offset : offset + len(hashes)]) * _GRAM_BASE
+        hashes += points[offset : offset + len(hashes)]
+        hashes *= _GRAM_BASE
 
-    places, place_bits = np.arange(len(hashes)), len(hashes).bit_length()
-    keys, found = np.repeat(marks[:-1], lengths) | hashes >> 32 - _GRAM_BITS, []
+    keys, places = np.repeat(marks, lengths) | hashes >> 32 - _GRAM_BITS, np.arange(len(hashes))
+    found = [np.sort(keys)]
     for chars, longer in pairwise(_GRAM_CHARS):
-        placed = np.sort(keys << place_bits | places.view(np.uint64))
-        keys = placed >> place_bits
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-        found.append(keys[starts])
-        repeats = np.diff(starts, append=len(keys))
-        frequent = np.flatnonzero(repeats > _MAX_REPEATS)
-        extended = ranges(starts[frequent], repeats[frequent])
-        places, owners = (placed[extended] & 2**place_bits - 1).view(np.int64), keys[extended] >> _GRAM_BITS
-        grown, line_ends = hashes[places], ends[owners]
+        extended = _places_of_frequent(keys, found[-1])
+        if not len(extended):
+            break
+        places, hashes, owners = places[extended], hashes[extended], (keys[extended] >> _GRAM_BITS).astype(np.intp)
+        line_ends = ends[owners]
         for offset in range(chars, longer):
-            grown = (grown + points[np.minimum(places + offset, line_ends)]) * _GRAM_BASE
-        hashes[places], keys = grown, marks[owners] | grown >> 32 - _GRAM_BITS
+            hashes = (hashes + points[np.minimum(places + offset, line_ends)]) * _GRAM_BASE
+        keys = marks[owners] | hashes >> 32 - _GRAM_BITS
+        found.append(np.sort(keys))
+
+    keys = _once_each(np.sort(np.concatenate(found), kind="stable"))
+    return keys & 2**_GRAM_BITS - 1, np.diff(np.searchsorted(keys, marks), append=len(keys))
+
+
+def _once_each(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1])])
+
 
-    keys = np.sort(np.concatenate([*found, keys]), kind="stable")
-    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
-    return keys & 2**_GRAM_BITS - 1, np.diff(np.searchsorted(keys, marks))
+def _places_of_frequent(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """The places of the `keys` that occur more than `_MAX_REPEATS` times. `ordered` holds the same keys, sorted."""
+    frequent = _once_each(ordered[_MAX_REPEATS:].compress(ordered[_MAX_REPEATS:] == ordered[:-_MAX_REPEATS]))
+    # A table of the keys' lower bits rules out most places, so that only few are looked up.
+    is_suspect = np.zeros(2**16, bool)
+    is_suspect[frequent.astype(np.uint16) ^ (frequent >> 16).astype(np.uint16)] = True
+    suspects = np.flatnonzero(is_suspect.take((keys ^ keys >> 16).astype(np.uint16)))
+    keys = keys[suspects]
+    return suspects[frequent.take(np.searchsorted(frequent, keys), mode="clip") == keys]
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """Each distinct line as a `vertex` with its fingerprint and its `first` occurrence. Storing fixes the numbers."""
     occurrences = documents.select("document", F.posexplode(_lines_of("text")).alias("line_no", "line"))
     schema = f"struct<{', '.join(f'{name}: bigint' for name in ('digest', 'chars', *WORDS))}>"
-    prints = map_texts(line_prints, "line", schema, _SLICE_BYTES)
+    prints = map_texts(_prints_of_batch, "line", schema, _BATCH_BYTES)
     return (
         occurrences.where(~_is_blank(F.col("line")))
         .select(F.struct("document", "line_no").alias("place"), prints.alias("print"))

@@ -4,7 +4,8 @@ import numpy as np
 
 from tarnhouse.llm.text import ranges
 
-_LOWEST_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
+_LOWER_BITS = np.uint64(0x5555555555555555)
+_LOWER_PAIRS = np.uint64(0x3333333333333333)
 _LOWER_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 # A nibble can count so many votes, and a byte so many such counts.
 _VOTES_PER_NIBBLE, _NIBBLES_PER_BYTE = 15, 17
@@ -24,13 +25,15 @@ class Ballot:
 
     def laid_out(self, hashes: np.ndarray) -> np.ndarray:
         """The hashes in columns that a nibble can count, each from one run and filled up with zeros."""
-        padded = np.zeros(self._groups.sum() * _VOTES_PER_NIBBLE, hashes.dtype)
-        padded[ranges(self._first_groups * _VOTES_PER_NIBBLE, self._counts)] = hashes
+        stretches = np.column_stack([self._counts, self._groups * _VOTES_PER_NIBBLE - self._counts]).ravel()
+        is_hash = np.repeat(np.tile([True, False], len(self._counts)), stretches)
+        padded = np.zeros(len(is_hash), hashes.dtype)
+        padded[is_hash] = hashes
         return padded.reshape(-1, _VOTES_PER_NIBBLE).T.astype(np.uint64, order="C")
 
     def majority(self, columns: np.ndarray) -> np.ndarray:
         """One signed 64-bit word for each run, with the bits that are set in over half of its hashes."""
-        nibbles = np.stack([((columns >> shift) & _LOWEST_BIT_OF_EACH_NIBBLE).sum(axis=0) for shift in range(4)])
+        nibbles = _counts_in_nibbles(columns)
         lanes = np.concatenate([nibbles, nibbles >> 4]) & _LOWER_NIBBLES
         by_piece = np.add.reduceat(lanes, self._piece_starts, axis=1).T.astype("<u8", order="C").view(np.uint8)
 
@@ -43,6 +46,26 @@ class Ballot:
         return np.bitwise_or.reduce(by_shift << np.arange(8), axis=1)
 
 
+def _counts_in_nibbles(columns: np.ndarray) -> np.ndarray:
+    """Four words for each column of 15. Nibble n of word w counts the hashes in which bit 4 * n + w is set."""
+    digits, addends = np.empty((4, columns.shape[1]), np.uint64), list(columns)
+    # A chain of full adders gives one binary digit of all 64 counts, and its carries add up to the next digit.
+    for digit in digits:
+        total, carries = addends[0], []
+        for one, other in zip(addends[1::2], addends[2::2], strict=True):
+            either = one ^ other
+            carries.append(one & other | either & total)
+            total = total ^ either
+        digit[:], addends = total, carries
+    # Transposing each square of four digits by four bits puts the digits of a count side by side.
+    swaps = (digits[::2], digits[1::2], 1, _LOWER_BITS), (digits[:2], digits[2:], 2, _LOWER_PAIRS)
+    for low, high, shift, mask in swaps:
+        swapped = (low >> shift ^ high) & mask
+        high ^= swapped
+        low ^= swapped << shift
+    return digits
+
+
 def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One signed 64-bit word for each run of `counts[i]` hashes, with the bits that are set in over half of them."""
     ballot = Ballot(counts)

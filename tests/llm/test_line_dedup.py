@@ -1,11 +1,14 @@
 """Line removal against a comparison of all pairs of lines. The texts and their typos are made up."""
 
 import random
+from collections import Counter
+from functools import reduce
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
+from tarnhouse.llm import line_dedup
 from tarnhouse.llm.edits import edit_distance
 from tarnhouse.llm.line_dedup import WORDS, LineMatch, dedup_lines, line_prints, normalised, query_deduplicated_lines
 from tests.llm.corpus import (
@@ -104,6 +107,38 @@ def test_a_fingerprint_does_not_depend_on_the_lines_around():
     assert line_prints(pa.array(lines, pa.large_binary())).to_pylist() == alone
 
 
+@pytest.mark.parametrize(("count", "key_bytes"), [(4096, 4), (4097, 8)])
+def test_grams_are_sorted_as_narrow_keys_where_the_lines_are_few_enough(count, key_bytes):
+    def number(gram):
+        return reduce(lambda total, character: (total + ord(character)) * 0x9E3779B1 % 2**32, gram, 0) >> 12
+
+    def grams_of(line):
+        padded, places, grams = "\n" * 3 + line + "\n" * 16, range(len(line) + 3), set()
+        for chars in (4, 8, 16):
+            numbers = {place: number(padded[place : place + chars]) for place in places}
+            repeats = Counter(numbers.values())
+            places, grams = [place for place in places if repeats[numbers[place]] > 6], grams | set(repeats)
+        return sorted(grams)
+
+    lines = [prose(seed, 1) for seed in range(count - 5)] + ["", "é" * 9, "é" * 10, prose(1, 3000), "ha " * 30]
+    grams, counts = line_dedup._distinct_grams(lines)
+    expected = list(map(grams_of, lines))
+    assert grams.tolist() == [gram for some in expected for gram in some]
+    assert counts.tolist() == list(map(len, expected)) and grams.itemsize == key_bytes
+
+
+def test_a_line_that_repeats_in_a_batch_is_fingerprinted_once(monkeypatch):
+    lines, seen = pa.array([prose(seed % 40, 2000) for seed in range(100)], pa.large_binary()), []
+
+    def counted(some):
+        seen.append(len(some))
+        return line_prints(some)
+
+    monkeypatch.setattr(line_dedup, "line_prints", counted)
+    assert line_dedup._prints_of_batch(lines).to_pylist() == line_prints(lines).to_pylist()
+    assert len(seen) > 1 and sum(seen) == 40
+
+
 def test_a_repeated_filler_does_not_make_the_fingerprints_of_unrelated_lines_close():
     lines = [prose(seed, 60).replace(" ", " #### ") for seed in range(40)]
     prints = line_prints(pa.array(lines, pa.large_binary())).to_pylist()
